@@ -56,14 +56,14 @@ class Examples:
 
 
 def make_examples(
-    frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], fold: str = "0", is_binary: bool = True
+    frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], is_binary: bool = True
 ) -> Examples:
-    """Prepare the rows that have a label. `fold` is SQL; a holdout flag makes the holdout fold 1.
+    """Prepare the rows that have a label, in the folds of the frame's `fold` column if it has one.
 
     Rows are partitioned and sorted by key, so that fits do not depend on how the input happened to lie.
     """
     rows = with_features(frame.where(f"{quoted(label)} IS NOT NULL"), features).select(
-        *keys, *named(label=f"double({quoted(label)})", fold=f"int({fold})"), "features"
+        *keys, *named(label=f"double({quoted(label)})", fold="fold" if "fold" in frame.columns else "0"), "features"
     )
     sizes = dict(rows.groupBy("fold").count().collect())
     count = sum(sizes.values())

@@ -88,6 +88,12 @@ def service_recommendations(
     spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT, limit: int | None = None
 ) -> DataFrame:
     """Ranked follow-up services for every service, from what users order within the same calendar month."""
-    orders = monthly_services(read_table(spark, data_dir, "service_orders"))
-    rules = association_rules(frequent_sets(orders, ["user_id", "month_start"], "service", min_support))
+    rules = association_rules(frequent_service_sets(spark, data_dir, min_support=min_support))
     return _strongest(follow_ups(rules), "item", limit).withColumnRenamed("item", "service")
+
+
+@job
+def frequent_service_sets(spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The sets of services that users often order within the same month, with their support."""
+    orders = monthly_services(read_table(spark, data_dir, "service_orders"))
+    return frequent_sets(orders, ["user_id", "month_start"], "service", min_support)

@@ -6,17 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.features.matrix import Matrix
 from tillsight.features.subscribers import engineer_subscribers, subscriber_matrix
-from tillsight.models.base import make_examples
+from tillsight.models.base import Examples, make_examples
 from tillsight.models.holdout import compare_on_holdout
 from tillsight.models.linear import Logistic, SupportVectors
 from tillsight.models.naive_bayes import NaiveBayes
 from tillsight.models.nearest import Neighbors
-from tillsight.models.selection import grid_candidates, log_uniform, only_for, random_candidates, search
-from tillsight.models.storage import save_model
+from tillsight.models.selection import Grid, grid_candidates, log_uniform, only_for, random_candidates, search
 from tillsight.models.trees import Forest
-from tillsight.operators.sampling import chance, with_ordered_folds, with_random_folds
+from tillsight.operators.sampling import chance, with_ordered_folds
 from tillsight.plans.catalog import job
 from tillsight.sources.outputs import output_folder, publish
 from tillsight.sources.tables import read_table
@@ -29,11 +27,19 @@ CONTENDERS = {
     "bayes": NaiveBayes(),
     "knn": Neighbors(k=5),
 }
+GRIDS = {
+    "knn": {"k": (5, 15, 25, 35, 49), "weighted": (False, True)},
+    "bayes": {"smoothing": (1e-9, 1e-7, 1e-5, 1e-3, 1e-1)},
+    "forest": {"features_per_split": ("sqrt", "log2", "all"), "use_entropy": (False, True)},
+}
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> Matrix:
+def _examples(spark: SparkSession, data_dir: str, folds: int = 0) -> Examples:
+    """The labelled subscribers, cut into stratified `folds` in id order if any are wanted."""
     frame, features = subscriber_matrix(engineer_subscribers(read_table(spark, data_dir, "subscribers")))
-    return Matrix(frame.where("churned IS NOT NULL"), features)
+    labelled = frame.where("churned IS NOT NULL")
+    dealt = with_ordered_folds(labelled, KEY, folds, "churned") if folds else labelled
+    return make_examples(dealt, KEY, "churned", features)
 
 
 @job
@@ -44,8 +50,7 @@ def churn_model_comparison(
 
     Reports each one's `holdout_quality` and `confusion_matrix`, and the `importances` of the features.
     """
-    frame, features = _labelled(spark, data_dir)
-    examples = make_examples(frame, KEY, "churned", features)
+    examples = _examples(spark, data_dir)
     entries = {name: (learner, examples) for name, learner in CONTENDERS.items()}
     trial = compare_on_holdout(entries, chance(KEY, test_share, seed))
     publish(spark, out_dir, csv=trial.reports())
@@ -66,13 +71,32 @@ def churn_logistic_grid_search(
 
     The first candidate with the best accuracy is refitted on all labelled subscribers and stored as `model`.
     """
-    frame, features = _labelled(spark, data_dir)
-    examples = make_examples(with_ordered_folds(frame, KEY, folds, "churned"), KEY, "churned", features, "fold")
-    found = search(examples, grid_candidates(Logistic(), {"c": strengths, "penalty": penalties}), ["accuracy"])
-    save_model(spark, found.best.fit(examples), f"{output_folder(spark, out_dir)}/model")
+    candidates = grid_candidates(Logistic(), {"c": strengths, "penalty": penalties})
+    found = search(_examples(spark, data_dir, folds), candidates, ["accuracy"])
+    found.store_best(f"{output_folder(spark, out_dir)}/model")
     return found.table(["c", "penalty"])
 
 
+@job
+def churn_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: str = "knn",
+    grid: Grid | None = None,
+    folds: int = 5,
+) -> DataFrame:
+    """The cross-validated quality of one of the churn classifiers over a grid of its settings.
+
+    Without a `grid`, the model's entry in `GRIDS` is searched. The most accurate is stored as `model`.
+    """
+    grid = grid or GRIDS[model]
+    found = search(_examples(spark, data_dir, folds), grid_candidates(CONTENDERS[model], grid), ["accuracy", "f1"])
+    found.store_best(f"{output_folder(spark, out_dir)}/model")
+    return found.table(list(grid))
+
+
 @job
 def kernel_svm_search(
     spark: SparkSession,
@@ -96,8 +120,7 @@ def kernel_svm_search(
         "degree": only_for("kernel", ("poly",), (2, 3, 4, 5)),
         "balanced": (False, True),
     }
-    frame, features = _labelled(spark, data_dir)
-    examples = make_examples(with_random_folds(frame, KEY, folds, seed, "churned"), KEY, "churned", features, "fold")
-    found = search(examples, random_candidates(SupportVectors(landmarks=landmarks), space, budget, seed), ["accuracy", "f1"])
-    save_model(spark, found.best.fit(examples), f"{output_folder(spark, out_dir)}/model")
+    candidates = random_candidates(SupportVectors(landmarks=landmarks), space, budget, seed)
+    found = search(_examples(spark, data_dir, folds), candidates, ["accuracy", "f1"])
+    found.store_best(f"{output_folder(spark, out_dir)}/model")
     return found.table(list(space))

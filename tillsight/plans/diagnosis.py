@@ -42,8 +42,8 @@ STANDING_ENSEMBLE = SoftVote((Neighbors(k=25), Forest(), Boosted()))
 
 def patient_examples(patients: DataFrame, preparation: Preparation = RAW_MEASURES, folds: int = 0, seed: int = 17) -> Examples:
     """The diagnosed patients as examples, dealt into stratified `folds` if any are wanted."""
-    known = with_random_folds(diagnosed(patients), KEY, folds, seed, "outcome") if folds else derive(patients, fold="0")
-    return make_examples(preparation.projection.transform(known), KEY, "outcome", preparation.features, "fold")
+    known = with_random_folds(diagnosed(patients), KEY, folds, seed, "outcome") if folds else patients
+    return make_examples(preparation.projection.transform(known), KEY, "outcome", preparation.features)
 
 
 def fit_classifier(patients: DataFrame, preparation: Preparation, learner: Learner) -> Classifier:

@@ -10,7 +10,6 @@ from tillsight.features.patients import diagnosed, fit_model_features
 from tillsight.models.base import make_examples
 from tillsight.models.ensembles import BASE_CLASSIFIERS
 from tillsight.models.selection import Grid, cross_validate, grid_candidates, random_candidates, search, validation_curve
-from tillsight.models.storage import save_model
 from tillsight.models.trees import Boosted, Forest
 from tillsight.operators.sampling import with_ordered_folds
 from tillsight.plans.catalog import job
@@ -38,7 +37,7 @@ def classifier_comparison(
     patients = read_table(spark, data_dir, "patients")
     projection, features = fit_model_features(patients)
     dealt = with_ordered_folds(diagnosed(patients), KEY, folds, "outcome")
-    examples = make_examples(projection.transform(dealt), KEY, "outcome", features, "fold")
+    examples = make_examples(projection.transform(dealt), KEY, "outcome", features)
     validation = cross_validate(examples, BASE_CLASSIFIERS.values())
     publish(spark, out_dir, csv={"ranking": validation.leaderboard(BASE_CLASSIFIERS, metric)})
     rows = [
@@ -62,7 +61,7 @@ def boosting_grid_search(
     """
     examples = patient_examples(read_table(spark, data_dir, "patients"), folds=folds)
     found = search(examples, grid_candidates(Boosted(rounds), grid), ["accuracy", "f1", "auc"])
-    save_model(spark, found.best.fit(examples), f"{output_folder(spark, out_dir)}/model")
+    found.store_best(f"{output_folder(spark, out_dir)}/model")
     return found.table(["learning_rate", "max_depth", "rounds", *grid])
 
 
@@ -83,7 +82,7 @@ def forest_random_search(
     """
     examples = patient_examples(read_table(spark, data_dir, "patients"), folds=folds)
     found = search(examples, random_candidates(Forest(), space, budget, seed), ["accuracy", "f1", "auc"])
-    save_model(spark, found.best.fit(examples), f"{output_folder(spark, out_dir)}/model")
+    found.store_best(f"{output_folder(spark, out_dir)}/model")
     return found.table(list(space))
 
 

@@ -9,6 +9,7 @@ from tillsight.functions.sql_text import derive, first_match, literal
 from tillsight.inference.many_samples import compare_many, tukey_pairs
 from tillsight.inference.samples import Samples
 from tillsight.inference.two_samples import compare_two, confidence_intervals, mann_whitney, proportion_tests, t_tests
+from tillsight.operators.reshape import melt
 from tillsight.operators.sampling import bootstrap
 from tillsight.plans.catalog import job
 from tillsight.runtime import checkpoint
@@ -33,6 +34,23 @@ def ab_test_decision(spark: SparkSession, data_dir: str, *, measure: str = "purc
     return compare_two(_arms(spark, data_dir, measure), alpha)
 
 
+@job
+def arm_normality_test(spark: SparkSession, data_dir: str, *, measure: str = "earning") -> DataFrame:
+    """The Shapiro-Wilk statistic and p-value of each experiment arm.
+
+    The approximation was calibrated on up to 5,000 values; `is_calibrated` says whether the arm is within that.
+    """
+    return _arms(spark, data_dir, measure).diagnostics().selectExpr(
+        "experiment_id", "arm", "n AS row_count", "w", f"{reported('p_normal')} AS p_value", "n <= 5000 AS is_calibrated"
+    )
+
+
+@job
+def arm_rank_test(spark: SparkSession, data_dir: str, *, measure: str = "earning", alpha: float = 0.05) -> DataFrame:
+    """The Mann-Whitney test between the arms of each experiment, which assumes nothing about their shape."""
+    return mann_whitney(_arms(spark, data_dir, measure), alpha)
+
+
 @job
 def two_sample_t_test(spark: SparkSession, data_dir: str, *, measure: str = "earning", alpha: float = 0.05) -> DataFrame:
     """The pooled and the unequal-variance t-test between the arms of each experiment."""
@@ -54,6 +72,16 @@ def conversion_z_test(spark: SparkSession, data_dir: str, *, alpha: float = 0.05
     return proportion_tests(plausible, "purchase", "click", "arm", ARMS, ["experiment_id"], alpha)
 
 
+@job
+def survival_rate_tests(spark: SparkSession, data_dir: str, *, alpha: float = 0.05) -> DataFrame:
+    """Whether passengers with a trait survive at another rate than the rest, to see if it is worth a feature."""
+    traits = {"female": "sex = 'female'", "has_cabin": "cabin IS NOT NULL", "is_alone": "sib_sp + parch = 0"}
+    passengers = derive(read_table(spark, data_dir, "passengers"), **traits)
+    groups = melt(passengers, list(traits), "boolean", keep=["survived"])
+    groups = groups.selectExpr("column_name AS trait", "IF(value, 'with', 'without') AS side", "survived")
+    return proportion_tests(groups, "survived", "1", "side", ("with", "without"), ["trait"], alpha)
+
+
 @job
 def weekday_earning_test(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, measure: str = "earning", alpha: float = 0.05

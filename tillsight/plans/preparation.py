@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.features.encoding import indicators, label_codes, with_distinct_names
+from tillsight.features.cleaning import FillMissing, RevealHiddenGaps
+from tillsight.features.encoding import EncodeLabels, indicators, label_codes, with_distinct_names
 from tillsight.features.houses import DERIVED, engineer_houses, fit_house_cleaning, house_matrix
 from tillsight.features.passengers import engineer_passengers, passenger_matrix
 from tillsight.features.patients import (
@@ -22,9 +25,10 @@ from tillsight.features.scouting import LAYOUTS, parse_scout_lines, player_matri
 from tillsight.features.subscribers import SCALED, engineer_subscribers, subscriber_matrix, with_indicator_list
 from tillsight.functions.sql_text import literal, named, quoted
 from tillsight.models.storage import save_model
+from tillsight.operators.missing import fill_by_group
 from tillsight.operators.outliers import drop_outliers, outlier_bounds
 from tillsight.operators.profiling import first_levels
-from tillsight.operators.reshape import melt
+from tillsight.operators.reshape import melt, text_columns
 from tillsight.operators.sampling import with_exact_holdout, with_random_folds
 from tillsight.plans.catalog import job
 from tillsight.sources.csv_files import read_csv, write_csv
@@ -139,6 +143,39 @@ def feature_scaling(
     return scaled.selectExpr("passenger_id", f"stack({len(columns)}, {rows}) AS (column_name, standard, robust, min_max, quintile)")
 
 
+@job
+def subscriber_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers' categories as the codes 0, 1, ... of their sorted levels."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    columns = text_columns(subscribers, exclude=["subscriber_id", "total_charges"])
+    return EncodeLabels(columns).fit(subscribers).transform(subscribers).select("subscriber_id", *columns)
+
+
+@job
+def clinical_hidden_gaps(spark: SparkSession, data_dir: str, *, may_be_zero: Sequence[str] = ("pregnancies",)) -> DataFrame:
+    """The screenings with null where the source wrote 0 for a measure that was not taken."""
+    patients = read_table(spark, data_dir, "patients")
+    suspects = [measure for measure in PATIENT_MEASURES if measure not in may_be_zero]
+    return RevealHiddenGaps(suspects).fit(patients).transform(patients)
+
+
+@job
+def passenger_simple_fills(spark: SparkSession, data_dir: str, *, statistic: str = "mean") -> DataFrame:
+    """Each passenger's age and fare filled with the `mean` or `median` of all, and port with the commonest."""
+    passengers = read_table(spark, data_dir, "passengers").select("passenger_id", "age", "fare", "embarked")
+    fills = fit_together(passengers, FillMissing(["age", "fare"], statistic), FillMissing(["embarked"], "mode"))
+    return fills.transform(passengers)
+
+
+@job
+def passenger_group_fills(
+    spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("sex",), statistic: str = "mean"
+) -> DataFrame:
+    """Each passenger's age, filled where missing with the `mean` or `median` of their group."""
+    passengers = read_table(spark, data_dir, "passengers").select("passenger_id", *by, "age")
+    return fill_by_group(passengers, "age", by, statistic)
+
+
 @job
 def outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers whose age and fare are no outliers; those with gaps stay."""

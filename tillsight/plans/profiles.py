@@ -18,7 +18,7 @@ from tillsight.operators.outliers import outlier_bounds, outlier_counts, outlier
 from tillsight.operators.reshape import numeric_columns, text_columns
 from tillsight.plans.catalog import job
 from tillsight.sources.outputs import publish
-from tillsight.sources.schemas import HOUSE_MEASURES, PATIENT_MEASURES
+from tillsight.sources.schemas import HOUSE_MEASURES, HOUSE_TEXTS, PATIENT_MEASURES
 from tillsight.sources.tables import inline_table, read_table
 
 CHURN_TABLES = (
@@ -67,6 +67,13 @@ def category_level_report(spark: SparkSession, data_dir: str, *, rare_share: flo
     return levels.withColumnRenamed("target_mean", "churn_rate")
 
 
+@job
+def house_level_prices(spark: SparkSession, data_dir: str, *, rare_share: float = 0.01) -> DataFrame:
+    """How common each level of each house category is, and the mean price of its houses."""
+    levels = profiling.describe_levels(read_table(spark, data_dir, "houses"), HOUSE_TEXTS, "sale_price", rare_share)
+    return levels.withColumnRenamed("target_mean", "mean_price")
+
+
 @job
 def churn_crosstabs(spark: SparkSession, data_dir: str, *, pairs: Sequence[tuple[str, str]] = CHURN_TABLES) -> DataFrame:
     """Billing, payment and seniority cross-tabulated against churn and support, with counts and shares."""

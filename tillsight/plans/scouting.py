@@ -38,7 +38,7 @@ def scouting_potential_model(
     players = checkpoint(player_matrix(parse_scout_lines(read_table(spark, data_dir, "scout_lines"))))
     scaled = Standardize(list(ATTRIBUTES)).fit(players).transform(players)
     dealt = with_random_folds(scaled, KEY, folds, seed, "highlighted")
-    examples = make_examples(dealt, KEY, "highlighted", ["position_id", *ATTRIBUTES], "fold")
+    examples = make_examples(dealt, KEY, "highlighted", ["position_id", *ATTRIBUTES])
     ensemble = tune_ensemble(examples, grids)
     reports, boosted = together(
         spark, lambda: ensemble.reports(base_metric="accuracy"), lambda: ensemble.tuned["boosted"].fit(examples)
