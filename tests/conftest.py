@@ -1,11 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from tillsight.operators import joins
 from tillsight.session import build_session
+from tillsight.sources.tables import inline_table
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +16,7 @@ def spark():
     # A zone with daylight saving shows up any code that lets the session's time zone leak into a result.
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -39,3 +42,17 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+@pytest.fixture
+def table(spark):
+    """Builds a small frame from rows and a schema."""
+    return partial(inline_table, spark)
+
+
+@pytest.fixture
+def as_if_huge(scattered, monkeypatch):
+    """Makes the joins take the paths that they take on large, skewed data."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 10)
+    monkeypatch.setattr(joins, "MIN_MATCHES_PER_TASK", 10)

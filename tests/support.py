@@ -1,13 +1,19 @@
 """Helpers for comparing Spark results with independently computed ones."""
 
 import math
+from collections.abc import Callable, Iterable, Mapping
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillsight.sources.schemas import SCHEMAS
 
@@ -23,13 +29,29 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def sql_for(job: Callable) -> str | None:
+    """The SQL that restates a job: the constant of its name in the `_sql` module beside it."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
+def write_rows(data_dir: Path, table: str, rows: Iterable[Mapping], file: str = "rows") -> str:
+    """Add a Parquet file to a table's folder; columns that a row lacks are null. Returns `data_dir`."""
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{file}.parquet")
+    return str(data_dir)
+
+
 def read_pandas(data_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir, f"{table}.parquet"))
 
 
 def read_report(folder: Path) -> pd.DataFrame:
     """All files of a CSV folder."""
-    return pd.concat([pd.read_csv(file) for file in sorted(folder.glob("*.csv"))], ignore_index=True)
+    parts = [pd.read_csv(file) for file in sorted(folder.glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -54,7 +76,8 @@ def area_under_roc(labels, scores) -> float:
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = ([kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.schema.names, types))
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import shlex
 from collections.abc import Sequence
 from typing import Any
 
@@ -53,7 +54,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(function).parameters
     defaults = {name: each.default for name, each in parameters.items() if each.kind is each.KEYWORD_ONLY}
     if options.command == "describe":
-        print(inspect.getdoc(function), "", *(f"--set {name}={json.dumps(value)}" for name, value in defaults.items()), sep="\n")
+        print(inspect.getdoc(function), end="\n\n")
+        for name, value in defaults.items():
+            print("--set", shlex.quote(f"{name}={json.dumps(value)}"))
         return
 
     settings = dict(options.set)

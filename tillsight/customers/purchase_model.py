@@ -68,7 +68,7 @@ def _purchases_within(parameters: Sequence[float], weeks: np.ndarray, histories:
     if_active = -(np.expm1((a - 1) * decay) / (a - 1) if a != 1 else decay) - np.exp((a - 1) * decay) * series
     log_odds_gone = np.log(a / (b + np.maximum(x - 1, 0))) + (r + x) * np.log((alpha + age) / (alpha + recency))
     active = np.where(x > 0, np.exp(-np.logaddexp(0, log_odds_gone)), 1.0)
-    return (if_active * active).reshape(len(histories), len(weeks))
+    return (lower * if_active * active).reshape(len(histories), len(weeks))
 
 
 def expected_purchases(fit: Fit, weeks: Sequence[float]) -> Column:

@@ -1,9 +1,9 @@
-"""The last step of every recipe: a table of numbers that any model can read."""
+"""The last step of every recipe: numeric columns that any model can read."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -14,21 +14,34 @@ from tillsight.functions.sql_text import quoted
 from tillsight.runtime import together
 
 
-class Matrix(NamedTuple):
-    """A frame and the names of its numeric feature columns."""
+@dataclass(frozen=True)
+class Preparation:
+    """A fitted projection, and the numeric columns of its output that a model reads."""
 
-    frame: DataFrame
-    features: list[str]
+    projection: Projection
+    features: Sequence[str]
 
+    def matrix(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns and the features of each row."""
+        return self.projection.transform(frame).selectExpr(*map(quoted, [*keep, *self.features]))
 
-def numeric_matrix(
-    frame: DataFrame, keep: Sequence[str], numbers: Sequence[str], categories: Sequence[str], standardize: bool = True
-) -> Matrix:
-    """The `keep` columns, the `numbers`, and a 0/1 column for every level of the `categories` but the first."""
+    def after(self, earlier: Projection) -> Preparation:
+        """The same preparation for rows that still need the `earlier` steps."""
+        return Preparation(earlier.then(self.projection), self.features)
+
+
+def as_they_are(columns: Sequence[str]) -> Preparation:
+    """Columns that need no preparation."""
+    return Preparation(Projection(), list(columns))
+
+
+def fit_matrix(
+    frame: DataFrame, numbers: Sequence[str], categories: Sequence[str], standardize: bool = True
+) -> Preparation:
+    """The `numbers`, and a 0/1 column for every level of the `categories` but the first."""
     scaling, encoding = together(
         frame.sparkSession,
         lambda: Standardize(numbers).fit(frame) if standardize else Projection(),
         lambda: OneHot(categories).fit(frame),
     )
-    features = [*numbers, *encoding.outputs]
-    return Matrix(scaling.then(encoding).transform(frame).selectExpr(*map(quoted, [*keep, *features])), features)
+    return Preparation(scaling.then(encoding), [*numbers, *encoding.outputs])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.features.cleaning import CapOutliers, FillMissing
 from tillsight.features.encoding import MergeRareLevels
-from tillsight.features.matrix import Matrix, numeric_matrix
+from tillsight.features.matrix import Preparation, fit_matrix
 from tillsight.features.projection import fit_together
 from tillsight.features.scaling import Standardize
 from tillsight.functions.sql_text import derive
@@ -41,12 +41,11 @@ def engineer_passengers(passengers: DataFrame) -> DataFrame:
     return fit_together(banded, MergeRareLevels(["title"]), Standardize(["age", "fare"], "_z")).transform(banded)
 
 
-def passenger_matrix(engineered: DataFrame) -> Matrix:
-    """The engineered passengers as numbers, beside their id and whether they survived."""
-    return numeric_matrix(engineered, ["passenger_id", "survived"], _NUMBERS, _CATEGORIES)
+def fit_passenger_matrix(engineered: DataFrame) -> Preparation:
+    """The engineered passengers as standardised numbers and indicators."""
+    return fit_matrix(engineered, _NUMBERS, _CATEGORIES)
 
 
-def raw_passenger_matrix(passengers: DataFrame) -> Matrix:
+def fit_raw_passenger_matrix(passengers: DataFrame) -> Preparation:
     """The raw columns as numbers: the baseline that the engineered features have to beat."""
-    numbers = ["pclass", "age", "sib_sp", "parch", "fare"]
-    return numeric_matrix(passengers, ["passenger_id", "survived"], numbers, ["sex", "embarked"])
+    return fit_matrix(passengers, ["pclass", "age", "sib_sp", "parch", "fare"], ["sex", "embarked"])

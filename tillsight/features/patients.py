@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from tillsight.features.cleaning import CapOutliers, FillMissing, zero_as_null
 from tillsight.features.encoding import OneHot
-from tillsight.features.matrix import Matrix, numeric_matrix
+from tillsight.features.matrix import Preparation, fit_matrix
 from tillsight.features.projection import Projection, fit_steps
 from tillsight.features.scaling import RobustScale, Standardize
 from tillsight.functions.sql_text import bands
@@ -44,13 +42,6 @@ MODEL_BANDS = {
 }
 
 
-class Preparation(NamedTuple):
-    """A fitted projection, and the columns of its output that a model reads."""
-
-    projection: Projection
-    features: list[str]
-
-
 def diagnosed(patients: DataFrame) -> DataFrame:
     """The patients whose outcome is known."""
     return patients.where("outcome IS NOT NULL")
@@ -68,9 +59,9 @@ def fit_study_features(patients: DataFrame) -> Projection:
     )
 
 
-def study_matrix(engineered: DataFrame) -> Matrix:
-    """The study features as numbers, beside id and outcome."""
-    return numeric_matrix(engineered, ["patient_id", "outcome"], [*PATIENT_MEASURES, *_PRODUCTS], list(STUDY_BANDS))
+def fit_study_matrix(engineered: DataFrame) -> Preparation:
+    """The study features as standardised numbers and indicators."""
+    return fit_matrix(engineered, [*PATIENT_MEASURES, *_PRODUCTS], list(STUDY_BANDS))
 
 
 def fit_model_features(patients: DataFrame) -> Preparation:

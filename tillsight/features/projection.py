@@ -64,5 +64,5 @@ def fit_steps(frame: DataFrame, *steps: Estimator | Projection) -> Projection:
 
 
 def fit_together(frame: DataFrame, *steps: Estimator) -> Projection:
-    """Fit steps that read different columns side by side, and join them into one projection."""
+    """Fit steps that do not depend on each other side by side, and join them into one projection."""
     return reduce(Projection.then, concurrently(frame.sparkSession, lambda step: step.fit(frame), steps))

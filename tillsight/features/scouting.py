@@ -17,9 +17,12 @@ def _ids(*names: str) -> list[Field]:
     return [Field(name, "bigint", "[0-9]{1,18}") for name in names]
 
 
+_SCORE = Field("attribute_value", "double", r"[0-9]+(\.[0-9]+)?")
+_VERDICT = Field("potential_label", "string", "below_average|average|highlighted")
+
 LAYOUTS = {
-    "attributes": [*_ids(*_REPORT, "position_id", "attribute_id"), Field("attribute_value", "double", r"[0-9]+(\.[0-9]+)?")],
-    "labels": [*_ids(*_REPORT), Field("potential_label", "string", "below_average|average|highlighted")],
+    "attributes": [*_ids(*_REPORT, "position_id", "attribute_id"), _SCORE],
+    "labels": [*_ids(*_REPORT), _VERDICT],
 }
 
 
@@ -40,13 +43,13 @@ def player_matrix(parsed: DataFrame) -> DataFrame:
     Every score counts once per verdict line of its report. Both sides are summed per report before they are
     joined, so repeated lines become weights instead of multiplying.
     """
-    scored = {name: f"IF(attribute_id = {number}, attribute_value, NULL)" for name, number in ATTRIBUTES.items()}
-    scores = (
-        typed_table(parsed, "attributes")
-        .where(f"position_id != {GOALKEEPER}")
-        .groupBy(*_REPORT, "position_id")
-        .agg(*named(**{f"{name}_{total}": f"{total}({value})" for name, value in scored.items() for total in ("sum", "count")}))
-    )
+    totals = {
+        f"{name}_{total}": f"{total}(IF(attribute_id = {attribute_id}, attribute_value, NULL))"
+        for name, attribute_id in ATTRIBUTES.items()
+        for total in ("sum", "count")
+    }
+    scores = typed_table(parsed, "attributes").where(f"position_id != {GOALKEEPER}")
+    scores = scores.groupBy(*_REPORT, "position_id").agg(*named(**totals))
     verdicts = typed_table(parsed, "labels").where("potential_label != 'below_average'")
     verdicts = verdicts.groupBy(*_REPORT, "potential_label").agg(*named(lines="count(*)"))
     means = {name: f"try_divide(sum(lines * {name}_sum), sum(double(lines) * {name}_count))" for name in ATTRIBUTES}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillsight.features.cleaning import CapOutliers, recode
-from tillsight.features.matrix import Matrix, numeric_matrix
+from tillsight.features.matrix import Preparation, fit_matrix
 from tillsight.features.projection import Projection, fit_steps
 from tillsight.features.scaling import MinMaxScale
 from tillsight.functions.sql_text import derive, literal
@@ -23,8 +23,8 @@ _TEXTS = (
 _CATEGORIES = ("senior_citizen", *_TEXTS)
 
 
-def engineer_subscribers(subscribers: DataFrame) -> DataFrame:
-    """Add `short_term`, the `SCALED` numbers between 0 and 1, and the 0/1 label `churned`."""
+def fit_churn_features(subscribers: DataFrame) -> Projection:
+    """Adds `short_term`, the `SCALED` numbers between 0 and 1, and the 0/1 label `churned`."""
     repaired = {
         "total": f"coalesce({plain_number('total_charges')}, 0D)",
         "services": " + ".join(f"int({service} <=> 'Yes')" for service in _SERVICES),
@@ -37,14 +37,13 @@ def engineer_subscribers(subscribers: DataFrame) -> DataFrame:
         "service_share": f"services / {len(_SERVICES)}",
         "charge_per_service": "monthly_charges / greatest(services, 1)",
     }
-    recipe = fit_steps(
+    return fit_steps(
         subscribers,
         recode(_TEXTS, {"No internet service": "No", "No phone service": "No"}),
         Projection(repaired, ratios),
         CapOutliers(["payment_ratio"], (0.05, 0.95)),
         MinMaxScale(SCALED),
     )
-    return recipe.transform(subscribers)
 
 
 def with_indicator_list(engineered: DataFrame) -> DataFrame:
@@ -56,7 +55,6 @@ def with_indicator_list(engineered: DataFrame) -> DataFrame:
     return derive(engineered, indicators=f"sort_array(array_compact(array({entries})))")
 
 
-def subscriber_matrix(engineered: DataFrame) -> Matrix:
-    """The engineered subscribers as numbers, beside their id and `churned`."""
-    keep = ["subscriber_id", "churned"]
-    return numeric_matrix(engineered, keep, ["short_term", *SCALED], _CATEGORIES, standardize=False)
+def fit_churn_matrix(engineered: DataFrame) -> Preparation:
+    """The churn features as they are scaled, with a 0/1 column per indicator."""
+    return fit_matrix(engineered, ["short_term", *SCALED], _CATEGORIES, standardize=False)

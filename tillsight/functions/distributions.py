@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from tillsight.functions.sql_text import literal, polynomial
+from pyspark.sql import DataFrame
+
+from tillsight.functions.sql_text import derive, literal, polynomial
 
 SMALLEST_P_VALUE = 1e-9
 
@@ -86,15 +88,16 @@ def student_critical_value(degrees: str, confidence: float) -> str:
     return f"IF(({degrees}) > 0, aggregate(sequence(1, 8), {start}, (_t, _step) -> {step}), NULL)"
 
 
-def normal_quantile(level: str) -> str:
-    """The standard normal value below which the share `level` lies; plain arithmetic, for use on every row."""
+def with_normal_quantile(frame: DataFrame, level: str, name: str) -> DataFrame:
+    """Add the standard normal value below which the share `level` lies; plain arithmetic, fit for every row."""
+
+    def ratio(coefficients: tuple[tuple[float, ...], tuple[float, ...]]) -> str:
+        return " / ".join(polynomial("_x", part) for part in coefficients)
 
-    def ratio(value: str, coefficients: tuple[tuple[float, ...], tuple[float, ...]]) -> str:
-        return f"{polynomial(value, coefficients[0])} / {polynomial(value, coefficients[1])}"
+    def by_region(centre: str, near_tail: str, far_tail: str) -> str:
+        return f"IF(abs(_offset) <= 0.425D, {centre}, IF(_depth <= 5, {near_tail}, {far_tail}))"
 
-    offset = f"({level} - 0.5D)"
-    depth = f"sqrt(-ln(least({level}, 1 - {level})))"
-    return f"""CASE
-        WHEN abs({offset}) <= 0.425D THEN {offset} * {ratio(f"(0.180625D - {offset} * {offset})", _CENTRE)}
-        WHEN {depth} <= 5 THEN sign({offset}) * {ratio(f"({depth} - 1.6D)", _NEAR_TAIL)}
-        ELSE sign({offset}) * {ratio(f"({depth} - 5D)", _FAR_TAIL)} END"""
+    placed = derive(frame, _offset=f"({level}) - 0.5D", _depth=f"sqrt(-ln(least({level}, 1 - ({level}))))")
+    placed = derive(placed, _x=by_region("0.180625D - _offset * _offset", "_depth - 1.6D", "_depth - 5D"))
+    size = by_region(f"abs(_offset) * {ratio(_CENTRE)}", ratio(_NEAR_TAIL), ratio(_FAR_TAIL))
+    return derive(placed, **{name: f"sign(_offset) * {size}"}).drop("_offset", "_depth", "_x")

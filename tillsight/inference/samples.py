@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sql_text import Scalar, derive, listed, literal, named, quoted
-from tillsight.inference.shape import NORMAL_SCORE, SHAPIRO_SUMS, with_shapiro_wilk
+from tillsight.inference.shape import SHAPIRO_SUMS, with_normal_scores, with_shapiro_wilk
 from tillsight.operators.joins import join_lookup
 from tillsight.operators.ordering import running_totals
 from tillsight.operators.quantiles import quantile_of_runs
@@ -60,14 +60,15 @@ class Samples:
             distance_mean="avg(distance)",
             distance_variance="IF(max(distance) - min(distance) > 1e-14 * max(abs(value)), var_samp(distance), 0D)",
         )
-        scored = derive(ranks, score=NORMAL_SCORE, centred="value - mean", distance="abs(value - median)")
+        scored = derive(with_normal_scores(ranks), centred="value - mean", distance="abs(value - median)")
         return with_shapiro_wilk(scored.groupBy(*self.keys).agg(*figures).join(centres, self.keys))
 
     def side_by_side(self, statistics: DataFrame) -> DataFrame:
         """One row per experiment, with its samples' `statistics` as the array `samples` in level order."""
         position = f"array_position(array({listed(self.levels)}), {quoted(self.group)}) AS position"
         fields = ", ".join(quoted(column) for column in statistics.columns if column not in self.keys)
-        return statistics.groupBy(*self.by).agg(*named(samples=f"sort_array(collect_list(struct({position}, {fields})))"))
+        one_per_level = f"sort_array(collect_list(struct({position}, {fields})))"
+        return statistics.groupBy(*self.by).agg(*named(samples=one_per_level))
 
     def _observations(self) -> DataFrame:
         wanted = f"{quoted(self.value)} IS NOT NULL AND {quoted(self.group)} IN ({listed(self.levels)})"
@@ -75,10 +76,11 @@ class Samples:
 
     def _runs(self) -> DataFrame:
         """Each sample's runs of equal values. One sort yields the ranks within samples and the pooled ones."""
-        counts = {f"c{i}": f"count_if({quoted(self.group)} = {literal(level)})" for i, level in enumerate(self.levels)}
+        levels = {f"c{position}": literal(level) for position, level in enumerate(self.levels)}
+        counts = {c: f"count_if({quoted(self.group)} = {level})" for c, level in levels.items()}
         per_value = self._observations().groupBy(*self.by, "value").agg(*named(**counts))
         below_minus_above = " + ".join(f"2 * {c}_running - {c} - {c}_total" for c in counts)
-        runs = ", ".join(f"{literal(level)}, {c}, {c}_running - {c}, {c}_total" for level, c in zip(self.levels, counts))
+        runs = ", ".join(f"{level}, {c}, {c}_running - {c}, {c}_total" for c, level in levels.items())
         return (
             running_totals(per_value, self.by, ["value"], list(counts))
             .selectExpr(

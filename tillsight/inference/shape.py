@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillsight.functions.distributions import normal_quantile, normal_tail, normal_two_sided, reported
+from tillsight.functions.distributions import normal_tail, normal_two_sided, reported, with_normal_quantile
 from tillsight.functions.sql_text import derive, named, polynomial
 from tillsight.operators.reshape import melt
 
@@ -20,10 +20,7 @@ _SMALL_LOG_SPREAD = (1.3822, -0.77857, 0.062767, -0.0020322)
 _LARGE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _LARGE_LOG_SPREAD = (-0.4803, -0.082676, 0.0030302)
 
-# For rows with a `rank` from 1 to `n`: the value expected there in a normal sample.
-NORMAL_SCORE = normal_quantile("((rank - 0.375D) / (n + 0.25D))")
-
-# Aggregates over such rows with that `score` and the `centred` value.
+# Aggregates over rows with a normal `score` and the `centred` value.
 SHAPIRO_SUMS = {
     "_squares": "sum(centred * centred)",
     "_score_squares": "sum(score * score)",
@@ -35,20 +32,24 @@ SHAPIRO_SUMS = {
 }
 
 
+def with_normal_scores(ranks: DataFrame) -> DataFrame:
+    """Add the `score` that a normal sample of size `n` is expected to have at each `rank`, counted from 1."""
+    return with_normal_quantile(ranks, "(rank - 0.375D) / (n + 0.25D)", "score")
+
+
 def with_shapiro_wilk(sums: DataFrame) -> DataFrame:
     """Turn `n` and the `SHAPIRO_SUMS` into `w` and `p_normal`; both need three values, not all equal."""
     root = "(1 / sqrt(n))"
-    weights = derive(
-        sums,
-        _outer=f"IF(n = 3, sqrt(0.5D), try_divide(_outer_score, sqrt(_score_squares)) + {polynomial(root, _OUTER_WEIGHT)})",
-        _inner=f"IF(n > 5, try_divide(_inner_score, sqrt(_score_squares)) + {polynomial(root, _INNER_WEIGHT)}, 0D)",
-    )
+    outer = f"try_divide(_outer_score, sqrt(_score_squares)) + {polynomial(root, _OUTER_WEIGHT)}"
+    inner = f"try_divide(_inner_score, sqrt(_score_squares)) + {polynomial(root, _INNER_WEIGHT)}"
+    weights = derive(sums, _outer=f"IF(n = 3, sqrt(0.5D), {outer})", _inner=f"IF(n > 5, {inner}, 0D)")
     middle_weight = """IF(n = 3, 0D, sqrt(try_divide(
         1 - 2 * _outer * _outer - 2 * _inner * _inner,
         _score_squares - 2 * _outer_score * _outer_score - 2 * _inner_score * _inner_score)))"""
     middle = "(_products - _outer_score * _outer_range - _inner_score * _inner_range)"
     weighted = f"{middle_weight} * {middle} + _outer * _outer_range + _inner * _inner_range"
-    fitted = derive(weights, w=f"IF(n >= 3 AND _squares > 0, least(try_divide(pow({weighted}, 2), _squares), 1D), NULL)")
+    w = f"least(try_divide(pow({weighted}, 2), _squares), 1D)"
+    fitted = derive(weights, w=f"IF(n >= 3 AND _squares > 0, {w}, NULL)")
 
     size = "double(least(n, 11))"
     headroom = f"({polynomial(size, _SMALL_LIMIT)} - ln(1 - w))"

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.features.projection import Projection
+from tillsight.features.matrix import Preparation
 from tillsight.functions.numbers import constant_array, double_array
 from tillsight.functions.sql_text import derive, named, quoted
 from tillsight.operators.matrices import batch_function
@@ -37,11 +37,16 @@ class Examples:
 
     rows: DataFrame
     keys: Sequence[str]
-    feature_names: Sequence[str]
+    preparation: Preparation
     is_binary: bool
     count: int
     folds: Sequence[int]
 
+    @property
+    def feature_names(self) -> Sequence[str]:
+        """The column behind each position of `features`."""
+        return self.preparation.features
+
     def training(self, without: int | None) -> DataFrame:
         """All rows, or those outside one fold."""
         return self.rows if without is None else self.rows.where(f"fold != {without:d}")
@@ -56,20 +61,21 @@ class Examples:
 
 
 def make_examples(
-    frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], is_binary: bool = True
+    frame: DataFrame, keys: Sequence[str], label: str, preparation: Preparation, is_binary: bool = True
 ) -> Examples:
     """Prepare the rows that have a label, in the folds of the frame's `fold` column if it has one.
 
     Rows are partitioned and sorted by key, so that fits do not depend on how the input happened to lie.
     """
-    rows = with_features(frame.where(f"{quoted(label)} IS NOT NULL"), features).select(
+    labelled = preparation.projection.transform(frame.where(f"{quoted(label)} IS NOT NULL"))
+    rows = with_features(labelled, preparation.features).select(
         *keys, *named(label=f"double({quoted(label)})", fold="fold" if "fold" in frame.columns else "0"), "features"
     )
     sizes = dict(rows.groupBy("fold").count().collect())
     count = sum(sizes.values())
     tasks = task_count(frame.sparkSession, count, min_rows=5_000)
     rows = checkpoint(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
-    return Examples(rows, keys, features, is_binary, count, sorted(set(sizes) - {0}))
+    return Examples(rows, keys, preparation, is_binary, count, sorted(set(sizes) - {0}))
 
 
 class Model(ABC):
@@ -163,23 +169,34 @@ class SharedPassLearner(Learner):
         every_fold = F.explode(constant_array(list(examples.folds), "int"))
         rows = examples.rows.withColumn("held_out", every_fold if with_training else F.col("fold"))
         scores = batch_function(score_all, "array<double>")("features", "held_out")
-        scored = rows.select("*", F.posexplode(scores).alias("candidate", "score")).drop("features")
-        return checkpoint(scored.withColumn("candidate", constant_array(list(candidates), "int")[F.col("candidate")]))
+        return one_row_per_candidate(examples, rows, scores, list(candidates))
+
+
+def one_row_per_candidate(examples: Examples, rows: DataFrame, scores: Column, numbers: Sequence[int]) -> DataFrame:
+    """The `fold_scores` of the numbered candidates, from rows with `held_out` and an array of their `scores`."""
+    compact = checkpoint(rows.select(*examples.keys, "label", "fold", "held_out", scores.alias("scores")))
+    spread = compact.selectExpr("*", "posexplode(scores) AS (candidate, score)").drop("scores")
+    return spread.withColumn("candidate", constant_array(numbers, "int")[F.col("candidate")])
 
 
 @dataclass(frozen=True)
 class Classifier:
     """A binary model together with the preprocessing that feeds it, so that it scores raw records."""
 
-    preparation: Projection
-    features: Sequence[str]
+    preparation: Preparation
     model: Model
+    threshold: float = 0.5
+
+    def predict(self, records: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the model's score as `name`, and its `prediction`, to the unchanged records. Nothing is refitted."""
+        prepared = self.preparation.matrix(records.select("*", F.struct("*").alias("_raw")), ["_raw"])
+        scored = self.model.score(with_features(prepared, self.preparation.features).select("_raw", "features"), name)
+        return with_prediction(scored.select("_raw.*", name), name, self.threshold)
+
 
-    def predict(self, records: DataFrame) -> DataFrame:
-        """Add `probability` and `prediction` to the unchanged records. Nothing is fitted again."""
-        raw = records.select("*", F.struct("*").alias("_raw"))
-        prepared = with_features(self.preparation.transform(raw), self.features).select("_raw", "features")
-        return with_prediction(self.model.score(prepared, "probability").select("_raw.*", "probability"), "probability")
+def fit_classifier(learner: Learner, examples: Examples) -> Classifier:
+    """Train on all examples, keeping the preparation that they went through."""
+    return Classifier(examples.preparation, learner.fit(examples), learner.threshold)
 
 
 def importance_report(examples: Examples, **models: Model) -> DataFrame:

@@ -132,7 +132,8 @@ def _starting_centres(summary: Partition, k: int, source: np.random.Generator) -
 def nearest_centre(partition: Partition) -> Column:
     """The position, from 0, of each point's group."""
     centres = partition.centres
-    return batch_function(lambda batch: _relative_squares(batch, centres).argmin(axis=1).astype(np.int32), "int")("features")
+    nearest = batch_function(lambda batch: _relative_squares(batch, centres).argmin(axis=1).astype(np.int32), "int")
+    return nearest("features")
 
 
 def elbow(cluster_counts: Sequence[int], costs: Sequence[float]) -> int:

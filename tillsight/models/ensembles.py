@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -52,10 +53,8 @@ class TunedEnsemble:
 
     def reports(self, base_metric: str) -> dict[str, DataFrame]:
         """The untuned kinds ranked by `base_metric`, the gain from tuning, and the ensemble's mean quality."""
-        gains = [
-            (kind, self.validation.mean(BASE_CLASSIFIERS[kind], "auc"), self.validation.mean(best, "auc"), best.settings())
-            for kind, best in self.tuned.items()
-        ]
+        auc = partial(self.validation.mean, metric="auc")
+        gains = [(kind, auc(BASE_CLASSIFIERS[kind]), auc(best), best.settings()) for kind, best in self.tuned.items()]
         schema = "model string, auc_before double, auc_after double, best_settings string"
         means = named(**{metric: f"avg({metric})" for metric in ("accuracy", "precision", "recall", "f1", "auc")})
         return {
@@ -70,7 +69,8 @@ def tune_ensemble(examples: Examples, grids: Mapping[str, Grid] = TUNING_GRIDS)
 
     `grids` replaces the default grid of the kinds that it names.
     """
-    candidates = {kind: grid_candidates(BASE_CLASSIFIERS[kind], grid) for kind, grid in {**TUNING_GRIDS, **grids}.items()}
+    grids = {**TUNING_GRIDS, **grids}
+    candidates = {kind: grid_candidates(BASE_CLASSIFIERS[kind], grid) for kind, grid in grids.items()}
     everything = [*BASE_CLASSIFIERS.values(), *(candidate for group in candidates.values() for candidate in group)]
     validation = cross_validate(examples, everything)
     tuned = {kind: validation.best(group, "auc") for kind, group in candidates.items()}

@@ -39,7 +39,8 @@ def compare_on_holdout(entries: Mapping[str, tuple[Learner, Examples]], is_test:
         split = examples.holding_out(is_test)
         model = learner.fit(split, without=1)
         scored = derive(model.score(split.rows), model=literal(name), is_test="fold = 1").drop("features", "fold")
-        return checkpoint(with_prediction(scored, threshold=learner.threshold)), importance_report(split, **{name: model})
+        predicted = checkpoint(with_prediction(scored, threshold=learner.threshold))
+        return predicted, importance_report(split, **{name: model})
 
     _, examples = next(iter(entries.values()))
     return HoldoutTrial(*map(union_all, zip(*concurrently(examples.rows.sparkSession, run, entries))))

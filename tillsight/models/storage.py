@@ -88,7 +88,8 @@ def _newest_version(spark: SparkSession, path: str) -> str | None:
 
 
 def _trusted_class(qualified_name: str) -> type:
-    if not qualified_name.startswith(_TRUSTED_MODULES):
-        raise ValueError(f"A stored model may not refer to {qualified_name}.")
     module, _, name = qualified_name.rpartition(".")
-    return getattr(importlib.import_module(module), name)
+    found = getattr(importlib.import_module(module), name) if module.startswith(_TRUSTED_MODULES) else None
+    if not isinstance(found, type) or not found.__module__.startswith(_TRUSTED_MODULES):
+        raise ValueError(f"A stored model may not refer to {qualified_name}.")
+    return found

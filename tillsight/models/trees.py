@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import constant_array
 from tillsight.functions.sql_text import derive, quoted
-from tillsight.models.base import Examples, Learner, Model
+from tillsight.models.base import Examples, Learner, Model, one_row_per_candidate
 from tillsight.operators.reshape import union_all
-from tillsight.runtime import checkpoint, concurrently, task_count
+from tillsight.runtime import concurrently, task_count
 
 _NODE = re.compile(r"^( +)(?:(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)|Predict: (\S+))$", re.MULTILINE)
 
@@ -35,11 +35,6 @@ class Leaf(NamedTuple):
     path: tuple[tuple[int, str, float], ...]
     value: float
 
-    def rule(self, feature_names: Sequence[str]) -> str:
-        """The SQL condition that holds for exactly the rows of this leaf."""
-        names = [name if name.isidentifier() else quoted(name) for name in feature_names]
-        return " AND ".join(f"{names[feature]} {test} {threshold!r}" for feature, test, threshold in self.path) or "TRUE"
-
 
 @dataclass(frozen=True)
 class TreeModel(Model):
@@ -109,11 +104,8 @@ class Tree(Learner):
             routed = model.fitted.transform(examples.rows.withColumn("_vector", array_to_vector("features")))
             sizes = dict(routed.where(f"fold != {fold}").groupBy("_leaf").count().collect())
             values = constant_array(_means_at_depths(model.leaves(), sizes, list(depths.values())), "array<double>")
-            scored = (routed if with_training else routed.where(f"fold = {fold}")).select(
-                *examples.keys, "label", "fold", F.posexplode(values[F.expr("int(_leaf)")]).alias("candidate", "score")
-            )
-            numbered = scored.withColumn("candidate", constant_array(list(depths), "int")[F.col("candidate")])
-            return checkpoint(derive(numbered, held_out=str(fold)))
+            tested = derive(routed if with_training else routed.where(f"fold = {fold}"), held_out=str(fold))
+            return one_row_per_candidate(examples, tested, values[F.expr("int(_leaf)")], list(depths))
 
         return union_all(concurrently(examples.rows.sparkSession, fit_and_score, product(families, examples.folds)))
 

@@ -24,7 +24,8 @@ def outlier_factors(points: DataFrame, key: str, k: int = 20, flagged: int = 3)
     # The small constant keeps the density of a pile of equal points finite.
     density = "1 / (1e-10 + avg(greatest(radius, distance)))"
     densities = checkpoint(join_lookup(edges, radii, ["id"]).groupBy("_point").agg(*named(density=density)))
-    around = join_lookup(edges, densities.toDF("id", "around"), ["id"]).groupBy("_point").agg(*named(around="avg(around)"))
+    around = join_lookup(edges, densities.toDF("id", "density"), ["id"])
+    around = around.groupBy("_point").agg(*named(around="avg(density)"))
     ratios = around.join(densities, "_point").selectExpr(f"_point AS {quoted(key)}", "-around / density AS score")
     scores = checkpoint(found.select(key).join(ratios, key, "left"))
 

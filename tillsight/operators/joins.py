@@ -3,74 +3,93 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from tillsight.functions.numbers import constant_array
-from tillsight.functions.sql_text import derive, quoted
-from tillsight.runtime import checkpoint, task_count
+from tillsight.functions.sql_text import named, quoted
+from tillsight.runtime import task_count
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_LANE = 1_000_000
-PARTNERS_PER_LANE = 256
+MIN_MATCHES_PER_TASK = 200_000
+MAX_MATCHES_PER_TASK = 10_000_000
 
-_KEY_BUCKETS = 4096
+# Load is measured per bucket of keys, so that the figures stay few however many keys there are.
+_KEY_BUCKETS = 16_384
 
 
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_lane: int = ROWS_PER_LANE,
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts`, which may have hot keys, to a `lookup` with few rows per key (inner, left, semi or anti).
 
-    The lookup is measured. If it is small it is broadcast and the facts are not shuffled at all. Otherwise
-    the rows of hot keys are dealt into lanes, and their lookup rows are repeated in every lane.
+    The lookup is measured first, so pass a checkpoint if it is costly. Up to `BROADCAST_BYTES` it is
+    broadcast and the facts are not shuffled at all. Beyond that, the rows of hot keys are dealt into lanes,
+    and their lookup rows are repeated in every lane.
     """
-    lookup = checkpoint(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    if _is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    bucket = F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))
-    sizes = dict(facts.groupBy(bucket).count().collect())
-    lane_size = max(rows_per_lane, 2 * sum(sizes.values()) / _KEY_BUCKETS)
-    lane_counts = [math.ceil(sizes.get(number, 1) / lane_size) for number in range(_KEY_BUCKETS)]
-    lanes = constant_array(lane_counts, "int")[bucket]
+    sizes = dict(facts.groupBy(_bucket(keys)).count().collect())
+    lane_size = max(ROWS_PER_LANE, 2 * sum(sizes.values()) / _KEY_BUCKETS)
+    lanes = _per_bucket(keys, {bucket: math.ceil(size / lane_size) for bucket, size in sizes.items()})
     # The input partition picks the lane: unlike a random salt, it is the same when a task is retried.
     facts = facts.withColumn("_lane", F.spark_partition_id() % lanes)
-    lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return facts.join(lookup, [*keys, "_lane"], how).drop("_lane")
+    return facts.join(lookup.withColumn("_lane", _every(lanes)), [*keys, "_lane"], how).drop("_lane")
 
 
-def join_postings(probes: DataFrame, postings: DataFrame, keys: Sequence[str], partner: str) -> DataFrame:
-    """Match each probe with the postings of its key, as in a search of an inverted index.
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many on both sides, as in an inverted index.
 
-    Long posting lists are cut by their `partner` column into lanes of about `PARTNERS_PER_LANE`, so that the
-    work for one key spreads over many tasks. The number of tasks follows the number of matches, which is
-    counted first, because the size of the inputs says little about it.
+    The matches are counted first, because the size of the inputs says little about them. They set the number
+    of tasks, and a key with more than its share is cut into tiles that different tasks work on.
     """
-    keys = list(keys)
-    lengths = postings.groupBy(*keys).agg(F.count("*").alias("_postings"))
-    lengths = checkpoint(lengths.join(probes.groupBy(*keys).agg(F.count("*").alias("_probes")), keys))
-    matches = lengths.selectExpr("coalesce(sum(double(_postings) * _probes), 0)").first()[0]
-    tasks = task_count(probes.sparkSession, matches, min_rows=200_000, max_rows=20_000_000)
-
-    lanes = lengths.selectExpr(*map(quoted, keys), f"ceil(_postings / {PARTNERS_PER_LANE}) AS _lanes")
-    postings = derive(join_lookup(postings, lanes, keys), _lane=f"pmod(xxhash64({quoted(partner)}), _lanes)")
-    probes = derive(join_lookup(probes, lanes, keys), _lane="explode(sequence(0L, _lanes - 1))")
-    probes, postings = (side.drop("_lanes").repartition(tasks, *keys, "_lane") for side in (probes, postings))
-    return probes.join(postings.hint("shuffle_hash"), [*keys, "_lane"]).drop("_lane")
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
+    sides = left.select(*keys, *named(is_left="TRUE")).union(right.select(*keys, *named(is_left="FALSE")))
+    per_key = sides.groupBy(*keys).agg(*named(lefts="count_if(is_left)", rights="count_if(NOT is_left)"))
+    loads = (
+        per_key.where("lefts > 0 AND rights > 0")
+        .groupBy(_bucket(keys))
+        .agg(*named(matches="sum(double(lefts) * rights)", shape="max(lefts) / max(rights)"))
+        .collect()
+    )
+    total = sum(load.matches for load in loads)
+    tasks = task_count(left.sparkSession, total, MIN_MATCHES_PER_TASK, MAX_MATCHES_PER_TASK)
+    row_counts, column_counts = {}, {}
+    for bucket, matches, shape in loads:
+        tiles = math.ceil(matches / total * min(4 * tasks, _KEY_BUCKETS / 2))
+        row_counts[bucket] = min(max(round(math.sqrt(tiles * shape)), 1), tiles)
+        column_counts[bucket] = math.ceil(tiles / row_counts[bucket])
+
+    rows, columns, tile = _per_bucket(keys, row_counts), _per_bucket(keys, column_counts), [*keys, "_row", "_column"]
+    left = left.select("*", F.pmod(F.xxhash64("*"), rows).cast("int").alias("_row"), _every(columns).alias("_column"))
+    right = right.select("*", _every(rows).alias("_row"), F.pmod(F.xxhash64("*"), columns).cast("int").alias("_column"))
+    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
+    return joined.drop("_row", "_column")
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.expr(f"pmod(hash({', '.join(map(quoted, keys))}), {_KEY_BUCKETS})")
+
+
+def _per_bucket(keys: Sequence[str], counts: Mapping[int, int]) -> Column:
+    """The count that belongs to the row's key, 1 by default."""
+    if all(count == 1 for count in counts.values()):
+        return F.lit(1)
+    return constant_array([counts.get(bucket, 1) for bucket in range(_KEY_BUCKETS)], "int")[_bucket(keys)]
+
+
+def _every(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _is_small(frame: DataFrame) -> bool:
+    """Measures no more rows than could possibly fit, so the check is equally cheap on a frame of any size."""
     widths = ["8L", *(f"coalesce({_width(quoted(field.name), field.dataType)}, 8)" for field in frame.schema)]
-    return frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    enough_to_tell = BROADCAST_BYTES // (8 * len(widths)) + 1
+    measured = frame.selectExpr(f"{' + '.join(widths)} AS width").coalesce(1).limit(enough_to_tell)
+    return measured.selectExpr("coalesce(sum(width), 0)").collect()[0][0] <= BROADCAST_BYTES
 
 
 def _width(value: str, data_type: DataType) -> str:

@@ -58,7 +58,8 @@ def sum_over_rows(frame: DataFrame, summarise: Callable[..., np.ndarray]) -> np.
     def add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _total(to_numpy(batch.column(0)).sum(axis=0) for batch in batches if batch.num_rows)
 
-    partials = frame.mapInArrow(summarise_partition, "total array<double>")
+    plainly_named = frame.toDF(*(f"c{position}" for position in range(len(frame.columns))))
+    partials = plainly_named.mapInArrow(summarise_partition, "total array<double>")
     partitions = frame.rdd.getNumPartitions()
     while partitions > _FAN_IN:
         partitions = math.ceil(partitions / _FAN_IN)

@@ -76,7 +76,9 @@ def roc_points(scored: DataFrame) -> DataFrame:
     )
 
 
-def with_prediction(scored: DataFrame, score: str = "score", threshold: float = 0.5, inclusive: bool = False) -> DataFrame:
+def with_prediction(
+    scored: DataFrame, score: str = "score", threshold: float = 0.5, inclusive: bool = False
+) -> DataFrame:
     """Add `prediction`: 1 where the score exceeds the threshold, or, if `inclusive`, reaches it."""
     return derive(scored, prediction=f"int({score} {'>=' if inclusive else '>'} {literal(threshold)})")
 

@@ -12,6 +12,7 @@ from tillsight.operators.correlation import correlation_table
 from tillsight.operators.joins import join_lookup
 from tillsight.operators.quantiles import grouped_quantiles
 from tillsight.operators.reshape import melt
+from tillsight.runtime import checkpoint
 
 
 def _flags(columns: Sequence[str]) -> list[str]:
@@ -67,5 +68,6 @@ def fill_by_group(frame: DataFrame, column: str, keys: Sequence[str], statistic:
         typical = members.groupBy(*keys).agg(F.avg(column).alias("_typical"))
     else:
         raise ValueError(f"Unknown statistic {statistic!r}.")
-    filled = derive(join_lookup(frame, typical, keys, "left"), **{column: f"coalesce({quoted(column)}, _typical)"})
+    joined = join_lookup(frame, checkpoint(typical), keys, "left")
+    filled = derive(joined, **{column: f"coalesce({quoted(column)}, _typical)"})
     return filled.select(*map(quoted, frame.columns))

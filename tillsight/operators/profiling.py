@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
 from tillsight.functions.sql_text import derive, listed, literal, named, quoted
-from tillsight.operators.joins import join_lookup
 from tillsight.operators.ordering import top_per_group
 from tillsight.operators.quantiles import exact_quantiles, grouped_quantiles
 from tillsight.operators.reshape import melt, numeric_columns
@@ -157,7 +156,7 @@ def describe_levels(frame: DataFrame, columns: Sequence[str], target: str, rare_
         .agg(*named(row_count="count(*)", target_mean=f"avg({quoted(target)})"))
     )
     totals = counts.groupBy("column_name").agg(*named(all_rows="sum(row_count)", level_count="count(level)"))
-    return join_lookup(counts.where("level IS NOT NULL"), totals, ["column_name"]).selectExpr(
+    return counts.where("level IS NOT NULL").join(F.broadcast(totals), "column_name").selectExpr(
         "column_name",
         "level",
         "row_count",

@@ -10,9 +10,9 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +27,12 @@ QUINTILES = (0.2, 0.4, 0.6, 0.8)
 TIERS = ("D", "C", "B", "A")
 
 # 256 buckets per power of two between 2^-40 and 2^64; real columns fill a few thousand of them at most.
-_LOG_BUCKET = "sign(value) * (least(greatest(floor(log2(abs(value)) * 256), -10240), 16384) + 10241)"
-_SUB_BUCKET = "IF(value = high, -1, floor((value / 2 - low / 2) / greatest(high / 2 - low / 2, 1e-300) * 1024))"
+_LOG_BUCKET = """bigint(sign(value)) * IF(
+    abs(value) = double('inf'), 32767, least(greatest(floor(log2(abs(value)) * 256), -10240), 16384) + 10241)"""
+_SUB_BUCKET = "floor((value - low) / (high - low) * 1024)"
 
 
-@dataclass(frozen=True, order=True)
-class _Bucket:
+class _Bucket(NamedTuple):
     low: float
     high: float
     size: int
@@ -76,32 +76,27 @@ def exact_quantiles(
     One scan counts all columns in logarithmic buckets. Further scans split only the buckets that still hide
     a wanted rank, a thousandfold each time, so two to five scans do and only bucket counts are shuffled.
     """
-    values = melt(frame, columns, "double").where("value IS NOT NULL AND NOT isnan(value)")
-    histograms = {column: _Histogram(found) for column, found in _count(values, _LOG_BUCKET).items()}
-    while ranges := [
-        (column, bucket.low, bucket.high)
-        for column, histogram in histograms.items()
-        for bucket in histogram.unresolved(levels)
-    ]:
-        # At most two ranges per column and level.
-        wanted = F.broadcast(inline_table(frame.sparkSession, ranges, "column_name string, low double, high double"))
-        inside = values.join(wanted, "column_name").where("value BETWEEN low AND high")
-        for column, finer in _count(inside, "low", _SUB_BUCKET).items():
+    numbered = melt(frame, columns, "double", labels=range(len(columns))).withColumnRenamed("column_name", "column")
+    values = numbered.where("value IS NOT NULL AND NOT isnan(value)")
+    buckets = _count(values, f"column * 65536L + {_LOG_BUCKET}")
+    histograms = {column: _Histogram(found) for column, found in buckets.items()}
+    while hiding := [(column, bucket) for column, each in histograms.items() for bucket in each.unresolved(levels)]:
+        # There are at most two ranges per column and level.
+        rows = [(number, column, bucket.low, bucket.high) for number, (column, bucket) in enumerate(hiding)]
+        ranges = inline_table(frame.sparkSession, rows, "range bigint, column int, low double, high double")
+        inside = values.join(F.broadcast(ranges), "column").where("value BETWEEN low AND high")
+        for column, finer in _count(inside, f"range * 2048 + {_SUB_BUCKET}").items():
             coarse = set(histograms[column].buckets) - histograms[column].unresolved(levels)
             histograms[column] = _Histogram([*coarse, *finer])
     return {
-        column: [histograms[column].quantile(level) if column in histograms else None for level in levels]
-        for column in columns
+        name: [histograms[column].quantile(level) if column in histograms else None for level in levels]
+        for column, name in enumerate(columns)
     }
 
 
-def _count(values: DataFrame, *bucket: str) -> dict[str, list[_Bucket]]:
-    infinite = "abs(value) = double('inf')"
-    counts = (
-        values.groupBy("column_name", *map(F.expr, (*bucket, infinite)))
-        .agg(*named(_low="min(value)", _high="max(value)", _size="count(*)"))
-        .select("column_name", "_low", "_high", "_size")
-    )
+def _count(values: DataFrame, bucket: str) -> dict[int, list[_Bucket]]:
+    figures = named(column="max(column)", low="min(value)", high="max(value)", size="count(*)")
+    counts = values.groupBy(*named(bucket=bucket)).agg(*figures).drop("bucket")
     found = defaultdict(list)
     for column, low, high, size in zip(*counts.toArrow().to_pydict().values()):
         found[column].append(_Bucket(low, high, size))

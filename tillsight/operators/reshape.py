@@ -16,7 +16,7 @@ def melt(
     columns: Sequence[str],
     value_type: str,
     keep: Sequence[str] = (),
-    labels: Sequence[str] | None = None,
+    labels: Sequence[str | int] | None = None,
 ) -> DataFrame:
     """One row per input row and column: the `keep` columns, `column_name` (or its label), and the `value`."""
     if not columns:

@@ -58,7 +58,7 @@ def with_ordered_folds(frame: DataFrame, keys: Sequence[str], folds: int, strati
     """Add `fold`, from 1, by cutting each stratum, ordered by key, into consecutive runs of equal length."""
     numbered, _ = row_numbers(frame, [stratify_by, *keys], "_row")
     strata = numbered.groupBy(stratify_by).agg(*named(_start="min(_row)", _size="count(*)"))
-    placed = join_lookup(numbered, strata, [stratify_by])
+    placed = join_lookup(numbered, checkpoint(strata), [stratify_by])
     return derive(placed, fold=f"int({folds:d} * (_row - _start) DIV _size + 1)").drop("_row", "_start", "_size")
 
 

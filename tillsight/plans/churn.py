@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.features.subscribers import engineer_subscribers, subscriber_matrix
+from tillsight.features.subscribers import CHURNED, fit_churn_features, fit_churn_matrix
+from tillsight.functions.sql_text import derive
 from tillsight.models.base import Examples, make_examples
 from tillsight.models.holdout import compare_on_holdout
 from tillsight.models.linear import Logistic, SupportVectors
@@ -36,10 +37,12 @@ GRIDS = {
 
 def _examples(spark: SparkSession, data_dir: str, folds: int = 0) -> Examples:
     """The labelled subscribers, cut into stratified `folds` in id order if any are wanted."""
-    frame, features = subscriber_matrix(engineer_subscribers(read_table(spark, data_dir, "subscribers")))
-    labelled = frame.where("churned IS NOT NULL")
+    subscribers = read_table(spark, data_dir, "subscribers")
+    recipe = fit_churn_features(subscribers)
+    preparation = fit_churn_matrix(recipe.transform(subscribers)).after(recipe)
+    labelled = derive(subscribers, churned=CHURNED).where("churned IS NOT NULL")
     dealt = with_ordered_folds(labelled, KEY, folds, "churned") if folds else labelled
-    return make_examples(dealt, KEY, "churned", features)
+    return make_examples(dealt, KEY, "churned", preparation)
 
 
 @job

@@ -5,19 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillsight.features.matrix import Preparation, as_they_are
 from tillsight.features.patients import (
-    Preparation,
     diagnosed,
     fit_model_features,
     fit_robust_measures,
     fit_study_features,
-    study_matrix,
+    fit_study_matrix,
 )
-from tillsight.features.projection import Projection
-from tillsight.functions.sql_text import derive, first_match, named
-from tillsight.models.base import Classifier, Examples, Learner, importance_report, make_examples, with_features
+from tillsight.functions.sql_text import derive, named
+from tillsight.models.base import Examples, fit_classifier, importance_report, make_examples
 from tillsight.models.combined import SoftVote
 from tillsight.models.ensembles import TUNING_GRIDS, tune_ensemble
 from tillsight.models.holdout import compare_on_holdout
@@ -26,6 +24,7 @@ from tillsight.models.naive_bayes import NaiveBayes
 from tillsight.models.nearest import Neighbors
 from tillsight.models.selection import Grid, cross_validate
 from tillsight.models.storage import is_stored, load_model, save_model
+from tillsight.models.tree_rules import tree_rules
 from tillsight.models.trees import Boosted, Forest, Tree
 from tillsight.operators.metrics import with_prediction
 from tillsight.operators.sampling import chance, with_random_folds
@@ -36,19 +35,16 @@ from tillsight.sources.schemas import PATIENT_MEASURES
 from tillsight.sources.tables import inline_table, read_table
 
 KEY = ["patient_id"]
-RAW_MEASURES = Preparation(Projection(), list(PATIENT_MEASURES))
+RAW_MEASURES = as_they_are(PATIENT_MEASURES)
 STANDING_ENSEMBLE = SoftVote((Neighbors(k=25), Forest(), Boosted()))
 
 
-def patient_examples(patients: DataFrame, preparation: Preparation = RAW_MEASURES, folds: int = 0, seed: int = 17) -> Examples:
+def patient_examples(
+    patients: DataFrame, preparation: Preparation = RAW_MEASURES, folds: int = 0, seed: int = 17
+) -> Examples:
     """The diagnosed patients as examples, dealt into stratified `folds` if any are wanted."""
     known = with_random_folds(diagnosed(patients), KEY, folds, seed, "outcome") if folds else patients
-    return make_examples(preparation.projection.transform(known), KEY, "outcome", preparation.features)
-
-
-def fit_classifier(patients: DataFrame, preparation: Preparation, learner: Learner) -> Classifier:
-    """Train on all diagnosed patients; the result scores raw records."""
-    return Classifier(*preparation, learner.fit(patient_examples(patients, preparation)))
+    return make_examples(known, KEY, "outcome", preparation)
 
 
 @job
@@ -60,52 +56,51 @@ def clinical_logistic_regression(
     Reports the `coefficients` and the cross-validated `quality`.
     """
     patients, learner = read_table(spark, data_dir, "patients"), Logistic(c)
-    preparation = fit_robust_measures(patients)
-    examples = patient_examples(patients, preparation, folds)
-    model, validation = together(spark, lambda: learner.fit(examples), lambda: cross_validate(examples, [learner]))
+    examples = patient_examples(patients, fit_robust_measures(patients), folds)
+    classifier, validation = together(
+        spark, lambda: fit_classifier(learner, examples), lambda: cross_validate(examples, [learner])
+    )
+    terms = classifier.model.terms(examples.feature_names)
     reports = {
-        "coefficients": inline_table(spark, model.terms(preparation.features), "term string, coefficient double"),
+        "coefficients": inline_table(spark, terms, "term string, coefficient double"),
         "quality": validation.leaderboard({"logistic": learner}, "auc"),
     }
     publish(spark, out_dir, csv=reports)
-    return Classifier(*preparation, model).predict(patients).select(*KEY, "outcome", "probability", "prediction")
+    return classifier.predict(patients).select(*KEY, "outcome", "probability", "prediction")
 
 
 @job
 def gaussian_naive_bayes(spark: SparkSession, data_dir: str, *, smoothing: float = 1e-9) -> DataFrame:
     """Every patient's probability from a Gaussian naive Bayes model on the raw measures."""
     patients = read_table(spark, data_dir, "patients")
-    classifier = fit_classifier(patients, RAW_MEASURES, NaiveBayes(smoothing))
+    classifier = fit_classifier(NaiveBayes(smoothing), patient_examples(patients))
     return classifier.predict(patients).select(*KEY, "outcome", "probability", "prediction")
 
 
 @job
-def decision_tree_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_depth: int = 5) -> DataFrame:
+def decision_tree_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_depth: int = 5
+) -> DataFrame:
     """A diagnosis tree as one SQL rule per leaf, so that any database can score patients without the model.
 
     Stores the `model`, and takes the rules from the reloaded copy. Writes the whole tree as one SQL
     `expression`, and all patients' `scores` by that expression beside the model's own.
     """
     patients, folder = read_table(spark, data_dir, "patients"), output_folder(spark, out_dir)
-    save_model(spark, Tree(max_depth).fit(patient_examples(patients)), f"{folder}/model")
-    tree = load_model(spark, f"{folder}/model")
-    leaves = tree.leaves()
-    rules = [leaf.rule(PATIENT_MEASURES) for leaf in leaves]
-    expression = f"CASE {' '.join(f'WHEN {rule} THEN {leaf.value!r}' for rule, leaf in zip(rules, leaves))} END"
-
-    scored = derive(
-        tree.score(with_features(patients, PATIENT_MEASURES), "model_probability"),
-        leaf_no=first_match((rule, number) for number, rule in enumerate(rules, start=1)),
-        probability=f"double({expression})",
-    )
+    save_model(spark, fit_classifier(Tree(max_depth), patient_examples(patients)), f"{folder}/model")
+    classifier = load_model(spark, f"{folder}/model")
+    rules = tree_rules(classifier.model, classifier.preparation.features)
+
+    scored = rules.score(classifier.predict(patients, "model_probability"), "probability")
     scores = checkpoint(scored.select(*KEY, "outcome", "leaf_no", "probability", "model_probability"))
-    if not scores.where("NOT abs(probability - model_probability) <=> 0").isEmpty():
+    if not scores.where("NOT probability <=> model_probability").isEmpty():
         raise RuntimeError("The exported rules disagree with the model.")
-    publish(spark, folder, csv={"expression": inline_table(spark, [(expression,)], "sql string")}, tables={"scores": scores})
+    expression = inline_table(spark, [(rules.expression,)], "sql string")
+    publish(spark, folder, csv={"expression": expression}, tables={"scores": scores})
 
-    figures = named(row_count="count(*)", positives="count_if(outcome = 1)", probability="count_if(outcome = 1) / count(*)")
-    numbered = inline_table(spark, enumerate(rules, start=1), "leaf_no int, rule string")
-    return with_prediction(F.broadcast(numbered).join(diagnosed(scores).groupBy("leaf_no").agg(*figures), "leaf_no"), "probability")
+    leaves = inline_table(spark, enumerate(rules.conditions, start=1), "leaf_no int, rule string")
+    figures = named(row_count="count(*)", positives="count_if(outcome = 1)", probability="avg(outcome)")
+    return with_prediction(leaves.join(diagnosed(scores).groupBy("leaf_no").agg(*figures), "leaf_no"), "probability")
 
 
 @job
@@ -124,19 +119,27 @@ def clinical_feature_uplift(
     Reports both forests' `holdout_quality`, `confusion_matrix` and `importances`.
     """
     patients = read_table(spark, data_dir, "patients")
-    matrix = study_matrix(fit_study_features(patients).transform(patients))
-    raw, engineered = together(
-        spark, lambda: patient_examples(patients), lambda: make_examples(matrix.frame, KEY, "outcome", matrix.features)
-    )
-    trial = compare_on_holdout({"raw": (Forest(), raw), "engineered": (Forest(), engineered)}, chance(KEY, test_share, seed))
+
+    def engineered_examples() -> Examples:
+        cleaned = fit_study_features(patients).transform(patients)
+        return patient_examples(cleaned, fit_study_matrix(cleaned))
+
+    raw, engineered = together(spark, lambda: patient_examples(patients), engineered_examples)
+    entries = {"raw": (Forest(), raw), "engineered": (Forest(), engineered)}
+    trial = compare_on_holdout(entries, chance(KEY, test_share, seed))
     publish(spark, out_dir, csv=trial.reports())
-    probabilities = {f"probability_{name}": f"max(IF(model = '{name}', score, NULL))" for name in ("raw", "engineered")}
+    probabilities = {f"probability_{name}": f"max(IF(model = '{name}', score, NULL))" for name in entries}
     return trial.scores.groupBy(*KEY, *named(outcome="int(label)"), "is_test").agg(*named(**probabilities))
 
 
 @job
 def clinical_ensemble_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grids: Mapping[str, Grid] = TUNING_GRIDS, folds: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grids: Mapping[str, Grid] = TUNING_GRIDS,
+    folds: int = 3,
 ) -> DataFrame:
     """The whole training run: compare and tune classifiers, and let neighbours, forest and boosted trees vote.
 
@@ -144,12 +147,11 @@ def clinical_ensemble_training(
     `ensemble_quality`, and stores the ensemble, refitted on all of them, with its preprocessing as `model`.
     """
     patients, folder = read_table(spark, data_dir, "patients"), output_folder(spark, out_dir)
-    preparation = fit_model_features(patients)
-    examples = patient_examples(patients, preparation, folds)
+    examples = patient_examples(patients, fit_model_features(patients), folds)
     ensemble = tune_ensemble(examples, grids)
     together(
         spark,
-        lambda: save_model(spark, Classifier(*preparation, ensemble.learner.fit(examples)), f"{folder}/model"),
+        lambda: save_model(spark, fit_classifier(ensemble.learner, examples), f"{folder}/model"),
         lambda: publish(spark, folder, csv=ensemble.reports(base_metric="auc")),
     )
     return derive(ensemble.votes, label="int(label)").withColumnRenamed("label", "outcome")
@@ -163,6 +165,7 @@ def clinical_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     patients, path = read_table(spark, data_dir, "patients"), f"{output_folder(spark, out_dir)}/model"
     if not is_stored(spark, path):
-        save_model(spark, fit_classifier(patients, fit_model_features(patients), STANDING_ENSEMBLE), path)
+        examples = patient_examples(patients, fit_model_features(patients))
+        save_model(spark, fit_classifier(STANDING_ENSEMBLE, examples), path)
     scored = load_model(spark, path).predict(patients)
     return scored.selectExpr(*KEY, "outcome IS NULL AS is_new", "probability", "prediction")

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.features.patients import diagnosed, fit_model_features
 from tillsight.models.base import make_examples
 from tillsight.models.ensembles import BASE_CLASSIFIERS
-from tillsight.models.selection import Grid, cross_validate, grid_candidates, random_candidates, search, validation_curve
+from tillsight.models.selection import (
+    Grid,
+    cross_validate,
+    grid_candidates,
+    random_candidates,
+    search,
+    validation_curve,
+)
 from tillsight.models.trees import Boosted, Forest
 from tillsight.operators.sampling import with_ordered_folds
 from tillsight.plans.catalog import job
@@ -35,9 +42,8 @@ def classifier_comparison(
     The report `ranking` orders them by their mean of `metric`.
     """
     patients = read_table(spark, data_dir, "patients")
-    projection, features = fit_model_features(patients)
     dealt = with_ordered_folds(diagnosed(patients), KEY, folds, "outcome")
-    examples = make_examples(projection.transform(dealt), KEY, "outcome", features)
+    examples = make_examples(dealt, KEY, "outcome", fit_model_features(patients))
     validation = cross_validate(examples, BASE_CLASSIFIERS.values())
     publish(spark, out_dir, csv={"ranking": validation.leaderboard(BASE_CLASSIFIERS, metric)})
     rows = [
@@ -52,7 +58,13 @@ def classifier_comparison(
 
 @job
 def boosting_grid_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = BOOSTING_GRID, rounds: int = 20, folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grid: Grid = BOOSTING_GRID,
+    rounds: int = 20,
+    folds: int = 5,
 ) -> DataFrame:
     """The cross-validated quality of gradient-boosted trees for each combination of settings.
 
@@ -100,4 +112,5 @@ def tree_validation_curve(
     """Training against validation quality as one setting of a model varies, to see where it starts to overfit."""
     examples = patient_examples(read_table(spark, data_dir, "patients"), folds=folds)
     curve = validation_curve(examples, BASE_CLASSIFIERS[model], setting, values, metric)
-    return inline_table(spark, curve, f"{setting} {sql_type(values)}, train_{metric} double, validation_{metric} double")
+    schema = f"{setting} {sql_type(values)}, train_{metric} double, validation_{metric} double"
+    return inline_table(spark, curve, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.distributions import reported
-from tillsight.functions.sql_text import derive, first_match, literal
+from tillsight.functions.sql_text import derive, first_match, literal, named
 from tillsight.inference.many_samples import compare_many, tukey_pairs
 from tillsight.inference.samples import Samples
 from tillsight.inference.two_samples import compare_two, confidence_intervals, mann_whitney, proportion_tests, t_tests
@@ -29,7 +29,9 @@ def _weekdays(spark: SparkSession, data_dir: str, measure: str) -> Samples:
 
 
 @job
-def ab_test_decision(spark: SparkSession, data_dir: str, *, measure: str = "purchase", alpha: float = 0.05) -> DataFrame:
+def ab_test_decision(
+    spark: SparkSession, data_dir: str, *, measure: str = "purchase", alpha: float = 0.05
+) -> DataFrame:
     """Whether each experiment's arms differ, by the test that checks of normality and equal variance allow."""
     return compare_two(_arms(spark, data_dir, measure), alpha)
 
@@ -40,9 +42,8 @@ def arm_normality_test(spark: SparkSession, data_dir: str, *, measure: str = "ea
 
     The approximation was calibrated on up to 5,000 values; `is_calibrated` says whether the arm is within that.
     """
-    return _arms(spark, data_dir, measure).diagnostics().selectExpr(
-        "experiment_id", "arm", "n AS row_count", "w", f"{reported('p_normal')} AS p_value", "n <= 5000 AS is_calibrated"
-    )
+    figures = named(row_count="n", w="w", p_value=reported("p_normal"), is_calibrated="n <= 5000")
+    return _arms(spark, data_dir, measure).diagnostics().select("experiment_id", "arm", *figures)
 
 
 @job
@@ -52,7 +53,9 @@ def arm_rank_test(spark: SparkSession, data_dir: str, *, measure: str = "earning
 
 
 @job
-def two_sample_t_test(spark: SparkSession, data_dir: str, *, measure: str = "earning", alpha: float = 0.05) -> DataFrame:
+def two_sample_t_test(
+    spark: SparkSession, data_dir: str, *, measure: str = "earning", alpha: float = 0.05
+) -> DataFrame:
     """The pooled and the unequal-variance t-test between the arms of each experiment."""
     return t_tests(_arms(spark, data_dir, measure), alpha)
 
@@ -98,7 +101,9 @@ def weekday_earning_test(
 
 
 @job
-def weekday_tukey_pairs(spark: SparkSession, data_dir: str, *, measure: str = "earning", alpha: float = 0.05) -> DataFrame:
+def weekday_tukey_pairs(
+    spark: SparkSession, data_dir: str, *, measure: str = "earning", alpha: float = 0.05
+) -> DataFrame:
     """Which weekdays differ in their mean, with intervals and p-values adjusted for comparing all pairs."""
     pairs = tukey_pairs(_weekdays(spark, data_dir, measure), alpha)
     return pairs.withColumnsRenamed({"level_a": "day_a", "level_b": "day_b"})

@@ -62,9 +62,10 @@ def omnichannel_campaign_audiences(
     Exports each audience's ids under the audience's name.
     """
     measures = measures_from_summary(read_table(spark, data_dir, "shoppers"), keep=["interests"])
-    members = audience_members(with_segments(measures, "master_id"), audiences).select("audience", "master_id", "segment")
-    publish(spark, out_dir, csv={name: members.where(members.audience == name).select("master_id") for name in audiences})
-    return members
+    members = audience_members(with_segments(measures, "master_id"), audiences)
+    exports = {name: members.where(members.audience == name).select("master_id") for name in audiences}
+    publish(spark, out_dir, csv=exports)
+    return members.select("audience", "master_id", "segment")
 
 
 @job

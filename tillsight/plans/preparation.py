@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.features.cleaning import FillMissing, RevealHiddenGaps
 from tillsight.features.encoding import EncodeLabels, indicators, label_codes, with_distinct_names
-from tillsight.features.houses import DERIVED, engineer_houses, fit_house_cleaning, house_matrix
-from tillsight.features.passengers import engineer_passengers, passenger_matrix
+from tillsight.features.houses import DERIVED, fit_house_cleaning, fit_house_features, fit_house_matrix
+from tillsight.features.passengers import engineer_passengers, fit_passenger_matrix
 from tillsight.features.patients import (
     MODEL_BANDS,
     NEVER_ZERO,
@@ -17,12 +17,12 @@ from tillsight.features.patients import (
     diagnosed,
     fit_model_features,
     fit_study_features,
-    study_matrix,
+    fit_study_matrix,
 )
 from tillsight.features.projection import Projection, fit_together
 from tillsight.features.scaling import MinMaxScale, QuantileBins, RobustScale, Standardize
 from tillsight.features.scouting import LAYOUTS, parse_scout_lines, player_matrix, typed_table
-from tillsight.features.subscribers import SCALED, engineer_subscribers, subscriber_matrix, with_indicator_list
+from tillsight.features.subscribers import SCALED, fit_churn_features, fit_churn_matrix, with_indicator_list
 from tillsight.functions.sql_text import literal, named, quoted
 from tillsight.models.storage import save_model
 from tillsight.operators.missing import fill_by_group
@@ -44,7 +44,8 @@ def passenger_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     Also writes the all-numeric `matrix`.
     """
     passengers = engineer_passengers(read_table(spark, data_dir, "passengers"))
-    publish(spark, out_dir, tables={"matrix": passenger_matrix(passengers).frame})
+    matrix = fit_passenger_matrix(passengers).matrix(passengers, ["passenger_id", "survived"])
+    publish(spark, out_dir, tables={"matrix": matrix})
     return passengers.select(
         "passenger_id", "has_cabin", "name_length", "name_words", "name_dr", "title", "family_size", "is_alone",
         "age", "fare", "age_class", "age_cat", "sex_cat", "embarked", "age_z", "fare_z",
@@ -60,8 +61,10 @@ def clinical_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw = read_table(spark, data_dir, "patients")
     patients = fit_study_features(raw).transform(raw)
     gaps = melt(raw, NEVER_ZERO, "double").groupBy("column_name").agg(*named(missing_count="count_if(value = 0)"))
-    publish(spark, out_dir, csv={"hidden_gaps": gaps}, tables={"matrix": study_matrix(patients).frame})
-    return patients.select("patient_id", *NEVER_ZERO, "pedigree", *STUDY_BANDS, "glucose_insulin_z", "glucose_pregnancies_z")
+    matrix = fit_study_matrix(patients).matrix(patients, ["patient_id", "outcome"])
+    publish(spark, out_dir, csv={"hidden_gaps": gaps}, tables={"matrix": matrix})
+    products = ["glucose_insulin_z", "glucose_pregnancies_z"]
+    return patients.select("patient_id", *NEVER_ZERO, "pedigree", *STUDY_BANDS, *products)
 
 
 @job
@@ -71,11 +74,11 @@ def clinical_model_features(spark: SparkSession, data_dir: str, out_dir: str | N
     Also writes the all-numeric `matrix`, and the fitted `preparation`, which applies unchanged to new records.
     """
     raw = read_table(spark, data_dir, "patients")
-    projection, features = fit_model_features(raw)
-    patients = projection.transform(raw)
-    folder = publish(spark, out_dir, tables={"matrix": patients.select("patient_id", "outcome", *features)})
-    save_model(spark, projection, f"{folder}/preparation")
-    return patients.select("patient_id", *MODEL_BANDS, *(f"{measure}_z" for measure in PATIENT_MEASURES))
+    preparation = fit_model_features(raw)
+    folder = publish(spark, out_dir, tables={"matrix": preparation.matrix(raw, ["patient_id", "outcome"])})
+    save_model(spark, preparation, f"{folder}/preparation")
+    scaled = [f"{measure}_z" for measure in PATIENT_MEASURES]
+    return preparation.projection.transform(raw).select("patient_id", *MODEL_BANDS, *scaled)
 
 
 @job
@@ -84,8 +87,10 @@ def churn_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Also writes the all-numeric `matrix`, with a 0/1 column per indicator.
     """
-    subscribers = engineer_subscribers(read_table(spark, data_dir, "subscribers"))
-    publish(spark, out_dir, tables={"matrix": subscriber_matrix(subscribers).frame})
+    raw = read_table(spark, data_dir, "subscribers")
+    subscribers = fit_churn_features(raw).transform(raw)
+    matrix = fit_churn_matrix(subscribers).matrix(subscribers, ["subscriber_id", "churned"])
+    publish(spark, out_dir, tables={"matrix": matrix})
     return with_indicator_list(subscribers).select("subscriber_id", "short_term", *SCALED, "indicators", "churned")
 
 
@@ -102,13 +107,16 @@ def house_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Also writes the all-numeric `matrix`.
     """
-    houses = engineer_houses(read_table(spark, data_dir, "houses"))
-    publish(spark, out_dir, tables={"matrix": house_matrix(houses).frame})
+    raw = read_table(spark, data_dir, "houses")
+    houses = fit_house_features(raw).transform(raw)
+    publish(spark, out_dir, tables={"matrix": fit_house_matrix(houses).matrix(houses, ["house_id", "sale_price"])})
     return houses.select("house_id", *DERIVED)
 
 
 @job
-def category_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_levels: int = 10) -> DataFrame:
+def category_encoding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_levels: int = 10
+) -> DataFrame:
     """The houses' text as numbers, one row per feature: 0/1 codes for two levels, indicators for a few more.
 
     Also writes the `wide` table, and the fitted `codes`, whose inverse turns codes back into levels.
@@ -122,7 +130,8 @@ def category_encoding(spark: SparkSession, data_dir: str, out_dir: str | None =
     features, columns = [*codes.outputs, *(name for name, _ in flags)], [*codes.outputs, *flagging.outputs]
 
     wide = codes.then(flagging).transform(houses).select("house_id", *map(quoted, columns))
-    save_model(spark, codes, f"{publish(spark, out_dir, tables={'wide': wide})}/codes")
+    folder = publish(spark, out_dir, tables={"wide": wide})
+    save_model(spark, codes, f"{folder}/codes")
     return melt(wide, columns, "int", keep=["house_id"], labels=features).withColumnRenamed("column_name", "feature")
 
 
@@ -140,7 +149,8 @@ def feature_scaling(
     others = Standardize(columns, "_standard"), RobustScale(columns, "_robust"), QuantileBins(columns, 5, "_quintile")
     scaled = min_max.then(fit_together(passengers, *others)).transform(passengers)
     rows = ", ".join(f"{literal(c)}, {c}_standard, {c}_robust, {c}_min_max, {c}_quintile" for c in columns)
-    return scaled.selectExpr("passenger_id", f"stack({len(columns)}, {rows}) AS (column_name, standard, robust, min_max, quintile)")
+    stacked = f"stack({len(columns)}, {rows}) AS (column_name, standard, robust, min_max, quintile)"
+    return scaled.selectExpr("passenger_id", stacked)
 
 
 @job
@@ -152,7 +162,9 @@ def subscriber_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def clinical_hidden_gaps(spark: SparkSession, data_dir: str, *, may_be_zero: Sequence[str] = ("pregnancies",)) -> DataFrame:
+def clinical_hidden_gaps(
+    spark: SparkSession, data_dir: str, *, may_be_zero: Sequence[str] = ("pregnancies",)
+) -> DataFrame:
     """The screenings with null where the source wrote 0 for a measure that was not taken."""
     patients = read_table(spark, data_dir, "patients")
     suspects = [measure for measure in PATIENT_MEASURES if measure not in may_be_zero]
@@ -211,7 +223,9 @@ def scouting_player_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def movie_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, separator: str = ",") -> DataFrame:
+def movie_csv_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, separator: str = ","
+) -> DataFrame:
     """The catalogue's free text and votes, exported as the CSV folder `movies` and read back from it."""
     columns = ["movie_id", "title", "genres", "overview", "vote_average", "vote_count"]
     movies, path = read_table(spark, data_dir, "movies").select(*columns), f"{output_folder(spark, out_dir)}/movies"

@@ -27,7 +27,8 @@ def _commonest(table: str, column: str) -> str:
 
 
 def _unless_rare(column: str) -> str:
-    return f"IF({column} IS NOT NULL AND 100 * count(*) OVER (PARTITION BY {column}) < count(*) OVER (), 'Rare', {column})"
+    rare = f"{column} IS NOT NULL AND 100 * count(*) OVER (PARTITION BY {column}) < count(*) OVER ()"
+    return f"IF({rare}, 'Rare', {column})"
 
 
 PASSENGER_FEATURES = rf"""
@@ -95,7 +96,8 @@ _CHURN_NUMBERS = (
 
 CHURN_FEATURES = rf"""
 WITH repaired AS (
-    SELECT *, IF(regexp_full_match(total_charges, ' *[+-]?\d+(\.\d+)? *'), try_cast(total_charges AS DOUBLE), 0) AS total,
+    SELECT *,
+        IF(regexp_full_match(total_charges, ' *[+-]?\d+(\.\d+)? *'), try_cast(total_charges AS DOUBLE), 0) AS total,
         len([x FOR x IN [phone_service, {", ".join(SUBSCRIBER_ADD_ONS)}] IF x = 'Yes']) AS s,
         (total + monthly_charges) / nullif((tenure + 1) * monthly_charges, 0) AS ratio
     FROM subscribers),

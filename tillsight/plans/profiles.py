@@ -75,7 +75,9 @@ def house_level_prices(spark: SparkSession, data_dir: str, *, rare_share: float
 
 
 @job
-def churn_crosstabs(spark: SparkSession, data_dir: str, *, pairs: Sequence[tuple[str, str]] = CHURN_TABLES) -> DataFrame:
+def churn_crosstabs(
+    spark: SparkSession, data_dir: str, *, pairs: Sequence[tuple[str, str]] = CHURN_TABLES
+) -> DataFrame:
     """Billing, payment and seniority cross-tabulated against churn and support, with counts and shares."""
     return profiling.crosstabs(read_table(spark, data_dir, "subscribers"), pairs)
 
@@ -139,7 +141,9 @@ def missing_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 @job
-def missing_patterns(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str = "houses") -> DataFrame:
+def missing_patterns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str = "houses"
+) -> DataFrame:
     """Which columns are missing together, and how often.
 
     Also reports the `gap_correlations` between the missing flags of all partly missing columns.

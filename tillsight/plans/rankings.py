@@ -142,6 +142,7 @@ def movie_vote_charts(
         "bayesian": bayesian_rating(_star_votes("ten_star_votes", 10)),
     }
     scaled = MinMaxScale(["vote_count"], 1.0, 10.0, "_scaled").fit(movies).transform(movies)
-    scores = melt(derive(scaled, **charts), list(charts), "double", keep=["movie_id", "title"]).where("value IS NOT NULL")
-    best = top_per_group(scores, ["column_name"], [at_nine_decimals("value").desc(), "movie_id"], limit)
+    scores = melt(derive(scaled, **charts), list(charts), "double", keep=["movie_id", "title"])
+    entered = scores.where("value IS NOT NULL")
+    best = top_per_group(entered, ["column_name"], [at_nine_decimals("value").desc(), "movie_id"], limit)
     return best.selectExpr("column_name AS chart", "rank_no", "movie_id", "title", "value AS score")

@@ -178,7 +178,14 @@ def segment_top_products(spark: SparkSession, data_dir: str, *, limit: int = 5)
     lines = join_lookup(valid_lines(raw), segment_customers(raw).select("customer_id", "segment"), ["customer_id"])
     product = ["segment", "stock_code"]
     revenue = cents(f"sum({millionths('quantity * price')})")
-    sales = lines.groupBy(*product).agg(*named(units="sum(quantity)", revenue=revenue, buyers="count(DISTINCT customer_id)"))
-    best = checkpoint(top_per_group(sales, ["segment"], [F.desc("units"), "stock_code"], limit))
-    names = first_descriptions(join_lookup(lines, best.select(*product), product, "left_semi"), product)
-    return best.join(names, product).select("segment", "rank_no", "stock_code", "description", "units", "revenue", "buyers")
+    figures = {"units": "sum(quantity)", "revenue": revenue, "buyers": "count(DISTINCT customer_id)"}
+    units = lines.groupBy(*product).agg(F.sum("quantity").alias("units"))
+    best = checkpoint(top_per_group(units, ["segment"], [F.desc("units"), "stock_code"], limit).drop("units"))
+    # Counting buyers and finding names is costly, so it is done only for the lines of the winners.
+    sold = join_lookup(lines, best, product)
+    return (
+        sold.groupBy(*product, "rank_no")
+        .agg(*named(**figures))
+        .join(first_descriptions(sold, product), product)
+        .select("segment", "rank_no", "stock_code", "description", *figures)
+    )

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.features.matrix import Preparation
 from tillsight.features.scaling import Standardize
 from tillsight.features.scouting import ATTRIBUTES, parse_scout_lines, player_matrix
 from tillsight.models.base import importance_report, make_examples
@@ -17,7 +18,8 @@ from tillsight.runtime import checkpoint, together
 from tillsight.sources.outputs import publish
 from tillsight.sources.tables import read_table
 
-KEY = ["player_id", "position_id", "highlighted"]
+LABEL = "highlighted"
+KEY = ["player_id", "position_id", LABEL]
 
 
 @job
@@ -36,9 +38,8 @@ def scouting_potential_model(
     and the `importances` of the attributes in the boosted trees.
     """
     players = checkpoint(player_matrix(parse_scout_lines(read_table(spark, data_dir, "scout_lines"))))
-    scaled = Standardize(list(ATTRIBUTES)).fit(players).transform(players)
-    dealt = with_random_folds(scaled, KEY, folds, seed, "highlighted")
-    examples = make_examples(dealt, KEY, "highlighted", ["position_id", *ATTRIBUTES])
+    preparation = Preparation(Standardize(list(ATTRIBUTES)).fit(players), ["position_id", *ATTRIBUTES])
+    examples = make_examples(with_random_folds(players, KEY, folds, seed, LABEL), KEY, LABEL, preparation)
     ensemble = tune_ensemble(examples, grids)
     reports, boosted = together(
         spark, lambda: ensemble.reports(base_metric="accuracy"), lambda: ensemble.tuned["boosted"].fit(examples)

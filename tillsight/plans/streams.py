@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.features.patients import fit_robust_measures
+from tillsight.models.base import fit_classifier
 from tillsight.models.linear import Logistic
 from tillsight.models.storage import is_stored, load_model, save_model
 from tillsight.plans.catalog import job
-from tillsight.plans.diagnosis import fit_classifier
+from tillsight.plans.diagnosis import patient_examples
 from tillsight.sources.outputs import output_folder
 from tillsight.sources.tables import read_stream, read_table
 from tillsight.streaming.aggregates import customer_metrics, monthly_baskets, review_ratings, weekly_arm_totals
@@ -23,7 +24,12 @@ FILES_PER_BATCH = 1000
 
 @job
 def stream_customer_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Each customer's purchase totals, kept current from a stream of invoice lines and ready for segmenting."""
     metrics = customer_metrics(read_stream(spark, data_dir, "invoice_lines", files_per_batch))
@@ -32,7 +38,12 @@ def stream_customer_metrics(
 
 @job
 def stream_review_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Each product's mean and cautious star rating, kept current from a stream that repeats some reviews."""
     ratings = review_ratings(read_stream(spark, data_dir, "movie_reviews", files_per_batch))
@@ -41,7 +52,12 @@ def stream_review_ratings(
 
 @job
 def stream_experiment_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Weekly traffic, conversion and earnings of each experiment arm, kept current as observations arrive."""
     weeks = weekly_arm_totals(read_stream(spark, data_dir, "ad_trials", files_per_batch))
@@ -50,7 +66,12 @@ def stream_experiment_monitor(
 
 @job
 def stream_monthly_baskets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Each user's monthly basket of services, kept current from a stream of orders and ready for rule mining."""
     baskets = monthly_baskets(read_stream(spark, data_dir, "service_orders", files_per_batch))
@@ -59,7 +80,12 @@ def stream_monthly_baskets(
 
 @job
 def current_ratings_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Each user's current rating per film, merged from deliveries: the latest wins, and on ties the highest."""
     ratings = read_stream(spark, data_dir, "movie_ratings", files_per_batch).where("rating IS NOT NULL")
@@ -83,7 +109,8 @@ def stream_clinical_scoring(
     folder = output_folder(spark, out_dir)
     if not is_stored(spark, f"{folder}/model"):
         history = read_table(spark, training_dir or data_dir, "patients")
-        save_model(spark, fit_classifier(history, fit_robust_measures(history), Logistic()), f"{folder}/model")
+        examples = patient_examples(history, fit_robust_measures(history))
+        save_model(spark, fit_classifier(Logistic(), examples), f"{folder}/model")
     arrivals = read_stream(spark, data_dir, "patients", files_per_batch).where("outcome IS NULL")
     scores = load_model(spark, f"{folder}/model").predict(arrivals)
     return append_rows(scores.select("patient_id", "probability", "prediction"), folder, every)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.features.matrix import Matrix
-from tillsight.features.passengers import engineer_passengers, passenger_matrix, raw_passenger_matrix
+from tillsight.features.passengers import engineer_passengers, fit_passenger_matrix, fit_raw_passenger_matrix
 from tillsight.models.base import Examples, make_examples
 from tillsight.models.holdout import compare_on_holdout
 from tillsight.models.trees import Forest
@@ -18,8 +17,9 @@ from tillsight.sources.tables import read_table
 KEY = ["passenger_id"]
 
 
-def _examples(matrix: Matrix) -> Examples:
-    return make_examples(matrix.frame, KEY, "survived", matrix.features)
+def _engineered_examples(passengers: DataFrame) -> Examples:
+    engineered = engineer_passengers(passengers)
+    return make_examples(engineered, KEY, "survived", fit_passenger_matrix(engineered))
 
 
 @job
@@ -33,10 +33,11 @@ def passenger_survival_model(
     passengers = read_table(spark, data_dir, "passengers")
     engineered, raw = together(
         spark,
-        lambda: _examples(passenger_matrix(engineer_passengers(passengers))),
-        lambda: _examples(raw_passenger_matrix(passengers)),
+        lambda: _engineered_examples(passengers),
+        lambda: make_examples(passengers, KEY, "survived", fit_raw_passenger_matrix(passengers)),
     )
-    trial = compare_on_holdout({"engineered": (Forest(), engineered), "raw": (Forest(), raw)}, chance(KEY, test_share, seed))
+    entries = {"engineered": (Forest(), engineered), "raw": (Forest(), raw)}
+    trial = compare_on_holdout(entries, chance(KEY, test_share, seed))
     publish(spark, out_dir, csv=trial.reports())
     return trial.scores.where("model = 'engineered'").selectExpr(
         *KEY, "int(label) AS survived", "is_test", "score AS probability", "prediction"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import at_nine_decimals
 from tillsight.functions.sql_text import derive, named
-from tillsight.operators.joins import join_lookup, join_postings
+from tillsight.operators.joins import join_lookup, join_many
 from tillsight.operators.ordering import row_numbers, top_per_group
-from tillsight.runtime import checkpoint
+from tillsight.runtime import checkpoint, together
 
 # Aggregates over paired ratings x and y. Comparing the extremes finds constant sides without a tolerance.
 _PEARSON = {
@@ -57,7 +57,7 @@ def similar_titles(matrix: RatingMatrix, limit: int) -> DataFrame:
     left = matrix.cells.selectExpr("user_id", "item", "rating AS x")
     right = matrix.cells.selectExpr("user_id", "item AS other", "rating AS y")
     pairs = (
-        join_postings(left, right, ["user_id"], "other")
+        join_many(left, right, ["user_id"])
         .where("item < other")
         .groupBy("item", "other")
         .agg(*named(**_PEARSON))
@@ -86,7 +86,7 @@ class Neighbourhoods:
         """One row per `user_id` and `neighbor_id`."""
         others = self.members.selectExpr("user_id AS neighbor_id", "taste AS other")
         reached = checkpoint(join_lookup(self.members, self.links, ["taste"]))
-        pairs = join_postings(reached, others, ["other"], "neighbor_id").where("user_id != neighbor_id")
+        pairs = join_many(reached, others, ["other"]).where("user_id != neighbor_id")
         return pairs.selectExpr("user_id", "neighbor_id", "correlation", "shared AS shared_titles")
 
 
@@ -99,7 +99,11 @@ def neighbourhoods(
     """
     # Two 64-bit hashes that ignore order identify a user's cells without gathering them in one row.
     hashes = {f"hash_{seed}": f"bit_xor(xxhash64({seed}, item, rating))" for seed in (1, 2)}
-    users = checkpoint(matrix.cells.groupBy("user_id").agg(*named(size="count(*)", **hashes)))
+    users, popularity = together(
+        matrix.cells.sparkSession,
+        lambda: checkpoint(matrix.cells.groupBy("user_id").agg(*named(size="count(*)", **hashes))),
+        lambda: checkpoint(matrix.cells.groupBy("item").agg(*named(raters="count(*)"))),
+    )
     identity = ["size", *hashes]
     tastes = checkpoint(users.groupBy(*identity).agg(*named(taste="min(user_id)", has_twins="count(*) > 1")))
     members = join_lookup(users, tastes, identity).select("user_id", "taste")
@@ -107,7 +111,6 @@ def neighbourhoods(
     share = Fraction(overlap).limit_denominator(10**6)
     needs = tastes.selectExpr("taste", "has_twins", f"size * {share.numerator} DIV {share.denominator} + 1 AS needed")
     cells = join_lookup(matrix.cells.withColumnRenamed("user_id", "taste"), needs, ["taste"])
-    popularity = matrix.cells.groupBy("item").agg(F.count("*").alias("raters"))
     remaining = "row_number() OVER (PARTITION BY taste ORDER BY raters DESC, item)"
     cells = checkpoint(derive(join_lookup(cells, popularity, ["item"]), remaining=remaining).drop("raters"))
 
@@ -129,9 +132,10 @@ def _overlap_candidates(cells: DataFrame) -> DataFrame:
     proof = f"greatest(1, least({_MAX_PREFIX_MATCHES}, needed - {_MAX_PREFIX_MATCHES}))"
     probes = derive(cells, proof=proof, reserve=f"needed - {proof}").where("remaining > reserve")
     postings = cells.selectExpr("taste AS other", "item", "remaining")
-    met = join_postings(probes.select("taste", "has_twins", "item", "proof", "reserve"), postings, ["item"], "other")
+    met = join_many(probes.select("taste", "has_twins", "item", "proof", "reserve"), postings, ["item"])
     promising = met.where("remaining > reserve AND (taste != other OR has_twins)")
-    return checkpoint(promising.groupBy("taste", "other", "proof").count().where("count >= proof").select("taste", "other"))
+    proven = promising.groupBy("taste", "other", "proof").count().where("count >= proof")
+    return checkpoint(proven.select("taste", "other"))
 
 
 def neighbour_scores(
@@ -141,20 +145,21 @@ def neighbour_scores(
 
     Only scores above `min_score` are kept. Votes are added up per taste, and a user's own are taken out again.
     """
-    own = ratings.where("rating IS NOT NULL").groupBy("user_id", "movie_id").agg(*named(total="sum(rating)", votes="count(*)"))
+    rated = ratings.where("rating IS NOT NULL")
+    own = rated.groupBy("user_id", "movie_id").agg(*named(total="sum(rating)", votes="count(*)"))
     own = join_lookup(own, movies.select("movie_id"), ["movie_id"], "left_semi")
     own = checkpoint(join_lookup(own, found.members, ["user_id"]))
     offered = checkpoint(
         own.groupBy(F.col("taste").alias("other"), "movie_id").agg(*named(total="sum(total)", votes="sum(votes)"))
     )
     gathered = (
-        join_postings(found.links, offered, ["other"], "movie_id")
+        join_many(found.links, offered, ["other"])
         .groupBy("taste", "movie_id")
         .agg(*named(total="sum(correlation * total)", votes="sum(votes)", with_twins="bool_or(taste = other)"))
     )
     high_enough = at_nine_decimals("try_divide(total, votes)") > round(min_score * 1e9)
     gathered = checkpoint(gathered.where(F.col("with_twins") | high_enough))
-    personal = join_postings(found.members, gathered, ["taste"], "movie_id").join(
+    personal = join_lookup(found.members, gathered, ["taste"]).join(
         own.selectExpr("user_id", "movie_id", "TRUE AS with_twins", "total AS own_total", "votes AS own_votes"),
         ["user_id", "movie_id", "with_twins"],
         "left",

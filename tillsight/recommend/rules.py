@@ -39,7 +39,7 @@ def frequent_sets(contents: DataFrame, basket: Sequence[str], item: str, min_sup
         return inline_table(spark, [], f"items array<{dict(contents.dtypes)[item]}>, baskets bigint, support double")
     needed = max(1, math.ceil(Fraction(min_support).limit_denominator(10**9) * total))
 
-    frequent_items = contents.groupBy(item).count().where(f"count >= {needed}").select(item)
+    frequent_items = checkpoint(contents.groupBy(item).count().where(f"count >= {needed}").select(item))
     kept = join_lookup(contents, frequent_items, [item], "left_semi")
     baskets = checkpoint(kept.groupBy(*basket).agg(F.collect_list(item).alias("items")).select("items"))
     # Half a basket below the exact count, so that floating point cannot move the threshold.
@@ -84,6 +84,6 @@ def follow_ups(rules: DataFrame) -> DataFrame:
 
 def basket_follow_ups(baskets: DataFrame, owner: str, rules: DataFrame) -> DataFrame:
     """For rows of `owner` and `item`: the follow-ups of any of an owner's items that the owner lacks."""
-    offers = join_lookup(baskets, follow_ups(rules), ["item"])
+    offers = join_lookup(baskets, checkpoint(follow_ups(rules)), ["item"])
     best = offers.groupBy(owner, "recommended").agg(F.max("lift").alias("lift"))
     return best.join(baskets.withColumnRenamed("item", "recommended"), [owner, "recommended"], "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.numbers import at_nine_decimals
 from tillsight.functions.sql_text import derive, named, quoted
 from tillsight.functions.text import tokens
-from tillsight.operators.joins import join_lookup, join_postings
+from tillsight.operators.joins import join_lookup, join_many
 from tillsight.operators.ordering import top_per_group
 from tillsight.runtime import checkpoint, task_count
 
@@ -35,8 +35,8 @@ def tf_idf(frame: DataFrame, key: str, text: str, stop_words: Sequence[str] = ST
     documents = frame.count()
     words = frame.selectExpr(f"{quoted(key)} AS doc", f"explode({tokens(text, stop_words)}) AS term")
     counts = checkpoint(words.groupBy("doc", "term").count())
-    spread = join_lookup(counts, counts.groupBy("term").agg(F.count("*").alias("df")), ["term"])
-    raw = derive(spread, weight=f"count * (ln({documents + 1} / (1 + df)) + 1)")
+    spread = checkpoint(counts.groupBy("term").agg(F.count("*").alias("df")))
+    raw = derive(join_lookup(counts, spread, ["term"]), weight=f"count * (ln({documents + 1} / (1 + df)) + 1)")
     unit = "weight / sqrt(sum(weight * weight) OVER (PARTITION BY doc)) AS weight"
     return Corpus(checkpoint(raw.selectExpr("doc", "term", unit, "df")), documents)
 
@@ -52,16 +52,15 @@ def most_similar(corpus: Corpus, limit: int, max_partners: int | None = None) ->
         max_partners = min(max(corpus.documents // 10, 500), 5_000)
     widespread = corpus.weights.where(f"df > {max_partners}")
     if widespread.isEmpty():
-        return _best(_accumulate(corpus.weights, corpus.weights), limit)
+        return _best(_accumulate(corpus.weights, corpus.weights, limit), limit)
 
+    norms = checkpoint(widespread.groupBy("doc").agg(*named(unseen="sqrt(sum(weight * weight))")))
     narrow = corpus.weights.where(f"df <= {max_partners}")
-    best_first = "PARTITION BY doc ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    partial = derive(_accumulate(narrow, narrow), floor=f"coalesce(nth_value(score, {limit:d}) OVER ({best_first}), 0)")
-    norms = widespread.groupBy("doc").agg(*named(norm="sqrt(sum(weight * weight))"))
-    bounded = join_lookup(partial, norms, ["doc"], "left")
-    bounded = join_lookup(bounded, norms.toDF("other", "other_norm"), ["other"], "left")
-    hopeful = f"score + coalesce(norm * other_norm, 0) >= floor - {_SLACK}"
-    contenders = checkpoint(bounded.where(hopeful).select("doc", "other", "floor"))
+    narrow = checkpoint(join_lookup(narrow, norms, ["doc"], "left").fillna({"unseen": 0.0}))
+    everything = "PARTITION BY doc ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    floor = f"coalesce(nth_value(score, {limit:d}) OVER ({everything}), 0)"
+    partial = derive(_accumulate(narrow, narrow, limit), floor=floor)
+    contenders = checkpoint(partial.where(f"score + headroom >= floor - {_SLACK}").select("doc", "other", "floor"))
 
     floors = contenders.groupBy("doc").agg(F.max("floor").alias("floor"))
     pairs = contenders.drop("floor").unionByName(_widespread_matches(widespread, floors, limit + 1))
@@ -74,31 +73,40 @@ def roughly_most_similar(corpus: Corpus, limit: int, partners: int = 200) -> Dat
     Each term proposes only the `partners` documents in which it weighs most. The pairs that collect the most
     from these proposals are then scored over all their terms.
     """
-    champions = top_per_group(corpus.weights, ["term"], [at_nine_decimals("weight").desc(), "doc"], partners)
-    shortlist = _best(_accumulate(corpus.weights, champions), 2 * limit).select("doc", "other")
+    # A document's whole vocabulary acts as one more term, so that copies always propose each other.
+    vocabulary = named(term="concat(' ', bit_xor(xxhash64(term)))", weight="1D")
+    terms = corpus.weights.drop("df").union(corpus.weights.groupBy("doc").agg(*vocabulary))
+    champions = top_per_group(terms, ["term"], [at_nine_decimals("weight").desc(), "doc"], partners)
+    shortlist = _best(_accumulate(terms, champions, 2 * limit), 2 * limit).select("doc", "other")
     return _best(_dot_products(shortlist, corpus.weights), limit)
 
 
 def _best(scores: DataFrame, limit: int) -> DataFrame:
-    return top_per_group(scores, ["doc"], [at_nine_decimals("score").desc(), "other"], limit)
+    return top_per_group(scores.drop("headroom"), ["doc"], [at_nine_decimals("score").desc(), "other"], limit)
 
 
-def _accumulate(queries: DataFrame, index: DataFrame) -> DataFrame:
-    """Dot products with all other documents of an `index` whose posting lists the caller has kept short.
+def _accumulate(queries: DataFrame, index: DataFrame, limit: int) -> DataFrame:
+    """Dot products with the other documents of an `index` whose posting lists the caller has kept short.
 
     Posting lists travel to the documents that ask for them, so pairs arise, add up and are ranked within one
-    task and are never shuffled.
+    task and are never shuffled. A column `unseen` may give the norm of a document's terms outside the index;
+    `headroom` is the most that these can add. Pairs that any single term beats `limit` times are left out.
     """
-    postings = index.groupBy("term").agg(*named(postings="collect_list(struct(doc AS other, weight AS other_weight))"))
-    fetched = join_lookup(queries.select("doc", "term", "weight"), postings, ["term"])
+    unseen = "unseen" if "unseen" in index.columns else "0D"
+    entry = f"struct(weight AS other_weight, doc AS other, {unseen} AS other_unseen)"
+    postings = checkpoint(index.groupBy("term").agg(*named(postings=f"sort_array(collect_list({entry}), FALSE)")))
+    fetched = join_lookup(queries.selectExpr("doc", "term", "weight", f"{unseen} AS unseen"), postings, ["term"])
     matches = fetched.selectExpr("coalesce(sum(size(postings)), 0)").first()[0]
-    tasks = task_count(queries.sparkSession, matches, min_rows=200_000, max_rows=5_000_000)
+    beaten = f"max(weight * coalesce(get(postings, {limit:d}).other_weight, 0)) OVER (PARTITION BY doc)"
     return (
-        fetched.repartition(tasks, "doc")
-        .selectExpr("doc", "weight", "inline(postings)")
+        fetched.repartition(task_count(queries.sparkSession, matches, 200_000, 5_000_000), "doc")
+        .selectExpr("*", f"{beaten} AS beaten")
+        .selectExpr("doc", "weight", "unseen", "beaten", "inline(postings)")
         .where("doc != other")
         .groupBy("doc", "other")
-        .agg(*named(score="sum(weight * other_weight)"))
+        .agg(*named(score="sum(weight * other_weight)", headroom="max(unseen * other_unseen)", beaten="max(beaten)"))
+        .where(f"score + headroom >= beaten - {_SLACK}")
+        .drop("beaten")
     )
 
 
@@ -121,10 +129,10 @@ def _widespread_matches(weights: DataFrame, floors: DataFrame, limit: int) -> Da
 
     vectors = weights.join(kinds.selectExpr("kind AS doc", "floor"), "doc")
     matches = _best(_dot_products(_within_reach(vectors, limit), weights), limit)
-    first_members = top_per_group(members, ["kind"], ["doc"], limit).selectExpr("kind AS other", "doc AS member")
-    offered = join_lookup(matches.drop("rank_no"), first_members, ["other"]).selectExpr("doc", "member AS other", "score")
-    lists = _best(offered, limit).selectExpr("doc AS kind", "other")
-    return join_lookup(members, lists, ["kind"]).select("doc", "other")
+    firsts = top_per_group(members, ["kind"], ["doc"], limit).selectExpr("kind AS other", "doc AS member")
+    offered = join_lookup(checkpoint(matches), checkpoint(firsts), ["other"])
+    lists = _best(offered.selectExpr("doc", "member AS other", "score"), limit).selectExpr("doc AS kind", "other")
+    return join_lookup(members, checkpoint(lists), ["kind"]).select("doc", "other")
 
 
 def _within_reach(vectors: DataFrame, limit: int) -> DataFrame:
@@ -137,12 +145,12 @@ def _within_reach(vectors: DataFrame, limit: int) -> DataFrame:
     vectors = checkpoint(derive(derive(vectors, rest=rest), band=f"floor(rest * {_NORM_BANDS})"))
 
     champions = top_per_group(vectors, ["term"], [F.desc("weight"), "doc"], limit + 1)
-    assured = _best(_accumulate(vectors, champions), limit).where(f"rank_no = {limit}").select("doc", "score")
+    assured = _best(_accumulate(vectors, champions, limit), limit).where(f"rank_no = {limit}").select("doc", "score")
     probes = vectors.join(assured, "doc", "left").selectExpr(
         "doc", "term", f"(greatest(floor, score) - {_SLACK}) / rest AS needed"
     )
-    bands = vectors.groupBy("term", "band").agg(F.max("rest").alias("highest"))
+    bands = checkpoint(vectors.groupBy("term", "band").agg(F.max("rest").alias("highest")))
     visits = checkpoint(join_lookup(probes, bands, ["term"]).where("highest >= needed"))
     postings = vectors.selectExpr("doc AS other", "term", "band", "rest")
-    met = join_postings(visits, postings, ["term", "band"], "other")
+    met = join_many(visits, postings, ["term", "band"])
     return met.where("rest >= needed").select("doc", "other").distinct()

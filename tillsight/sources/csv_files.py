@@ -7,13 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. A fixed line separator keeps carriage returns inside quoted text from being rewritten.
+# RFC 4180 quoting, with nothing trimmed.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -39,4 +38,7 @@ def read_csv(
     # holds, only bare gaps become null.
     reader = spark.read.options(**_DIALECT, sep=separator, multiLine=multiline, nullValue=uuid.uuid4().hex)
     reader = reader.options(mode="FAILFAST", enforceSchema=False)
+    if multiline:
+        # A fixed line separator keeps carriage returns inside quoted text from being rewritten.
+        reader = reader.option("lineSep", "\n")
     return reader.csv(path, schema=schema, inferSchema=schema is None)

@@ -37,5 +37,8 @@ def parse_lines(
         for position, field in enumerate(fields):
             value = f"CAST(_fields[{position}] AS {field.data_type})"
             branches.setdefault(field.name, []).append(f"WHEN status = 'ok' AND {is_kind} THEN {value}")
-    checked = derive(lines, status=first_match([*rules, ("TRUE", "bad")]), _fields=f"split({line}, {literal(between)})")
-    return derive(checked, **{name: f"CASE {' '.join(cases)} END" for name, cases in branches.items()}).drop("_fields")
+    status = first_match([*rules, ("TRUE", "bad")])
+    # As a generator's output the status is computed once; as a plain column, later filters would repeat it.
+    verdict = f"inline(array(struct({status} AS status, split({line}, {literal(between)}) AS _fields)))"
+    columns = {name: f"CASE {' '.join(cases)} END" for name, cases in branches.items()}
+    return derive(lines.selectExpr("*", verdict), **columns).drop("_fields")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.operators.ordering import first_per_group
 from tillsight.sources.files import list_names, write_text
+from tillsight.sources.tables import inline_table
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -37,7 +38,7 @@ class KeyedTable:
         """The current rows."""
         folders = self._live_folders()
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            return inline_table(self.spark, [], self.schema)
         snapshot, *changes = (
             self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{folder}") for folder in folders
         )

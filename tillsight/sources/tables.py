@@ -26,9 +26,9 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
-def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of fitted parameters or settings. Built through Arrow, it is read without Python workers."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 

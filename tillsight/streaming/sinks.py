@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillsight.operators.joins import join_lookup
 from tillsight.operators.ordering import first_per_group
+from tillsight.runtime import checkpoint
 from tillsight.sources.keyed_table import KeyedTable
 
 
@@ -38,12 +40,14 @@ def upsert_latest(
 def merge_delivery(table: KeyedTable, delivery: DataFrame, order: Sequence[str]) -> None:
     """Insert new keys, and update those for which the delivery has a row that is greater in the `order` columns.
 
-    Older and repeated rows write nothing, so deliveries may come in any order and more than once.
+    Older and repeated rows write nothing, so deliveries may come in any order and more than once. For a small
+    delivery the table is only scanned, not shuffled.
     """
-    latest = first_per_group(delivery, table.keys, [F.desc(column) for column in order])
-    stored = table.read().select(*table.keys, F.struct(*order).alias("_stored"))
-    compared = latest.join(stored, list(table.keys), "left")
-    table.upsert(compared.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).select(*delivery.columns))
+    keys, version = list(table.keys), F.struct(*order)
+    latest = checkpoint(first_per_group(delivery, keys, [F.desc(column) for column in order]))
+    touched = join_lookup(table.read(), latest.select(*keys), keys, "left_semi")
+    compared = latest.join(touched.select(*keys, version.alias("_stored")), keys, "left")
+    table.upsert(compared.where(F.isnull("_stored") | (version > F.col("_stored"))).select(*delivery.columns))
 
 
 def append_rows(rows: DataFrame, folder: str, every: str | None = None) -> DataFrame:
