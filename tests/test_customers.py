@@ -62,7 +62,8 @@ def assert_minimum(objective, parameters, customers):
 
 
 def test_rejected_lines_carry_their_reason_and_reruns_replace_them(spark, tmp_path):
-    lines = [line("1", 1, 1), line("1", 1, 1), line("2C", 1, 2), line("3", None, 2), line("4", 1, 2, 0), line("5", 1, 2, 1, 0)]
+    lines = [line("1", 1, 1), line("1", 1, 1), line("2C", 1, 2), line("3", None, 2)]
+    lines += [line("4", 1, 2, quantity=0), line("5", 1, 2, price=0.0)]
     data = write_rows(tmp_path, "invoice_lines", lines)
     for _ in range(2):
         retail.retail_clean_lines(spark, data, str(tmp_path / "out"))

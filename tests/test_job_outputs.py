@@ -40,12 +40,9 @@ def test_scouting_lines_end_up_in_exactly_one_place(spark, tiny_dir, tmp_path):
     assert sorted(written) == sorted(lines.line_id[lines.status != "header"])
 
 
-@pytest.mark.parametrize(
-    "job",
-    [preparation.passenger_features, preparation.clinical_features, preparation.churn_features, preparation.house_features],
-)
+@pytest.mark.parametrize("job", ["passenger_features", "clinical_features", "churn_features", "house_features"])
 def test_feature_matrices_are_numeric_and_complete(spark, tiny_dir, tmp_path, job):
-    rows = job(spark, tiny_dir, str(tmp_path)).count()
+    rows = getattr(preparation, job)(spark, tiny_dir, str(tmp_path)).count()
     features = pd.read_parquet(tmp_path / "matrix").iloc[:, 2:]
     assert len(features) == rows and features.select_dtypes("number").shape == features.shape
 

@@ -30,7 +30,7 @@ def test_logistic_regression_equals_a_plain_newton_fit(spark, data_dir, tmp_path
 
     found = diagnosis.clinical_logistic_regression(spark, data_dir, str(tmp_path)).toPandas()
     np.testing.assert_allclose(found.probability, 1 / (1 + np.exp(-design.loc[found.patient_id] @ weights)), atol=1e-9)
-    assert read_report(tmp_path / "coefficients").set_index("term").coefficient["intercept"] == pytest.approx(weights[8])
+    assert dict(read_report(tmp_path / "coefficients").values) == pytest.approx(dict(zip(design, weights)))
     assert read_report(tmp_path / "quality").auc[0] > 0.8
 
 
@@ -40,8 +40,8 @@ def test_tree_rules_run_in_another_database(spark, data_dir, tmp_path):
     matches = " + ".join(f"({leaf.rule})::INT" for leaf in leaves)
     numbers = " ".join(f"WHEN {leaf.rule} THEN {leaf.leaf_no}" for leaf in leaves)
     expression = read_report(tmp_path / "expression").sql[0]
-    sql = f"SELECT outcome, {matches} AS matches, CASE {numbers} END AS leaf_no, {expression}::DOUBLE AS p FROM patients"
-    scored = run_sql(data_dir, sql).to_pandas()
+    columns = f"outcome, {matches} AS matches, CASE {numbers} END AS leaf_no, {expression}::DOUBLE AS p"
+    scored = run_sql(data_dir, f"SELECT {columns} FROM patients").to_pandas()
     assert set(scored.matches) == {1}
     counts = scored.groupby("leaf_no").outcome.agg(["count", "sum"]).values.tolist()
     assert counts == [[leaf.row_count, leaf.positives] for leaf in leaves]
@@ -58,7 +58,8 @@ def test_feature_uplift(spark, data_dir, tmp_path):
     held_out = diagnosis.clinical_feature_uplift(spark, data_dir, str(tmp_path)).where("is_test").toPandas()
     reported = read_report(tmp_path / "holdout_quality").set_index("model").auc
     for model in ("raw", "engineered"):
-        assert 0.75 < reported[model] == pytest.approx(area_under_roc(held_out.outcome, held_out[f"probability_{model}"]))
+        area = area_under_roc(held_out.outcome, held_out[f"probability_{model}"])
+        assert area > 0.75 and reported[model] == pytest.approx(area)
 
 
 def test_the_trained_ensemble_is_what_batch_scoring_loads(spark, data_dir, tiny_dir, tmp_path):

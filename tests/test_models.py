@@ -53,7 +53,8 @@ def test_least_squares_copes_with_collinear_constant_and_offset_features(example
     rows = examples(points, labels, is_binary=False)
     model, design = LeastSquares().fit(rows), np.column_stack([X, np.ones(600)])
     assert model.converged
-    np.testing.assert_allclose(scores_of(model.score(rows.rows)), design @ np.linalg.lstsq(design, labels)[0], atol=1e-8)
+    expected = design @ np.linalg.lstsq(design, labels)[0]
+    np.testing.assert_allclose(scores_of(model.score(rows.rows)), expected, atol=1e-8)
 
 
 def test_a_feature_unseen_in_training_gets_no_weight(examples):
@@ -120,7 +121,7 @@ def test_holdout_labels_never_reach_training(examples):
     corrupted = honest.holding_out(is_test).relabelled("IF(fold = 1, 1 - label, label)")
     vote = SoftVote((Neighbors(), Forest(trees=3), Logistic()))
     scores = compare_on_holdout({"honest": (vote, honest), "corrupted": (vote, corrupted)}, is_test).scores
-    np.testing.assert_allclose(scores_of(scores.where("model = 'honest'")), scores_of(scores.where("model != 'honest'")))
+    np.testing.assert_allclose(*(scores_of(scores.where(scores.model == name)) for name in ("honest", "corrupted")))
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,7 @@ def test_histograms_keep_empty_bins_and_widen_a_constant(awkward):
 
 def test_crosstabs_include_combinations_that_nobody_has(table):
     frame = table([("x", 1), ("x", 1), ("y", 2), ("z", None)], "a string, b int")
-    cells = {(row.row_value, row.col_value): row.row_count for row in profiling.crosstabs(frame, [("a", "b")]).collect()}
+    cells = {row[2:4]: row.row_count for row in profiling.crosstabs(frame, [("a", "b")]).collect()}
     assert cells == {("x", "1"): 2, ("x", "2"): 0, ("y", "1"): 0, ("y", "2"): 1}
 
 
@@ -61,13 +61,14 @@ def test_correlations_use_pairwise_complete_rows(scattered):
 
 def test_redundancy_looks_at_earlier_columns_even_if_they_are_flagged(spark):
     frame = spark.range(200).selectExpr("id AS a", "-id AS b", "id * 2 AS c", "hash(id) AS d", "string(id = 0) AS e")
-    flags = [(row.is_correlated, row.is_near_constant) for row in redundancy_report(frame).orderBy("column_name").collect()]
+    flags = [(row.is_correlated, row.is_near_constant) for row in sorted(redundancy_report(frame).collect())]
     assert flags == [(False, False), (True, False), (True, False), (False, False), (False, True)]
 
 
 def test_gap_reports(awkward):
     assert tuple(missing.gap_totals(awkward).first()) == (5, 7, 5)
-    assert rows_of(missing.gap_patterns(awkward)) == [("void", 1, 3, 0.6), ("void,te.xt", 2, 1, 0.2), ("void,x", 2, 1, 0.2)]
+    patterns = rows_of(missing.gap_patterns(awkward))
+    assert patterns == [("void", 1, 3, 0.6), ("void,te.xt", 2, 1, 0.2), ("void,x", 2, 1, 0.2)]
     assert rows_of(missing.gap_correlations(awkward))[1] == ("te.xt", "x", 5, pytest.approx(-0.25))
     assert missing.gap_correlations(awkward.select("id")).isEmpty()
 

@@ -23,7 +23,8 @@ def test_quantiles_equal_numpy_whatever_the_distribution(scattered):
     frame = scattered.createDataFrame(pd.DataFrame(COLUMNS)).repartition(5)
     for column, found in exact_quantiles(frame, list(COLUMNS), LEVELS).items():
         assert found == pytest.approx(np.quantile(COLUMNS[column], LEVELS), rel=1e-11, abs=0), column
-    assert exact_quantiles(frame, ["crowded"], [0.5])["crowded"] == [pytest.approx(np.median(COLUMNS["crowded"]), 2e-16)]
+    (median,) = exact_quantiles(frame, ["crowded"], [0.5])["crowded"]
+    assert median == pytest.approx(np.median(COLUMNS["crowded"]), rel=2e-16)
 
 
 def test_gaps_are_skipped_and_infinities_keep_their_place(table):

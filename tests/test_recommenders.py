@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_table, read_report, rows_of, run_sql, sql_for, write_rows
+from tillsight.functions.sql_text import derive
 from tillsight.models.storage import load_model
 from tillsight.plans import baskets, films
 from tillsight.plans.films_sql import CONTENT_RECOMMENDATIONS
@@ -22,7 +23,8 @@ def plots(spark, tmp_path) -> str:
     texts = [" ".join(f"w{min(word, 400)}" for word in source.zipf(1.3, source.integers(1, 25))) for _ in range(200)]
     texts += ["w1 w2 same old story"] * 90 + [f"form letter w3 number{n}" for n in range(60)]
     texts += [f"form letter {text}" for text in texts[:30]] + [None, "", "the and of"]
-    rows = [{"movie_id": n, "title": str(n), "overview": texts[i]} for n, i in enumerate(source.permutation(len(texts)))]
+    source.shuffle(texts)
+    rows = [{"movie_id": n, "title": str(n), "overview": text} for n, text in enumerate(texts)]
     return write_rows(tmp_path, "movies", rows)
 
 
@@ -49,7 +51,8 @@ def ratings(spark, tmp_path) -> str:
 
 
 def test_support_exactly_on_the_threshold_is_frequent(spark):
-    contents = spark.range(700).selectExpr("id", "explode(IF(id < 7, array('c', 'a', 'b', 'a'), array(string(id)))) AS item")
+    items = "IF(id < 7, array('c', 'a', 'b', 'a'), array(string(id)))"
+    contents = spark.range(700).selectExpr("id", f"explode({items}) AS item")
     sets = frequent_sets(contents, ["id"], "item", 0.01)
     assert sorted("".join(row["items"]) for row in sets.collect()) == ["a", "ab", "abc", "ac", "b", "bc", "c"]
     rules = association_rules(sets).collect()
@@ -68,8 +71,9 @@ def test_rules_by_description_and_of_an_unknown_country(spark, data_dir, tmp_pat
 @pytest.mark.parametrize("max_partners", [1, 25, 1000])
 def test_pruning_widespread_words_never_changes_the_result(scattered, plots, max_partners):
     corpus = tf_idf(read_table(scattered, plots, "movies"), "movie_id", "overview")
-    found = most_similar(corpus, 10, max_partners).selectExpr("string(doc) AS title", "rank_no", "other AS movie_id", "score")
-    assert_same_table(found, run_sql(plots, CONTENT_RECOMMENDATIONS))
+    found = most_similar(corpus, 10, max_partners)
+    titled = found.selectExpr("string(doc) AS title", "rank_no", "other AS movie_id", "score")
+    assert_same_table(titled, run_sql(plots, CONTENT_RECOMMENDATIONS))
 
 
 def test_approximate_matches_keep_most_of_the_score(spark, data_dir):
@@ -122,7 +126,7 @@ def test_factorisation_beats_the_mean_on_held_out_ratings(spark, table, data_dir
 
 def test_blockbusters_are_sharded_and_ids_may_exceed_32_bits(spark, data_dir):
     pairs = pair_ratings(read_table(spark, data_dir, "movie_ratings"))
-    pairs = pairs.selectExpr("shiftleft(user_id, 40) AS user_id", "movie_id", "rating", "hash(user_id, movie_id) % 4 AS part")
+    pairs = derive(pairs, user_id="shiftleft(user_id, 40)", part="hash(user_id, movie_id) % 4")
     baseline = fit_baseline(pairs.where("part != 0"), ratings_per_shard=80)
     assert baseline.residuals.groupBy("item").count().where("count > 100").isEmpty()
     held_out = baseline.factorize().predict(pairs.where("part = 0")).toPandas()
@@ -130,6 +134,7 @@ def test_blockbusters_are_sharded_and_ids_may_exceed_32_bits(spark, data_dir):
 
 
 def test_factorisation_tuning_marks_the_lowest_error(spark, tiny_dir, tmp_path):
-    found = films.factorization_tuning(spark, tiny_dir, str(tmp_path), ranks=[4], regularizations=[0.001, 0.2], sweeps=[3])
-    assert [(row.regularization, row.is_best) for row in found.orderBy("rmse").collect()] == [(0.2, True), (0.001, False)]
+    grid = {"ranks": [4], "regularizations": [0.001, 0.2], "sweeps": [3]}
+    found = films.factorization_tuning(spark, tiny_dir, str(tmp_path), **grid).orderBy("rmse")
+    assert [(row.regularization, row.is_best) for row in found.collect()] == [(0.2, True), (0.001, False)]
     assert len(load_model(spark, str(tmp_path / "model")).users.first().user_factors) == 4

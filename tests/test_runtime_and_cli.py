@@ -54,10 +54,10 @@ def test_every_job_is_listed_and_described(capsys):
     assert "--set profit_rate=0.1" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("mistake", [["nothing"], ["top_reviews", "--set", "limits=1"], ["top_reviews", "--set", "limit"]])
+@pytest.mark.parametrize("mistake", ["nothing", "top_reviews --set limits=1", "top_reviews --set limit"])
 def test_mistakes_are_refused_before_anything_runs(mistake):
     with pytest.raises(SystemExit):
-        main(["run", *mistake, "--data", "in", "--out", "out"])
+        main(["run", *mistake.split(), "--data", "in", "--out", "out"])
 
 
 def test_a_job_runs_in_a_new_process_whose_workers_lack_the_package(tiny_dir, tmp_path):

@@ -3,13 +3,16 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of
 from tillsight.features.projection import Projection
 from tillsight.models.nearest import Neighbors, NeighborsModel
 from tillsight.models.storage import is_stored, load_model, save_model
 from tillsight.sources.csv_files import read_csv, write_csv
 from tillsight.sources.keyed_table import KeyedTable
+from tillsight.sources.outputs import publish
+from tillsight.sources.tables import import_csv, read_table
 
 SPARK_FAILURES = (Py4JJavaError, PySparkException)
 PAIRS = "k int, v string"
@@ -27,7 +30,9 @@ def test_csv_round_trip_loses_nothing(spark, table, tmp_path, separator):
     frame = table(rows, "text string, id int, share double, again string").repartition(3)
     for _ in range(2):
         write_csv(frame, str(tmp_path / "csv"), separator)
-    assert rows_of(read_csv(spark, str(tmp_path / "csv"), frame.schema, separator, multiline=True)) == rows_of(frame)
+    again = read_csv(spark, str(tmp_path / "csv"), frame.schema, separator, multiline=True)
+    assert rows_of(again) == rows_of(frame)
+    assert again.count() == len(TEXTS) and rows_of(again.select("again")) == rows_of(frame.select("again"))
 
 
 def test_csv_types_can_be_inferred_whatever_the_line_ends(spark, tmp_path):
@@ -58,8 +63,9 @@ def test_upserts_insert_replace_and_compact(spark, table, tmp_path):
 def test_a_failed_upsert_leaves_the_previous_table(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["k"])
     stored.upsert(table([(1, "old")], PAIRS))
+    failing = spark.range(0, 4, 1, 4).selectExpr("int(id) AS k", "IF(id = 3, raise_error('stop'), 'half') AS v")
     with pytest.raises(SPARK_FAILURES):
-        stored.upsert(spark.range(0, 4, 1, 4).selectExpr("int(id) AS k", "IF(id = 3, raise_error('stop'), 'half') AS v"))
+        stored.upsert(failing)
     assert rows_of(stored.read()) == [(1, "old")]
     stored.upsert(table([(2, "new")], PAIRS))
     assert rows_of(stored.read()) == [(1, "old"), (2, "new")]
@@ -84,3 +90,23 @@ def test_a_stored_model_cannot_name_arbitrary_code(spark, tmp_path):
         (version / "_SUCCESS").touch()
         with pytest.raises(ValueError, match="may not refer"):
             load_model(spark, str(tmp_path))
+
+
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report/notes.txt").write_text("keep me")
+    for outputs in ({"csv": {"report": spark.range(1)}}, {"tables": {"report": spark.range(1)}}):
+        with pytest.raises(FileExistsError):
+            publish(spark, str(tmp_path), **outputs)
+    with pytest.raises(ValueError, match="cannot name"):
+        publish(spark, str(tmp_path / "report/sub"), csv={"..": spark.range(1)})
+    assert (tmp_path / "report/notes.txt").read_text() == "keep me"
+
+
+def test_csv_files_can_be_imported_as_a_table(spark, tiny_dir, tmp_path):
+    for name in ("movies", "invoice_lines"):
+        original = read_table(spark, tiny_dir, name)
+        lists = {column: F.to_json(column) for column, kind in original.dtypes if kind.startswith("array")}
+        write_csv(original.withColumns(lists), str(tmp_path / name), ";")
+        import_csv(spark, str(tmp_path / name), str(tmp_path), name, ";")
+        assert_same_table(read_table(spark, str(tmp_path), name), original.toArrow())

@@ -1,4 +1,4 @@
-"""The command line: `python -m tillsight list`, and `python -m tillsight run JOB --data DIR --out DIR`."""
+"""The command line, `python -m tillsight`: list, describe and run jobs, and import CSV files."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from typing import Any
 from tillsight.plans.catalog import all_jobs
 from tillsight.session import build_session
 from tillsight.sources.outputs import write_table
+from tillsight.sources.schemas import SCHEMAS
+from tillsight.sources.tables import import_csv
 
 
 def _setting(text: str) -> tuple[str, Any]:
@@ -24,44 +26,64 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _job_name(name: str) -> str:
+    if name not in all_jobs():
+        raise argparse.ArgumentTypeError(f"unknown job {name!r}; see `tillsight list`")
+    return name
+
+
+def _default_settings(job: str) -> dict[str, Any]:
+    parameters = inspect.signature(all_jobs()[job]).parameters.values()
+    return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, function in all_jobs().items():
+        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc(all_jobs()[options.job]), end="\n\n")
+    for name, value in _default_settings(options.job).items():
+        print("--set", shlex.quote(f"{name}={json.dumps(value)}"))
+
+
+def _run(options: argparse.Namespace) -> None:
+    function, settings = all_jobs()[options.job], dict(options.set)
+    if unknown := sorted(set(settings) - set(_default_settings(options.job))):
+        raise SystemExit(f"{options.job} has no setting {', '.join(unknown)}; see `tillsight describe {options.job}`")
+    if "out_dir" in inspect.signature(function).parameters:
+        settings["out_dir"] = options.out
+    write_table(function(build_session(options.job), options.data, **settings), f"{options.out}/result")
+
+
+def _import(options: argparse.Namespace) -> None:
+    import_csv(build_session("import"), options.csv, options.data, options.table, options.separator)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command line."""
     parser = argparse.ArgumentParser(prog="tillsight", description="Customer and product analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show all jobs")
-    commands.add_parser("describe", help="show what a job does and which settings it has").add_argument("job")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="show all jobs").set_defaults(action=_list)
+
+    describe = commands.add_parser("describe", help="show what a job does and which settings it has")
+    describe.add_argument("job", type=_job_name)
+    describe.set_defaults(action=_describe)
+
     run = commands.add_parser("run", help="run a job and write its result to OUT/result")
-    run.add_argument("job")
+    run.add_argument("job", type=_job_name)
     run.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     run.add_argument("--out", required=True, help="the folder for the result, reports and models")
-    run.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting, as JSON or text"
-    )
-    return parser
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="JSON or text")
+    run.set_defaults(action=_run)
 
+    load = commands.add_parser("import", help="add CSV files to an input table")
+    load.add_argument("table", choices=SCHEMAS)
+    load.add_argument("--csv", required=True, help="a file or folder, headed by the table's columns")
+    load.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
+    load.add_argument("--separator", default=",")
+    load.set_defaults(action=_import)
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser, jobs = _parser(), all_jobs()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, function in jobs.items():
-            print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
-        return
-    if options.job not in jobs:
-        parser.error(f"unknown job {options.job!r}; see `tillsight list`")
-
-    function = jobs[options.job]
-    parameters = inspect.signature(function).parameters
-    defaults = {name: each.default for name, each in parameters.items() if each.kind is each.KEYWORD_ONLY}
-    if options.command == "describe":
-        print(inspect.getdoc(function), end="\n\n")
-        for name, value in defaults.items():
-            print("--set", shlex.quote(f"{name}={json.dumps(value)}"))
-        return
-
-    settings = dict(options.set)
-    if unknown := sorted(set(settings) - set(defaults)):
-        parser.error(f"{options.job} has no setting {', '.join(unknown)}; see `tillsight describe {options.job}`")
-    if "out_dir" in parameters:
-        settings["out_dir"] = options.out
-    write_table(function(build_session(options.job), options.data, **settings), f"{options.out}/result")
+    options.action(options)

@@ -67,8 +67,9 @@ def label_codes(levels: Levels) -> Projection:
     """Replace each column's levels by their positions; the inverse turns codes back into levels."""
     codes, names = {}, {}
     for column, values in levels.items():
-        codes[column] = first_match((f"{quoted(column)} = {literal(v)}", code) for code, v in enumerate(values))
-        names[column] = first_match((f"{quoted(column)} = {code}", v) for code, v in enumerate(values))
+        code_of = first_match((f"{quoted(column)} = {literal(level)}", code) for code, level in enumerate(values))
+        level_of = first_match((f"{quoted(column)} = {code}", level) for code, level in enumerate(values))
+        codes[column], names[column] = f"int({code_of})", f"string({level_of})"
     return Projection(codes, undo=[names])
 
 

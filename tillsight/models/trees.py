@@ -36,6 +36,10 @@ class Leaf(NamedTuple):
     value: float
 
 
+def _with_vectors(frame: DataFrame) -> DataFrame:
+    return frame if "_vector" in frame.columns else frame.withColumn("_vector", array_to_vector("features"))
+
+
 @dataclass(frozen=True)
 class TreeModel(Model):
     """A fitted MLlib tree, forest or boosted ensemble."""
@@ -43,7 +47,7 @@ class TreeModel(Model):
     fitted: Transformer
 
     def score(self, frame: DataFrame, name: str = "score") -> DataFrame:
-        scored = self.fitted.transform(frame.withColumn("_vector", array_to_vector("features")))
+        scored = self.fitted.transform(_with_vectors(frame))
         is_classifier = self.fitted.hasParam("probabilityCol")
         score = vector_to_array("_probability")[1] if is_classifier else F.col("_prediction")
         return scored.select(*map(quoted, frame.columns), score.alias(name))
@@ -71,12 +75,25 @@ def _train(estimator: Estimator, examples: Examples, without: int | None, min_ro
         estimator.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
         label = label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     size = {"ml_attr": {"num_attrs": len(examples.feature_names)}}
-    rows = examples.training(without).select(label, array_to_vector("features").alias("_vector", metadata=size))
+    rows = _with_vectors(examples.training(without)).select(label, F.col("_vector").alias("_vector", metadata=size))
     return TreeModel(estimator.fit(rows.coalesce(task_count(rows.sparkSession, examples.count, min_rows_per_task))))
 
 
 @dataclass(frozen=True)
-class Tree(Learner):
+class _TreeLearner(Learner):
+    @classmethod
+    def fold_scores(cls, examples: Examples, candidates: Mapping[int, Learner], with_training: bool) -> DataFrame:
+        """Every fit reads its rows three times, so they are turned into MLlib's vectors once for all fits."""
+        with cached(_with_vectors(examples.rows).drop("features")) as rows:
+            return cls._vector_fold_scores(replace(examples, rows=rows), candidates, with_training)
+
+    @classmethod
+    def _vector_fold_scores(cls, examples: Examples, candidates: Mapping, with_training: bool) -> DataFrame:
+        return super().fold_scores(examples, candidates, with_training)
+
+
+@dataclass(frozen=True)
+class Tree(_TreeLearner):
     """One tree that scores a row by the mean label of its leaf."""
 
     max_depth: int = 5
@@ -91,7 +108,7 @@ class Tree(Learner):
         return _train(tree.setLeafCol("_leaf"), examples, without, min_rows_per_task=20_000)
 
     @classmethod
-    def fold_scores(cls, examples: Examples, candidates: Mapping[int, Tree], with_training: bool) -> DataFrame:
+    def _vector_fold_scores(cls, examples: Examples, candidates: Mapping[int, Tree], with_training: bool) -> DataFrame:
         """A shallower tree is the top of a deeper one, so candidates that differ only in depth share a fit."""
         families = {}
         for number, candidate in candidates.items():
@@ -101,7 +118,7 @@ class Tree(Learner):
             family, fold = task
             depths = families[family]
             model = replace(family, max_depth=max(depths.values())).fit(examples, fold)
-            routed = model.fitted.transform(examples.rows.withColumn("_vector", array_to_vector("features")))
+            routed = model.fitted.transform(examples.rows)
             sizes = dict(routed.where(f"fold != {fold}").groupBy("_leaf").count().collect())
             values = constant_array(_means_at_depths(model.leaves(), sizes, list(depths.values())), "array<double>")
             tested = derive(routed if with_training else routed.where(f"fold = {fold}"), held_out=str(fold))
@@ -121,7 +138,7 @@ def _means_at_depths(leaves: Sequence[Leaf], sizes: Mapping[float, int], depths:
 
 
 @dataclass(frozen=True)
-class Forest(Learner):
+class Forest(_TreeLearner):
     """Bagged trees. `features_per_split` is a count, a share, or one of sqrt, log2, onethird and all."""
 
     trees: int = 30
@@ -144,7 +161,7 @@ class Forest(Learner):
 
 
 @dataclass(frozen=True)
-class Boosted(Learner):
+class Boosted(_TreeLearner):
     """Gradient-boosted trees, with log loss for a 0/1 label and squared loss otherwise."""
 
     rounds: int = 15

@@ -156,6 +156,7 @@ def describe_levels(frame: DataFrame, columns: Sequence[str], target: str, rare_
         .agg(*named(row_count="count(*)", target_mean=f"avg({quoted(target)})"))
     )
     totals = counts.groupBy("column_name").agg(*named(all_rows="sum(row_count)", level_count="count(level)"))
+    # The totals have one row per column.
     return counts.where("level IS NOT NULL").join(F.broadcast(totals), "column_name").selectExpr(
         "column_name",
         "level",
@@ -188,6 +189,7 @@ def group_medians(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]
 
 def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
     """Counts in `bins` equal-width bins between each column's extremes, empty bins included."""
+    # One span per column, so they are always few enough to broadcast.
     spans = []
     for column, moments in column_moments(frame, columns).items():
         padding = 0.5 if moments.minimum == moments.maximum else 0.0

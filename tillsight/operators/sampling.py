@@ -34,7 +34,7 @@ def chance(keys: Sequence[str], share: float, seed: int, purpose: str = "holdout
 
 
 def sample_rows(frame: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows without replacement, or all if there are fewer; `keys` identify a row."""
+    """A small sample of exactly `size` rows without replacement, or all if there are fewer; `keys` identify a row."""
     return frame.orderBy(*_shuffled(keys, seed, "sample")).limit(size)
 
 

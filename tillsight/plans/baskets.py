@@ -41,6 +41,8 @@ def retail_association_rules(
     country: str = COUNTRY,
     item: str = "stock_code",
     min_support: float = MIN_SUPPORT,
+    min_confidence: float = 0.0,
+    min_lift: float = 0.0,
 ) -> DataFrame:
     """The association rules of one country's invoices, with support, confidence, lift, leverage and conviction.
 
@@ -48,7 +50,8 @@ def retail_association_rules(
     """
     sets = frequent_sets(_country_lines(spark, data_dir, country), ["invoice"], item, min_support)
     publish(spark, out_dir, tables={"frequent_sets": sets})
-    return association_rules(sets)
+    rules = association_rules(sets)
+    return rules.where((rules.confidence >= min_confidence) & (rules.lift >= min_lift))
 
 
 @job

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +14,10 @@ from tillsight.functions.sql_text import derive, named, quoted
 from tillsight.functions.text import tokens
 from tillsight.operators.joins import join_lookup, join_many
 from tillsight.operators.ordering import top_per_group
-from tillsight.runtime import checkpoint, task_count
+from tillsight.runtime import checkpoint, task_count, together
 
 STOP_WORDS = ("an", "and", "for", "in", "is", "of", "on", "the", "to", "with")
+PARTNERS = 100
 
 # Bounds are relaxed by more than rounding can move a score, so no match is lost on a tie.
 _SLACK = "2e-9"
@@ -30,8 +32,13 @@ class Corpus:
     documents: int
 
 
-def tf_idf(frame: DataFrame, key: str, text: str, stop_words: Sequence[str] = STOP_WORDS) -> Corpus:
-    """Weigh each token by its count times `ln((1 + documents) / (1 + df)) + 1`; null text is empty."""
+def tf_idf(frame: DataFrame, key: str, text: str, stop_words: Sequence[str] | str = STOP_WORDS) -> Corpus:
+    """Weigh each token by its count times `ln((1 + documents) / (1 + df)) + 1`; null text is empty.
+
+    `stop_words` is a list, or a language such as "english" for the list that comes with Spark.
+    """
+    if isinstance(stop_words, str):
+        stop_words = StopWordsRemover.loadDefaultStopWords(stop_words)
     documents = frame.count()
     words = frame.selectExpr(f"{quoted(key)} AS doc", f"explode({tokens(text, stop_words)}) AS term")
     counts = checkpoint(words.groupBy("doc", "term").count())
@@ -67,7 +74,7 @@ def most_similar(corpus: Corpus, limit: int, max_partners: int | None = None) ->
     return _best(_dot_products(pairs.where("doc != other").distinct(), corpus.weights), limit)
 
 
-def roughly_most_similar(corpus: Corpus, limit: int, partners: int = 200) -> DataFrame:
+def roughly_most_similar(corpus: Corpus, limit: int, partners: int = PARTNERS) -> DataFrame:
     """Like `most_similar`, in time linear in the corpus; scores are true cosines, but matches may be missed.
 
     Each term proposes only the `partners` documents in which it weighs most. The pairs that collect the most
@@ -111,10 +118,16 @@ def _accumulate(queries: DataFrame, index: DataFrame, limit: int) -> DataFrame:
 
 
 def _dot_products(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The full dot product of each given pair that shares a term."""
-    own = join_lookup(checkpoint(pairs), weights.select("doc", "term", "weight"), ["doc"])
-    both = join_lookup(own, weights.selectExpr("doc AS other", "term", "weight AS other_weight"), ["other", "term"])
-    return both.groupBy("doc", "other").agg(*named(score="sum(weight * other_weight)"))
+    """The full dot product of each given pair. A document's vector is no larger than its text."""
+    vector = "map_from_entries(collect_list(struct(term, weight)))"
+    pairs, vectors = together(
+        pairs.sparkSession,
+        lambda: checkpoint(pairs),
+        lambda: checkpoint(weights.groupBy("doc").agg(*named(vector=vector))),
+    )
+    both = join_lookup(join_lookup(pairs, vectors, ["doc"]), vectors.toDF("other", "other_vector"), ["other"])
+    products = "map_values(map_zip_with(vector, other_vector, (term, a, b) -> coalesce(a * b, 0D)))"
+    return checkpoint(both.selectExpr("doc", "other", f"aggregate({products}, 0D, (total, x) -> total + x) AS score"))
 
 
 def _widespread_matches(weights: DataFrame, floors: DataFrame, limit: int) -> DataFrame:

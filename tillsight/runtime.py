@@ -6,6 +6,7 @@ import math
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,7 +22,8 @@ MAX_ROWS_PER_TASK = 500_000
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_folder_lock = threading.Lock()
+_lock = threading.Lock()
+_cache_users: Counter[int] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session falls back to a temporary folder; on a cluster that would lose data with a machine.
     """
     context = spark.sparkContext
-    with _folder_lock:
+    with _lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
             if not context.master.startswith("local"):
@@ -55,11 +57,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors for the passes of an iterative fit; lost blocks are recomputed."""
+    """Keep `frame` on the executors for the passes of an iterative fit; lost blocks are recomputed.
+
+    Spark holds one copy per plan, so it is released only when the last of the concurrent fits on it is done.
+    """
+    plan = frame.semanticHash()
+    with _lock:
+        _cache_users[plan] += 1
+        if _cache_users[plan] == 1:
+            frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
-        frame.unpersist()
+        with _lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                frame.unpersist()
 
 
 def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int = MAX_ROWS_PER_TASK) -> int:

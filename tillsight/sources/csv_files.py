@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.sources.files import replacing_writer
+
 # RFC 4180 quoting, with nothing trimmed.
 _DIALECT = {
     "header": True,
@@ -20,7 +22,7 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, path: str, separator: str = ",") -> None:
     """Write files with headers, replacing an earlier run. Null is a bare gap and empty text is `""`."""
-    frame.write.mode("overwrite").options(**_DIALECT, sep=separator).csv(path)
+    replacing_writer(frame, path).options(**_DIALECT, sep=separator).csv(path)
 
 
 def read_csv(

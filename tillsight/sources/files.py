@@ -1,8 +1,10 @@
-"""Small control files on whatever file system the cluster uses."""
+"""Folder listings and small control files on whatever file system the cluster uses."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_SPARK_FILES = ("part-", ".part-", ".spark-", "_", "._")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -18,6 +20,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def replacing_writer(frame: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output in `folder`, but refuses a folder that holds anything else."""
+    if foreign := [name for name in list_names(frame.sparkSession, folder) if not name.startswith(_SPARK_FILES)]:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier output.")
+    return frame.write.mode("overwrite")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a file that must not exist yet."""
     file_system, location = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.runtime import fresh_folder, together
 from tillsight.sources.csv_files import write_csv
+from tillsight.sources.files import replacing_writer
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -18,7 +20,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def write_table(frame: DataFrame, path: str) -> None:
     """Write a Parquet table, replacing an earlier run."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing_writer(frame, path).parquet(path)
 
 
 def publish(
@@ -28,8 +30,10 @@ def publish(
     tables: Mapping[str, DataFrame] | None = None,
 ) -> str:
     """Write each frame to a subfolder of its name, as CSV or as Parquet, and return the parent folder."""
-    folder = output_folder(spark, out_dir)
-    writes = [partial(write_csv, frame, f"{folder}/{name}") for name, frame in (csv or {}).items()]
-    writes += [partial(write_table, frame, f"{folder}/{name}") for name, frame in (tables or {}).items()]
+    csv, tables, folder = csv or {}, tables or {}, output_folder(spark, out_dir)
+    if unfit := [name for name in (*csv, *tables) if not re.fullmatch(r"\w[\w -]*", name)]:
+        raise ValueError(f"{unfit[0]!r} cannot name an output folder.")
+    writes = [partial(write_csv, frame, f"{folder}/{name}") for name, frame in csv.items()]
+    writes += [partial(write_table, frame, f"{folder}/{name}") for name, frame in tables.items()]
     together(spark, *writes)
     return folder

@@ -28,6 +28,9 @@ HOUSE_SIZES = (
 )
 HOUSE_MEASURES = HOUSE_GRADES_AND_YEARS + HOUSE_SIZES
 
+# The tables whose text may hold line breaks.
+WITH_FREE_TEXT = ("movies", "movie_reviews")
+
 
 def _typed(columns: tuple[str, ...], data_type: str) -> str:
     return ", ".join(f"{column} {data_type}" for column in columns)

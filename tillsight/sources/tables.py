@@ -6,10 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tillsight.sources.schemas import SCHEMAS
+from tillsight.sources.csv_files import read_csv
+from tillsight.sources.schemas import SCHEMAS, WITH_FREE_TEXT
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,6 +28,16 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
+def import_csv(spark: SparkSession, csv_path: str, data_dir: str, table: str, separator: str = ",") -> None:
+    """Add CSV files, headed by the table's columns, to the table. Lists are written like `[1, 2, 3]`."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    lists = {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType)}
+    as_text = StructType([StructField(field.name, StringType()) if field.name in lists else field for field in schema])
+    rows = read_csv(spark, csv_path, as_text, separator, multiline=table in WITH_FREE_TEXT)
+    parsed = rows.withColumns({name: F.from_json(name, kind, {"mode": "FAILFAST"}) for name, kind in lists.items()})
+    parsed.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+
+
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of fitted parameters or settings. Built through Arrow, it is read without Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
