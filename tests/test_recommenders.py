@@ -10,7 +10,7 @@ from tillsight.functions.sql_text import derive
 from tillsight.models.storage import load_model
 from tillsight.plans import baskets, films
 from tillsight.plans.films_sql import CONTENT_RECOMMENDATIONS
-from tillsight.recommend.factorization import fit_baseline, pair_ratings
+from tillsight.recommend.factorization import FactorSettings, fit_baseline, pair_ratings
 from tillsight.recommend.rules import association_rules, frequent_sets
 from tillsight.recommend.text_similarity import most_similar, tf_idf
 from tillsight.sources.tables import read_table
@@ -129,7 +129,7 @@ def test_blockbusters_are_sharded_and_ids_may_exceed_32_bits(spark, data_dir):
     pairs = derive(pairs, user_id="shiftleft(user_id, 40)", part="hash(user_id, movie_id) % 4")
     baseline = fit_baseline(pairs.where("part != 0"), ratings_per_shard=80)
     assert baseline.residuals.groupBy("item").count().where("count > 100").isEmpty()
-    held_out = baseline.factorize().predict(pairs.where("part = 0")).toPandas()
+    held_out = baseline.factorize(FactorSettings(8, 0.1, 10), seed=42).predict(pairs.where("part = 0")).toPandas()
     assert error(held_out) < 0.8 * error(held_out, baseline.mean)
 
 

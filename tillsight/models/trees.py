@@ -24,7 +24,7 @@ from tillsight.functions.numbers import constant_array
 from tillsight.functions.sql_text import derive, quoted
 from tillsight.models.base import Examples, Learner, Model, one_row_per_candidate
 from tillsight.operators.reshape import union_all
-from tillsight.runtime import concurrently, task_count
+from tillsight.runtime import cached, concurrently, task_count
 
 _NODE = re.compile(r"^( +)(?:(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)|Predict: (\S+))$", re.MULTILINE)
 
