@@ -67,3 +67,10 @@ def test_a_job_runs_in_a_new_process_whose_workers_lack_the_package(tiny_dir, tm
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=600)
     assert set(pd.read_parquet(tmp_path / "out/result").neighbor_ids.map(len)) == {3}
+
+
+def test_the_readme_example_runs(spark, tiny_dir, tmp_path, capsys):
+    readme = (Path(tillsight.__file__).parents[1] / "README.md").read_text()
+    example = readme.partition("```python\n")[2].partition("```")[0]
+    exec(example, {"spark": spark, "data_dir": tiny_dir, "out_dir": tmp_path})
+    assert "champions" in capsys.readouterr().out
