@@ -48,6 +48,10 @@ def read_pandas(data_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir, f"{table}.parquet"))
 
 
+def iso_dates(texts: pd.Series) -> pd.Series:
+    return pd.to_datetime(texts.where(texts.str.len() == 10), format="%Y-%m-%d", errors="coerce")
+
+
 def read_report(folder: Path) -> pd.DataFrame:
     """All files of a CSV folder."""
     parts = [pd.read_csv(file) for file in sorted(folder.glob("*.csv"))]

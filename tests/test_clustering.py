@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import read_pandas, read_report, rows_of
+from tests.support import iso_dates, read_pandas, read_report, rows_of
 from tillsight.models.clustering import Partition, elbow, kmeans, merge_tree
 from tillsight.plans import clusters
 from tillsight.sources.schemas import SHOPPER_TOTALS
@@ -13,10 +13,7 @@ from tillsight.sources.schemas import SHOPPER_TOTALS
 @pytest.fixture(scope="module")
 def points(data_dir) -> pd.DataFrame:
     shoppers = read_pandas(data_dir, "shoppers").set_index("master_id")
-    first, last = (
-        pd.to_datetime(shoppers[column].where(shoppers[column].str.len() == 10), format="%Y-%m-%d", errors="coerce")
-        for column in ("first_order_date", "last_order_date")
-    )
+    first, last = (iso_dates(shoppers[column]) for column in ("first_order_date", "last_order_date"))
     totals = shoppers[list(SHOPPER_TOTALS)]
     used = (totals >= 0).all(axis=1) & (first <= last)
     logs = np.log1p(totals.assign(recency=(last[used].max() - last).dt.days + 2, tenure=(last - first).dt.days)[used])

@@ -5,12 +5,16 @@ import math
 from math import lgamma, log
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.support import read_report, rows_of, write_rows
+from tests.support import iso_dates, read_pandas, read_report, rows_of, write_rows
 from tillsight.customers.likelihood import Fit, digamma, log_gamma
 from tillsight.customers.purchase_model import expected_purchases, fit_purchase_model
+from tillsight.customers.value import histories_from_summary
 from tillsight.plans import omnichannel, personas, retail
+from tillsight.sources.schemas import SHOPPER_TOTALS
+from tillsight.sources.tables import read_table
 
 HISTORY = "frequency double, recency double, age double"
 
@@ -188,3 +192,20 @@ def test_omnichannel_forecast_is_fitted_on_its_own_rows(spark, data_dir, tmp_pat
     assert all(c.frequency > 1 and 0 <= c.recency <= c.age - 2 / 7 + 1e-9 for c in customers)
     tiers = [c.segment for c in sorted(customers, key=lambda c: -c.clv)]
     assert tiers == sorted(tiers) and tiers.count("A") == pytest.approx(len(tiers) / 4, abs=1)
+
+
+def test_omnichannel_histories_equal_pandas(spark, data_dir):
+    shoppers = read_pandas(data_dir, "shoppers").set_index("master_id")
+    totals = shoppers[list(SHOPPER_TOTALS)]
+    low, high = totals.quantile(0.01), totals.quantile(0.99)
+    floor, ceiling = low - 1.5 * (high - low), high + 1.5 * (high - low)
+    totals = totals.mask(totals < floor, floor.round(), axis=1).mask(totals > ceiling, ceiling.round(), axis=1)
+    first, last = (iso_dates(shoppers[column]) for column in ("first_order_date", "last_order_date"))
+    expected = totals.eval("frequency = orders_online + orders_offline")
+    expected = expected.eval("monetary = (spend_online + spend_offline) / frequency")
+    expected = expected[first <= last].query("frequency > 1 and monetary > 0")
+    expected["recency"] = (last - first).dt.days / 7
+    expected["age"] = ((last[expected.index].max() - first).dt.days + 2) / 7
+
+    found = histories_from_summary(read_table(spark, data_dir, "shoppers")).toPandas().set_index("master_id")
+    pd.testing.assert_frame_equal(found.sort_index(), expected[found.columns].sort_index())

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tillsight.customers.transactions import analysis_date
 from tillsight.functions.dates import strict_date
 from tillsight.functions.sql_text import derive
+from tillsight.operators.reshape import columns_named
 from tillsight.runtime import checkpoint
-from tillsight.sources.schemas import SHOPPER_DATES, SHOPPER_TOTALS
+from tillsight.sources.schemas import SHOPPER_TOTALS
 
 BEHAVIOUR = (*SHOPPER_TOTALS, "recency", "tenure")
 
 
 def with_parsed_dates(shoppers: DataFrame) -> DataFrame:
-    """Turn the date texts into dates; anything but a real yyyy-MM-dd date becomes null."""
-    return shoppers.withColumns({column: strict_date(column) for column in SHOPPER_DATES})
+    """Parse every column with "date" in its name; anything but a real yyyy-MM-dd date becomes null."""
+    return shoppers.withColumns({column: strict_date(column) for column in columns_named(shoppers, "date")})
 
 
 def with_combined_totals(shoppers: DataFrame) -> DataFrame:

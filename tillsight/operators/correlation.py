@@ -9,9 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillsight.functions.numbers import double_array
-from tillsight.functions.sql_text import literal, named
 from tillsight.operators.matrices import sum_over_rows
-from tillsight.operators.profiling import Moments, column_moments, level_counts
+from tillsight.operators.profiling import Moments, column_moments, near_constant_columns
 from tillsight.operators.reshape import numeric_columns
 from tillsight.sources.tables import inline_table
 
@@ -68,13 +67,10 @@ def redundancy_report(frame: DataFrame, max_correlation: float = 0.9, rare_share
         column: max((float(value) for value in strength[position, :position] if not np.isnan(value)), default=None)
         for position, column in enumerate(numbers)
     }
-    rows = [(column, strongest.get(column)) for column in frame.columns]
-    columns = inline_table(frame.sparkSession, rows, "column_name string, max_correlation double")
-    lopsided = f"count(*) = 2 AND try_divide(min(row_count), {frame.count()}) < {literal(rare_share)}"
-    levels = level_counts(frame, frame.columns).groupBy("column_name").agg(*named(lopsided=lopsided))
-    return columns.join(levels, "column_name", "left").selectExpr(
-        "column_name",
-        "max_correlation",
-        f"coalesce(max_correlation > {literal(max_correlation)}, FALSE) AS is_correlated",
-        "coalesce(lopsided, FALSE) AS is_near_constant",
-    )
+    lopsided = near_constant_columns(frame, rare_share)
+    rows = [
+        (column, strongest.get(column), (strongest.get(column) or 0) > max_correlation, column in lopsided)
+        for column in frame.columns
+    ]
+    schema = "column_name string, max_correlation double, is_correlated boolean, is_near_constant boolean"
+    return inline_table(frame.sparkSession, rows, schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sql_text import literal, quoted
+from tillsight.operators.profiling import per_column
 from tillsight.operators.quantiles import exact_quantiles
 
 
@@ -43,15 +44,15 @@ def _outside(column: str, bounds: Bounds) -> str:
 
 def outlier_counts(frame: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
     """One row per column: its bounds, and the numbers of values strictly `below` and `above` them."""
-    rows = ", ".join(
-        f"""struct({literal(column)} AS column_name,
-            {", ".join(f"double({literal(value)}) AS {name}" for name, value in found._asdict().items())},
-            count_if({_beyond(column, "<", found.low)}) AS below,
-            count_if({_beyond(column, ">", found.high)}) AS above)"""
+    fields = {
+        column: {
+            **{name: f"double({literal(value)})" for name, value in found._asdict().items()},
+            "below": f"count_if({_beyond(column, '<', found.low)})",
+            "above": f"count_if({_beyond(column, '>', found.high)})",
+        }
         for column, found in bounds.items()
-    )
-    counted = frame.selectExpr(f"array({rows}) AS columns").selectExpr("inline(columns)")
-    return counted.selectExpr("*", "below + above > 0 AS has_outliers")
+    }
+    return per_column(frame, fields).selectExpr("*", "below + above > 0 AS has_outliers")
 
 
 def outlier_keys(frame: DataFrame, key: str, bounds: Mapping[str, Bounds]) -> DataFrame:

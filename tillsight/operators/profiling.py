@@ -59,19 +59,32 @@ def first_levels(frame: DataFrame, columns: Sequence[str], limit: int) -> dict[s
     return {column: sorted(values) for column, values in levels.items()}
 
 
+def _maybe_few_valued(frame: DataFrame, limit: int) -> list[str]:
+    """The columns that may have at most `limit` values. A sketch rules out the rest without shuffling them."""
+    estimates = frame.selectExpr(*(f"approx_count_distinct({quoted(c)}, 0.15)" for c in frame.columns)).first()
+    return [column for column, estimate in zip(frame.columns, estimates) if estimate <= 10 * limit]
+
+
+def near_constant_columns(frame: DataFrame, rare_share: float = 0.01) -> list[str]:
+    """The columns with exactly two values, one of them held by strictly less than `rare_share` of all rows."""
+    lopsided = f"count(*) = 2 AND try_divide(min(row_count), {frame.count()}) < {literal(rare_share)}"
+    levels = level_counts(frame, _maybe_few_valued(frame, 2)).groupBy("column_name").agg(*named(lopsided=lopsided))
+    return [row.column_name for row in levels.where("lopsided").collect()]
+
+
 def _kind(data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return "text"
     return "time" if isinstance(data_type, DateType | TimestampType | TimestampNTZType) else "number"
 
 
-def _per_column(frame: DataFrame, fields: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def per_column(frame: DataFrame, fields: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Evaluate each column's named aggregates in one aggregation, and return one row per column."""
     rows = ", ".join(
         f"struct({literal(column)} AS column_name, {', '.join(f'{sql} AS {name}' for name, sql in row.items())})"
         for column, row in fields.items()
     )
-    return frame.agg(F.expr(f"array({rows}) AS columns")).selectExpr("inline(columns)")
+    return frame.selectExpr(f"array({rows}) AS columns").selectExpr("inline(columns)")
 
 
 def profile(frame: DataFrame, levels: Mapping[str, float] = PROFILE_LEVELS) -> DataFrame:
@@ -87,7 +100,7 @@ def profile(frame: DataFrame, levels: Mapping[str, float] = PROFILE_LEVELS) -> D
             "distinct_count": f"count(DISTINCT {quoted(field.name)})",
             **{name: f"double({literal(value)})" for name, value in zip(levels, values)},
         }
-    return _per_column(frame, fields)
+    return per_column(frame, fields)
 
 
 def approximate_profile(
@@ -110,20 +123,23 @@ def approximate_profile(
             "distinct_estimate": f"hll_sketch_estimate({sketch})",
             **{name: f"{quantiles}[{i}]" if column in measures else "double(NULL)" for i, name in enumerate(levels)},
         }
-    return _per_column(frame, fields)
+    return per_column(frame, fields)
 
 
 def roles(frame: DataFrame, min_numeric_values: int = 10, max_text_levels: int = 20) -> DataFrame:
     """Tell categorical, numeric and high-cardinality columns apart by type and number of distinct values.
 
-    Counting stops just beyond the thresholds, which decides every role exactly.
+    Columns anywhere near the thresholds are counted exactly.
     """
-    levels = first_levels(frame, frame.columns, max(min_numeric_values, max_text_levels + 1))
+    enough = max(min_numeric_values, max_text_levels + 1)
+    counts = dict.fromkeys(frame.columns, enough)
+    for column, levels in first_levels(frame, _maybe_few_valued(frame, enough), enough).items():
+        counts[column] = len(levels)
 
     def role(column: str, is_text: bool) -> str:
         if is_text:
-            return "high_cardinality" if len(levels[column]) > max_text_levels else "categorical"
-        return "categorical" if len(levels[column]) < min_numeric_values else "numeric"
+            return "high_cardinality" if counts[column] > max_text_levels else "categorical"
+        return "categorical" if counts[column] < min_numeric_values else "numeric"
 
     kinds = {field.name: _kind(field.dataType) == "text" for field in frame.schema}
     rows = [(column, is_text, role(column, is_text)) for column, is_text in kinds.items()]

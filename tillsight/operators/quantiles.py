@@ -85,9 +85,12 @@ def exact_quantiles(
         rows = [(number, column, bucket.low, bucket.high) for number, (column, bucket) in enumerate(hiding)]
         ranges = inline_table(frame.sparkSession, rows, "range bigint, column int, low double, high double")
         inside = values.join(F.broadcast(ranges), "column").where("value BETWEEN low AND high")
-        for column, finer in _count(inside, f"range * 2048 + {_SUB_BUCKET}").items():
+        finer = _count(inside, f"range * 2048 + {_SUB_BUCKET}")
+        if sum(bucket.size for found in finer.values() for bucket in found) != sum(each.size for _, each in hiding):
+            raise RuntimeError("The values changed between two scans; checkpoint the frame first.")
+        for column, found in finer.items():
             coarse = set(histograms[column].buckets) - histograms[column].unresolved(levels)
-            histograms[column] = _Histogram([*coarse, *finer])
+            histograms[column] = _Histogram([*coarse, *found])
     return {
         name: [histograms[column].quantile(level) if column in histograms else None for level in levels]
         for column, name in enumerate(columns)

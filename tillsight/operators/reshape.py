@@ -41,3 +41,8 @@ def numeric_columns(frame: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 def text_columns(frame: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """The string columns in table order."""
     return [f.name for f in frame.schema if isinstance(f.dataType, StringType) and f.name not in exclude]
+
+
+def columns_named(frame: DataFrame, fragment: str) -> list[str]:
+    """The columns whose name holds the fragment, in table order."""
+    return [column for column in frame.columns if fragment in column]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.customers.transactions import first_descriptions, latest_baskets, valid_lines
 from tillsight.functions.numbers import at_nine_decimals
@@ -10,7 +11,14 @@ from tillsight.operators.joins import join_lookup
 from tillsight.operators.ordering import top_per_group
 from tillsight.plans.catalog import job
 from tillsight.plans.retail import segment_customers
-from tillsight.recommend.rules import association_rules, basket_follow_ups, follow_ups, frequent_sets, monthly_services
+from tillsight.recommend.rules import (
+    association_rules,
+    basket_follow_ups,
+    follow_ups,
+    frequent_sets,
+    monthly_baskets,
+    monthly_services,
+)
 from tillsight.runtime import checkpoint, together
 from tillsight.sources.outputs import publish
 from tillsight.sources.tables import read_table
@@ -32,6 +40,19 @@ def _strongest(offers: DataFrame, owner: str, limit: int | None) -> DataFrame:
     return top_per_group(offers, [owner], [at_nine_decimals("lift").desc(), "recommended"], limit)
 
 
+@job
+def invoice_baskets(spark: SparkSession, data_dir: str, *, item: str = "stock_code") -> DataFrame:
+    """The sorted distinct products of each valid invoice; a basket is never longer than the catalogue."""
+    lines = valid_lines(read_table(spark, data_dir, "invoice_lines"), priced_only=True)
+    return lines.groupBy("invoice").agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+
+@job
+def service_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services that each user ordered in each calendar month."""
+    return monthly_baskets(read_table(spark, data_dir, "service_orders"))
+
+
 @job
 def retail_association_rules(
     spark: SparkSession,

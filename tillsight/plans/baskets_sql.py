@@ -41,6 +41,13 @@ def _follow_ups(contents: str) -> str:
     GROUP BY item, recommended"""
 
 
+INVOICE_BASKETS = f"SELECT invoice, list_sort(list(DISTINCT stock_code)) AS items FROM ({PRICED_LINES}) GROUP BY ALL"
+
+SERVICE_BASKETS = """
+SELECT user_id, date_trunc('month', create_date)::DATE AS month_start,
+    list_sort(list(DISTINCT service_id || '_' || category_id)) AS services
+FROM service_orders WHERE category_id IS NOT NULL GROUP BY ALL"""
+
 FREQUENT_SERVICE_SETS = _frequent_sets(_SERVICES)
 
 RETAIL_ASSOCIATION_RULES = _rules(_PRODUCTS)

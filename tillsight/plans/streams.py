@@ -14,9 +14,10 @@ from tillsight.models.linear import Logistic
 from tillsight.models.storage import is_stored, load_model, save_model
 from tillsight.plans.catalog import job
 from tillsight.plans.diagnosis import patient_examples
+from tillsight.recommend.rules import monthly_baskets
 from tillsight.sources.outputs import output_folder
 from tillsight.sources.tables import read_stream, read_table
-from tillsight.streaming.aggregates import customer_metrics, monthly_baskets, review_ratings, weekly_arm_totals
+from tillsight.streaming.aggregates import customer_metrics, review_ratings, weekly_arm_totals
 from tillsight.streaming.sinks import append_rows, upsert_aggregates, upsert_latest
 
 FILES_PER_BATCH = 1000

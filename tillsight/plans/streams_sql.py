@@ -1,5 +1,6 @@
 """DuckDB SQL for the tables that the streaming jobs hold once all rows have arrived."""
 
+from tillsight.plans.baskets_sql import SERVICE_BASKETS
 from tillsight.plans.retail_sql import VALID_LINES
 
 STREAM_CUSTOMER_METRICS = f"""
@@ -25,10 +26,7 @@ FROM (
     FROM ad_trials WHERE arm IN ('control', 'test') AND impression + click + purchase + earning IS NOT NULL
     GROUP BY ALL)"""
 
-STREAM_MONTHLY_BASKETS = """
-SELECT user_id, date_trunc('month', create_date)::DATE AS month_start,
-    list_sort(list(DISTINCT service_id || '_' || category_id)) AS services
-FROM service_orders WHERE category_id IS NOT NULL GROUP BY ALL"""
+STREAM_MONTHLY_BASKETS = SERVICE_BASKETS
 
 CURRENT_RATINGS_UPSERT = """
 SELECT * FROM movie_ratings WHERE rating IS NOT NULL

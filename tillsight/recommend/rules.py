@@ -25,6 +25,12 @@ def monthly_services(orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_baskets(orders: DataFrame) -> DataFrame:
+    """Each user's sorted distinct services per month; a basket is never longer than the service catalogue."""
+    baskets = monthly_services(orders).groupBy("user_id", "month_start")
+    return baskets.agg(F.sort_array(F.collect_set("service")).alias("services"))
+
+
 def frequent_sets(contents: DataFrame, basket: Sequence[str], item: str, min_support: float = 0.01) -> DataFrame:
     """The sorted sets of `items`, of any size, found in at least `min_support` of the baskets.
 

@@ -15,7 +15,6 @@ from tillsight.customers.transactions import valid_lines
 from tillsight.functions.numbers import cents, millionths
 from tillsight.functions.scores import bayesian_rating
 from tillsight.functions.sql_text import derive, named
-from tillsight.recommend.rules import monthly_services
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -63,9 +62,3 @@ def weekly_arm_totals(trials: DataFrame) -> DataFrame:
         *named(row_count="count(*)", **{measure: f"sum({measure})" for measure in measures})
     )
     return derive(totals, click_rate="try_divide(click, impression)", conversion_rate="try_divide(purchase, click)")
-
-
-def monthly_baskets(orders: DataFrame) -> DataFrame:
-    """Each user's sorted distinct services per month; a basket is never longer than the service catalogue."""
-    baskets = monthly_services(orders).groupBy("user_id", "month_start")
-    return baskets.agg(*named(services="sort_array(collect_set(service))"))
