@@ -35,7 +35,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_tasks_grow_with_the_rows(spark):
-    assert task_count(spark, 0, min_rows=100) == 1
+    assert task_count(spark, 0, min_rows=100) == 2
     assert task_count(spark, 10**5, min_rows=1) == spark.sparkContext.defaultParallelism
     assert task_count(spark, 10**10, min_rows=100, max_rows=10**6) == 10**4
 

@@ -29,7 +29,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     broadcast and the facts are not shuffled at all. Beyond that, the rows of hot keys are dealt into lanes,
     and their lookup rows are repeated in every lane.
     """
-    if _is_small(lookup):
+    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
 
     sizes = dict(facts.groupBy(_bucket(keys)).count().collect())
@@ -84,12 +84,9 @@ def _every(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _is_small(frame: DataFrame) -> bool:
-    """Measures no more rows than could possibly fit, so the check is equally cheap on a frame of any size."""
+def _size_in_bytes(frame: DataFrame) -> int:
     widths = ["8L", *(f"coalesce({_width(quoted(field.name), field.dataType)}, 8)" for field in frame.schema)]
-    enough_to_tell = BROADCAST_BYTES // (8 * len(widths)) + 1
-    measured = frame.selectExpr(f"{' + '.join(widths)} AS width").coalesce(1).limit(enough_to_tell)
-    return measured.selectExpr("coalesce(sum(width), 0)").collect()[0][0] <= BROADCAST_BYTES
+    return frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
 
 
 def _width(value: str, data_type: DataType) -> str:

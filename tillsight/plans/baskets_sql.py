@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of the basket jobs. It simply lists every subset of every basket."""
+"""DuckDB SQL for the results of the basket jobs. It grows frequent sets one item at a time."""
 
 from tillsight.plans.retail_sql import PRICED_LINES, RETAIL_RFM_SEGMENTS
 
@@ -16,10 +16,10 @@ def _frequent_sets(contents: str) -> str:
     subsets AS (
         SELECT basket, total, [item] AS items FROM common
         UNION ALL
-        SELECT basket, s.total, list_append(items, item)
-        FROM subsets s JOIN common USING (basket) WHERE item > items[-1])
-    SELECT items, count(*) AS baskets, count(*) / total AS support
-    FROM subsets GROUP BY items, total HAVING 100 * count(*) >= total"""
+        SELECT basket, s.total, list_append(items, item) AS longer
+        FROM subsets s JOIN common USING (basket) WHERE item > items[-1]
+        QUALIFY 100 * count(*) OVER (PARTITION BY longer) >= s.total)
+    SELECT items, count(*) AS baskets, count(*) / total AS support FROM subsets GROUP BY items, total"""
 
 
 def _rules(contents: str) -> str:

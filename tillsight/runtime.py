@@ -77,9 +77,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int = MAX_ROWS_PER_TASK) -> int:
-    """Tasks for `rows` rows: fill the cores once each gets `min_rows`, and never exceed `max_rows` a task."""
+    """Tasks for `rows` rows: fill the cores once each gets `min_rows`, and never exceed `max_rows` a task.
+
+    There are always at least two, so that a trial on a small table combines partial results like a real run.
+    """
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
-    return max(1, worthwhile, math.ceil(rows / max_rows))
+    return max(2, worthwhile, math.ceil(rows / max_rows))
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
