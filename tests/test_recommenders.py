@@ -96,6 +96,14 @@ def test_collaborative_filtering_on_skewed_ratings(spark, ratings, job):
     assert_same_table(job(spark, ratings), run_sql(ratings, sql_for(job)))
 
 
+def test_a_user_who_rated_everything_only_completes_the_pairs_of_others(spark, tmp_path):
+    rated = [(0, movie_id) for movie_id in range(300)] + [(user, user + n) for user in range(1, 30) for n in range(4)]
+    rows = [{"user_id": user, "movie_id": movie, "rating": 1 + (user + 2) * movie % 9 / 2} for user, movie in rated]
+    write_rows(tmp_path, "movies", [{"movie_id": movie_id, "title": str(movie_id)} for movie_id in range(300)])
+    data = write_rows(tmp_path, "movie_ratings", rows)
+    assert_same_table(films.item_recommendations(spark, data), run_sql(data, sql_for(films.item_recommendations)))
+
+
 def test_user_recommendations_without_any_broadcast(as_if_huge, spark, ratings):
     expected = run_sql(ratings, sql_for(films.user_recommendations))
     assert len(expected) > 100

@@ -51,14 +51,11 @@ def rating_matrix(ratings: DataFrame, movies: DataFrame, min_ratings: float | No
 def similar_titles(matrix: RatingMatrix, limit: int) -> DataFrame:
     """Each title's `limit` best correlated others, over the users who rated both.
 
-    Only titles that share a user ever meet. Each pair is formed once and folded into running moments where
-    it arises, so a blockbuster is no hot key, and the ratings of a very busy user are spread over many tasks.
+    Only titles that share a user ever meet. Each pair is folded into running moments where it arises, so a
+    blockbuster is no hot key.
     """
-    left = matrix.cells.selectExpr("user_id", "item", "rating AS x")
-    right = matrix.cells.selectExpr("user_id", "item AS other", "rating AS y")
     pairs = (
-        join_many(left, right, ["user_id"])
-        .where("item < other")
+        _co_ratings(matrix.cells)
         .groupBy("item", "other")
         .agg(*named(**_PEARSON))
         .where("correlation IS NOT NULL")
@@ -71,6 +68,29 @@ def similar_titles(matrix: RatingMatrix, limit: int) -> DataFrame:
     )
 
 
+def _co_ratings(cells: DataFrame) -> DataFrame:
+    """Users' ratings `x` and `y` of an `item` and a later `other`; busy users are spread over many tasks.
+
+    A correlation needs two users. So one who would form more pairs than all others together, such as a shared
+    account, forms none: their ratings are only added to the pairs of the others.
+    """
+
+    def sides(rows: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+        return rows.selectExpr(*keep, "item", "rating AS x"), rows.selectExpr(*keep, "item AS other", "rating AS y")
+
+    def paired(rows: DataFrame) -> DataFrame:
+        return join_many(*sides(rows, "user_id"), ["user_id"]).where("item < other").drop("user_id")
+
+    loads = cells.groupBy("user_id").agg(*named(pairs="pow(count(*), 2)"))
+    busiest, dominates = loads.selectExpr("max_by(user_id, pairs)", "2 * max(pairs) > sum(pairs)").first()
+    if not dominates:
+        return paired(cells)
+    of_others = paired(cells.where(cells.user_id != busiest))
+    first, second = sides(checkpoint(cells.where(cells.user_id == busiest)))
+    known_pairs = checkpoint(of_others.select("item", "other").distinct())
+    return of_others.unionByName(join_lookup(join_lookup(known_pairs, first, ["item"]), second, ["other"]))
+
+
 @dataclass(frozen=True)
 class Neighbourhoods:
     """Users of like taste. Users with identical cells form one `taste`, named after the first of them.
