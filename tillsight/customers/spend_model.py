@@ -30,6 +30,10 @@ def fit_spend_model(histories: DataFrame, penalty: float = 0.01) -> Fit | None:
 
 
 def expected_order_value(fit: Fit) -> str:
-    """SQL for a customer's expected spend per order: their own mean, shrunk towards everybody's."""
+    """SQL for a customer's expected spend per order: their own mean, shrunk towards everybody's.
+
+    Without purchases there is only everybody's mean, which is null where it is not finite.
+    """
     p, q, v = map(literal, fit.parameters.values())
-    return f"try_divide({p} * ({v} + frequency * monetary), {p} * frequency + {q} - 1)"
+    shrunk = f"try_divide({p} * ({v} + frequency * monetary), {p} * frequency + {q} - 1)"
+    return f"IF(frequency > 0 OR {q} > 1, {shrunk}, NULL)"

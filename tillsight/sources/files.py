@@ -24,7 +24,8 @@ def replacing_writer(frame: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`, but refuses a folder that holds anything else."""
     if foreign := [name for name in list_names(frame.sparkSession, folder) if not name.startswith(_SPARK_FILES)]:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier output.")
-    return frame.write.mode("overwrite")
+    # An inline table of a few parameters reads better as one file than as one per core.
+    return (frame.coalesce(1) if frame.isLocal() else frame).write.mode("overwrite")
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
