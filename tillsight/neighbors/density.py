@@ -17,9 +17,10 @@ def outlier_factors(points: DataFrame, key: str, k: int = 20, flagged: int = 3)
 
     `is_outlier` marks at most `flagged` points: those that score strictly below the next one.
     """
-    found = checkpoint(with_other_neighbors(points, k, key).select(key, "neighbors"))
-    edges = found.selectExpr(f"{quoted(key)} AS _point", "inline(neighbors)").select("_point", "id", "distance")
-    radii = found.selectExpr(f"{quoted(key)} AS id", "try_element_at(neighbors, -1).distance AS radius")
+    found = with_other_neighbors(points, k, key)
+    found = checkpoint(found.select(key, *named(_ids="neighbors.id", _distances="neighbors.distance")))
+    edges = found.selectExpr(f"{quoted(key)} AS _point", "inline(arrays_zip(_ids, _distances)) AS (id, distance)")
+    radii = found.selectExpr(f"{quoted(key)} AS id", "try_element_at(_distances, -1) AS radius")
 
     # The small constant keeps the density of a pile of equal points finite.
     density = "1 / (1e-10 + avg(greatest(radius, distance)))"
