@@ -140,6 +140,7 @@ def test_linear_regression_equals_least_squares(spark, data_dir, tmp_path):
     np.testing.assert_allclose(found.coefficient, coefficients, rtol=1e-8)
     assert (found.row_count[0], found.rmse[0]) == pytest.approx((len(houses), (squares / len(houses)) ** 0.5))
     assert read_report(tmp_path / "fold_errors").rmse[0] == pytest.approx(found.rmse[0], rel=0.1)
+    assert read_report(tmp_path / "holdout_errors").rmse[0] == pytest.approx(found.rmse[0], rel=0.2)
 
 
 def test_pca_regression_equals_least_squares_on_singular_vectors(spark, data_dir):

@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import area_under_roc, rows_of
 from tillsight.features.matrix import as_they_are
+from tillsight.functions.sql_text import derive
 from tillsight.models.adaboost import AdaBoost
 from tillsight.models.base import Task, fit_classifier, make_examples
 from tillsight.models.combined import LogTarget, SoftVote
@@ -108,6 +110,24 @@ def test_shared_validation_equals_separate_fits(examples, learners):
         assert validation.folds(learner)[1].auc == pytest.approx(area_under_roc(SLOPE[1::3], alone.round(12)), abs=1e-3)
 
 
+def test_a_single_holdout_is_the_only_fold_that_is_scored(examples):
+    rows = examples(X, SLOPE).holding_out(F.col("id") < 100)
+    learners = [Logistic(), Neighbors(), Tree(), NaiveBayes()]
+    validation = cross_validate(rows, learners)
+    for learner in learners:
+        assert [(fold.held_out, fold.row_count) for fold in validation.folds(learner)] == [(1, 100)]
+
+
+def test_boosting_is_repeatable_on_rows_in_several_partitions(spark):
+    frame = derive(spark.range(45_000), fold="int(id % 2 + 1)", x="sin(id)", y="int(sin(id) > cos(id * id))")
+    first, second = (
+        cross_validate(make_examples(layout, ["id"], "y", as_they_are(["x"])), [Boosted(rounds=2)]).folds(Boosted(2))
+        for layout in (frame, frame.repartition(3))
+    )
+    assert [fold.true_positives for fold in first] == [fold.true_positives for fold in second]
+    assert [fold.auc for fold in first] == pytest.approx([fold.auc for fold in second], rel=1e-12)
+
+
 def test_more_stumps_fit_better(examples):
     few, many = AdaBoost(1), AdaBoost(12)
     validation = cross_validate(examples(X, SLOPE), [few, many], with_training=True)

@@ -51,6 +51,10 @@ class Examples:
         """All rows, or those outside one fold."""
         return self.rows if without is None else self.rows.where(f"fold != {without:d}")
 
+    def held_out(self) -> DataFrame:
+        """The rows that are ever tested on, with their fold as `held_out`."""
+        return derive(self.rows.where("fold != 0"), held_out="fold")
+
     def holding_out(self, condition: Column) -> Examples:
         """The same examples with a single fold: the rows that meet the condition."""
         return replace(self, rows=self.rows.withColumn("fold", condition.cast("int")), folds=[1])
@@ -73,7 +77,7 @@ def make_examples(
     )
     sizes = dict(rows.groupBy("fold").count().collect())
     count = sum(sizes.values())
-    tasks = task_count(frame.sparkSession, count, min_rows=5_000)
+    tasks = task_count(frame.sparkSession, count, min_rows=10_000)
     rows = checkpoint(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
     return Examples(rows, keys, preparation, is_binary, count, sorted(set(sizes) - {0}))
 
@@ -104,7 +108,7 @@ class Learner(ABC):
     def fold_scores(cls, examples: Examples, candidates: Mapping[int, Learner], with_training: bool) -> DataFrame:
         """Score each fold by each numbered candidate of this kind, trained without that fold.
 
-        The rows have the examples' columns, `candidate`, `held_out` and `score`. `with_training` scores the
+        The rows have the keys, `label`, `fold`, `held_out`, `candidate` and `score`. `with_training` scores the
         training rows too. Kinds whose candidates can share work override this.
         """
 
@@ -112,7 +116,7 @@ class Learner(ABC):
             number, fold = task
             tested = examples.rows if with_training else examples.rows.where(f"fold = {fold}")
             scored = candidates[number].fit(examples, fold).score(tested)
-            return checkpoint(derive(scored.drop("features"), candidate=str(number), held_out=str(fold)))
+            return one_row_per_candidate(examples, derive(scored, held_out=str(fold)), F.array("score"), [number])
 
         return union_all(concurrently(examples.rows.sparkSession, fit_and_score, product(candidates, examples.folds)))
 
@@ -167,7 +171,7 @@ class SharedPassLearner(Learner):
             return scores
 
         every_fold = F.explode(constant_array(list(examples.folds), "int"))
-        rows = examples.rows.withColumn("held_out", every_fold if with_training else F.col("fold"))
+        rows = examples.rows.withColumn("held_out", every_fold) if with_training else examples.held_out()
         scores = batch_function(score_all, "array<double>")("features", "held_out")
         return one_row_per_candidate(examples, rows, scores, list(candidates))
 

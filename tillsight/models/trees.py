@@ -24,7 +24,7 @@ from tillsight.functions.numbers import constant_array
 from tillsight.functions.sql_text import derive, quoted
 from tillsight.models.base import Examples, Learner, Model, one_row_per_candidate
 from tillsight.operators.reshape import union_all
-from tillsight.runtime import cached, concurrently, task_count
+from tillsight.runtime import cached, concurrently
 
 _NODE = re.compile(r"^( +)(?:(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)|Predict: (\S+))$", re.MULTILINE)
 
@@ -67,7 +67,7 @@ class TreeModel(Model):
         return leaves
 
 
-def _train(estimator: Estimator, examples: Examples, without: int | None, min_rows_per_task: int) -> TreeModel:
+def _train(estimator: Estimator, examples: Examples, without: int | None) -> TreeModel:
     """Declaring the vector size and the classes spares MLlib the jobs that would discover them."""
     estimator.setParams(featuresCol="_vector", predictionCol="_prediction")
     label = F.col("label")
@@ -76,7 +76,7 @@ def _train(estimator: Estimator, examples: Examples, without: int | None, min_ro
         label = label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     size = {"ml_attr": {"num_attrs": len(examples.feature_names)}}
     rows = _with_vectors(examples.training(without)).select(label, F.col("_vector").alias("_vector", metadata=size))
-    return TreeModel(estimator.fit(rows.coalesce(task_count(rows.sparkSession, examples.count, min_rows_per_task))))
+    return TreeModel(estimator.fit(rows))
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,7 @@ class Tree(_TreeLearner):
         tree = DecisionTreeRegressor(
             maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows, maxBins=self.bins, seed=self.seed
         )
-        return _train(tree.setLeafCol("_leaf"), examples, without, min_rows_per_task=20_000)
+        return _train(tree.setLeafCol("_leaf"), examples, without)
 
     @classmethod
     def _vector_fold_scores(cls, examples: Examples, candidates: Mapping[int, Tree], with_training: bool) -> DataFrame:
@@ -157,7 +157,7 @@ class Forest(_TreeLearner):
             featureSubsetStrategy=self.features_per_split,
             seed=self.seed,
         )
-        return _train(forest, examples, without, min_rows_per_task=5_000)
+        return _train(forest, examples, without)
 
 
 @dataclass(frozen=True)
@@ -183,4 +183,4 @@ class Boosted(_TreeLearner):
             checkpointInterval=25,
             seed=self.seed,
         )
-        return _train(boosting, examples, without, min_rows_per_task=25_000)
+        return _train(boosting, examples, without)
