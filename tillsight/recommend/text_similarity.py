@@ -14,6 +14,7 @@ from tillsight.functions.sql_text import derive, named, quoted
 from tillsight.functions.text import tokens
 from tillsight.operators.joins import join_lookup, join_many
 from tillsight.operators.ordering import top_per_group
+from tillsight.operators.reshape import union_all
 from tillsight.runtime import checkpoint, task_count, together
 
 STOP_WORDS = ("an", "and", "for", "in", "is", "of", "on", "the", "to", "with")
@@ -67,11 +68,17 @@ def most_similar(corpus: Corpus, limit: int, max_partners: int | None = None) ->
     everything = "PARTITION BY doc ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     floor = f"coalesce(nth_value(score, {limit:d}) OVER ({everything}), 0)"
     partial = derive(_accumulate(narrow, narrow, limit), floor=floor)
-    contenders = checkpoint(partial.where(f"score + headroom >= floor - {_SLACK}").select("doc", "other", "floor"))
+    contenders = checkpoint(partial.where(f"score + headroom >= floor - {_SLACK}"))
 
-    floors = contenders.groupBy("doc").agg(F.max("floor").alias("floor"))
-    pairs = contenders.drop("floor").unionByName(_widespread_matches(widespread, floors, limit + 1))
-    return _best(_dot_products(pairs.where("doc != other").distinct(), corpus.weights), limit)
+    vectors, floors = _vectors(widespread), contenders.groupBy("doc").agg(F.max("floor").alias("floor"))
+    completed, by_widespread_alone = together(
+        widespread.sparkSession,
+        lambda: _plus_dot_products(contenders.where("headroom > 0"), vectors),
+        lambda: _widespread_matches(widespread, vectors, floors, limit + 1),
+    )
+    # A pair that was found both ways has its full score among the completed ones.
+    found = union_all([contenders.where("headroom = 0"), completed, by_widespread_alone.where("doc != other")])
+    return _best(found.groupBy("doc", "other").agg(F.max("score").alias("score")), limit)
 
 
 def roughly_most_similar(corpus: Corpus, limit: int, partners: int = PARTNERS) -> DataFrame:
@@ -84,8 +91,12 @@ def roughly_most_similar(corpus: Corpus, limit: int, partners: int = PARTNERS) -
     vocabulary = named(term="concat(' ', bit_xor(xxhash64(term)))", weight="1D")
     terms = corpus.weights.drop("df").union(corpus.weights.groupBy("doc").agg(*vocabulary))
     champions = top_per_group(terms, ["term"], [at_nine_decimals("weight").desc(), "doc"], partners)
-    shortlist = _best(_accumulate(terms, champions, 2 * limit), 2 * limit).select("doc", "other")
-    return _best(_dot_products(shortlist, corpus.weights), limit)
+    shortlist, vectors = together(
+        terms.sparkSession,
+        lambda: checkpoint(_best(_accumulate(terms, champions, 2 * limit), 2 * limit).select("doc", "other")),
+        lambda: _vectors(corpus.weights),
+    )
+    return _best(_plus_dot_products(derive(shortlist, score="0D"), vectors), limit)
 
 
 def _best(scores: DataFrame, limit: int) -> DataFrame:
@@ -117,53 +128,52 @@ def _accumulate(queries: DataFrame, index: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _dot_products(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The full dot product of each given pair. A document's vector is no larger than its text."""
-    vector = "map_from_entries(collect_list(struct(term, weight)))"
-    pairs, vectors = together(
-        pairs.sparkSession,
-        lambda: checkpoint(pairs),
-        lambda: checkpoint(weights.groupBy("doc").agg(*named(vector=vector))),
-    )
-    both = join_lookup(join_lookup(pairs, vectors, ["doc"]), vectors.toDF("other", "other_vector"), ["other"])
+def _vectors(weights: DataFrame) -> DataFrame:
+    """Each document's weights as one map, which is no larger than its text."""
+    return checkpoint(weights.groupBy("doc").agg(*named(vector="map_from_entries(collect_list(struct(term, weight)))")))
+
+
+def _plus_dot_products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add the dot product of its two vectors to the `score` of each checkpointed pair."""
+    spread = pairs.repartition(task_count(pairs.sparkSession, pairs.count(), min_rows=20_000), "doc")
+    both = join_lookup(join_lookup(spread, vectors, ["doc"]), vectors.toDF("other", "other_vector"), ["other"])
     products = "map_values(map_zip_with(vector, other_vector, (term, a, b) -> coalesce(a * b, 0D)))"
-    return checkpoint(both.selectExpr("doc", "other", f"aggregate({products}, 0D, (total, x) -> total + x) AS score"))
+    return checkpoint(both.selectExpr("doc", "other", f"aggregate({products}, score, (a, b) -> a + b) AS score"))
 
 
-def _widespread_matches(weights: DataFrame, floors: DataFrame, limit: int) -> DataFrame:
+def _widespread_matches(weights: DataFrame, vectors: DataFrame, floors: DataFrame, limit: int) -> DataFrame:
     """Each document's `limit` best matches by these terms alone, itself included, where they reach its floor.
 
-    Documents that weigh the terms alike, such as copies and templates, are searched once, through the first.
+    Documents that weigh the terms alike, such as copies and templates, are of one `kind` and searched once.
     """
-    fingerprint = "sha2(to_json(sort_array(collect_list(struct(term, rint(weight * 1e13))))), 256)"
-    prints = checkpoint(weights.groupBy("doc").agg(*named(fingerprint=fingerprint)).join(floors, "doc", "left"))
+    fingerprint = "sha2(to_json(sort_array(map_entries(transform_values(vector, (term, x) -> rint(x * 1e13))))), 256)"
+    prints = checkpoint(vectors.select("doc", *named(fingerprint=fingerprint)).join(floors, "doc", "left"))
     kinds = checkpoint(prints.groupBy("fingerprint").agg(*named(kind="min(doc)", floor="min(coalesce(floor, 0))")))
     members = checkpoint(join_lookup(prints.drop("floor"), kinds.drop("floor"), ["fingerprint"]).select("doc", "kind"))
 
-    vectors = weights.join(kinds.selectExpr("kind AS doc", "floor"), "doc")
-    matches = _best(_dot_products(_within_reach(vectors, limit), weights), limit)
+    reachable = _within_reach(weights.join(kinds.selectExpr("kind AS doc", "floor"), "doc"), limit)
+    matches = _best(_plus_dot_products(derive(reachable, score="0D"), vectors), limit)
     firsts = top_per_group(members, ["kind"], ["doc"], limit).selectExpr("kind AS other", "doc AS member")
     offered = join_lookup(checkpoint(matches), checkpoint(firsts), ["other"])
-    lists = _best(offered.selectExpr("doc", "member AS other", "score"), limit).selectExpr("doc AS kind", "other")
-    return join_lookup(members, checkpoint(lists), ["kind"]).select("doc", "other")
+    lists = _best(offered.selectExpr("doc", "member AS other", "score"), limit).withColumnRenamed("doc", "kind")
+    return join_lookup(members, checkpoint(lists), ["kind"]).select("doc", "other", "score")
 
 
-def _within_reach(vectors: DataFrame, limit: int) -> DataFrame:
+def _within_reach(weights: DataFrame, limit: int) -> DataFrame:
     """The pairs whose dot product can reach the first document's `floor` and its `limit` best.
 
     From their rarest shared term on, two documents score at most the product of their remaining norms. So a
     term's postings are banded by that norm, and a document visits only the bands that are high enough.
     """
     rest = "sqrt(sum(weight * weight) OVER (PARTITION BY doc ORDER BY df DESC, term DESC))"
-    vectors = checkpoint(derive(derive(vectors, rest=rest), band=f"floor(rest * {_NORM_BANDS})"))
+    weights = checkpoint(derive(derive(weights, rest=rest), band=f"floor(rest * {_NORM_BANDS})"))
 
-    champions = top_per_group(vectors, ["term"], [F.desc("weight"), "doc"], limit + 1)
-    assured = _best(_accumulate(vectors, champions, limit), limit).where(f"rank_no = {limit}").select("doc", "score")
-    probes = vectors.join(assured, "doc", "left").selectExpr(
+    champions = top_per_group(weights, ["term"], [F.desc("weight"), "doc"], limit + 1)
+    assured = _best(_accumulate(weights, champions, limit), limit).where(f"rank_no = {limit}").select("doc", "score")
+    probes = weights.join(assured, "doc", "left").selectExpr(
         "doc", "term", f"(greatest(floor, score) - {_SLACK}) / rest AS needed"
     )
-    bands = checkpoint(vectors.groupBy("term", "band").agg(F.max("rest").alias("highest")))
+    bands = checkpoint(weights.groupBy("term", "band").agg(F.max("rest").alias("highest")))
     visits = checkpoint(join_lookup(probes, bands, ["term"]).where("highest >= needed"))
-    postings = vectors.selectExpr("doc AS other", "term", "band", "rest")
-    met = join_many(visits, postings, ["term", "band"])
-    return met.where("rest >= needed").select("doc", "other").distinct()
+    met = join_many(visits, weights.selectExpr("doc AS other", "term", "band", "rest"), ["term", "band"])
+    return checkpoint(met.where("rest >= needed").select("doc", "other").distinct())
