@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pandas as pd
 import pytest
@@ -15,18 +15,19 @@ from tillsight.plans.catalog import all_jobs
 from tillsight.runtime import concurrently, shared_folder, task_count
 
 
-def session_on(master: str, folder: str | None) -> Mock:
+def session_on(master: str, folder: str | None, in_use: str | None = None) -> Mock:
     session = Mock()
     session.conf.get.return_value = folder
     session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = in_use
     return session
 
 
-def test_the_cluster_names_the_shared_folder():
-    session = session_on("yarn", "hdfs:///shared/")
+@pytest.mark.parametrize(("in_use", "moves"), [(None, 1), ("file:/tmp/local/1", 1), ("hdfs://host/shared/1", 0)])
+def test_checkpoints_go_to_the_folder_that_the_cluster_names(in_use, moves):
+    session = session_on("yarn", "hdfs:///shared/", in_use)
     assert shared_folder(session) == "hdfs:///shared"
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    assert session.sparkContext.setCheckpointDir.call_args_list == [call("hdfs:///shared/")] * moves
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 import threading
 import uuid
@@ -11,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not folder:
+        named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if named and f"{os.path.normpath(urlparse(named).path)}/" not in (in_use or ""):
+            context.setCheckpointDir(named)
+        elif not in_use:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
-            return context.getCheckpointDir()
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
-        return folder.rstrip("/")
+        return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
