@@ -22,6 +22,11 @@ MAX_MATCHES_PER_TASK = 10_000_000
 _KEY_BUCKETS = 16_384
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """`lookup`, marked for broadcast if it measures at most `BROADCAST_BYTES`; for joins without hot keys."""
+    return F.broadcast(lookup) if _size_in_bytes(lookup) <= BROADCAST_BYTES else lookup
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts`, which may have hot keys, to a `lookup` with few rows per key (inner, left, semi or anti).
 
@@ -35,8 +40,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     sizes = dict(facts.groupBy(_bucket(keys)).count().collect())
     lane_size = max(ROWS_PER_LANE, 2 * sum(sizes.values()) / _KEY_BUCKETS)
     lanes = _per_bucket(keys, {bucket: math.ceil(size / lane_size) for bucket, size in sizes.items()})
-    # The input partition picks the lane: unlike a random salt, it is the same when a task is retried.
-    facts = facts.withColumn("_lane", F.spark_partition_id() % lanes)
+    # A hash of the row picks the lane: unlike a random salt, it is the same when a task is retried.
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    facts = facts.withColumn("_lane", F.pmod(F.xxhash64(*hashable), lanes).cast("int"))
     return facts.join(lookup.withColumn("_lane", _every(lanes)), [*keys, "_lane"], how).drop("_lane")
 
 
