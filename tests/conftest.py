@@ -56,3 +56,4 @@ def as_if_huge(scattered, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 10)
     monkeypatch.setattr(joins, "MIN_MATCHES_PER_TASK", 10)
+    return scattered

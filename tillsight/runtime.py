@@ -21,6 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 MAX_ROWS_PER_TASK = 500_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -50,9 +52,20 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, so that reuse is cheap and survives lost executors."""
+def checkpoint(frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute `frame` once into the shared folder, so that reuse is cheap and survives lost executors.
+
+    With `free_shuffles`, Spark releases the shuffle files behind it at once, not at some later garbage collection.
+    """
     shared_folder(frame.sparkSession)
+    if free_shuffles:
+        settings = frame.sparkSession.conf
+        # A frame reads the setting when it is created.
+        with _lock:
+            before = settings.get(_SHUFFLE_CLEANUP)
+            settings.set(_SHUFFLE_CLEANUP, True)
+            frame = frame.select("*")
+            settings.set(_SHUFFLE_CLEANUP, before)
     return frame.checkpoint()
 
 
