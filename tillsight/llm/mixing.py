@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.tables import unwrap, wrap
+from tillsight.llm.tables import unwrap, word_count, wrap
 from tillsight.operators.joins import join_lookup
 from tillsight.operators.ordering import row_numbers, running_totals
 from tillsight.runtime import checkpoint
@@ -19,11 +19,6 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _FRACTION_BITS = 24
 
 
-def word_count(text: Column | str) -> Column:
-    """The number of runs between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-
 def source_targets(sources: DataFrame, weights: Weights, budget: float, max_repeats: float) -> DataFrame:
     """Add each source's `target` to a table of `source` and `source_size`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.batches import text_chunks
 from tillsight.llm.components import connected_components
 from tillsight.llm.minhash import MinHash
-from tillsight.llm.tables import unwrap, wrap
+from tillsight.llm.tables import has_words, unwrap, wrap
 from tillsight.llm.tiles import spanning_links
 from tillsight.operators.joins import broadcast_if_small, join_lookup
 from tillsight.operators.ordering import first_per_group
@@ -53,8 +53,7 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
     suspects = _suspects(originals, minhash)
     suspect_texts = texts.withColumnRenamed("text", "payload").join(broadcast_if_small(suspects), "node")
-    has_words = F.col("payload").rlike(r"[^\x20\x09-\x0D]")
-    confirmed = spanning_links(checkpoint(suspect_texts.where(has_words).distinct()), minhash.matches)
+    confirmed = spanning_links(checkpoint(suspect_texts.where(has_words("payload")).distinct()), minhash.matches)
 
     components = checkpoint(connected_components(confirmed.select("node", "root").union(copies.select("node", "root"))))
     labelled = sketches.select("node", "n_shingles").join(broadcast_if_small(components), "node", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_LANGUAGES = 1024
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,6 +35,16 @@ def unwrap(frame: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def word_count(text: str) -> Column:
+    """The number of runs between ASCII white space in a column; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def has_words(text: str) -> Column:
+    """Whether a column holds more than ASCII white space; false for null."""
+    return F.coalesce(F.col(text).rlike(WORD), F.lit(False))
+
+
 def language_sizes(documents: DataFrame) -> dict[str, int]:
     """The number of documents of each non-null `lang`, in code point order; refuses more than `MAX_LANGUAGES`."""
     sizes = documents.where("lang IS NOT NULL").groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
