@@ -131,7 +131,7 @@ def pack(
     rest = placed.where(~is_full)
     shards = max(math.ceil(rest.count() / shard_pieces), 1)
     dealt = rest.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int"))
-    packed = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack_shard, alone.schema.toNullable())
+    packed = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack_shard, alone.schema)
     return unwrap(alone.union(packed), {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})
 
 

@@ -124,7 +124,9 @@ def search_tiles(
             search(best, queries, candidates, as_matrix(candidates["embedding"], dimension, kind))
         return best.lists()
 
-    visits, members = (side.repartition(tasks, "tile").groupBy("tile") for side in (visits, members))
+    sides = visits, members
+    # Naming the columns anew tells the sides apart when both stem from one table.
+    visits, members = (side.toDF(*side.columns).repartition(tasks, "tile").groupBy("tile") for side in sides)
     hit = f"struct<cost {'long' if is_whole else 'double'}, vec_id long>"
     return visits.cogroup(members).applyInArrow(run, f"query_id long, hits array<{hit}>")
 
