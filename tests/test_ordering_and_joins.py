@@ -71,7 +71,15 @@ def test_a_salted_lookup_equals_the_plain_join(as_if_huge, facts, table, how):
 
 def test_a_salted_lookup_spreads_the_hot_key(as_if_huge, facts, table):
     lookup = table([(1,)], "k bigint").hint("merge")
-    assert largest_task_share(join_lookup(facts, lookup, ["k"])) < 0.4
+    for layout in (facts, facts.repartition("k"), facts.select("k")):
+        assert largest_task_share(join_lookup(layout, lookup, ["k"])) < 0.4
+
+
+def test_nested_lookups_compute_costly_facts_once(as_if_huge, facts, table):
+    seen, lookup = as_if_huge.sparkContext.accumulator(0), table([(1,)], "k bigint")
+    costly = facts.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), facts.schema)
+    assert join_lookup(join_lookup(costly, lookup, ["k"]), lookup, ["k"]).count() == 1280
+    assert seen.value == 1600
 
 
 @pytest.mark.parametrize(("hot_left", "hot_right"), [(60, 60), (2000, 1), (1, 2000)])

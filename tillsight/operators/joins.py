@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from tillsight.functions.numbers import constant_array
 from tillsight.functions.sql_text import named, quoted
-from tillsight.runtime import task_count
+from tillsight.runtime import checkpoint, task_count
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_LANE = 1_000_000
@@ -20,6 +21,7 @@ MAX_MATCHES_PER_TASK = 10_000_000
 
 # Load is measured per bucket of keys, so that the figures stay few however many keys there are.
 _KEY_BUCKETS = 16_384
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Deduplicate|Window|\w+InArrow) ", re.MULTILINE)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -27,25 +29,39 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _size_in_bytes(lookup) <= BROADCAST_BYTES else lookup
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    known_lanes: Callable[[], Column] | None = None,
+) -> DataFrame:
     """Join `facts`, which may have hot keys, to a `lookup` with few rows per key (inner, left, semi or anti).
 
     The lookup is measured first, so pass a checkpoint if it is costly. Up to `BROADCAST_BYTES` it is
     broadcast and the facts are not shuffled at all. Beyond that, the rows of hot keys are dealt into lanes,
-    and their lookup rows are repeated in every lane.
+    and their lookup rows are repeated in every lane. Facts that take more than a scan are checkpointed before
+    their keys are counted; `known_lanes` spares both by supplying the `key_lanes` of facts with the same keys.
     """
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    sizes = dict(facts.groupBy(_bucket(keys)).count().collect())
-    lane_size = max(ROWS_PER_LANE, 2 * sum(sizes.values()) / _KEY_BUCKETS)
-    lanes = _per_bucket(keys, {bucket: math.ceil(size / lane_size) for bucket, size in sizes.items()})
-    # A hash of the row picks the lane: unlike a random salt, it is the same when a task is retried.
+    if not known_lanes and _COSTLY_STEP.search(facts._jdf.queryExecution().analyzed().toString()):
+        facts = checkpoint(facts)
+    lanes = known_lanes() if known_lanes else key_lanes(facts, keys)
+    # The row and its partition pick the lane: unlike a random salt, they are the same when a task is retried.
     hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
-    facts = facts.withColumn("_lane", F.pmod(F.xxhash64(*hashable), lanes).cast("int"))
+    facts = facts.withColumn("_lane", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), lanes).cast("int"))
     return facts.join(lookup.withColumn("_lane", _every(lanes)), [*keys, "_lane"], how).drop("_lane")
 
 
+def key_lanes(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Count the facts, and return over how many lanes the rows of a row's key must be spread."""
+    sizes = dict(facts.groupBy(_bucket(keys)).count().collect())
+    lane_size = max(ROWS_PER_LANE, 2 * sum(sizes.values()) / _KEY_BUCKETS)
+    return _per_bucket(keys, {bucket: math.ceil(size / lane_size) for bucket, size in sizes.items()})
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of distinct rows in which a key may have many on both sides, as in an inverted index.
 
