@@ -15,9 +15,9 @@ from tillsight.plans.catalog import all_jobs
 from tillsight.runtime import concurrently, shared_folder, task_count
 
 
-def session_on(master: str, folder: str | None, in_use: str | None = None) -> Mock:
+def session_on(master: str, folder: str | None, in_use: str | None = None, warehouse: str = "file:/warehouse") -> Mock:
     session = Mock()
-    session.conf.get.return_value = folder
+    session.conf = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": warehouse}
     session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = in_use
     return session
@@ -30,9 +30,15 @@ def test_checkpoints_go_to_the_folder_that_the_cluster_names(in_use, moves):
     assert session.sparkContext.setCheckpointDir.call_args_list == [call("hdfs:///shared/")] * moves
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+@pytest.mark.parametrize("in_use", [None, "file:/tmp/local/1"])
+def test_a_cluster_never_falls_back_to_a_local_folder(in_use):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", None))
+        shared_folder(session_on("yarn", None, in_use))
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("yarn", "hdfs://host/tables"), ("local[2]", "file:/tables")])
+def test_the_default_folder_lies_in_the_warehouse(master, warehouse):
+    assert shared_folder(session_on(master, None, warehouse=warehouse)) == f"{warehouse}/_tillsight"
 
 
 def test_tasks_grow_with_the_rows(spark):

@@ -60,6 +60,18 @@ def test_upserts_insert_replace_and_compact(spark, table, tmp_path):
     assert len(stored.superseded_folders()) == 4
 
 
+def test_compaction_rewrites_only_the_buckets_that_changed(spark, table, tmp_path):
+    stored, rows = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], max_changes=0, bucket_count=4), {}
+    files = []
+    for changes in (dict.fromkeys(range(40), "old"), {7: "new"}):
+        stored.upsert(table(changes.items(), PAIRS))
+        rows |= changes
+        files.append(set(stored.read().inputFiles()))
+    assert rows_of(stored.read()) == sorted(rows.items())
+    assert (len(files[1]), len(files[0] & files[1])) == (4, 3)
+    assert ["_bucket=" in folder for folder in stored.superseded_folders()] == [False, True, False]
+
+
 def test_a_failed_upsert_leaves_the_previous_table(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["k"])
     stored.upsert(table([(1, "old")], PAIRS))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 import threading
 import uuid
 from collections import Counter
@@ -33,18 +32,18 @@ _cache_users: Counter[int] = Counter()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session falls back to a temporary folder; on a cluster that would lose data with a machine.
+    Without that setting it lies in the warehouse. On a cluster, a warehouse on the local disk is refused, because
+    each machine would write to its own.
     """
     context = spark.sparkContext
     with _lock:
         named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-        if named and f"{os.path.normpath(urlparse(named).path)}/" not in (in_use or ""):
-            context.setCheckpointDir(named)
-        elif not in_use:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
-        return (named or context.getCheckpointDir()).rstrip("/")
+        folder = named or in_use or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tillsight"
+        if not named and urlparse(folder).scheme == "file" and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        if f"{os.path.normpath(urlparse(folder).path)}/" not in f"{in_use}/":
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

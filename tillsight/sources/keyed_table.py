@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.operators.ordering import first_per_group
-from tillsight.sources.files import list_names, write_text
+from tillsight.operators.reshape import union_all
+from tillsight.sources.files import list_names, read_text, write_text
 from tillsight.sources.tables import inline_table
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_CONTENTS = "_contents.json"
+
+
+class _Contents(NamedTuple):
+    """The folders of one version: that of each bucket, and those of the changes since, oldest first."""
+
+    version: int
+    bucket_count: int
+    buckets: dict[str, str]
+    changes: list[str]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A full snapshot plus the rows that changed since; keys are never null and there is one writer.
+    """Rows hashed into buckets by key, plus those that changed since; keys are never null and there is one writer.
 
     An upsert writes only the changed rows, to a new folder, and then commits it with an empty marker file.
-    Nothing is overwritten, so a stop at any point leaves the previous table readable. After `max_changes`
-    upserts the changes are folded into a new snapshot, which keeps reads short.
+    Nothing is overwritten, so a stop at any point leaves the previous table readable. Beyond `max_changes`
+    upserts, the changes are folded into the buckets that they touch; the others stay as they are. A table keeps
+    the `bucket_count` with which it was first written.
     """
 
     spark: SparkSession
@@ -33,43 +44,65 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     max_changes: int = 8
+    bucket_count: int = 256
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._live_folders()
-        if not folders:
-            return inline_table(self.spark, [], self.schema)
-        snapshot, *changes = (
-            self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{folder}") for folder in folders
-        )
-        if not changes:
-            return snapshot
-        numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest = first_per_group(changed, self.keys, [F.desc("_version")]).drop("_version")
-        return newest.unionByName(snapshot.join(changed, list(self.keys), "left_anti"))
+        contents = self._contents()
+        return self._merged(contents.buckets.values(), contents.changes)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key once. Repeating an upsert changes nothing."""
-        live = len(self._live_folders())
-        self._commit(rows, _CHANGES if live else _SNAPSHOT)
-        if live >= self.max_changes:
-            self._commit(self.read(), _SNAPSHOT)
+        contents, folder = self._next_version()
+        rows.write.parquet(self._data(folder))
+        self._commit(folder, contents._replace(changes=[*contents.changes, folder]))
+        if len(contents.changes) >= self.max_changes:
+            self._compact()
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the current snapshot, for a retention policy to expire when readers are done."""
-        live = self._live_folders()
-        stored = list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{folder}" for folder in stored if live and folder < live[0]]
-
-    def _live_folders(self) -> list[str]:
-        commits = list_names(self.spark, f"{self.path}/commits")
-        snapshots = [position for position, name in enumerate(commits) if name.endswith(_SNAPSHOT)]
-        return commits[snapshots[-1] :] if snapshots else []
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        live = self._live_folders()
-        version = int(live[-1].partition("-")[0]) + 1 if live else 1
-        folder = f"{version:010d}-{uuid.uuid4().hex[:8]}-{kind}"
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        """Folders that the current version no longer uses, for a retention policy to expire when readers are done."""
+        contents = self._contents()
+        live, unused = set(contents.buckets.values()), []
+        for folder in list_names(self.spark, f"{self.path}/data"):
+            if int(folder.partition("-")[0]) < contents.version and folder not in contents.changes:
+                buckets = {f"{folder}/{name}" for name in list_names(self.spark, self._data(folder)) if "=" in name}
+                unused += sorted(buckets - live) if buckets & live else [folder]
+        return list(map(self._data, unused))
+
+    def _compact(self) -> None:
+        contents, folder = self._next_version()
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(contents.bucket_count)).cast("string").alias("_bucket")
+        touched = [name for (name,) in self._scan(contents.changes).select(bucket).distinct().collect()]
+        rows = self._merged(filter(None, map(contents.buckets.get, touched)), contents.changes)
+        rows.select("*", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(self._data(folder))
+        rewritten = {name: f"{folder}/_bucket={name}" for name in touched}
+        self._commit(folder, contents._replace(buckets=contents.buckets | rewritten, changes=[]))
+
+    def _merged(self, buckets: Iterable[str], changes: Sequence[str]) -> DataFrame:
+        settled = self._scan(buckets)
+        if not changes:
+            return settled
+        changed = union_all(self._scan([folder]).withColumn("_age", F.lit(-n)) for n, folder in enumerate(changes))
+        newest = first_per_group(changed, self.keys, ["_age"]).drop("_age")
+        return newest.unionByName(settled.join(changed, list(self.keys), "left_anti"))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if paths := list(map(self._data, folders)):
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return inline_table(self.spark, [], self.schema)
+
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def _contents(self) -> _Contents:
+        if commits := list_names(self.spark, f"{self.path}/commits"):
+            return _Contents(**json.loads(read_text(self.spark, self._data(f"{commits[-1]}/{_CONTENTS}"))))
+        return _Contents(0, self.bucket_count, {}, [])
+
+    def _next_version(self) -> tuple[_Contents, str]:
+        contents = self._contents()
+        return contents._replace(version=contents.version + 1), f"{contents.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, folder: str, contents: _Contents) -> None:
+        write_text(self.spark, self._data(f"{folder}/{_CONTENTS}"), json.dumps(contents._asdict()))
         write_text(self.spark, f"{self.path}/commits/{folder}")

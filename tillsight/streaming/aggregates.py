@@ -1,7 +1,7 @@
 """Running aggregates of streams, for the update output mode.
 
-There are no watermarks: a row must count however late it is, so the state is kept for good. On a large
-cluster, hold it in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
+There are no watermarks: a row must count however late it is, so the state is kept for good.
+`build_session` holds it in RocksDB; do the same in a session of your own.
 """
 
 from __future__ import annotations
