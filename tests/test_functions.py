@@ -106,6 +106,13 @@ def test_blend_can_pass_on_the_weight_of_missing_values(evaluate):
 
 def test_money_adds_up_without_drift(evaluate):
     assert evaluate(cents(f"sum({millionths('x')})"), [0.1] * 1000 + [-100.0]) == [0]
+    assert evaluate(cents(f"sum({millionths('x')})"), [1e14] + [0.01] * 1000 + [-1e14]) == [10]
+
+
+def test_student_critical_values_keep_their_digits_for_huge_samples(evaluate):
+    degrees, z = [1e5, 1e6, 2e6, 1e10, 1e12], NormalDist().inv_cdf(0.975)
+    expected = [z + (z**3 + z) / (4 * n) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * n**2) for n in degrees]
+    assert evaluate(distributions.student_critical_value("x", 0.95), degrees) == pytest.approx(expected, abs=1e-9)
 
 
 def test_normal_quantile_has_full_precision(table):

@@ -59,9 +59,16 @@ def normal_two_sided(z: str) -> str:
 
 
 def f_tail(f: str, degrees_between: str, degrees_within: str) -> str:
-    """The upper tail of the F distribution."""
-    position = f"try_divide({degrees_within}, ({degrees_within}) + ({degrees_between}) * ({f}))"
-    return _special("Beta.regularizedBeta", position, f"({degrees_within}) / 2", f"({degrees_between}) / 2")
+    """The upper tail of the F distribution.
+
+    With very many degrees within, the beta function's argument is too close to 1 for a double. Bartlett's
+    chi-square transformation takes over there; its error falls with the square of the degrees.
+    """
+    between, within = f"({degrees_between})", f"({degrees_within})"
+    position = f"try_divide({within}, {within} + {between} * ({f}))"
+    exact = _special("Beta.regularizedBeta", position, f"{within} / 2", f"{between} / 2")
+    transformed = f"({within} + {between} / 2 - 1) * log1p(try_divide({between} * ({f}), {within}))"
+    return f"IF({within} > 1e6 * greatest({between}, 1), {chi_square_tail(transformed, between)}, {exact})"
 
 
 def student_two_sided(t: str, degrees: str) -> str:

@@ -17,13 +17,13 @@ def at_nine_decimals(value: str) -> Column:
 
 
 def millionths(amount: str) -> str:
-    """SQL for an amount of money in whole millionths, which add up exactly in any order."""
-    return f"rint(({amount}) * 1e6)"
+    """SQL for an amount of money in whole millionths, as a decimal, so that any total is exact in any order."""
+    return f"CAST(rint(({amount}) * 1e6) AS decimal(38, 0))"
 
 
 def cents(total_millionths: str) -> str:
     """SQL for a sum of `millionths` as money, rounded to cents."""
-    return f"round(({total_millionths}) / 1e6, 2)"
+    return f"double(round(({total_millionths}) / 1000000, 2))"
 
 
 def double_array(columns: Sequence[str], missing: str = "double('NaN')") -> Column:
