@@ -5,11 +5,12 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from tests.support import rows_of
 from tillsight.features import encoding
-from tillsight.features.cleaning import CapOutliers, FillMissing, RevealHiddenGaps
+from tillsight.features.cleaning import CapOutliers, FillMissing, RevealHiddenGaps, recode_patterns
 from tillsight.features.components import PrincipalComponents
 from tillsight.features.encoding import EncodeLabels, MergeRareLevels, OneHot
 from tillsight.features.scaling import MinMaxScale, RobustScale, Standardize
 from tillsight.features.scouting import parse_scout_lines, player_matrix
+from tillsight.models.storage import load_model, save_model
 
 
 @pytest.fixture
@@ -58,6 +59,19 @@ def test_label_codes_can_be_turned_back(column):
     assert values_of(codes.inverse().transform(codes.transform(frame))) == values_of(frame)
 
 
+def test_ten_thousand_levels_are_encoded_by_a_stored_table(spark, tmp_path):
+    frame = spark.range(30_000).selectExpr("id", "lpad(string(id % 10000), 4, '0') AS `many.x`", "id % 2 + 5 AS few")
+    save_model(spark, EncodeLabels(["many.x", "few"]).fit(frame), str(tmp_path))
+    encoded = load_model(spark, str(tmp_path)).transform(frame)
+    assert encoded.columns == frame.columns
+    assert encoded.where("`many.x` = id % 10000 AND few = id % 2").count() == encoded.count() == 30_000
+
+
+def test_the_first_matching_pattern_recodes_a_text(column):
+    step = recode_patterns(["x"], [(r"^(\d)-(\d)$", "$2/$1"), (r"\d", "#"), ("#", "never")])
+    assert values_of(step.transform(column(["1-2", "a12", "plain", None], "string"))) == ["2/1", "a##", "plain", None]
+
+
 def test_indicators_of_levels_that_differ_only_in_case_can_be_stored(column, tmp_path):
     frame = column(["Iron", "Wood", "wood", "w.`x`", None], "string")
     encoded = OneHot(["x"], flag_missing=True).fit(frame).transform(frame)
@@ -69,6 +83,7 @@ def test_indicators_of_levels_that_differ_only_in_case_can_be_stored(column, tmp
 def test_too_many_levels_are_refused_instead_of_truncated(spark):
     with pytest.raises(ValueError, match="levels"):
         OneHot(["id"]).fit(spark.range(encoding.MAX_LEVELS + 1))
+    assert len(OneHot(["id"], max_levels=600).fit(spark.range(600)).outputs) == 599
 
 
 @pytest.mark.parametrize(

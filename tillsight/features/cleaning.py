@@ -87,6 +87,22 @@ def recode(columns: Sequence[str], replacements: Mapping[Scalar, Scalar]) -> Pro
     return Projection({column: f"CASE {quoted(column)} {branches} ELSE {quoted(column)} END" for column in columns})
 
 
+def recode_patterns(columns: Sequence[str], rules: Sequence[tuple[str, str]]) -> Projection:
+    """Rewrite each text by the first `(regular expression, replacement)` that matches it, and leave all others.
+
+    A replacement may refer to the groups of its expression as $1, $2 and so on.
+    """
+    layer = {}
+    for column in columns if rules else ():
+        text = quoted(column)
+        branches = (
+            f"WHEN {text} RLIKE {literal(pattern)} THEN regexp_replace({text}, {literal(pattern)}, {literal(new)})"
+            for pattern, new in rules
+        )
+        layer[column] = f"CASE {' '.join(branches)} ELSE {text} END"
+    return Projection(layer)
+
+
 def _means(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scalar]:
     return dict(zip(columns, frame.selectExpr(*(f"avg({quoted(column)})" for column in columns)).first()))
 

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.features.projection import Projection
-from tillsight.functions.sql_text import first_match, listed, literal, quoted
+from tillsight.functions.sql_text import derive, first_match, listed, literal, quoted
+from tillsight.operators.joins import join_lookup
+from tillsight.operators.ordering import row_numbers
 from tillsight.operators.profiling import first_levels, level_counts
+from tillsight.runtime import checkpoint
 
 MAX_LEVELS = 500
 
@@ -41,25 +46,60 @@ class MergeRareLevels(Estimator):
 
 
 class EncodeLabels(Estimator):
-    """Replace levels by the codes 0, 1, ... in sorted order. Null and unseen levels become null."""
+    """Replace levels, however many, by the codes 0, 1, ... in sorted order. Null and unseen levels become null."""
 
     def __init__(self, columns: Sequence[str]):
         super().__init__()
         self.columns = columns
 
-    def _fit(self, dataset: DataFrame) -> Projection:
-        return label_codes(_all_levels(dataset, self.columns))
+    def _fit(self, dataset: DataFrame) -> LabelCodes:
+        numbered, _ = row_numbers(level_counts(dataset, self.columns), ["column_name", "value"], "number")
+        # There is one first number per column.
+        firsts = F.broadcast(numbered.groupBy("column_name").agg(F.min("number").alias("first")))
+        codes = numbered.join(firsts, "column_name").selectExpr("column_name", "value", "int(number - first)")
+        return LabelCodes(list(self.columns), checkpoint(codes.toDF("column_name", "_old", "_new")))
+
+
+@dataclass(eq=False)
+class LabelCodes(Model):
+    """A table of what each value of each column becomes, applied by joins; `save_model` stores it."""
+
+    columns: Sequence[str]
+    table: DataFrame
+
+    def __post_init__(self):
+        super().__init__()
+
+    def inverse(self) -> LabelCodes:
+        """The step that turns codes back into levels."""
+        return LabelCodes(self.columns, self.table.selectExpr("column_name", "_new AS _old", "_old AS _new"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for column in self.columns:
+            values = self.table.where(F.col("column_name") == column).drop("column_name")
+            keyed = dataset.withColumn("_old", F.col(quoted(column)).cast(values.schema["_old"].dataType))
+            dataset = derive(join_lookup(keyed, values, ["_old"], "left"), **{column: "_new"}).drop("_old", "_new")
+        return dataset
 
 
 class OneHot(Estimator):
-    """Add a 0/1 column `<column>_<level>` per level; see `indicators`."""
+    """Add a 0/1 column `<column>_<level>` per level; see `indicators`.
+
+    A column with more than `max_levels` levels is refused, since it would make the table that much wider.
+    """
 
-    def __init__(self, columns: Sequence[str], drop_first: bool = True, flag_missing: bool = False):
+    def __init__(
+        self, columns: Sequence[str], drop_first: bool = True, flag_missing: bool = False, max_levels: int = MAX_LEVELS
+    ):
         super().__init__()
         self.columns, self.drop_first, self.flag_missing = columns, drop_first, flag_missing
+        self.max_levels = max_levels
 
     def _fit(self, dataset: DataFrame) -> Projection:
-        flags = indicators(_all_levels(dataset, self.columns), self.drop_first, self.flag_missing)
+        levels = first_levels(dataset, self.columns, self.max_levels + 1)
+        if crowded := [column for column, values in levels.items() if len(values) > self.max_levels]:
+            raise ValueError(f"More than {self.max_levels} levels in {crowded}; merge rare ones or raise max_levels.")
+        flags = indicators(levels, self.drop_first, self.flag_missing)
         return Projection(with_distinct_names(flags, taken=dataset.columns))
 
 
@@ -96,10 +136,3 @@ def with_distinct_names(columns: Iterable[tuple[str, str]], taken: Iterable[str]
         used.add(free.lower())
         layer[free] = sql
     return layer
-
-
-def _all_levels(frame: DataFrame, columns: Sequence[str]) -> Levels:
-    levels = first_levels(frame, columns, MAX_LEVELS + 1)
-    if crowded := [column for column, values in levels.items() if len(values) > MAX_LEVELS]:
-        raise ValueError(f"More than {MAX_LEVELS} levels in {crowded}; merge the rare levels first.")
-    return levels

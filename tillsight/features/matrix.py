@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillsight.features.encoding import OneHot
+from tillsight.features.encoding import MAX_LEVELS, OneHot
 from tillsight.features.projection import Projection
 from tillsight.features.scaling import Standardize
 from tillsight.functions.sql_text import quoted
@@ -36,12 +36,16 @@ def as_they_are(columns: Sequence[str]) -> Preparation:
 
 
 def fit_matrix(
-    frame: DataFrame, numbers: Sequence[str], categories: Sequence[str], standardize: bool = True
+    frame: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    standardize: bool = True,
+    max_levels: int = MAX_LEVELS,
 ) -> Preparation:
     """The `numbers`, and a 0/1 column for every level of the `categories` but the first."""
     scaling, encoding = together(
         frame.sparkSession,
         lambda: Standardize(numbers).fit(frame) if standardize else Projection(),
-        lambda: OneHot(categories).fit(frame),
+        lambda: OneHot(categories, max_levels=max_levels).fit(frame),
     )
     return Preparation(scaling.then(encoding), [*numbers, *encoding.outputs])
