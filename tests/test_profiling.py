@@ -7,7 +7,8 @@ import pytest
 from tests.support import read_pandas, rows_of
 from tillsight.operators import missing, profiling
 from tillsight.operators.correlation import correlations, redundancy_report
-from tillsight.operators.outliers import drop_outliers, outlier_bounds, outlier_counts, outlier_keys
+from tillsight.operators.exploration import explore
+from tillsight.operators.outliers import Bounds, drop_outliers, outlier_bounds, outlier_counts, outlier_keys
 from tillsight.plans.profiles import approx_table_profile, pca_explained_variance, pca_projection
 from tillsight.sources.schemas import HOUSE_MEASURES, PATIENT_MEASURES
 
@@ -115,3 +116,23 @@ def test_principal_components_match_a_singular_value_decomposition(spark, data_d
     axes *= np.sign(axes[[0, 1], np.abs(axes).argmax(axis=1)])[:, None]
     placed = pca_projection(spark, data_dir).toPandas().set_index("patient_id").loc[patients.index]
     np.testing.assert_allclose(placed[["pc1", "pc2"]], scaled @ axes.T, atol=1e-9)
+
+
+def test_outliers_are_counted_against_the_bounds_that_are_reported(table):
+    frame, bounds = table([(1.0,), (2.0,)], "x double"), {"x": Bounds(1.4, 1.6, 1 + 1e-12, 2 - 1e-12)}
+    counted = outlier_counts(frame, bounds).first()
+    assert (counted.below, counted.above, drop_outliers(frame, bounds).count()) == (1, 1, 2)
+
+
+def test_an_exploration_describes_each_column_by_its_role(awkward):
+    summary, reports = explore(awkward, "id", "x", {"x": "numeric", "void": "numeric"}, edge_rows=2)
+    assert {row[0]: row[1:] for row in summary.collect()} == {
+        "same": ("categorical", 0, 1, None, None, "0.1", "0.1", 0),
+        "void": ("numeric", 5, 0, None, None, None, None, None),
+        "te.xt": ("categorical", 1, 3, None, None, "a", "", 2),
+        "x": ("numeric", 1, 4, 2.5, 1, None, None, None),
+    }
+    assert [[row.id for row in reports[end].collect()] for end in ("head", "tail")] == [[1, 2], [4, 5]]
+    assert rows_of(reports["shape"]) == [(5, 5)]
+    with pytest.raises(ValueError, match="number"):
+        explore(awkward, "id", "x", {"x": "number"})

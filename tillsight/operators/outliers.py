@@ -34,8 +34,7 @@ def outlier_bounds(
 
 
 def _beyond(column: str, side: str, bound: float | None) -> str:
-    # Rounding keeps a value that lies on the bound from being cast out by floating-point noise.
-    return f"coalesce({quoted(column)} {side} {literal(bound and round(bound, 9))}, FALSE)"
+    return f"coalesce({quoted(column)} {side} {literal(bound)}, FALSE)"
 
 
 def _outside(column: str, bounds: Bounds) -> str:
@@ -62,5 +61,9 @@ def outlier_keys(frame: DataFrame, key: str, bounds: Mapping[str, Bounds]) -> Da
 
 
 def drop_outliers(frame: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
-    """The rows with no value strictly outside its bounds; null is never an outlier."""
-    return frame.where(f"NOT ({' OR '.join(_outside(column, found) for column, found in bounds.items())})")
+    """The rows with no value strictly outside its bounds; null is never an outlier.
+
+    The bounds are rounded to nine decimals, so that floating-point noise does not cast out a value on a bound.
+    """
+    rounded = {column: Bounds(*(value and round(value, 9) for value in found)) for column, found in bounds.items()}
+    return frame.where(f"NOT ({' OR '.join(_outside(column, found) for column, found in rounded.items())})")

@@ -18,7 +18,7 @@ from tillsight.sources.tables import inline_table
 
 PROFILE_LEVELS = {"q0": 0.0, "q05": 0.05, "q50": 0.5, "q95": 0.95, "q99": 0.99, "q100": 1.0}
 SUMMARY_LEVELS = {f"q{percent:02d}": percent / 100 for percent in (5, *range(10, 100, 10), 95, 99)}
-MAX_CROSSTAB_LEVELS = 1000
+ROLES = ("categorical", "numeric", "high_cardinality")
 
 
 class Moments(NamedTuple):
@@ -126,11 +126,16 @@ def approximate_profile(
     return per_column(frame, fields)
 
 
-def roles(frame: DataFrame, min_numeric_values: int = 10, max_text_levels: int = 20) -> DataFrame:
+def roles(
+    frame: DataFrame, min_numeric_values: int = 10, max_text_levels: int = 20, by_hand: Mapping[str, str] | None = None
+) -> DataFrame:
     """Tell categorical, numeric and high-cardinality columns apart by type and number of distinct values.
 
-    Columns anywhere near the thresholds are counted exactly.
+    Columns anywhere near the thresholds are counted exactly. `by_hand` sets the role of the columns that it names.
     """
+    by_hand = by_hand or {}
+    if unknown := sorted({*by_hand} - {*frame.columns} | {*by_hand.values()} - {*ROLES}):
+        raise ValueError(f"Unknown columns or roles: {unknown}")
     enough = max(min_numeric_values, max_text_levels + 1)
     counts = dict.fromkeys(frame.columns, enough)
     for column, levels in first_levels(frame, _maybe_few_valued(frame, enough), enough).items():
@@ -142,7 +147,7 @@ def roles(frame: DataFrame, min_numeric_values: int = 10, max_text_levels: int =
         return "categorical" if counts[column] < min_numeric_values else "numeric"
 
     kinds = {field.name: _kind(field.dataType) == "text" for field in frame.schema}
-    rows = [(column, is_text, role(column, is_text)) for column, is_text in kinds.items()]
+    rows = [(column, is_text, by_hand.get(column) or role(column, is_text)) for column, is_text in kinds.items()]
     return inline_table(frame.sparkSession, rows, "column_name string, is_text boolean, role string")
 
 
@@ -232,11 +237,11 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 20) -> Data
     )
 
 
-def crosstabs(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def crosstabs(frame: DataFrame, pairs: Sequence[tuple[str, str]], max_width: int = 10_000) -> DataFrame:
     """Contingency tables of `(row column, col column)` pairs in long form, with shares and empty cells.
 
     Each table uses the rows that have both values. Row columns may have any number of levels; a col column
-    may have `MAX_CROSSTAB_LEVELS`.
+    may have `max_width`, because every row level gets a cell for each of them.
     """
     cells = ", ".join(f"{literal(a)}, {literal(b)}, string({quoted(a)}), string({quoted(b)})" for a, b in pairs)
     table = ["row_column", "col_column"]
@@ -247,8 +252,8 @@ def crosstabs(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         .count()
     )
     margins = counts.groupBy(*table, "col_value").agg(F.sum("count").alias("count"))
-    if not margins.groupBy(*table).count().where(f"count > {MAX_CROSSTAB_LEVELS}").isEmpty():
-        raise ValueError(f"A col column has more than {MAX_CROSSTAB_LEVELS} levels; make it the row column.")
+    if not margins.groupBy(*table).count().where(f"count > {max_width:d}").isEmpty():
+        raise ValueError(f"A col column has more than {max_width} levels; make it the row column or raise max_width.")
     headers = margins.groupBy(*table).agg(*named(col_values="collect_list(col_value)", total="sum(count)"))
     lines = counts.groupBy(*table, "row_value").agg(
         *named(cells="map_from_entries(collect_list(struct(col_value, count)))", row_total="sum(count)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from tillsight.features.subscribers import CHURNED
 from tillsight.functions.sql_text import derive
 from tillsight.operators import profiling
 from tillsight.operators.correlation import correlation_table, redundancy_report
+from tillsight.operators.exploration import explore
 from tillsight.operators.missing import gap_correlations, gap_patterns, gap_totals, gaps_against_target
 from tillsight.operators.outliers import outlier_bounds, outlier_counts, outlier_keys
 from tillsight.operators.reshape import numeric_columns, text_columns
@@ -27,6 +28,7 @@ CHURN_TABLES = (
     ("senior_citizen", "churn"),
     ("senior_citizen", "tech_support"),
 )
+HOUSE_ROLES = dict.fromkeys([*HOUSE_MEASURES, "sale_price"], "numeric") | {"overall_cond": "categorical"}
 
 
 @job
@@ -53,9 +55,39 @@ def column_roles(
     exclude: Sequence[str] = ("house_id",),
     min_numeric_values: int = 10,
     max_text_levels: int = 20,
+    roles: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Whether to treat each column as categorical, numeric or high-cardinality text."""
-    return profiling.roles(read_table(spark, data_dir, table).drop(*exclude), min_numeric_values, max_text_levels)
+    """Whether to treat each column as categorical, numeric or high-cardinality text; `roles` sets some by hand."""
+    frame = read_table(spark, data_dir, table).drop(*exclude)
+    return profiling.roles(frame, min_numeric_values, max_text_levels, roles)
+
+
+@job
+def house_exploration_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    table: str = "houses",
+    key: str = "house_id",
+    target: str = "sale_price",
+    roles: Mapping[str, str] = HOUSE_ROLES,
+) -> DataFrame:
+    """A first look at a raw table in one run: each column's role, gaps and values, and how it relates to the price.
+
+    `roles` sets some roles by hand. Writes the table's `shape`, `types`, `head` and `tail`, the `levels` of the
+    categories, and the `numbers`, `histograms`, `correlations` and `correlated_columns` of the numeric columns.
+    """
+    summary, reports = explore(read_table(spark, data_dir, table), key, target, roles)
+    publish(spark, out_dir, csv=reports)
+    return summary.withColumnsRenamed(
+        {
+            "target_correlation": "price_correlation",
+            "lowest_level": "cheapest_level",
+            "highest_level": "dearest_level",
+            "target_gap": "price_gap",
+        }
+    )
 
 
 @job
@@ -76,10 +108,10 @@ def house_level_prices(spark: SparkSession, data_dir: str, *, rare_share: float
 
 @job
 def churn_crosstabs(
-    spark: SparkSession, data_dir: str, *, pairs: Sequence[tuple[str, str]] = CHURN_TABLES
+    spark: SparkSession, data_dir: str, *, pairs: Sequence[tuple[str, str]] = CHURN_TABLES, max_width: int = 10_000
 ) -> DataFrame:
     """Billing, payment and seniority cross-tabulated against churn and support, with counts and shares."""
-    return profiling.crosstabs(read_table(spark, data_dir, "subscribers"), pairs)
+    return profiling.crosstabs(read_table(spark, data_dir, "subscribers"), pairs, max_width)
 
 
 @job

@@ -136,3 +136,24 @@ bounds AS (
 SELECT bounds.*, count(*) FILTER (value < low) AS below, count(*) FILTER (value > high) AS above,
     below + above > 0 AS has_outliers
 FROM numbers JOIN bounds USING (column_name) GROUP BY bounds.column_name, q1, q3, low, high"""
+
+HOUSE_EXPLORATION_REPORT = f"""
+WITH cells AS ({long_form("houses", _HOUSE_COLUMNS, "VARCHAR", "sale_price AS price")}),
+roles AS (
+    SELECT column_name,
+        CASE WHEN column_name = 'overall_cond' THEN 'categorical' WHEN is_text THEN role ELSE 'numeric' END AS role
+    FROM ({COLUMN_ROLES})),
+numbers AS (
+    SELECT column_name, 'numeric' AS role, median(value) AS median,
+        nullif(corr(value, price), 'NaN') AS price_correlation
+    FROM ({long_form("houses", _HOUSE_NUMBERS, "DOUBLE", "sale_price AS price")}) GROUP BY column_name),
+levels AS (
+    SELECT column_name, 'categorical' AS role, first(value ORDER BY round(mean, 6), value) AS cheapest_level,
+        first(value ORDER BY round(mean, 6) DESC, value) AS dearest_level, max(mean) - min(mean) AS price_gap
+    FROM (SELECT column_name, value, avg(price) AS mean FROM cells GROUP BY ALL)
+    WHERE value IS NOT NULL AND mean IS NOT NULL GROUP BY column_name),
+counts AS (
+    SELECT column_name, count(*) - count(value) AS null_count, count(DISTINCT value) AS distinct_count
+    FROM cells GROUP BY column_name)
+FROM roles JOIN counts USING (column_name)
+    LEFT JOIN numbers USING (column_name, role) LEFT JOIN levels USING (column_name, role)"""
