@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import at_nine_decimals
 from tillsight.functions.sql_text import named, quoted
 from tillsight.neighbors.join import with_other_neighbors
-from tillsight.operators.joins import join_lookup
+from tillsight.operators.joins import join_lookup, key_lanes
 from tillsight.runtime import checkpoint
 
 
@@ -19,16 +21,17 @@ def outlier_factors(points: DataFrame, key: str, k: int = 20, flagged: int = 3)
     """
     found = with_other_neighbors(points, k, key)
     found = checkpoint(found.select(key, *named(_ids="neighbors.id", _distances="neighbors.distance")))
-    edges = found.selectExpr(f"{quoted(key)} AS _point", "inline(arrays_zip(_ids, _distances)) AS (id, distance)")
-    radii = found.selectExpr(f"{quoted(key)} AS id", "try_element_at(_distances, -1) AS radius")
+    edges = found.selectExpr(quoted(key), "inline_outer(arrays_zip(_ids, _distances)) AS (_id, distance)")
+    radii = found.selectExpr(f"{quoted(key)} AS _id", "try_element_at(_distances, -1) AS radius")
+    # Both joins run over the same edges, so the neighbours that very many points share are found once.
+    lanes = cache(lambda: key_lanes(edges, ["_id"]))
 
     # The small constant keeps the density of a pile of equal points finite.
-    density = "1 / (1e-10 + avg(greatest(radius, distance)))"
-    densities = checkpoint(join_lookup(edges, radii, ["id"]).groupBy("_point").agg(*named(density=density)))
-    around = join_lookup(edges, densities.toDF("id", "density"), ["id"])
-    around = around.groupBy("_point").agg(*named(around="avg(density)"))
-    ratios = around.join(densities, "_point").selectExpr(f"_point AS {quoted(key)}", "-around / density AS score")
-    scores = checkpoint(found.select(key).join(ratios, key, "left"))
+    figures = named(density="1 / (1e-10 + avg(greatest(radius, distance)))", _ids="collect_list(_id)")
+    densities = checkpoint(join_lookup(edges, radii, ["_id"], "left", lanes).groupBy(key).agg(*figures))
+    edges_again = densities.selectExpr(quoted(key), "density AS own", "explode_outer(_ids) AS _id")
+    around = join_lookup(edges_again, densities.selectExpr(f"{quoted(key)} AS _id", "density"), ["_id"], "left", lanes)
+    scores = checkpoint(around.groupBy(key).agg(*named(score="-avg(density) / max(own)")))
 
     rounded = at_nine_decimals("score")
     cutoff = scores.select(rounded.alias("rounded")).dropna().orderBy("rounded").offset(flagged).first()
