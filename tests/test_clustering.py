@@ -35,6 +35,22 @@ def best_of_ten(points: pd.DataFrame, k: int) -> float:
     return min(costs)
 
 
+def ward_costs(points: np.ndarray) -> np.ndarray:
+    """The cost after each merge, always joining the two clusters whose union adds the least to it."""
+    means, sizes, added = points.copy(), np.ones(len(points)), []
+    prices = np.array([((points - point) ** 2).sum(axis=1) / 2 for point in points])
+    np.fill_diagonal(prices, np.inf)
+    for _ in range(len(points) - 1):
+        a, b = np.unravel_index(prices.argmin(), prices.shape)
+        added.append(prices[a, b])
+        means[a] = np.average(means[[a, b]], axis=0, weights=sizes[[a, b]])
+        sizes[a], sizes[b] = sizes[a] + sizes[b], 0
+        union = sizes[a] * sizes / (sizes[a] + sizes) * ((means - means[a]) ** 2).sum(axis=1)
+        prices[a] = prices[:, a] = np.where(sizes > 0, union, np.inf)
+        prices[b] = prices[:, b] = prices[a, a] = np.inf
+    return np.cumsum(added)
+
+
 def singletons(points: np.ndarray) -> Partition:
     return Partition(points, points, np.ones(len(points)), 0.0)
 
@@ -48,7 +64,12 @@ def test_kmeans_segments_are_converged_and_repeatable(spark, data_dir, points, t
     assert (distances.argmin(axis=1) + 1 == found.cluster).mean() > 0.99
     np.testing.assert_allclose(found.distance, distances[np.arange(len(found)), found.cluster - 1])
     assert cost(points, found.cluster) < 1.03 * best_of_ten(points, 7)
-    assert len(read_report(tmp_path / "centres")) == 7
+    assert len(read_report(tmp_path / "centres")) == 7 and read_report(tmp_path / "convergence").converged.all()
+
+
+def test_kmeans_says_when_its_passes_ran_out(spark, data_dir, tmp_path):
+    clusters.kmeans_elbow(spark, data_dir, str(tmp_path), fewest=5, most=6, max_passes=1, summary_size=8)
+    assert read_report(tmp_path / "convergence").values.tolist() == [[5, 1, False], [6, 1, False]]
 
 
 def test_elbow_costs_are_near_the_best(spark, data_dir, points):
@@ -82,7 +103,7 @@ def test_hierarchy_is_nested_and_close_to_ward_on_all_points(spark, data_dir, po
     found = clusters.shopper_hierarchical_segments(spark, data_dir, str(tmp_path)).toPandas().set_index("master_id")
     assert set(found.branch) == set(range(1, 11)) and set(found.cluster) == set(range(1, 6))
     assert found.groupby("branch").cluster.nunique().max() == 1
-    exact = np.cumsum([merge.height**2 / 2 for merge in merge_tree(singletons(points.values))])
+    exact = ward_costs(points.values)
     assert cost(points, found.cluster) < 1.15 * exact[-5] and cost(points, found.branch) < 1.15 * exact[-10]
     tree = read_report(tmp_path / "merge_tree")
     assert len(tree) == 9 and tree["size"].max() == len(points)

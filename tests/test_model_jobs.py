@@ -1,6 +1,10 @@
 """The model jobs, by their quality on rows that they have not seen and by what they deliver."""
 
+from dataclasses import asdict
+from unittest.mock import Mock
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.support import area_under_roc, read_pandas, read_report, rows_of, run_sql
@@ -69,6 +73,10 @@ def test_the_trained_ensemble_is_what_batch_scoring_loads(spark, data_dir, tiny_
     assert 0.78 < area_under_roc(votes.outcome, votes.probability) < 0.9
     tuning = read_report(tmp_path / "tuning")
     assert len(tuning) == 4 and (tuning.auc_after >= tuning.auc_before).all()
+    for voter, kind in zip(VOTERS, ["knn", "forest", "boosted"]):
+        areas = [area_under_roc(fold.outcome, fold[voter]) for _, fold in votes.groupby("fold")]
+        assert tuning.set_index("model").auc_after[kind] == pytest.approx(np.mean(areas), abs=1e-3)
+    assert (tuning.auc_after - tuning.auc_before).max() > 0.02
     assert len(read_report(tmp_path / "base_classifiers")) == 7
 
     scored = diagnosis.clinical_batch_scoring(spark, tiny_dir, str(tmp_path)).toPandas()
@@ -98,6 +106,29 @@ def test_boosting_grid_may_span_any_setting(spark, data_dir, tmp_path):
     assert load_model(spark, str(tmp_path / "model")).model.fitted.getNumTrees == 8
 
 
+def test_the_default_boosting_grid(spark, data_dir):
+    found = diagnosis_tuning.boosting_grid_search(spark, data_dir).toPandas()
+    assert list(zip(found.max_depth, found.learning_rate)) == [(3, 0.01), (3, 0.1), (6, 0.01), (6, 0.1)]
+    assert list(found.index[found.is_best]) == [found.accuracy.idxmax()] and found.auc.between(0.68, 0.93).all()
+    assert found.accuracy.max() > read_pandas(data_dir, "patients").outcome.value_counts(normalize=True).max()
+
+
+def candidates_of(module, job, spark, data_dir, monkeypatch) -> pd.DataFrame:
+    """The settings that a job would try by default."""
+    monkeypatch.setattr(module, "search", search := Mock())
+    job(spark, data_dir)
+    return pd.DataFrame(map(asdict, search.call_args.args[1]))
+
+
+def test_default_searches_vary_every_setting_that_they_name(spark, tiny_dir, monkeypatch):
+    machines = candidates_of(churn, churn.kernel_svm_search, spark, tiny_dir, monkeypatch)
+    varied = machines.groupby("kernel").nunique()
+    assert varied.c.tolist() == [3] * 4 and machines.balanced.sum() == 6
+    assert (varied.gamma["rbf"], varied.gamma["poly"], varied.degree["poly"]) == (3, 3, 3)
+    forests = candidates_of(diagnosis_tuning, diagnosis_tuning.forest_random_search, spark, tiny_dir, monkeypatch)
+    assert all(set(forests[name]) == set(options) for name, options in diagnosis_tuning.FOREST_SPACE.items())
+
+
 def test_forest_random_search(spark, data_dir):
     found = diagnosis_tuning.forest_random_search(spark, data_dir, budget=2).toPandas()
     assert list(found.is_best) == list(found.accuracy == found.accuracy.max()) and found.auc.min() > 0.75
@@ -153,13 +184,23 @@ def test_pca_regression_equals_least_squares_on_singular_vectors(spark, data_dir
     np.testing.assert_allclose(found.predicted_price, expected, rtol=1e-8)
 
 
-def test_every_regressor_beats_the_mean(spark, data_dir):
+def test_every_regressor_beats_the_mean_and_neighbours_never_see_their_fold(spark, data_dir):
     price = read_pandas(data_dir, "houses").sale_price.dropna()
-    found = prices.house_model_comparison(spark, data_dir, folds=2).toPandas()
+    found = prices.house_model_comparison(spark, data_dir).toPandas()
     relative = found.rmse / found.target.map({"price": price.std(), "log": np.log1p(price).std()})
-    assert len(found) == 20 and relative.between(0.2, 0.6).all()
+    assert len(found) == 50 and relative.groupby([found.model, found.target]).mean().between(0.2, 0.6).all()
     assert set(found.groupby(["model", "target"]).test_rows.sum()) == {len(price)}
 
+    rows = prices._examples(*prices._matrix(read_table(spark, data_dir, "houses")), 5).rows.toPandas()
+    rows = rows.sort_values("house_id")
+    for _, (_, target, fold, _, rmse) in found[found.model == "knn"].iterrows():
+        points, tested = np.stack(rows.features), (rows.fold == fold).to_numpy()
+        labels = (np.log1p(rows.label) if target == "log" else rows.label).to_numpy()
+        points = points / np.where(np.ptp(points[~tested], axis=0) > 0, points[~tested].std(axis=0), 1)
+        gaps = np.array([np.linalg.norm(points[~tested] - point, axis=1) for point in points[tested]])
+        predicted = labels[~tested][np.argsort(gaps.round(9), kind="stable")[:, :5]].mean(axis=1)
+        assert rmse == pytest.approx(np.sqrt(np.mean((predicted - labels[tested]) ** 2)))
+
 
 def test_price_prediction(spark, data_dir, tmp_path):
     found = prices.house_price_prediction(spark, data_dir, str(tmp_path)).toPandas()

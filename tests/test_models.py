@@ -98,6 +98,8 @@ def test_balanced_classes_raise_the_recall_of_a_rare_label(examples):
     [
         [Tree(1), Tree(4), Tree(2, min_leaf_rows=50)],
         [Neighbors(1), Neighbors(9, weighted=True)],
+        [Neighbors(components=2), Neighbors(3, standardize=True), Neighbors(7, standardize=True)],
+        [Boosted(rounds=1), Boosted(rounds=3)],
         [Logistic(), NaiveBayes(), AdaBoost(2), AdaBoost(4)],
     ],
 )

@@ -19,9 +19,10 @@ from tillsight.operators.sampling import sample_rows
 from tillsight.runtime import cached
 
 MICRO_CLUSTERS = 512
+MICRO_PASSES = 3
+MAX_PASSES = 50
 
 _RESTARTS = 10
-_MAX_PASSES = 50
 
 # The distance from a merged cluster to the others, given both parts' distances to them and to each other and
 # all sizes (Lance and Williams, 1967). Ward's rule works on squared distances.
@@ -33,12 +34,17 @@ _LINKAGES = {
 
 
 class Partition(NamedTuple):
-    """The points grouped by their nearest of the `centres`: each group's mean and size, and the total cost."""
+    """The points grouped by their nearest of the `centres`: each group's mean and size, and the total cost.
+
+    It has not `converged` if the passes ran out while moving the centres still saved more than the tolerance.
+    """
 
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
     cost: float
+    passes: int = 0
+    converged: bool = True
 
 
 class Merge(NamedTuple):
@@ -74,11 +80,13 @@ def _lloyd(
 ) -> list[Partition]:
     """Move each set of centres to its means until that would save less than `tolerance` of its cost."""
     found, moving = [None] * len(starts), dict(enumerate(starts))
-    for _ in range(passes):
+    for done in range(1, passes + 1):
         for (position, centres), tally in zip(list(moving.items()), tallies(list(moving.values()))):
-            found[position] = partition = _partition(centres, tally)
-            moving[position] = partition.means
-            if partition.sizes @ ((partition.means - centres) ** 2).sum(axis=1) <= tolerance * partition.cost + 1e-20:
+            partition = _partition(centres, tally)
+            saving = partition.sizes @ ((partition.means - centres) ** 2).sum(axis=1)
+            converged = bool(saving <= tolerance * partition.cost + 1e-20)
+            found[position], moving[position] = partition._replace(passes=done, converged=converged), partition.means
+            if converged:
                 del moving[position]
         if not moving:
             break
@@ -94,22 +102,30 @@ def _spark_tallies(points: DataFrame) -> Callable[[list[np.ndarray]], list[np.nd
     return tallies
 
 
-def micro_clusters(points: DataFrame, seed: int, size: int = MICRO_CLUSTERS) -> Partition:
+def micro_clusters(points: DataFrame, seed: int, size: int = MICRO_CLUSTERS, passes: int = MICRO_PASSES) -> Partition:
     """Condense all points into at most `size` small groups; with fewer distinct points, each is its own."""
     seeds = collect_matrix(sample_rows(points.select("features").distinct(), ["features"], size, seed), "features")
     if not len(seeds):
         raise ValueError("There are no points to cluster.")
-    (found,) = _lloyd(_spark_tallies(points.select("features")), [seeds], tolerance=0.01, passes=3)
+    (found,) = _lloyd(_spark_tallies(points.select("features")), [seeds], tolerance=0.01, passes=passes)
     used = found.sizes > 0
-    return Partition(found.centres[used], found.means[used], found.sizes[used], found.cost)
+    return found._replace(centres=found.centres[used], means=found.means[used], sizes=found.sizes[used])
 
 
-def kmeans(points: DataFrame, cluster_counts: Sequence[int], seed: int, tolerance: float = 1e-4) -> list[Partition]:
-    """One converged k-means partition of all points per number of clusters."""
+def kmeans(
+    points: DataFrame,
+    cluster_counts: Sequence[int],
+    seed: int,
+    tolerance: float = 1e-4,
+    max_passes: int = MAX_PASSES,
+    summary_size: int = MICRO_CLUSTERS,
+    summary_passes: int = MICRO_PASSES,
+) -> list[Partition]:
+    """One k-means partition of all points per number of clusters, started from `summary_size` micro-clusters."""
     with cached(points.select("features")) as features:
-        summary = micro_clusters(features, seed)
+        summary = micro_clusters(features, seed, summary_size, summary_passes)
         starts = [_starting_centres(summary, k, np.random.default_rng([seed, k])) for k in cluster_counts]
-        return _lloyd(_spark_tallies(features), starts, tolerance, _MAX_PASSES)
+        return _lloyd(_spark_tallies(features), starts, tolerance, max_passes)
 
 
 def _starting_centres(summary: Partition, k: int, source: np.random.Generator) -> np.ndarray:
@@ -125,7 +141,7 @@ def _starting_centres(summary: Partition, k: int, source: np.random.Generator) -
             squares = np.minimum(squares, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
             pull = weights * squares
         starts.append(points[chosen])
-    runs = _lloyd(lambda sets: [_tally(points, weights, centres) for centres in sets], starts, 1e-4, _MAX_PASSES)
+    runs = _lloyd(lambda sets: [_tally(points, weights, centres) for centres in sets], starts, 1e-4, MAX_PASSES)
     return min(runs, key=lambda run: run.cost).means
 
 

@@ -31,9 +31,9 @@ BASE_CLASSIFIERS = {
 }
 TUNING_GRIDS = {
     "knn": {"k": (5, 15, 25, 35, 49)},
-    "tree": {"max_depth": (2, 3, 4, 5, 6, 8)},
-    "forest": {"max_depth": (4, 6)},
-    "boosted": {"max_depth": (2, 3)},
+    "tree": {"max_depth": (2, 3, 4, 5, 6, 8), "min_leaf_rows": (1, 30)},
+    "forest": {"max_depth": (4, 6), "features_per_split": ("sqrt", "0.5")},
+    "boosted": {"max_depth": (2, 3), "rounds": (5, 10, 15)},
 }
 VOTERS = {"p_knn": "knn", "p_forest": "forest", "p_boost": "boosted"}
 

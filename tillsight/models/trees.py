@@ -184,3 +184,30 @@ class Boosted(_TreeLearner):
             seed=self.seed,
         )
         return _train(boosting, examples, without)
+
+    @classmethod
+    def _vector_fold_scores(cls, examples: Examples, candidates: Mapping, with_training: bool) -> DataFrame:
+        """Fewer rounds are the beginning of more, so candidates that differ only in rounds share a fit."""
+        families = {}
+        for number, candidate in candidates.items():
+            families.setdefault(replace(candidate, rounds=0), {})[number] = candidate.rounds
+        if len(families) == len(candidates):
+            return super()._vector_fold_scores(examples, candidates, with_training)
+
+        def fit_and_score(task: tuple[Boosted, int]) -> DataFrame:
+            family, fold = task
+            lengths = families[family]
+            fitted = replace(family, rounds=max(lengths.values())).fit(examples, fold).fitted
+            steps = [
+                [weight * float(value) for *_, value in _NODE.findall(tree) if value]
+                for tree, weight in zip(fitted.toDebugString.split("  Tree ")[1:], fitted.treeWeights, strict=True)
+            ]
+            values = constant_array(steps, "array<double>")
+            gains = F.zip_with(values, vector_to_array("_leaves"), lambda each, leaf: each[leaf.cast("int")])
+            margins = [F.aggregate(F.slice(gains, 1, n), F.lit(0.0), lambda a, b: a + b) for n in lengths.values()]
+            scores = F.array(*(1 / (1 + F.exp(-2 * margin)) if examples.is_binary else margin for margin in margins))
+            tested = examples.rows if with_training else examples.rows.where(f"fold = {fold}")
+            routed = derive(fitted.setLeafCol("_leaves").transform(tested), held_out=str(fold))
+            return one_row_per_candidate(examples, routed, scores, list(lengths))
+
+        return union_all(concurrently(examples.rows.sparkSession, fit_and_score, product(families, examples.folds)))

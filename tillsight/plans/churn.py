@@ -29,6 +29,8 @@ CONTENDERS = {
     "knn": Neighbors(k=5),
 }
 GRIDS = {
+    "logistic": {"c": (0.01, 0.1, 1.0, 10.0, 100.0), "penalty": ("l1", "l2")},
+    "svm": {"c": (0.1, 1.0, 10.0), "balanced": (False, True)},
     "knn": {"k": (5, 15, 25, 35, 49), "weighted": (False, True)},
     "bayes": {"smoothing": (1e-9, 1e-7, 1e-5, 1e-3, 1e-1)},
     "forest": {"features_per_split": ("sqrt", "log2", "all"), "use_entropy": (False, True)},
@@ -107,14 +109,15 @@ def kernel_svm_search(
     out_dir: str | None = None,
     *,
     kernels: Sequence[str] = ("linear", "poly", "rbf", "sigmoid"),
-    budget: int = 10,
+    budget: int = 12,
     landmarks: int = 96,
     folds: int = 5,
     seed: int = 42,
 ) -> DataFrame:
     """The cross-validated accuracy of a `budget` of support vector churn models with random settings.
 
-    The most accurate is refitted on all labelled subscribers and stored as `model`.
+    The kernels share the budget evenly. The most accurate model is refitted on all labelled subscribers and stored
+    as `model`.
     """
     space = {
         "kernel": kernels,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,18 @@ from tillsight.features.projection import Projection, fit_steps
 from tillsight.features.scaling import MinMaxScale
 from tillsight.functions.numbers import constant_array, double_array
 from tillsight.inference.shape import skewness_tests
-from tillsight.models.clustering import cut_tree, elbow, kmeans, merge_tree, micro_clusters, nearest_centre
+from tillsight.models.clustering import (
+    MAX_PASSES,
+    MICRO_CLUSTERS,
+    MICRO_PASSES,
+    Partition,
+    cut_tree,
+    elbow,
+    kmeans,
+    merge_tree,
+    micro_clusters,
+    nearest_centre,
+)
 from tillsight.operators.profiling import describe_groups
 from tillsight.plans.catalog import job
 from tillsight.runtime import checkpoint, task_count
@@ -27,6 +40,11 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(points.repartition(task_count(spark, shoppers.count(), min_rows=5_000), "master_id"))
 
 
+def _convergence(spark: SparkSession, partitions: Iterable[Partition]) -> DataFrame:
+    rows = [(len(each.centres), each.passes, each.converged) for each in partitions]
+    return inline_table(spark, rows, "centres int, passes int, converged boolean")
+
+
 @job
 def skewness_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skew of each behaviour measure and its test, to see which ones need a logarithm before clustering."""
@@ -35,10 +53,26 @@ def skewness_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def kmeans_elbow(spark: SparkSession, data_dir: str, *, fewest: int = 2, most: int = 20, seed: int = 42) -> DataFrame:
-    """The k-means cost for each number of clusters, and the bend in that curve as the number to choose."""
+def kmeans_elbow(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    fewest: int = 2,
+    most: int = 20,
+    tolerance: float = 1e-3,
+    max_passes: int = MAX_PASSES,
+    summary_size: int = MICRO_CLUSTERS,
+    summary_passes: int = MICRO_PASSES,
+    seed: int = 42,
+) -> DataFrame:
+    """The k-means cost for each number of clusters, and the bend in that curve as the number to choose.
+
+    The report `convergence` says for each whether it settled within `max_passes`.
+    """
     counts = list(range(fewest, most + 1))
-    partitions = kmeans(_points(spark, data_dir), counts, seed, tolerance=1e-3)
+    partitions = kmeans(_points(spark, data_dir), counts, seed, tolerance, max_passes, summary_size, summary_passes)
+    publish(spark, out_dir, csv={"convergence": _convergence(spark, partitions)})
     bend = elbow(counts, [partition.cost for partition in partitions])
     rows = [(k, round(partition.sizes.sum()), partition.cost, k == bend) for k, partition in zip(counts, partitions)]
     return inline_table(spark, rows, "k int, row_count bigint, cost double, is_elbow boolean")
@@ -46,19 +80,29 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, *, fewest: int = 2, most: i
 
 @job
 def shopper_kmeans_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, clusters: int = 7, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    clusters: int = 7,
+    tolerance: float = 1e-4,
+    max_passes: int = MAX_PASSES,
+    summary_size: int = MICRO_CLUSTERS,
+    summary_passes: int = MICRO_PASSES,
+    seed: int = 42,
 ) -> DataFrame:
     """Each shopper's k-means cluster and their distance from its mean.
 
-    Reports the `clusters` in original units, and their scaled `centres`.
+    Reports the `clusters` in original units, their scaled `centres`, and the `convergence` within `max_passes`.
     """
     points = _points(spark, data_dir)
-    (partition,) = kmeans(points, [clusters], seed)
+    (partition,) = kmeans(points, [clusters], seed, tolerance, max_passes, summary_size, summary_passes)
     means = partition.means.tolist()
     assigned = checkpoint(points.withColumn("cluster", nearest_centre(partition) + 1))
     schema = ", ".join(["cluster int", *(f"{measure} double" for measure in BEHAVIOUR)])
     centres = inline_table(spark, [(number, *mean) for number, mean in enumerate(means, start=1)], schema)
-    publish(spark, out_dir, csv={"clusters": describe_groups(assigned, ["cluster"], BEHAVIOUR), "centres": centres})
+    reports = {"clusters": describe_groups(assigned, ["cluster"], BEHAVIOUR), "centres": centres}
+    publish(spark, out_dir, csv=reports | {"convergence": _convergence(spark, [partition])})
 
     centred = assigned.withColumn("mean", F.element_at(constant_array(means, "array<double>"), F.col("cluster")))
     squares = " + ".join(f"pow(features[{axis}] - mean[{axis}], 2)" for axis in range(len(BEHAVIOUR)))
@@ -74,14 +118,17 @@ def shopper_hierarchical_segments(
     clusters: int = 5,
     branches: int = 10,
     linkage: str = "ward",
+    summary_size: int = MICRO_CLUSTERS,
+    summary_passes: int = MICRO_PASSES,
     seed: int = 42,
 ) -> DataFrame:
     """Each shopper's cluster and finer branch, two cuts of one merge tree over micro-clusters of all shoppers.
 
-    Reports the `clusters` in original units, and the `merge_tree` above the branches.
+    Reports the `clusters` in original units, the `merge_tree` above the branches, and the `convergence` of the
+    `summary_size` micro-clusters within `summary_passes`.
     """
     points = _points(spark, data_dir)
-    leaves = micro_clusters(points, seed)
+    leaves = micro_clusters(points, seed, summary_size, summary_passes)
     merges = merge_tree(leaves, linkage)
     (branch_of, branch_numbers), (cluster_of, _) = cut_tree(merges, branches), cut_tree(merges, clusters)
     placed = checkpoint(points.withColumn("leaf", nearest_centre(leaves)).drop("features"))
@@ -92,5 +139,6 @@ def shopper_hierarchical_segments(
     names |= {merge.node: f"merge_{number}" for number, merge in enumerate(crown, start=1)}
     rows = [(names[merge.node], names[merge.left], names[merge.right], merge.size, merge.height) for merge in crown]
     tree = inline_table(spark, rows, "node string, left string, right string, size bigint, height double")
-    publish(spark, out_dir, csv={"clusters": describe_groups(assigned, ["cluster"], BEHAVIOUR), "merge_tree": tree})
+    reports = {"clusters": describe_groups(assigned, ["cluster"], BEHAVIOUR), "merge_tree": tree}
+    publish(spark, out_dir, csv=reports | {"convergence": _convergence(spark, [leaves])})
     return assigned.select("master_id", "recency", "tenure", "branch", "cluster")

@@ -84,7 +84,7 @@ def forest_random_search(
     out_dir: str | None = None,
     *,
     space: Mapping[str, Sequence] = FOREST_SPACE,
-    budget: int = 6,
+    budget: int = 12,
     folds: int = 3,
     seed: int = 42,
 ) -> DataFrame:
