@@ -9,7 +9,8 @@ from tests.support import assert_same_table, read_report, rows_of, run_sql, sql_
 from tillsight.functions.sql_text import derive
 from tillsight.models.storage import load_model
 from tillsight.plans import baskets, films
-from tillsight.plans.films_sql import CONTENT_RECOMMENDATIONS
+from tillsight.plans.films_sql import CONTENT_RECOMMENDATIONS, ITEM_RECOMMENDATIONS, NEIGHBOUR_PAIRS
+from tillsight.recommend import alternating, collaborative, factorization, pearson, text_similarity
 from tillsight.recommend.factorization import FactorSettings, fit_baseline, pair_ratings
 from tillsight.recommend.rules import association_rules, frequent_sets
 from tillsight.recommend.text_similarity import most_similar, tf_idf
@@ -76,6 +77,27 @@ def test_pruning_widespread_words_never_changes_the_result(scattered, plots, max
     assert_same_table(titled, run_sql(plots, CONTENT_RECOMMENDATIONS))
 
 
+def test_seeded_matches_are_those_of_the_full_search(spark, plots):
+    corpus = tf_idf(read_table(spark, plots, "movies"), "movie_id", "overview")
+    found = most_similar(corpus, 10, max_partners=25, seeds=spark.range(0, 1000, 7).toDF("doc"))
+    titled = found.selectExpr("string(doc) AS title", "rank_no", "other AS movie_id", "score")
+    assert_same_table(titled, run_sql(plots, f"FROM ({CONTENT_RECOMMENDATIONS}) WHERE title::INT % 7 = 0"))
+
+
+def test_thousands_of_copies_are_never_paired(spark, monkeypatch):
+    indexed, accumulate = [], text_similarity._accumulate
+
+    def counting(queries, index, limit):
+        indexed.extend(side.select("doc").distinct().count() for side in (queries, index))
+        return accumulate(queries, index, limit)
+
+    monkeypatch.setattr(text_similarity, "_accumulate", counting)
+    movies = spark.range(3001).selectExpr("id", "IF(id < 3000, 'same old story', 'old tale') AS text")
+    found = most_similar(tf_idf(movies, "id", "text"), 10)
+    assert set(indexed) == {12} and found.count() == 30_010
+    assert [row[0] for row in rows_of(found.where("doc = 2999").select("other"))] == list(range(10))
+
+
 def test_approximate_matches_keep_most_of_the_score(spark, data_dir):
     exact = run_sql(data_dir, CONTENT_RECOMMENDATIONS).to_pandas()
     rough = films.approx_content_recommendations(spark, data_dir, partners=10).toPandas()
@@ -96,12 +118,38 @@ def test_collaborative_filtering_on_skewed_ratings(spark, ratings, job):
     assert_same_table(job(spark, ratings), run_sql(ratings, sql_for(job)))
 
 
-def test_a_user_who_rated_everything_only_completes_the_pairs_of_others(spark, tmp_path):
-    rated = [(0, movie_id) for movie_id in range(300)] + [(user, user + n) for user in range(1, 30) for n in range(4)]
+@pytest.mark.parametrize("busy", [1, 2, 10])
+def test_users_who_rated_everything_form_no_pair_rows(spark, tmp_path, monkeypatch, busy):
+    paired, co_ratings = [], collaborative._co_ratings
+    monkeypatch.setattr(collaborative, "_co_ratings", lambda *sides: paired.append(co_ratings(*sides)) or paired[-1])
+    monkeypatch.setattr(pearson, "TITLES_PER_TILE", 70)
+    rated = [(-user, movie_id) for user in range(busy) for movie_id in range(user, 300)]
+    rated += [(user, user + n) for user in range(1, 30) for n in range(4)]
     rows = [{"user_id": user, "movie_id": movie, "rating": 1 + (user + 2) * movie % 9 / 2} for user, movie in rated]
     write_rows(tmp_path, "movies", [{"movie_id": movie_id, "title": str(movie_id)} for movie_id in range(300)])
     data = write_rows(tmp_path, "movie_ratings", rows)
     assert_same_table(films.item_recommendations(spark, data), run_sql(data, sql_for(films.item_recommendations)))
+    assert [pairs.count() for pairs in paired] == [29 * 4 * 4]
+
+
+@pytest.mark.parametrize("min_shared", [0, 4])
+def test_the_neighbour_tables_expand_to_every_users_neighbours(spark, ratings, tmp_path, min_shared):
+    films.user_recommendations(spark, ratings, str(tmp_path / "out"), min_shared=min_shared)
+    tastes, links = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("tastes", "neighbours"))
+    pairs = tastes.join(links, "taste").join(tastes.toDF("neighbor_id", "other"), "other")
+    found = pairs.where("user_id != neighbor_id").selectExpr("user_id", "neighbor_id", "correlation", "shared")
+    expected = f"SELECT * RENAME (shared_titles AS shared) FROM ({NEIGHBOUR_PAIRS}) WHERE shared_titles >= {min_shared}"
+    assert_same_table(found, run_sql(ratings, expected))
+
+
+def test_requests_may_lack_a_user_or_a_title(spark, table, ratings):
+    requests = table([(95, "Unknown")] * 2 + [(None, "Film 2"), (-1, None)], "user_id int, asked_title string")
+    found = films.requested_recommendations(spark, ratings, requests=requests)
+    by_item = run_sql(ratings, f"SELECT correlation FROM ({ITEM_RECOMMENDATIONS}) WHERE title = 'Film 2'")
+    by_user = run_sql(ratings, f"SELECT score FROM ({sql_for(films.user_recommendations)}) WHERE user_id = 95")
+    assert len(by_item) and len(by_user) and found.count() == len(by_item) + len(by_user)
+    assert_same_table(found.where("user_id IS NULL").selectExpr("score AS correlation"), by_item)
+    assert_same_table(found.where("asked_title = 'Unknown'").select("score"), by_user)
 
 
 def test_user_recommendations_without_any_broadcast(as_if_huge, spark, ratings):
@@ -132,15 +180,45 @@ def test_factorisation_beats_the_mean_on_held_out_ratings(spark, table, data_dir
     assert [row[2] for row in rows_of(model.predict(requests))] == pytest.approx([model.mean, known.prediction])
 
 
-def test_blockbusters_are_sharded_and_ids_may_exceed_32_bits(spark, data_dir):
+def test_the_factors_do_not_depend_on_the_blocks_and_ids_may_exceed_32_bits(spark, data_dir, monkeypatch):
     pairs = pair_ratings(read_table(spark, data_dir, "movie_ratings"))
     pairs = derive(pairs, user_id="shiftleft(user_id, 40)", part="hash(user_id, movie_id) % 4")
-    baseline = fit_baseline(pairs.where("part != 0"), ratings_per_shard=80)
-    assert baseline.residuals.groupBy("item").count().where("count > 100").isEmpty()
-    held_out = baseline.factorize(FactorSettings(8, 0.1, 10), seed=42).predict(pairs.where("part = 0")).toPandas()
+    baseline, factors = fit_baseline(pairs.where("part != 0")), []
+    for block_size in (10**6, 2000):
+        monkeypatch.setattr(alternating, "RATINGS_PER_BLOCK", block_size)
+        model = baseline.factorize(FactorSettings(8, 0.1, 10), seed=42)
+        factors.append(np.stack(model.movies.toPandas().sort_values("movie_id").movie_factors))
+    assert len(factors[1]) == baseline.movies.count()
+    np.testing.assert_allclose(*factors, atol=1e-9)
+    held_out = model.predict(pairs.where("part = 0")).toPandas()
     assert error(held_out) < 0.8 * error(held_out, baseline.mean)
 
 
+def test_recommendations_are_the_stored_models_best_unseen_films(spark, data_dir, tmp_path, monkeypatch):
+    first = films.factorization_recommendations(spark, data_dir, str(tmp_path)).toPandas()
+    monkeypatch.setattr(factorization, "MOVIES_PER_TILE", 150)
+    again = films.factorization_recommendations(spark, data_dir, str(tmp_path), refit=False, rank=1).toPandas()
+
+    model, rated = load_model(spark, str(tmp_path / "model")), read_pandas(data_dir, "movie_ratings").dropna()
+    users = model.users.toPandas().sort_values("user_id")
+    movies = model.movies.toPandas().merge(read_pandas(data_dir, "movies")).sort_values("movie_id")
+    scores = np.stack(users.user_factors) @ np.stack(movies.movie_factors).T
+    scores += model.mean + users.user_bias.values[:, None] + movies.movie_bias.values
+    means = rated.pivot_table("rating", "user_id", "movie_id")
+    scores[means.loc[users.user_id, movies.movie_id].notna().values] = -np.inf
+    best = np.argsort(-scores.round(9), kind="stable")[:, :10]
+    expected = np.take_along_axis(scores, best, 1)
+    for found in (each.sort_values(["user_id", "rank_no"]) for each in (first, again)):
+        assert found.movie_id.tolist() == movies.movie_id.values[best][np.isfinite(expected)].tolist()
+        np.testing.assert_allclose(found.score, expected[np.isfinite(expected)])
+    assert means.mean()[first.movie_id].mean() > model.mean + 0.25
+
+
+def test_no_ratings_give_no_recommendations(spark, tmp_path):
+    write_rows(tmp_path, "movies", [{"movie_id": 1}])
+    assert films.factorization_recommendations(spark, write_rows(tmp_path, "movie_ratings", []), sweeps=1).isEmpty()
+
+
 def test_factorisation_tuning_marks_the_lowest_error(spark, tiny_dir, tmp_path):
     grid = {"ranks": [4], "regularizations": [0.001, 0.2], "sweeps": [3]}
     found = films.factorization_tuning(spark, tiny_dir, str(tmp_path), **grid).orderBy("rmse")

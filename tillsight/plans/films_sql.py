@@ -43,12 +43,20 @@ SELECT title,
     * EXCLUDE (title)
 FROM pairs QUALIFY rank_no <= 10"""
 
-LIKE_MINDED_USERS = f"""
+NEIGHBOUR_PAIRS = f"""
 WITH cells AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM ({COMMON_TITLE_RATINGS}))
 SELECT a.user_id, b.user_id AS neighbor_id, corr(a.rating, b.rating) AS correlation, count(*) AS shared_titles
 FROM cells a JOIN cells b ON a.title = b.title AND a.user_id != b.user_id
 GROUP BY ALL HAVING 10 * count(*) > 6 * max(a.n) AND {_BOTH_VARY} AND round(correlation, 9) >= 0.65"""
 
+LIKE_MINDED_USERS = f"""
+WITH tastes AS (
+    SELECT user_id, min(user_id) OVER (PARTITION BY list((title, rating) ORDER BY title)) AS taste
+    FROM ({COMMON_TITLE_RATINGS}) GROUP BY user_id)
+SELECT a.taste AS user_id, b.taste AS neighbor_id, max(correlation) AS correlation, max(shared_titles) AS shared_titles
+FROM ({NEIGHBOUR_PAIRS}) JOIN tastes a USING (user_id) JOIN tastes b ON b.user_id = neighbor_id
+GROUP BY a.taste, b.taste"""
+
 
 def _scores(neighbours: str) -> str:
     return f"""
@@ -57,14 +65,31 @@ def _scores(neighbours: str) -> str:
     GROUP BY ALL HAVING round(score, 9) > 3.5"""
 
 
-USER_RECOMMENDATIONS = _scores(LIKE_MINDED_USERS)
+USER_RECOMMENDATIONS = _scores(NEIGHBOUR_PAIRS)
 
 HYBRID_RECOMMENDATIONS = f"""
 SELECT user_id, 'user' AS method,
     row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank_no, title, score
-FROM ({_scores(f"FROM ({LIKE_MINDED_USERS}) WHERE round(correlation, 9) > 0.65")}) JOIN movies USING (movie_id)
+FROM ({_scores(f"FROM ({NEIGHBOUR_PAIRS}) WHERE round(correlation, 9) > 0.65")}) JOIN movies USING (movie_id)
 QUALIFY rank_no <= 5
 UNION ALL
 SELECT user_id, 'item', rank_no, recommended_title, correlation
 FROM ({LATEST_FAVOURITES}) JOIN movies USING (movie_id) JOIN ({ITEM_RECOMMENDATIONS}) USING (title)
 WHERE rank_no <= 5"""
+
+REQUESTED_RECOMMENDATIONS = f"""
+WITH requests AS (
+    SELECT user_id, title AS asked_title
+    FROM (
+        SELECT user_id, first(movie_id ORDER BY rated_at DESC, movie_id) AS movie_id FROM movie_ratings
+        WHERE rated_at::DATE > (SELECT max(rated_at)::DATE - 7 FROM movie_ratings) GROUP BY user_id)
+        LEFT JOIN movies USING (movie_id))
+SELECT user_id, asked_title, 'content' AS method, rank_no, movies.title, score
+FROM requests JOIN ({CONTENT_RECOMMENDATIONS}) c ON c.title = asked_title JOIN movies USING (movie_id)
+UNION ALL
+SELECT user_id, asked_title, 'item', rank_no, recommended_title, correlation
+FROM requests JOIN ({ITEM_RECOMMENDATIONS}) ON title = asked_title
+UNION ALL
+SELECT user_id, asked_title, 'user',
+    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)::INT, title, score
+FROM requests JOIN ({USER_RECOMMENDATIONS}) USING (user_id) JOIN movies USING (movie_id)"""

@@ -12,6 +12,7 @@ from tillsight.functions.numbers import at_nine_decimals
 from tillsight.functions.sql_text import derive, named
 from tillsight.operators.joins import join_lookup, join_many
 from tillsight.operators.ordering import row_numbers, top_per_group
+from tillsight.recommend.pearson import SUMS, best_in_tiles, correlate_tastes
 from tillsight.runtime import checkpoint, together
 
 # Aggregates over paired ratings x and y. Comparing the extremes finds constant sides without a tolerance.
@@ -21,6 +22,8 @@ _PEARSON = {
         try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL)""",
 }
 _MAX_PREFIX_MATCHES = 4
+# A user is busy from this many titles, and this share of all, on. Matrix products are then cheaper than pair rows.
+_BUSY_TITLES, _BUSY_SHARE = 100, 1 / 8
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,7 @@ class RatingMatrix:
 
     cells: DataFrame
     titles: DataFrame
+    title_count: int
 
 
 def rating_matrix(ratings: DataFrame, movies: DataFrame, min_ratings: float | None = None) -> RatingMatrix:
@@ -42,25 +46,42 @@ def rating_matrix(ratings: DataFrame, movies: DataFrame, min_ratings: float | No
         min_ratings = min(1000, (per_movie.agg(F.sum("count")).first()[0] or 0) / 2000)
     titled = movies.where("title IS NOT NULL").select("movie_id", "title")
     per_title = per_movie.join(titled, "movie_id").groupBy("title").agg(F.sum("count").alias("count"))
-    titles, _ = row_numbers(per_title.where(F.col("count") > min_ratings).select("title"), ["title"], "item")
+    titles, count = row_numbers(per_title.where(F.col("count") > min_ratings).select("title"), ["title"], "item")
     items = join_lookup(titled, titles, ["title"]).select("movie_id", "item")
     cells = join_lookup(rated, items, ["movie_id"]).groupBy("user_id", "item").agg(F.avg("rating").alias("rating"))
-    return RatingMatrix(checkpoint(cells), titles)
+    return RatingMatrix(checkpoint(cells), titles, count)
 
 
-def similar_titles(matrix: RatingMatrix, limit: int) -> DataFrame:
-    """Each title's `limit` best correlated others, over the users who rated both.
+def similar_titles(matrix: RatingMatrix, limit: int, seeds: DataFrame | None = None) -> DataFrame:
+    """Each title's `limit` best correlated others, over the users who rated both; only for a `title` in `seeds`.
 
     Only titles that share a user ever meet. Each pair is folded into running moments where it arises, so a
-    blockbuster is no hot key.
+    blockbuster is no hot key. Users who rated much of the catalogue would form most of the pairs, so they form
+    none: their part is computed in tiles that keep only the best.
     """
-    pairs = (
-        _co_ratings(matrix.cells)
-        .groupBy("item", "other")
-        .agg(*named(**_PEARSON))
-        .where("correlation IS NOT NULL")
-        .selectExpr("stack(2, item, other, other, item) AS (item, other)", "correlation", "shared")
-    )
+    cells = asked = matrix.cells
+    if seeds is not None:
+        wanted = checkpoint(matrix.titles.join(seeds.select("title").distinct(), "title").select("item"))
+        asked = checkpoint(join_lookup(cells, wanted, ["item"], "left_semi"))
+
+    is_busy = f"count >= {max(_BUSY_TITLES, _BUSY_SHARE * matrix.title_count)}"
+    sizes = cells.groupBy("user_id").count()
+    busy_users, matter = sizes.selectExpr(
+        f"count_if({is_busy})", f"2 * sum(IF({is_busy}, pow(count, 2), 0)) > sum(pow(count, 2))"
+    ).first()
+    if matter:
+        busy = checkpoint(sizes.where(is_busy).select("user_id"))
+        light, heavy = (
+            [join_lookup(side, busy, ["user_id"], how) for side in (asked, cells)] for how in ("left_anti", "left_semi")
+        )
+        sums = _co_ratings(*light).groupBy("item", "other").agg(*named(**SUMS))
+        pairs = best_in_tiles(sums, *heavy, matrix.title_count, busy_users, limit)
+    else:
+        paired = _co_ratings(asked, cells).where("item < other" if seeds is None else "item != other")
+        pairs = paired.groupBy("item", "other").agg(*named(**_PEARSON)).where("correlation IS NOT NULL")
+        if seeds is None:
+            pairs = pairs.selectExpr("stack(2, item, other, other, item) AS (item, other)", "correlation", "shared")
+
     best = checkpoint(top_per_group(pairs, ["item"], [at_nine_decimals("correlation").desc(), "other"], limit))
     others = matrix.titles.selectExpr("item AS other", "title AS recommended_title")
     return join_lookup(best.join(matrix.titles, "item"), others, ["other"]).selectExpr(
@@ -68,53 +89,37 @@ def similar_titles(matrix: RatingMatrix, limit: int) -> DataFrame:
     )
 
 
-def _co_ratings(cells: DataFrame) -> DataFrame:
-    """Users' ratings `x` and `y` of an `item` and a later `other`; busy users are spread over many tasks.
-
-    A correlation needs two users. So one who would form more pairs than all others together, such as a shared
-    account, forms none: their ratings are only added to the pairs of the others.
-    """
-
-    def sides(rows: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
-        return rows.selectExpr(*keep, "item", "rating AS x"), rows.selectExpr(*keep, "item AS other", "rating AS y")
-
-    def paired(rows: DataFrame) -> DataFrame:
-        return join_many(*sides(rows, "user_id"), ["user_id"]).where("item < other").drop("user_id")
-
-    loads = cells.groupBy("user_id").agg(*named(pairs="pow(count(*), 2)"))
-    busiest, dominates = loads.selectExpr("max_by(user_id, pairs)", "2 * max(pairs) > sum(pairs)").first()
-    if not dominates:
-        return paired(cells)
-    of_others = paired(cells.where(cells.user_id != busiest))
-    first, second = sides(checkpoint(cells.where(cells.user_id == busiest)))
-    known_pairs = checkpoint(of_others.select("item", "other").distinct())
-    return of_others.unionByName(join_lookup(join_lookup(known_pairs, first, ["item"]), second, ["other"]))
+def _co_ratings(asked: DataFrame, cells: DataFrame) -> DataFrame:
+    """Users' ratings `x` of an asked `item` and `y` of any `other`; busy users are spread over many tasks."""
+    own = asked.selectExpr("user_id", "item", "rating AS x")
+    return join_many(own, cells.selectExpr("user_id", "item AS other", "rating AS y"), ["user_id"])
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
     """Users of like taste. Users with identical cells form one `taste`, named after the first of them.
 
-    `members` gives each `user_id` their taste. `links` joins a `taste` to each `other` that is a neighbour,
-    with their `correlation`; a taste with several members is linked to itself.
+    `members` gives each `user_id` their taste, and `askers` are the members whose neighbours were sought. `links`
+    joins their `taste` to each `other` that is a neighbour, with their `correlation` over the `shared` titles; a
+    taste with several members is linked to itself.
     """
 
     members: DataFrame
+    askers: DataFrame
     links: DataFrame
 
-    def pairs(self) -> DataFrame:
-        """One row per `user_id` and `neighbor_id`."""
-        others = self.members.selectExpr("user_id AS neighbor_id", "taste AS other")
-        reached = checkpoint(join_lookup(self.members, self.links, ["taste"]))
-        pairs = join_many(reached, others, ["other"]).where("user_id != neighbor_id")
-        return pairs.selectExpr("user_id", "neighbor_id", "correlation", "shared AS shared_titles")
-
 
 def neighbourhoods(
-    matrix: RatingMatrix, overlap: float = 0.6, min_correlation: float = 0.65, strict: bool = False
+    matrix: RatingMatrix,
+    overlap: float = 0.6,
+    min_correlation: float = 0.65,
+    strict: bool = False,
+    min_shared: int = 0,
+    seeds: DataFrame | None = None,
 ) -> Neighbourhoods:
-    """Find everyone's neighbours: they rated more than `overlap` of the user's titles, and correlate enough.
+    """Find everyone's neighbours, or only those of a `user_id` in `seeds`.
 
+    A neighbour rated more than `overlap` of the user's titles, at least `min_shared` of them, and correlates enough.
     With `strict`, a correlation equal to `min_correlation` is not enough.
     """
     # Two 64-bit hashes that ignore order identify a user's cells without gathering them in one row.
@@ -127,22 +132,24 @@ def neighbourhoods(
     identity = ["size", *hashes]
     tastes = checkpoint(users.groupBy(*identity).agg(*named(taste="min(user_id)", has_twins="count(*) > 1")))
     members = join_lookup(users, tastes, identity).select("user_id", "taste")
+    askers = members if seeds is None else checkpoint(members.join(seeds.select("user_id").distinct(), "user_id"))
 
     share = Fraction(overlap).limit_denominator(10**6)
-    needs = tastes.selectExpr("taste", "has_twins", f"size * {share.numerator} DIV {share.denominator} + 1 AS needed")
+    needed = f"greatest(size * {share.numerator} DIV {share.denominator} + 1, {min_shared:d})"
+    needs = tastes.selectExpr("taste", "has_twins", "size", f"{needed} AS needed")
     cells = join_lookup(matrix.cells.withColumnRenamed("user_id", "taste"), needs, ["taste"])
     remaining = "row_number() OVER (PARTITION BY taste ORDER BY raters DESC, item)"
-    cells = checkpoint(derive(join_lookup(cells, popularity, ["item"]), remaining=remaining).drop("raters"))
+    asking = cells = checkpoint(derive(join_lookup(cells, popularity, ["item"]), remaining=remaining).drop("raters"))
+    if seeds is not None:
+        asking = join_lookup(cells, askers.select("taste").distinct(), ["taste"], "left_semi")
 
-    own = join_lookup(_overlap_candidates(cells), cells.selectExpr("taste", "needed", "item", "rating AS x"), ["taste"])
-    both = join_lookup(own, cells.selectExpr("taste AS other", "item", "rating AS y"), ["other", "item"])
-    correlated = both.groupBy("taste", "other", "needed").agg(*named(**_PEARSON)).where("shared >= needed")
+    correlated = correlate_tastes(_overlap_candidates(asking, cells), cells).where("shared >= needed")
     margin = at_nine_decimals("correlation") - round(min_correlation * 1e9)
     links = correlated.where(margin > 0 if strict else margin >= 0).drop("needed")
-    return Neighbourhoods(members, checkpoint(links))
+    return Neighbourhoods(members, askers, checkpoint(links))
 
 
-def _overlap_candidates(cells: DataFrame) -> DataFrame:
+def _overlap_candidates(asking: DataFrame, cells: DataFrame) -> DataFrame:
     """All pairs of tastes that can share the `needed` number of titles, found through rare titles only.
 
     `remaining` counts a taste's titles from a given one up to its most popular. If two tastes share `needed`
@@ -150,18 +157,18 @@ def _overlap_candidates(cells: DataFrame) -> DataFrame:
     Blockbusters come last, so they are almost never joined on, and no neighbour is lost.
     """
     proof = f"greatest(1, least({_MAX_PREFIX_MATCHES}, needed - {_MAX_PREFIX_MATCHES}))"
-    probes = derive(cells, proof=proof, reserve=f"needed - {proof}").where("remaining > reserve")
-    postings = cells.selectExpr("taste AS other", "item", "remaining")
-    met = join_many(probes.select("taste", "has_twins", "item", "proof", "reserve"), postings, ["item"])
+    probes = derive(asking, proof=proof, reserve=f"needed - {proof}").where("remaining > reserve")
+    postings = cells.selectExpr("taste AS other", "item", "remaining", "size AS other_size")
+    met = join_many(probes.drop("rating", "remaining"), postings, ["item"])
     promising = met.where("remaining > reserve AND (taste != other OR has_twins)")
-    proven = promising.groupBy("taste", "other", "proof").count().where("count >= proof")
-    return checkpoint(proven.select("taste", "other"))
+    figures = named(is_proven="count(*) >= max(proof)", needed="max(needed)", work="max(size + other_size)")
+    return checkpoint(promising.groupBy("taste", "other").agg(*figures).where("is_proven").drop("is_proven"))
 
 
 def neighbour_scores(
     found: Neighbourhoods, ratings: DataFrame, movies: DataFrame, min_score: float = 3.5
 ) -> DataFrame:
-    """Per user and catalogue movie: the mean of correlation times rating over the neighbours' `votes`.
+    """Per asker and catalogue movie: the mean of correlation times rating over the neighbours' `votes`.
 
     Only scores above `min_score` are kept. Votes are added up per taste, and a user's own are taken out again.
     """
@@ -179,7 +186,7 @@ def neighbour_scores(
     )
     high_enough = at_nine_decimals("try_divide(total, votes)") > round(min_score * 1e9)
     gathered = checkpoint(gathered.where(F.col("with_twins") | high_enough))
-    personal = join_lookup(found.members, gathered, ["taste"]).join(
+    personal = join_many(found.askers, gathered, ["taste"]).join(
         own.selectExpr("user_id", "movie_id", "TRUE AS with_twins", "total AS own_total", "votes AS own_votes"),
         ["user_id", "movie_id", "with_twins"],
         "left",

@@ -27,7 +27,10 @@ _NORM_BANDS = 32
 
 @dataclass(frozen=True)
 class Corpus:
-    """`weights` has a row per `doc` and `term`: the unit-length `weight`, and the term's document count `df`."""
+    """`weights` has a row per `doc` and `term`: the unit-length `weight`, and the term's document count `df`.
+
+    Documents with the same terms, equally often, have the same `content`.
+    """
 
     weights: DataFrame
     documents: int
@@ -46,35 +49,65 @@ def tf_idf(frame: DataFrame, key: str, text: str, stop_words: Sequence[str] | st
     spread = checkpoint(counts.groupBy("term").agg(F.count("*").alias("df")))
     raw = derive(join_lookup(counts, spread, ["term"]), weight=f"count * (ln({documents + 1} / (1 + df)) + 1)")
     unit = "weight / sqrt(sum(weight * weight) OVER (PARTITION BY doc)) AS weight"
-    return Corpus(checkpoint(raw.selectExpr("doc", "term", unit, "df")), documents)
+    hashes = ", ".join(f"bit_xor(xxhash64({seed}, term, count)) OVER (PARTITION BY doc)" for seed in (1, 2))
+    return Corpus(checkpoint(raw.selectExpr("doc", "term", unit, "df", f"struct({hashes}) AS content")), documents)
 
 
-def most_similar(corpus: Corpus, limit: int, max_partners: int | None = None) -> DataFrame:
+def most_similar(
+    corpus: Corpus, limit: int, max_partners: int | None = None, seeds: DataFrame | None = None
+) -> DataFrame:
     """Each document's `limit` best others with a positive cosine, exactly: `doc`, `other`, `score`, `rank_no`.
 
+    With `seeds`, only the lists of a `doc` in that table are worked out.
+
+    Of many copies, only the first `limit` + 1 can be on any list, and the last of these has the same list as all
+    later ones. So the later ones are set aside before anything is paired.
+
     Scores are added up through an inverted index for the terms of at most `max_partners` documents. More
     widespread terms would pair up too many, so they only complete the scores of pairs that can still make
     the list, and are searched with norm bounds. `max_partners` changes the cost, never the result.
     """
     if max_partners is None:
         max_partners = min(max(corpus.documents // 10, 500), 5_000)
-    widespread = corpus.weights.where(f"df > {max_partners}")
+    contents, weights = corpus.weights.select("doc", "content").distinct(), corpus.weights.drop("content")
+    stand_ins = top_per_group(contents, ["content"], ["doc"], limit + 1).where(f"rank_no > {limit:d}")
+    stand_ins = checkpoint(stand_ins.selectExpr("content", "doc AS stand_in"))
+    seeds = None if seeds is None else checkpoint(seeds.select("doc").distinct())
+    if stand_ins.isEmpty():
+        return _exact_lists(weights, limit, max_partners, seeds)
+
+    later = checkpoint(join_lookup(contents, stand_ins, ["content"]).where("doc > stand_in").drop("content"))
+    weights = checkpoint(join_lookup(weights.drop("df"), later.select("doc"), ["doc"], "left_anti"))
+    weights = join_lookup(weights, checkpoint(weights.groupBy("term").agg(F.count("*").alias("df"))), ["term"])
+    later = _of_seeds(later, seeds)
+    searched = None if seeds is None else checkpoint(seeds.union(later.select("stand_in")).distinct())
+    lists = checkpoint(_exact_lists(checkpoint(weights), limit, max_partners, searched))
+    inherited = join_lookup(later, lists.withColumnRenamed("doc", "stand_in"), ["stand_in"]).drop("stand_in")
+    return _of_seeds(lists, seeds).unionByName(inherited)
+
+
+def _of_seeds(rows: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    return rows if seeds is None else join_lookup(rows, seeds, ["doc"], "left_semi")
+
+
+def _exact_lists(weights: DataFrame, limit: int, max_partners: int, seeds: DataFrame | None) -> DataFrame:
+    widespread = weights.where(f"df > {max_partners}")
     if widespread.isEmpty():
-        return _best(_accumulate(corpus.weights, corpus.weights, limit), limit)
+        return _best(_accumulate(_of_seeds(weights, seeds), weights, limit), limit)
 
     norms = checkpoint(widespread.groupBy("doc").agg(*named(unseen="sqrt(sum(weight * weight))")))
-    narrow = corpus.weights.where(f"df <= {max_partners}")
+    narrow = weights.where(f"df <= {max_partners}")
     narrow = checkpoint(join_lookup(narrow, norms, ["doc"], "left").fillna({"unseen": 0.0}))
     everything = "PARTITION BY doc ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     floor = f"coalesce(nth_value(score, {limit:d}) OVER ({everything}), 0)"
-    partial = derive(_accumulate(narrow, narrow, limit), floor=floor)
+    partial = derive(_accumulate(_of_seeds(narrow, seeds), narrow, limit), floor=floor)
     contenders = checkpoint(partial.where(f"score + headroom >= floor - {_SLACK}"))
 
     vectors, floors = _vectors(widespread), contenders.groupBy("doc").agg(F.max("floor").alias("floor"))
     completed, by_widespread_alone = together(
         widespread.sparkSession,
         lambda: _plus_dot_products(contenders.where("headroom > 0"), vectors),
-        lambda: _widespread_matches(widespread, vectors, floors, limit + 1),
+        lambda: _widespread_matches(widespread, vectors, floors, limit + 1, seeds),
     )
     # A pair that was found both ways has its full score among the completed ones.
     found = union_all([contenders.where("headroom = 0"), completed, by_widespread_alone.where("doc != other")])
@@ -89,7 +122,7 @@ def roughly_most_similar(corpus: Corpus, limit: int, partners: int = PARTNERS) -
     """
     # A document's whole vocabulary acts as one more term, so that copies always propose each other.
     vocabulary = named(term="concat(' ', bit_xor(xxhash64(term)))", weight="1D")
-    terms = corpus.weights.drop("df").union(corpus.weights.groupBy("doc").agg(*vocabulary))
+    terms = corpus.weights.select("doc", "term", "weight").union(corpus.weights.groupBy("doc").agg(*vocabulary))
     champions = top_per_group(terms, ["term"], [at_nine_decimals("weight").desc(), "doc"], partners)
     shortlist, vectors = together(
         terms.sparkSession,
@@ -141,14 +174,17 @@ def _plus_dot_products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return checkpoint(both.selectExpr("doc", "other", f"aggregate({products}, score, (a, b) -> a + b) AS score"))
 
 
-def _widespread_matches(weights: DataFrame, vectors: DataFrame, floors: DataFrame, limit: int) -> DataFrame:
+def _widespread_matches(
+    weights: DataFrame, vectors: DataFrame, floors: DataFrame, limit: int, seeds: DataFrame | None
+) -> DataFrame:
     """Each document's `limit` best matches by these terms alone, itself included, where they reach its floor.
 
     Documents that weigh the terms alike, such as copies and templates, are of one `kind` and searched once.
     """
     fingerprint = "sha2(to_json(sort_array(map_entries(transform_values(vector, (term, x) -> rint(x * 1e13))))), 256)"
+    floors = _of_seeds(vectors.select("doc"), seeds).join(floors, "doc", "left").fillna(0.0, "floor")
     prints = checkpoint(vectors.select("doc", *named(fingerprint=fingerprint)).join(floors, "doc", "left"))
-    kinds = checkpoint(prints.groupBy("fingerprint").agg(*named(kind="min(doc)", floor="min(coalesce(floor, 0))")))
+    kinds = checkpoint(prints.groupBy("fingerprint").agg(*named(kind="min(doc)", floor="min(floor)")))
     members = checkpoint(join_lookup(prints.drop("floor"), kinds.drop("floor"), ["fingerprint"]).select("doc", "kind"))
 
     reachable = _within_reach(weights.join(kinds.selectExpr("kind AS doc", "floor"), "doc"), limit)
@@ -156,11 +192,11 @@ def _widespread_matches(weights: DataFrame, vectors: DataFrame, floors: DataFram
     firsts = top_per_group(members, ["kind"], ["doc"], limit).selectExpr("kind AS other", "doc AS member")
     offered = join_lookup(checkpoint(matches), checkpoint(firsts), ["other"])
     lists = _best(offered.selectExpr("doc", "member AS other", "score"), limit).withColumnRenamed("doc", "kind")
-    return join_lookup(members, checkpoint(lists), ["kind"]).select("doc", "other", "score")
+    return join_lookup(_of_seeds(members, seeds), checkpoint(lists), ["kind"]).select("doc", "other", "score")
 
 
 def _within_reach(weights: DataFrame, limit: int) -> DataFrame:
-    """The pairs whose dot product can reach the first document's `floor` and its `limit` best.
+    """The pairs whose dot product can reach the first document's `floor`, if it has one, and its `limit` best.
 
     From their rarest shared term on, two documents score at most the product of their remaining norms. So a
     term's postings are banded by that norm, and a document visits only the bands that are high enough.
@@ -169,8 +205,9 @@ def _within_reach(weights: DataFrame, limit: int) -> DataFrame:
     weights = checkpoint(derive(derive(weights, rest=rest), band=f"floor(rest * {_NORM_BANDS})"))
 
     champions = top_per_group(weights, ["term"], [F.desc("weight"), "doc"], limit + 1)
-    assured = _best(_accumulate(weights, champions, limit), limit).where(f"rank_no = {limit}").select("doc", "score")
-    probes = weights.join(assured, "doc", "left").selectExpr(
+    asking = weights.where("floor IS NOT NULL")
+    assured = _best(_accumulate(asking, champions, limit), limit).where(f"rank_no = {limit}").select("doc", "score")
+    probes = asking.join(assured, "doc", "left").selectExpr(
         "doc", "term", f"(greatest(floor, score) - {_SLACK}) / rest AS needed"
     )
     bands = checkpoint(weights.groupBy("term", "band").agg(F.max("rest").alias("highest")))
