@@ -1,9 +1,12 @@
 """Jobs with other settings than their defaults."""
 
+from itertools import product
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.support import read_pandas
+from tests.support import read_pandas, read_report, write_rows
 from tillsight.plans import churn, clusters, diagnosis_tuning, exploration, films, profiles, rankings, retail
 from tillsight.sources.schemas import SCHEMAS
 
@@ -65,6 +68,36 @@ def test_a_validation_curve_of_another_model_and_metric(spark, tiny_dir):
     assert stiff.train_recall == 0 and free.validation_recall > 0.3
 
 
-def test_churn_grid_search_of_another_model(spark, tiny_dir):
-    found = churn.churn_grid_search(spark, tiny_dir, model="bayes", folds=2).toPandas()
-    assert list(found.smoothing) == list(churn.GRIDS["bayes"]["smoothing"]) and found.is_best.sum() == 1
+@pytest.mark.parametrize("model", ["bayes", "logistic", "svm"])
+def test_churn_grid_search_of_another_model(spark, tiny_dir, model):
+    assert churn.GRIDS.keys() == churn.CONTENDERS.keys()
+    found, grid = churn.churn_grid_search(spark, tiny_dir, model=model, folds=2), churn.GRIDS[model]
+    assert list(map(tuple, found.select(*grid).collect())) == list(product(*grid.values()))
+    assert found.where("is_best").count() == 1
+
+
+def test_a_backtest_forecasts_from_the_earlier_lines_alone(spark, data_dir, tmp_path):
+    lines = read_pandas(data_dir, "invoice_lines").dropna().query("quantity > 0 and price > 0")
+    lines = lines[~lines.invoice.str.contains("C")].astype({"customer_id": int})
+    is_late = lines.invoice_date >= lines.invoice_date.max().normalize() - np.timedelta64(83, "D")
+    earlier = write_rows(tmp_path, "invoice_lines", lines[~is_late].to_dict("records"))
+    forecast = retail.retail_cltv_forecast(spark, earlier).toPandas().set_index("customer_id").sort_index()
+    later = lines[is_late].eval("spend = quantity * price").groupby("customer_id")
+
+    found = retail.cltv_forecast_backtest(spark, data_dir, str(tmp_path / "out")).toPandas()
+    found = found.set_index("customer_id").sort_index()
+    assert found.frequency.equals(forecast.frequency)
+    np.testing.assert_allclose(found.predicted_spend, forecast.purchases_3_month * forecast.expected_value, rtol=1e-6)
+    np.testing.assert_allclose(found.actual_purchases, later.invoice.nunique().reindex(found.index, fill_value=0))
+    np.testing.assert_allclose(found.actual_spend, later.spend.sum().reindex(found.index, fill_value=0))
+    errors = read_report(tmp_path / "out/errors").set_index("measure")
+    assert errors.mae["purchases"] == pytest.approx((found.predicted_purchases - found.actual_purchases).abs().mean())
+
+
+def test_the_last_snapshot_has_todays_scores_under_any_segment_map(spark, tiny_dir, tmp_path):
+    retail.rfm_segment_migration(spark, tiny_dir, str(tmp_path), segments=[("5(.)", "fresh_$1"), ("..", "other")])
+    snapshots = pd.read_parquet(tmp_path / "snapshots")
+    last = snapshots[snapshots.month_start == snapshots.month_start.max()].sort_values("customer_id")
+    today = retail.retail_rfm_segments(spark, tiny_dir).drop("segment").toPandas().sort_values("customer_id")
+    assert last[today.columns].values.tolist() == today.values.tolist()
+    assert last.segment.tolist() == [f"fresh_{f}" if r == 5 else "other" for r, f in zip(last.r_score, last.f_score)]

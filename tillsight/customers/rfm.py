@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillsight.customers.shoppers import with_combined_totals, with_parsed_dates
 from tillsight.customers.transactions import analysis_date
+from tillsight.features.cleaning import recode_patterns
 from tillsight.functions.dates import elapsed_days
-from tillsight.functions.sql_text import derive, first_match, listed, literal, named
+from tillsight.functions.sql_text import derive, listed, literal, named
 from tillsight.functions.text import contains_any
 from tillsight.operators.ordering import row_numbers
 from tillsight.operators.quantiles import QUINTILES, bin_by_edges, exact_quantiles
@@ -19,19 +20,19 @@ from tillsight.runtime import checkpoint, together
 
 MEASURES = ("recency", "frequency", "monetary")
 
-# The recency scores and frequency scores of each segment, in the spelling that marketing exports rely on.
-SEGMENTS = {
-    "hibernating": ((1, 2), (1, 2)),
-    "at_Risk": ((1, 2), (3, 4)),
-    "cant_loose": ((1, 2), (5,)),
-    "about_to_sleep": ((3,), (1, 2)),
-    "need_attention": ((3,), (3,)),
-    "loyal_customers": ((3, 4), (4, 5)),
-    "promising": ((4,), (1,)),
-    "new_customers": ((5,), (1,)),
-    "potential_loyalists": ((4, 5), (2, 3)),
-    "champions": ((5,), (4, 5)),
-}
+# The recency and frequency digits of each segment, in the spelling that marketing exports rely on.
+SEGMENTS = (
+    ("[12][12]", "hibernating"),
+    ("[12][34]", "at_Risk"),
+    ("[12]5", "cant_loose"),
+    ("3[12]", "about_to_sleep"),
+    ("33", "need_attention"),
+    ("[34][45]", "loyal_customers"),
+    ("41", "promising"),
+    ("51", "new_customers"),
+    ("[45][23]", "potential_loyalists"),
+    ("5[45]", "champions"),
+)
 
 
 class Audience(TypedDict):
@@ -79,12 +80,14 @@ def with_segments(measures: DataFrame, key: str) -> DataFrame:
         f_score=bin_by_edges("_rank", rank_edges, range(1, 6)),
         m_score=bin_by_edges("monetary", edges["monetary"], range(1, 6)),
     )
-    segment = first_match(
-        (f"r_score IN ({listed(recency)}) AND f_score IN ({listed(frequency)})", name)
-        for name, (recency, frequency) in SEGMENTS.items()
-    )
     code = "concat(string(r_score), string(f_score), string(m_score))"
-    return derive(scored, rfm_score=code, segment=segment).drop("_rank")
+    return with_segment_names(derive(scored, rfm_score=code).drop("_rank"))
+
+
+def with_segment_names(scored: DataFrame, segments: Sequence[tuple[str, str]] = SEGMENTS) -> DataFrame:
+    """Add `segment`: the digits of `r_score` and `f_score`, recoded by the first of the patterns that matches."""
+    digits = derive(scored, segment="concat(string(r_score), string(f_score))")
+    return recode_patterns(["segment"], segments).transform(digits)
 
 
 def audience_members(segmented: DataFrame, audiences: Mapping[str, Audience]) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.customers.history import monthly_segments, segment_moves
 from tillsight.customers.likelihood import fit_report
 from tillsight.customers.purchase_model import calibration, fit_purchase_model
-from tillsight.customers.rfm import MEASURES, measures_from_totals, with_segments
+from tillsight.customers.rfm import MEASURES, SEGMENTS, measures_from_totals, with_segments
 from tillsight.customers.spend_model import fit_spend_model
 from tillsight.customers.transactions import (
     capped_lines,
@@ -70,6 +73,20 @@ def retail_rfm_segments(
     return customers
 
 
+@job
+def rfm_segment_migration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, segments: Sequence[tuple[str, str]] = SEGMENTS
+) -> DataFrame:
+    """How many customers moved from each segment to each other, month by month, to see who is won and who is lost.
+
+    Every month is scored only on the lines up to its end. `segments` lists patterns for the recency and frequency
+    digits, each with its name. The table `snapshots` holds every month's customers with their scores and segment.
+    """
+    snapshots = checkpoint(monthly_segments(valid_lines(_lines(spark, data_dir)), segments))
+    publish(spark, out_dir, tables={"snapshots": snapshots.drop("next_start")})
+    return segment_moves(snapshots)
+
+
 @job
 def retail_cltv_historical(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, profit_rate: float = 0.10
@@ -155,6 +172,38 @@ def retail_cltv_forecast(
     return customers
 
 
+@job
+def cltv_forecast_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, weeks: int = 12
+) -> DataFrame:
+    """Each repeat customer's purchases and spend in the last `weeks`, beside a forecast that has not seen them.
+
+    Reports both models as `fits`, and the totals and mean absolute errors as `errors`.
+    """
+    lines, time = valid_lines(_lines(spark, data_dir), priced_only=True), F.col("invoice_date")
+    first_day = lines.selectExpr(f"string(date_sub(date(max(invoice_date)), {7 * weeks - 1:d}))").first()[0]
+    start = F.lit(first_day).cast("timestamp_ntz")
+    forecast, later = together(
+        spark,
+        lambda: forecast_value(histories_from_lines(lines.where(time < start)), 1, {"predicted_purchases": weeks}),
+        lambda: checkpoint(customer_totals(lines.where(time >= start))),
+    )
+    compared = forecast.customers.join(later, "customer_id", "left").selectExpr(
+        "customer_id",
+        "frequency",
+        "predicted_purchases",
+        "coalesce(invoices, 0) AS actual_purchases",
+        "predicted_purchases * expected_value AS predicted_spend",
+        "coalesce(unrounded_spend, 0) AS actual_spend",
+    )
+    sides = ", ".join(f"'{name}', predicted_{name}, double(actual_{name})" for name in ("purchases", "spend"))
+    figures = named(predicted="sum(predicted)", actual="sum(actual)", mae="avg(abs(predicted - actual))")
+    errors = compared.selectExpr(f"stack(2, {sides}) AS (measure, predicted, actual)").groupBy("measure").agg(*figures)
+    fits = fit_report(spark, purchases=forecast.purchase_fit, spend=forecast.spend_fit)
+    publish(spark, out_dir, csv={"fits": fits, "errors": errors})
+    return compared
+
+
 @job
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size, and the spread of its recency, frequency, spend and historical lifetime value."""

@@ -7,9 +7,9 @@ WHERE description IS NOT NULL AND price IS NOT NULL AND customer_id IS NOT NULL
 PRICED_LINES = f"{VALID_LINES} AND price > 0"
 
 
-def edges_below(value: str, parts: int) -> str:
+def edges_below(value: str, parts: int, window: str = "") -> str:
     """How many of the quantiles that cut all rows into `parts` lie strictly below the row's value."""
-    edges = (f"quantile_cont({value}::DOUBLE, {step / parts}) OVER ()" for step in range(1, parts))
+    edges = (f"quantile_cont({value}::DOUBLE, {step / parts}) OVER ({window})" for step in range(1, parts))
     return f"({' + '.join(f'({edge} < {value} - 1e-13 * abs({value}))::INT' for edge in edges)})"
 
 
@@ -25,7 +25,7 @@ def capped(value: str, lower: float, upper: float, among: str = "TRUE") -> str:
     return f"CASE WHEN {value} IS NOT NULL THEN least(greatest({value}::DOUBLE, {floor}), {ceiling}) END"
 
 
-def segmented(measures: str, key: str) -> str:
+def segmented(measures: str, key: str, window: str = "") -> str:
     """The query `measures` with the three scores and the segment."""
     return f"""
     SELECT *, CASE
@@ -40,9 +40,9 @@ def segmented(measures: str, key: str) -> str:
         WHEN concat(r_score, f_score) ~ '[45][23]' THEN 'potential_loyalists'
         WHEN concat(r_score, f_score) ~ '5[45]' THEN 'champions' END AS segment
     FROM (
-        SELECT * EXCLUDE (place), 5 - {edges_below("recency", 5)} AS r_score,
-            1 + {edges_below("place", 5)} AS f_score, 1 + {edges_below("monetary", 5)} AS m_score
-        FROM (SELECT *, row_number() OVER (ORDER BY frequency, {key}) AS place FROM ({measures})))"""
+        SELECT * EXCLUDE (place), 5 - {edges_below("recency", 5, window)} AS r_score,
+            1 + {edges_below("place", 5, window)} AS f_score, 1 + {edges_below("monetary", 5, window)} AS m_score
+        FROM (SELECT *, row_number() OVER ({window} ORDER BY frequency, {key}) AS place FROM ({measures})))"""
 
 
 RETAIL_CLEAN_LINES = f"""
@@ -59,6 +59,28 @@ RETAIL_RFM_SEGMENTS = segmented(
     "customer_id",
 )
 
+_MONTHS = f"""
+SELECT date_trunc('month', invoice_date)::DATE AS month_start, (max(invoice_date)::DATE + 2)::TIMESTAMP AS as_of,
+    row_number() OVER (ORDER BY month_start) AS month_no
+FROM ({VALID_LINES}) GROUP BY month_start"""
+
+_SNAPSHOTS = segmented(
+    f"""SELECT month_no, customer_id, date_sub('day', max(invoice_date), max(as_of)) AS recency,
+        count(DISTINCT invoice) AS frequency, round(sum(quantity * price), 2) AS monetary
+    FROM ({_MONTHS}) JOIN ({VALID_LINES}) ON date_trunc('month', invoice_date) <= month_start
+    GROUP BY month_no, customer_id HAVING monetary > 0""",
+    "customer_id",
+    "PARTITION BY month_no",
+)
+
+RFM_SEGMENT_MIGRATION = f"""
+WITH snapshots AS MATERIALIZED ({_SNAPSHOTS})
+SELECT month_start, coalesce(a.segment, 'none') AS from_segment, coalesce(b.segment, 'none') AS to_segment,
+    count(*) AS customers, count(*) / sum(count(*)) OVER (PARTITION BY month_start, from_segment) AS share
+FROM (SELECT * REPLACE (month_no + 1 AS month_no) FROM snapshots) a
+    FULL JOIN snapshots b USING (month_no, customer_id) JOIN ({_MONTHS}) USING (month_no)
+GROUP BY month_start, from_segment, to_segment"""
+
 RETAIL_CLTV_HISTORICAL = f"""
 WITH totals AS (
     SELECT customer_id, count(DISTINCT invoice) AS total_transaction, sum(quantity)::BIGINT AS total_unit,
