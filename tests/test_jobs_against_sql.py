@@ -1,24 +1,40 @@
 """Every job that SQL can restate gives the same table as that SQL, by a plan that scales."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_table, run_sql, sql_for
 from tillsight.plans.catalog import all_jobs
+from tillsight.runtime import checkpoint
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_for(job)}
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
+
+@pytest.fixture
+def explained_checkpoints(spark, monkeypatch):
+    """Prints the plan of every checkpoint, which the plan of a result no longer shows."""
+    frames = type(spark.range(0))
+    original = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda frame: frame.explain() or original(frame))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, data_dir, capsys, name):
+def test_job_matches_its_sql(spark, data_dir, capsys, explained_checkpoints, name):
     result = JOBS[name](spark, data_dir)
     expected = run_sql(data_dir, sql_for(JOBS[name]))
     assert len(expected) > 0
     assert_same_table(result, expected)
 
     result.explain()
-    plan = capsys.readouterr().out
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    assert not UNSCALABLE.search(capsys.readouterr().out)
+
+
+def test_the_plan_check_sees_behind_a_checkpoint(spark, capsys, explained_checkpoints):
+    checkpoint(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert UNSCALABLE.search(capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("other", [{"a": [1], "b": [0.5001]}, {"a": [1], "b": [None]}, {"a": [1, 1], "b": [0.5, 0.5]}])
