@@ -6,15 +6,19 @@ import argparse
 import inspect
 import json
 import shlex
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from tillsight.plans.catalog import all_jobs
 from tillsight.session import build_session
 from tillsight.sources.outputs import write_table
 from tillsight.sources.schemas import SCHEMAS
 from tillsight.sources.tables import import_csv
 
+Job = Callable[..., DataFrame]
+
 
 def _setting(text: str) -> tuple[str, Any]:
     name, separator, value = text.partition("=")
@@ -26,32 +30,26 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _job_name(name: str) -> str:
-    if name not in all_jobs():
-        raise argparse.ArgumentTypeError(f"unknown job {name!r}; see `tillsight list`")
-    return name
-
-
-def _default_settings(job: str) -> dict[str, Any]:
-    parameters = inspect.signature(all_jobs()[job]).parameters.values()
+def _default_settings(job: Job) -> dict[str, Any]:
+    parameters = inspect.signature(job).parameters.values()
     return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
 
 
-def _list(_: argparse.Namespace) -> None:
-    for name, function in all_jobs().items():
+def _list(options: argparse.Namespace) -> None:
+    for name, function in options.jobs.items():
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
 def _describe(options: argparse.Namespace) -> None:
-    print(inspect.getdoc(all_jobs()[options.job]), end="\n\n")
-    for name, value in _default_settings(options.job).items():
+    print(inspect.getdoc(options.jobs[options.job]), end="\n\n")
+    for name, value in _default_settings(options.jobs[options.job]).items():
         print("--set", shlex.quote(f"{name}={json.dumps(value)}"))
 
 
 def _run(options: argparse.Namespace) -> None:
-    function, settings = all_jobs()[options.job], dict(options.set)
-    if unknown := sorted(set(settings) - set(_default_settings(options.job))):
-        raise SystemExit(f"{options.job} has no setting {', '.join(unknown)}; see `tillsight describe {options.job}`")
+    function, settings = options.jobs[options.job], dict(options.set)
+    if unknown := sorted(set(settings) - set(_default_settings(function))):
+        raise SystemExit(f"{options.job} has no setting {', '.join(unknown)}; see `describe {options.job}`")
     if "out_dir" in inspect.signature(function).parameters:
         settings["out_dir"] = options.out
     write_table(function(build_session(options.job), options.data, **settings), f"{options.out}/result")
@@ -61,18 +59,20 @@ def _import(options: argparse.Namespace) -> None:
     import_csv(build_session("import"), options.csv, options.data, options.table, options.separator)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the command line for some `jobs`, by default those of `plans`."""
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="tillsight", description="Customer and product analytics on Spark.")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="show all jobs").set_defaults(action=_list)
 
     describe = commands.add_parser("describe", help="show what a job does and which settings it has")
-    describe.add_argument("job", type=_job_name)
+    describe.add_argument("job", choices=jobs, metavar="job")
     describe.set_defaults(action=_describe)
 
     run = commands.add_parser("run", help="run a job and write its result to OUT/result")
-    run.add_argument("job", type=_job_name)
+    run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     run.add_argument("--out", required=True, help="the folder for the result, reports and models")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="JSON or text")
