@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tests.support import assert_same_table, read_report, rows_of, run_sql, sql_for, write_rows
+from tests.support import assert_same_table, read_pandas, read_report, rows_of, run_sql, sql_for, write_rows
 from tillsight.functions.sql_text import derive
 from tillsight.models.storage import load_model
 from tillsight.plans import baskets, films
