@@ -25,7 +25,8 @@ LAYOUTS = {
     '<section id="comments">{comments}</section></main><aside><p>{filler}</p></aside><footer>{filler}</footer>',
     "classes": '<div id="header">Site{menu}</div><div class="cookieNotice"><p>{filler}</p></div><div class="page">'
     '<div class="post">{article}</div><div class="comment-list">{comments}</div></div><div id=footer>{filler}</div>',
-    "no hints": "<div>{menu}</div><div><div>{article}</div></div><div>{menu}</div><div><div>All rights kept</div></div>",
+    "no hints": "<div>{menu}</div><div><div>{article}</div></div><div>{menu}</div>"
+    "<div><div>All rights kept</div></div>",
     "table": "<table><tr><td>{menu}<td>{article}<td>{menu}</table>",
     "wrapped": '<form><div class="wrap has-sidebar"><nav>{menu}</nav><div>{article}</div></div></form>',
     "unclosed menu": "<nav>{menu}<article>{article}</article><footer>{filler}",
