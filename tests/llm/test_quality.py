@@ -12,7 +12,7 @@ from tests.support import area_under_roc, read_pandas, rows_of
 from tillsight.llm import kneser_ney
 from tillsight.llm.jobs import document_quality
 from tillsight.llm.kneser_ney import estimate_discounts, fit_kneser_ney, score_documents
-from tillsight.llm.ngram_counts import Vocabulary, pack_block, unpack_block
+from tillsight.llm.ngram_counts import pack_block, unpack_block
 from tillsight.llm.quality import classify_quality
 
 END, UNKNOWN = " end", " unknown"
@@ -83,7 +83,7 @@ def test_sharded_perplexities_equal_the_plain_model(as_if_huge, table, monkeypat
     repeated = sum(n > 1 for texts in training.values() for n in Counter(" ".join(texts).split()).values())
     limit = repeated + 3 if pools_rare_words else 10_000
     model = fit_kneser_ney(table(rows, DOCUMENTS).repartition(3), limit, shard_trigrams=800)
-    assert Vocabulary(*model.vocabulary.value).shards_of(np.array([4]))[1] >= 2
+    assert model.vocabulary().shards_of(np.array([4]))[1] >= 2
 
     texts = [skewed(seed, 1 + seed * 5) for seed in range(20, 38)] + [training["aa"][0], "never seen", "the " * 50]
     asked = table([document(1, text, lang) for text in texts for lang in training], DOCUMENTS).repartition(2)

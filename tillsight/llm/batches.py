@@ -5,17 +5,20 @@ A ragged array is a flat array with `bounds`: item i owns the positions from bou
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 4 << 20
 
+Built = TypeVar("Built")
+
 
 class Words(NamedTuple):
     """The words of some texts: each `distinct` one once, and the texts as a ragged array of `codes` into them."""
@@ -25,6 +28,20 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def ship(spark: SparkSession, build: Callable[..., Built], *parts) -> Callable[[], Built]:
+    """A function that gives a task `build(*parts)`. Only the parts are broadcast, and each worker builds once."""
+    shipped = spark.sparkContext.broadcast({"parts": parts})
+
+    def built() -> Built:
+        # A worker keeps a broadcast value between its tasks.
+        kept = shipped.value
+        if "built" not in kept:
+            kept["built"] = build(*kept["parts"])
+        return kept["built"]
+
+    return built
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of items with the given sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import look_up, owners, run_bounds, segment_sums, text_chunks
+from tillsight.llm.batches import look_up, owners, run_bounds, segment_sums, ship, text_chunks
 from tillsight.llm.ngram_counts import (
     WORD_BITS,
     WORD_MASK,
@@ -47,8 +46,9 @@ class NgramModel:
 
     languages: list[str]
     blocks: DataFrame
-    vocabulary: Broadcast
-    unigrams: Broadcast
+    shards: int
+    vocabulary: Callable[[], Vocabulary]
+    unigrams: Callable[[], np.ndarray]
     discounts: dict[int, np.ndarray]
 
 
@@ -85,20 +85,14 @@ def fit_kneser_ney(trusted: DataFrame, max_words: int = 2_000_000, shard_trigram
     only thing that the model bounds: if all languages together have more than `max_words`, the rarest are pooled.
     """
     trusted = trusted.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(has_words("text"))
-    languages, context = list(language_sizes(trusted)), trusted.sparkSession.sparkContext
+    languages = list(language_sizes(trusted))
     texts = trusted.select(language_number(languages).alias("language"), "text").where("language >= 0")
-    vocabulary = fit_vocabulary(texts, max(len(languages), 1), max_words, shard_trigrams)
-    shipped = context.broadcast(tuple(vocabulary))
-    blocks, rare = count_ngrams(texts, shipped)
+    vocabulary, shards = fit_vocabulary(texts, max(len(languages), 1), max_words, shard_trigrams)
+    blocks, rare = count_ngrams(texts, vocabulary, len(languages), shards)
     discounts = {level: estimate_discounts(counts) for level, counts in rare.items()}
-
-    # The context of a unigram is its language, below which all words of the language are equally likely.
-    unigrams = vocabulary.languages.astype(np.int64) << WORD_BITS | np.arange(len(vocabulary.languages))
-    words, counts = sum_blocks(blocks.where("level = 1").toArrow()["block"])
-    order = np.argsort(unigrams[words])
-    level = _Level(unigrams[words][order], counts[order], discounts[1], vocabulary)
-    chances = level.interpolate(unigrams, 1 / np.bincount(vocabulary.languages)[vocabulary.languages])
-    return NgramModel(languages, blocks.where("level > 1"), shipped, context.broadcast(chances), discounts)
+    packed = blocks.where("level = 1").select("block").toArrow()["block"].to_pylist()
+    unigrams = ship(trusted.sparkSession, lambda parts: _unigram_chances(parts, discounts[1], vocabulary()), packed)
+    return NgramModel(languages, blocks.where("level > 1"), shards, vocabulary, unigrams, discounts)
 
 
 def score_documents(documents: DataFrame, model: NgramModel, waves: int = 3) -> DataFrame:
@@ -113,15 +107,15 @@ def score_documents(documents: DataFrame, model: NgramModel, waves: int = 3) ->
     are scored like any others, and an empty table gives an empty result. Other columns are kept, except one named
     `perplexity`.
     """
-    rows = checkpoint(wrap(documents, key=_key(), size=F.octet_length("text")).withColumn("row", _without_text()))
+    rows = wrap(documents, key=_key(), size=F.octet_length("text"))
+    rows = checkpoint(rows.withColumn("row", F.col("row").dropFields("text")))
     size, count = rows.selectExpr("coalesce(sum(size), 0)", "count(*)").first()
-    shards = Vocabulary(*model.vocabulary.value).shards
-    copies = max(math.ceil(max(size / shards / TEXT_BYTES_PER_TILE, count / DOCUMENTS_PER_TILE) / waves), 1)
+    copies = max(math.ceil(max(size / model.shards / TEXT_BYTES_PER_TILE, count / DOCUMENTS_PER_TILE) / waves), 1)
 
     texts = documents.select(_key().alias("key"), language_number(model.languages).alias("language"), "text")
     texts = texts.where((F.col("language") >= 0) & has_words("text"))
     parts = (texts.where(F.pmod("key", F.lit(waves)) == wave) for wave in range(waves))
-    sums = union_all([checkpoint(_surprise(part, model, shards, copies), free_shuffles=True) for part in parts])
+    sums = union_all([checkpoint(_surprise(part, model, copies), free_shuffles=True) for part in parts])
     scores = checkpoint(sums.groupBy("key").agg(F.expr(f"exp(sum(surprise) / sum(tokens) / {_UNITS}) AS perplexity")))
     return unwrap(join_lookup(rows, scores, ["key"], "left"), {"perplexity": F.col("perplexity")})
 
@@ -130,25 +124,32 @@ def _key() -> Column:
     return F.xxhash64("doc_id", "lang", "text")
 
 
-def _without_text() -> Column:
-    return F.col("row").dropFields("text")
+def _unigram_chances(blocks: list[bytes], discounts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Every word's probability without a context, interpolated with all words of its language being equally likely."""
+    counts, languages = np.zeros(len(vocabulary.languages), dtype=np.int32), vocabulary.languages
+    for block in blocks:
+        words, found = unpack_block(block, 1)
+        counts[words] = found
+    taken = np.where(counts > 0, discounts[languages, np.clip(counts, 1, 3) - 1], 0)
+    share = np.bincount(languages, taken) / np.bincount(languages)
+    return (counts - taken + share[languages]) / np.maximum(np.bincount(languages, counts), 1)[languages]
 
 
-def _surprise(texts: DataFrame, model: NgramModel, shards: int, copies: int) -> DataFrame:
+def _surprise(texts: DataFrame, model: NgramModel, copies: int) -> DataFrame:
     """Per `key`, the negative log probability of the text and the number of `tokens` that it is made of."""
-    shipped, unigrams, discounts = model.vocabulary, model.unigrams, model.discounts
+    vocabulary, unigrams, discounts = model.vocabulary, model.unigrams, model.discounts
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_questions(chunk, Vocabulary(*shipped.value)) for chunk in text_chunks(batches))
+        return (_questions(chunk, vocabulary()) for chunk in text_chunks(batches))
 
     def answer(questions: pa.Table, blocks: pa.Table) -> pa.Table:
-        return _answers(questions, blocks, Vocabulary(*shipped.value), unigrams.value, discounts)
+        return _answers(questions, blocks, vocabulary(), unigrams(), discounts)
 
     questions = texts.mapInArrow(ask, "origin long, shard long, keys binary, block binary")
     questions = questions.withColumn("copy", F.pmod(F.xxhash64("origin"), F.lit(copies)))
     blocks = model.blocks.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS copy")
-    tile = ["shard", "copy"]
-    questions, blocks = (side.repartition(2 * shards * copies, *tile).groupBy(*tile) for side in (questions, blocks))
+    tile, tasks = ["shard", "copy"], 2 * model.shards * copies
+    questions, blocks = (side.repartition(tasks, *tile).groupBy(*tile) for side in (questions, blocks))
     answers = questions.cogroup(blocks).applyInArrow(answer, "origin long, sums binary")
     return answers.groupBy("origin").applyInArrow(_add_answers, "key long, surprise long, tokens long")
 
@@ -177,14 +178,14 @@ def _answers(
         for level in (2, 3)
     )
     # The unknown word stands for all that were left out and one more, which share its probability.
-    sharers = np.ones(len(unigrams))
-    sharers[1 : 2 * len(vocabulary.left_out) : 2] += vocabulary.left_out
+    sharers = np.ones(2 * len(vocabulary.left_out) + 1)
+    sharers[1::2] += vocabulary.left_out
     sums = []
     for keys, block in zip(questions["keys"], questions["block"]):
         grams, documents, uses = unpack_block(block.as_py(), 2)
         words = grams & WORD_MASK
         chances = bigrams.interpolate(grams >> 2 * WORD_BITS << WORD_BITS | words, unigrams[words])
-        surprise = np.rint(-np.log(trigrams.interpolate(grams, chances) / sharers[words]) * _UNITS)
+        surprise = np.rint(-np.log(trigrams.interpolate(grams, chances) / sharers.take(words, mode="clip")) * _UNITS)
         totals = (np.bincount(documents, values).astype(np.int64) for values in (surprise * uses, uses))
         sums.append(np.column_stack([np.frombuffer(keys.as_py(), np.int64), *totals]).tobytes())
     return pa.table({"origin": questions["origin"], "sums": pa.array(sums, pa.binary())})

@@ -8,14 +8,13 @@ travel between tasks as sorted, compressed blocks, at about a quarter of the siz
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +28,11 @@ from tillsight.llm.batches import (
     run_bounds,
     scramble,
     segment_sums,
+    ship,
     split_words,
     text_chunks,
 )
+from tillsight.operators.reshape import union_all
 from tillsight.runtime import checkpoint, task_count
 
 WORD_BITS = 21
@@ -39,27 +40,26 @@ WORD_MASK = (1 << WORD_BITS) - 1
 RARE_COUNTS = 4
 
 _SMALLEST_SHARD = 100_000
-_BLOCKS = pa.schema({"level": pa.int32(), "shard": pa.int64(), "block": pa.binary(), "rare": pa.list_(pa.int64())})
-_BLOCKS_DDL = "level int, shard long, block binary, rare array<long>"
+_BLOCKS = pa.schema({"level": pa.int32(), "shard": pa.int64(), "block": pa.binary()})
+_BLOCKS_DDL = "level int, shard long, block binary"
 
 
-class Vocabulary(NamedTuple):
+class Vocabulary:
     """Numbers for the words of all languages. Language l has 2l for the ends of a text and 2l + 1 for unknown words.
 
     Each word owns as many places, from `starts`, as it had uses, and every `shard_size` places are a shard. The
     trigrams around a word are spread over its places by the word before it, so even the commonest word is split.
-    """
 
-    keys: np.ndarray
-    numbers: np.ndarray
-    languages: np.ndarray
-    left_out: np.ndarray
-    starts: np.ndarray
-    shard_size: int
+    It is made from the `keys` of the real words in the order of their numbers, and from the `runs` of numbers that
+    have the same language and uses, each as a row of language, uses and length.
+    """
 
-    @property
-    def shards(self) -> int:
-        return math.ceil(self.starts[-1] / self.shard_size)
+    def __init__(self, keys: np.ndarray, runs: np.ndarray, left_out: np.ndarray, shards: int):
+        order, (languages, uses, lengths) = np.argsort(keys), runs.T
+        self.keys, self.numbers = keys[order], (order + 2 * len(left_out)).astype(np.int32)
+        self.languages, self.left_out = np.repeat(languages.astype(np.int16), lengths), left_out
+        self.starts = bounds_of(np.repeat(uses, lengths))
+        self.shards, self.shard_size = shards, math.ceil(self.starts[-1] / shards)
 
     def trigrams(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The trigram that ends in each word of each `text` in its `language`, and in its end, as a ragged array."""
@@ -133,52 +133,57 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(shards[order[start]]), order[start:stop]) for start, stop in pairwise(run_bounds(shards[order])))
 
 
-def fit_vocabulary(texts: DataFrame, languages: int, max_words: int, shard_size: int) -> Vocabulary:
-    """Number the words of `text` by `language`, commonest first. Beyond `max_words`, the rarest count as unknown."""
+def fit_vocabulary(
+    texts: DataFrame, languages: int, max_words: int, shard_size: int
+) -> tuple[Callable[[], Vocabulary], int]:
+    """Number the words of `text` by `language`, commonest first. Beyond `max_words`, the rarest count as unknown.
+
+    Returns the shipped vocabulary, which takes eight bytes a word, and its number of shards.
+    """
     if max_words + 2 * languages > WORD_MASK:
         raise ValueError(f"A vocabulary holds fewer than {WORD_MASK - 2 * languages} words.")
     uses = texts.mapInArrow(_count_words, "language long, key long, uses long")
     words = checkpoint(uses.groupBy("language", "key").agg(F.sum("uses").alias("uses")), free_shuffles=True)
     # A language with n uses in all has fewer than sqrt(2n) different numbers of uses.
     language, uses, types = (each.to_numpy() for each in words.groupBy("language", "uses").count().toArrow().columns)
-    commonest = np.argsort(-uses)
+    commonest = np.lexsort([language, -uses])
     rarest = uses[commonest][np.cumsum(types[commonest]) > max_words].max(initial=0) + 1
     left_out = np.bincount(language, types * (uses < rarest), languages)
     # New text has about as many unknown words as the training text has words that it used only once.
     unknown = np.bincount(language, types * uses * (uses < max(rarest, 2)), languages)
 
-    kept = words.where(F.col("uses") >= int(rarest)).toArrow().sort_by([("uses", "descending"), ("key", "ascending")])
-    language, keys, uses = (each.to_numpy() for each in kept.columns)
-    starts = bounds_of(np.concatenate([np.repeat(unknown.astype(np.int64) + 1, 2), uses]))
-    shards, order = task_count(texts.sparkSession, starts[-1], _SMALLEST_SHARD, shard_size), np.argsort(keys)
-    language = np.concatenate([np.repeat(np.arange(languages), 2), language]).astype(np.int16)
-    return Vocabulary(keys[order], order + 2 * languages, language, left_out, starts, math.ceil(starts[-1] / shards))
+    special = [(number // 2, unknown[number // 2] + 1, 1) for number in range(2 * languages)]
+    real = np.column_stack([language, uses, types])[commonest][uses[commonest] >= rarest]
+    runs = np.vstack([special, real]).astype(np.int64)
+    kept = words.where(F.col("uses") >= int(rarest)).orderBy(F.desc("uses"), "language", "key")
+    keys = kept.select("key").toArrow()["key"].to_numpy()
+    shards = task_count(texts.sparkSession, runs[:, 1] @ runs[:, 2], _SMALLEST_SHARD, shard_size)
+    return ship(texts.sparkSession, Vocabulary, keys, runs, left_out, shards), shards
 
 
-def count_ngrams(texts: DataFrame, shipped: Broadcast) -> Counts:
+def count_ngrams(texts: DataFrame, vocabulary: Callable[[], Vocabulary], languages: int, shards: int) -> Counts:
     """Count the trigrams of all texts, then for each bigram and unigram the different words that precede it.
 
-    `shipped` holds the fields of a `Vocabulary`. A bigram is stored in every shard that may have to back off to it.
+    A bigram is stored in every shard that may have to back off to it.
     """
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*shipped.value)
         for chunk in text_chunks(batches):
-            grams, counts = np.unique(vocabulary.trigrams(chunk)[0], return_counts=True)
-            yield from _partial_blocks(3, vocabulary.shard_of(grams), grams, counts).to_batches()
+            grams, counts = np.unique(vocabulary().trigrams(chunk)[0], return_counts=True)
+            yield _partial_blocks(3, vocabulary().shard_of(grams), grams, counts)
 
-    def merge(partial: pa.Table) -> pa.Table:
-        return _merge_shard(partial, Vocabulary(*shipped.value))
+    def count_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_shorter_blocks(vocabulary(), **row) for batch in batches for row in batch.to_pylist())
 
-    partial, levels = texts.mapInArrow(count_trigrams, _BLOCKS_DDL), []
-    for level in (3, 2, 1):
-        shards = partial.repartition(2 * Vocabulary(*shipped.value).shards, "shard").groupBy("shard")
-        merged = checkpoint(shards.applyInArrow(merge, _BLOCKS_DDL), free_shuffles=True)
-        levels.append(merged.where(F.col("level") == level))
-        partial = merged.where(F.col("level") < level)
-    blocks = levels[0].union(levels[1]).union(levels[2])
+    def merged(partial: DataFrame) -> DataFrame:
+        groups = partial.repartition(2 * shards, "shard").groupBy("shard")
+        sums = groups.applyInArrow(lambda rows: _merge_shard(rows, vocabulary()), f"{_BLOCKS_DDL}, rare array<long>")
+        return checkpoint(sums, free_shuffles=True)
 
-    rare = {level: np.zeros((len(Vocabulary(*shipped.value).left_out), RARE_COUNTS)) for level in (3, 2, 1)}
+    levels = [merged(texts.mapInArrow(count_trigrams, _BLOCKS_DDL))]
+    for _ in ("bigrams", "unigrams"):
+        levels.append(merged(levels[-1].drop("rare").mapInArrow(count_shorter, _BLOCKS_DDL)))
+    blocks, rare = union_all(levels), {level: np.zeros((languages, RARE_COUNTS)) for level in (3, 2, 1)}
     cells = blocks.select("level", F.posexplode("rare")).groupBy("level", "pos").sum("col")
     for level, place, count in cells.collect():
         rare[level].flat[place] = count
@@ -200,30 +205,35 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"language": np.full(len(keys), language), "key": keys, "uses": used[used > 0]})
 
 
-def _partial_blocks(level: int, shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _partial_blocks(level: int, shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     rows = [
         {"level": level, "shard": shard, "block": pack_block(grams[places], counts[places])}
         for shard, places in by_shard(shards)
     ]
-    return pa.Table.from_pylist(rows, _BLOCKS)
+    return pa.RecordBatch.from_pylist(rows, _BLOCKS)
+
+
+def _spoken_for(vocabulary: Vocabulary, level: int, shard: int, grams: np.ndarray) -> np.ndarray:
+    """Of the shards that share a bigram, the first speaks for it."""
+    return vocabulary.shards_of(grams >> WORD_BITS)[0] == shard if level == 2 else np.full(len(grams), True)
 
 
 def _merge_shard(partial: pa.Table, vocabulary: Vocabulary) -> pa.Table:
-    """Sum up a shard's blocks, and send each distinct n-gram on as one count for the next shorter one."""
     level, shard = partial["level"][0].as_py(), partial["shard"][0].as_py()
     grams, counts = sum_blocks(partial["block"])
-    # Of the shards that share a bigram, the first speaks for it.
-    own = vocabulary.shards_of(grams >> WORD_BITS)[0] == shard if level == 2 else np.full(len(grams), True)
-    is_rare = own & (counts <= RARE_COUNTS)
+    is_rare = _spoken_for(vocabulary, level, shard, grams) & (counts <= RARE_COUNTS)
     cells = vocabulary.languages[grams[is_rare] & WORD_MASK].astype(np.int64) * RARE_COUNTS + counts[is_rare] - 1
-    row = {"level": level, "shard": shard, "block": pack_block(grams, counts), "rare": np.bincount(cells)}
-    tables = [pa.Table.from_pylist([row], _BLOCKS)]
-    if level == 3:
-        bigrams, counts = np.unique(grams >> 2 * WORD_BITS << WORD_BITS | grams & WORD_MASK, return_counts=True)
-        first, spans = vocabulary.shards_of(bigrams >> WORD_BITS)
-        copies = owners(bounds_of(spans))
-        tables.append(_partial_blocks(2, ranges(first, spans), bigrams[copies], counts[copies]))
+    merged = pa.Table.from_pylist([{"level": level, "shard": shard, "block": pack_block(grams, counts)}], _BLOCKS)
+    return merged.append_column("rare", pa.array([np.bincount(cells)], pa.list_(pa.int64())))
+
+
+def _shorter_blocks(vocabulary: Vocabulary, level: int, shard: int, block: bytes) -> pa.RecordBatch:
+    """Each distinct n-gram of a merged block as one count for the next shorter one."""
+    grams, _ = unpack_block(block, 1)
     if level == 2:
-        unigrams, counts = np.unique(grams[own] & WORD_MASK, return_counts=True)
-        tables.append(_partial_blocks(1, unigrams % vocabulary.shards, unigrams, counts))
-    return pa.concat_tables(tables)
+        words, counts = np.unique(grams[_spoken_for(vocabulary, level, shard, grams)] & WORD_MASK, return_counts=True)
+        return _partial_blocks(1, words % vocabulary.shards, words, counts)
+    bigrams, counts = np.unique(grams >> 2 * WORD_BITS << WORD_BITS | grams & WORD_MASK, return_counts=True)
+    first, spans = vocabulary.shards_of(bigrams >> WORD_BITS)
+    copies = owners(bounds_of(spans))
+    return _partial_blocks(2, ranges(first, spans), bigrams[copies], counts[copies])

@@ -10,7 +10,7 @@ from tillsight.llm.tables import has_words
 from tillsight.operators.joins import broadcast_if_small
 from tillsight.operators.quantiles import grouped_quantiles
 from tillsight.operators.sampling import chance
-from tillsight.runtime import checkpoint, together
+from tillsight.runtime import checkpoint
 
 
 def classify_quality(
@@ -40,15 +40,12 @@ def classify_quality(
     model = fit_kneser_ney(rows.where("NOT held_out").join(trusted, "doc_id", "semi"))
     scored = checkpoint(score_documents(rows, model).join(trusted, "doc_id", "left").fillna(False, "trusted"))
 
-    def per_language(part: DataFrame, **levels: float) -> DataFrame:
-        # Only the model's languages, whose number is bounded, have perplexities.
-        return F.broadcast(checkpoint(grouped_quantiles(part, ["lang"], "perplexity", levels)))
-
-    thresholds, thirds = together(
-        documents.sparkSession,
-        lambda: per_language(scored.where("trusted AND held_out"), threshold=quantile),
-        lambda: per_language(scored, head=1 / 3, middle=2 / 3),
-    )
+    samples = scored.selectExpr("*", "explode(IF(trusted AND held_out, array('all', 'good'), array('all'))) AS sample")
+    levels = {"head": 1 / 3, "middle": 2 / 3, "threshold": quantile}
+    # Only the model's languages, whose number is bounded, have perplexities.
+    edges = F.broadcast(checkpoint(grouped_quantiles(samples, ["lang", "sample"], "perplexity", levels)))
+    thirds = edges.where("sample = 'all'").select("lang", "head", "middle")
+    thresholds = edges.where("sample = 'good'").select("lang", "threshold")
     return scored.join(thresholds, "lang", "left").join(thirds, "lang", "left").selectExpr(
         "doc_id",
         "lang",
