@@ -35,6 +35,13 @@ def test_the_encoder_agrees_with_the_tokenizer(file):
     agrees()
 
 
+def test_the_default_tokenizer_remembers_one_entry_for_all_forms_of_a_word():
+    encoder = Encoder(read_definition())
+    known = set(encoder._memory)
+    encoder.encode(pa.array(["Kori KORI!! kori, kori"]))
+    assert set(encoder._memory) - known <= {"kori", ","} <= set(encoder._memory)
+
+
 def split_by_hand(ids: list[int], separator: int) -> list[tuple]:
     found, start = [], 0
     for place, token in enumerate(ids):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Iterator
 from itertools import islice
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillsight.llm.batches import binary_column, bounds_of, segment_sums, split_words
+from tillsight.llm.batches import binary_column, bounds_of, ranges, segment_sums, ship, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
@@ -21,14 +23,15 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 2_000
-_PROBE = " It's  2024,\tsaid\nÉlodie.\x0b\x0c(OK)\r\n"
+_TRIAL = " It's  2024,\tsaid\nÉlodie.\x0b\x0c(OK)\r\n" + " ".join(f"Word{mark}{mark}" for mark in punctuation)
 
 
 class Encoder:
     """Encodes batches of texts to exactly the ids that the tokenizer gives without special tokens added.
 
-    A tokenizer that drops white space encodes each word on its own. Every distinct word is then encoded once
-    and remembered, which is many times faster on natural text. Other tokenizers see the whole texts.
+    A tokenizer that drops white space and case encodes each word, and the punctuation after it, on its own. Every
+    distinct one is then encoded once and remembered, which is many times faster on natural text. A trial text shows
+    whether a tokenizer is of that kind; all others see the whole texts.
     """
 
     def __init__(self, definition: str, specials_are_text: bool = False):
@@ -36,16 +39,24 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_are_text
-        self._by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
         self._memory: dict[str, bytes] = {}
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        trial = _TRIAL + "".join(f" {token} a{token}" for token in added)
+        self._is_by_word = self._encode_by_word(pa.array([trial]))[0].tolist() == self._ids(trial)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as a ragged array; a null text has none."""
-        if not self._by_word:
-            each = [np.array(self._ids(text or ""), ID_TYPE) for text in texts.to_pylist()]
-            return np.concatenate(each), bounds_of([len(ids) for ids in each])
+        if self._is_by_word:
+            return self._encode_by_word(texts)
+        each = [np.array(self._ids(text or ""), ID_TYPE) for text in texts.to_pylist()]
+        return np.concatenate(each), bounds_of([len(ids) for ids in each])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        spelled = self._spell(words.distinct.to_numpy(zero_copy_only=False))
+        parts = pa.concat_arrays(_stems_and_tails(words.distinct)).dictionary_encode()
+        both = self._spell(parts.dictionary.to_numpy(zero_copy_only=False)).take(parts.indices)
+        stems, tails = both[: len(words.distinct)], both[len(words.distinct) :]
+        spelled = pc.binary_join_element_wise(stems, tails, pa.scalar(b"", both.type))
         sizes = pc.binary_length(spelled).to_numpy().astype(np.int64) // ID_TYPE.itemsize
         bounds = bounds_of(segment_sums(sizes[words.codes], words.bounds))
         return np.frombuffer(spelled.take(words.codes).buffers()[2] or b"", ID_TYPE, bounds[-1]), bounds
@@ -56,18 +67,27 @@ class Encoder:
     def _spell(self, words: np.ndarray) -> pa.Array:
         """The ids of each word, as bytes."""
         spelled = list(map(self._memory.get, words))
-        unknown = (place for place, ids in enumerate(spelled) if ids is None)
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
-            new = words[places].tolist()
-            found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
-            as_bytes = binary_column(np.array(found.ids, ID_TYPE), bounds_of(sizes)).to_numpy(zero_copy_only=False)
-            for place, word, ids in zip(places, new, as_bytes):
-                spelled[place] = ids
-                if len(self._memory) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                    self._memory[word] = ids
+        unknown = [place for place, ids in enumerate(spelled) if ids is None]
+        new = words[unknown].tolist()
+        full_pipeline = self._through_all_steps(word for word in new if not (word.isascii() and word.isalpha()))
+        split = self._tokenizer.model.tokenize
+        for place, word in zip(unknown, new):
+            if word.isascii() and word.isalpha():
+                # There is nothing to normalise or to pre-split here, which is most of the tokenizer's work.
+                ids = [token.id for token in split(word)]
+                spelled[place] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                spelled[place] = next(full_pipeline)
+            if len(self._memory) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+                self._memory[word] = spelled[place]
         return pa.array(spelled, pa.large_binary())
 
+    def _through_all_steps(self, words: Iterator[str]) -> Iterator[bytes]:
+        while some := list(islice(words, _WORDS_PER_CALL)):
+            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
+            yield from binary_column(np.array(found.ids, ID_TYPE), bounds_of(sizes)).to_numpy(zero_copy_only=False)
+
 
 def read_definition(path: str | None = None) -> str:
     """The content of a tokenizer file; by default `DEFAULT_TOKENIZER` in the folder that `TOKENIZER_DIR` names."""
@@ -83,13 +103,17 @@ def token_id(token: str, path: str | None = None) -> int:
 
 def ship_encoder(spark: SparkSession, path: str | None, specials_are_text: bool = False) -> Callable[[], Encoder]:
     """A function that gives a task its encoder. The file is broadcast, so executors need no copy of it."""
-    shipped = spark.sparkContext.broadcast({"definition": read_definition(path)})
-
-    def encoder() -> Encoder:
-        # A worker keeps a broadcast value between its tasks, and with it the words that it has already encoded.
-        kept = shipped.value
-        if "encoder" not in kept:
-            kept["encoder"] = Encoder(kept["definition"], specials_are_text)
-        return kept["encoder"]
-
-    return encoder
+    return ship(spark, Encoder, read_definition(path), specials_are_text)
+
+
+def _stems_and_tails(words: pa.Array) -> list[pa.Array]:
+    """Part the words that are letters followed by punctuation, and lower-case ASCII stems. Other words stay whole."""
+    trimmed = pc.ascii_rtrim(words, punctuation)
+    # Lower-casing another last letter may leave a combining mark, which would join the punctuation.
+    is_parted = pc.and_(pc.utf8_is_alpha(trimmed), pc.ascii_is_alpha(pc.utf8_slice_codeunits(trimmed, -1)))
+    stems = pc.if_else(is_parted, trimmed, words)
+    stem_sizes, word_sizes = (pc.binary_length(each).to_numpy() for each in (stems, words))
+    letters = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    tail_sizes = word_sizes - stem_sizes
+    tails = binary_column(letters[ranges(bounds_of(word_sizes)[:-1] + stem_sizes, tail_sizes)], bounds_of(tail_sizes))
+    return [pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems), tails.view(pa.string())]
