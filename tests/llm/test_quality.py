@@ -93,6 +93,14 @@ def test_sharded_perplexities_equal_the_plain_model(as_if_huge, table, monkeypat
     assert found == pytest.approx({(text, lang): plain[lang].perplexity(text) for text in texts for lang in training})
 
 
+def test_trigrams_and_shards_are_each_shuffled_once(table, capsys):
+    documents = table([document(1, "a b c")], DOCUMENTS)
+    texts = documents.selectExpr("doc_id AS key", "0 AS language", "text")
+    kneser_ney._surprise(texts, fit_kneser_ney(documents), copies=2).explain()
+    # The third exchange brings the sums back together.
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
 def test_odd_rows_have_defined_verdicts(odd, table):
     more = table([document(number, prose(number, 40)) for number in range(200, 240)], DOCUMENTS)
     trusted = table([(None,), (1,), (4,), (200,), *zip(range(200, 240))], "doc_id long")

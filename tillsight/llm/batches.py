@@ -36,7 +36,7 @@ def ship(spark: SparkSession, build: Callable[..., Built], *parts) -> Callable[[
         # A worker keeps a broadcast value between its tasks.
         kept = shipped.value
         if "built" not in kept:
-            kept["built"] = build(*kept["parts"])
+            kept["built"], kept["parts"] = build(*kept["parts"]), None
         return kept["built"]
 
     return built
@@ -102,6 +102,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
     """Slices with about `limit` bytes of `text`, so that a task's memory does not depend on Spark's batch size."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -29,7 +29,7 @@ from tillsight.operators.joins import join_lookup
 from tillsight.operators.reshape import union_all
 from tillsight.runtime import checkpoint
 
-SHARD_TRIGRAMS = 1_500_000
+SHARD_TRIGRAMS = 750_000
 # How much text, and how many documents, may ask one copy of a shard.
 TEXT_BYTES_PER_TILE = 64 << 20
 DOCUMENTS_PER_TILE = 4_000_000
@@ -146,10 +146,10 @@ def _surprise(texts: DataFrame, model: NgramModel, copies: int) -> DataFrame:
         return _answers(questions, blocks, vocabulary(), unigrams(), discounts)
 
     questions = texts.mapInArrow(ask, "origin long, shard long, keys binary, block binary")
-    questions = questions.withColumn("copy", F.pmod(F.xxhash64("origin"), F.lit(copies)))
-    blocks = model.blocks.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS copy")
-    tile, tasks = ["shard", "copy"], 2 * model.shards * copies
-    questions, blocks = (side.repartition(tasks, *tile).groupBy(*tile) for side in (questions, blocks))
+    questions = questions.selectExpr("*", f"int(shard * {copies} + pmod(xxhash64(origin), {copies})) AS tile")
+    tiles = f"explode(sequence(int(shard * {copies}), int((shard + 1) * {copies} - 1))) AS tile"
+    sides = questions, model.blocks.selectExpr("level", "block", tiles)
+    questions, blocks = (side.repartitionById(model.shards * copies, "tile").groupBy("tile") for side in sides)
     answers = questions.cogroup(blocks).applyInArrow(answer, "origin long, sums binary")
     return answers.groupBy("origin").applyInArrow(_add_answers, "key long, surprise long, tokens long")
 

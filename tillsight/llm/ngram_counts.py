@@ -40,8 +40,8 @@ WORD_MASK = (1 << WORD_BITS) - 1
 RARE_COUNTS = 4
 
 _SMALLEST_SHARD = 100_000
-_BLOCKS = pa.schema({"level": pa.int32(), "shard": pa.int64(), "block": pa.binary()})
-_BLOCKS_DDL = "level int, shard long, block binary"
+_BLOCKS = pa.schema({"level": pa.int32(), "shard": pa.int32(), "block": pa.binary()})
+_BLOCKS_DDL = "level int, shard int, block binary"
 
 
 class Vocabulary:
@@ -121,7 +121,10 @@ def unpack_block(block: bytes, values: int) -> list[np.ndarray]:
 def sum_blocks(blocks: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of some blocks of counts, sorted, with their total counts."""
     unpacked = [unpack_block(block.as_py(), 1) for block in blocks] or [np.empty((2, 0), dtype=np.int64)]
+    if len(unpacked) == 1:
+        return tuple(unpacked[0])
     grams, counts = map(np.concatenate, zip(*unpacked))
+    del unpacked
     order = np.argsort(grams, kind="stable")
     bounds = run_bounds(grams[order])
     return grams[order[bounds[:-1]]], segment_sums(counts[order], bounds)
@@ -157,7 +160,7 @@ def fit_vocabulary(
     runs = np.vstack([special, real]).astype(np.int64)
     kept = words.where(F.col("uses") >= int(rarest)).orderBy(F.desc("uses"), "language", "key")
     keys = kept.select("key").toArrow()["key"].to_numpy()
-    shards = task_count(texts.sparkSession, runs[:, 1] @ runs[:, 2], _SMALLEST_SHARD, shard_size)
+    shards = task_count(texts.sparkSession, int(runs[:, 1] @ runs[:, 2]), _SMALLEST_SHARD, shard_size)
     return ship(texts.sparkSession, Vocabulary, keys, runs, left_out, shards), shards
 
 
@@ -176,7 +179,7 @@ def count_ngrams(texts: DataFrame, vocabulary: Callable[[], Vocabulary], languag
         return (_shorter_blocks(vocabulary(), **row) for batch in batches for row in batch.to_pylist())
 
     def merged(partial: DataFrame) -> DataFrame:
-        groups = partial.repartition(2 * shards, "shard").groupBy("shard")
+        groups = partial.repartitionById(shards, "shard").groupBy("shard")
         sums = groups.applyInArrow(lambda rows: _merge_shard(rows, vocabulary()), f"{_BLOCKS_DDL}, rare array<long>")
         return checkpoint(sums, free_shuffles=True)
 
