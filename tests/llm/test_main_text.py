@@ -13,6 +13,7 @@ from tests.llm.corpus import prose, with_clashes
 from tests.support import read_pandas, rows_of
 from tillsight.llm.jobs import page_texts
 from tillsight.llm.main_text import best_run, extract_main_text, fit_weights, main_text
+from tillsight.llm.markup import read_page
 
 PAGES = "page_id long, url string, html string"
 BLOCKS = ["Rivers of the far north", prose(1, 60), "Ice", prose(2, 45), "One", "Two", "End."]
@@ -27,6 +28,8 @@ LAYOUTS = {
     '<div class="post">{article}</div><div class="comment-list">{comments}</div></div><div id=footer>{filler}</div>',
     "no hints": "<div>{menu}</div><div><div>{article}</div></div><div>{menu}</div>"
     "<div><div>All rights kept</div></div>",
+    "unnamed comments": "<div>{menu}</div><div>{article}</div><div><h3>4 thoughts</h3>{comments}</div>",
+    "unnamed comments in main": "<main><div>{article}</div><section>{comments}</section></main>",
     "table": "<table><tr><td>{menu}<td>{article}<td>{menu}</table>",
     "wrapped": '<form><div class="wrap has-sidebar"><nav>{menu}</nav><div>{article}</div></div></form>',
     "unclosed menu": "<nav>{menu}<article>{article}</article><footer>{filler}",
@@ -64,6 +67,22 @@ def test_the_article_is_found_in_any_layout(learnt, layout, inset):
         assert main_text(page(LAYOUTS[layout], inset), weights) == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    ("layout", "entry"),
+    [
+        ("<div>{opening}<div>{entries}</div></div>", "<div><b>{}</b><p>{}</p></div>"),
+        ("<article><div>{opening}</div><ol>{entries}</ol></article>", "<li><p>{}</p><p>{}</p></li>"),
+        ("<main><div>{opening}</div><div>{entries}</div></main>", "<section><h2>{}</h2><p>{}</p></section>"),
+    ],
+    ids=["interview", "steps", "sections"],
+)
+def test_parts_of_an_article_are_not_taken_for_comments(learnt, layout, entry):
+    blocks = ["Title", prose(1, 60), "First", prose(2, 40), "Second", prose(3, 40)]
+    markup = layout.format(opening="<h1>{}</h1><p>{}</p>", entries=2 * entry).format(*blocks)
+    assert not any(piece.element.is_furniture for piece in read_page(markup).pieces)
+    assert main_text(markup, learnt) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
@@ -88,6 +107,12 @@ def test_hostile_markup_takes_linear_time(unit):
     assert time.process_time() - start < 5
 
 
+@given(st.lists(st.sampled_from([*"<div> </div> <h1> </h1> <p> <li> <a> <nav> <article> x".split(), prose(0, 9)])))
+@settings(derandomize=True, database=None, max_examples=300)
+def test_any_tag_soup_after_a_story_is_read(soup):
+    assert "<" not in main_text(f"<div><h1>Title</h1><p>{prose(1, 20)}</p></div><div>{''.join(soup)}", {})
+
+
 def test_labelled_pages_teach_the_weights_for_unlabelled_ones(table):
     layout = "<div {mark}>{{article}}</div><blockquote>{{filler}}</blockquote>"
     labelled, unlabelled = (page(layout.format(mark=mark)) for mark in ('role="main"', ""))

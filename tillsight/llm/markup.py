@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 # Kinds of HTML elements: those whose content is never shown as text, those without an end tag, those that start a
@@ -27,7 +28,11 @@ FURNITURE_WORDS = frozenset(
 )
 # Words of a class or id that make a header the article's own.
 ARTICLE_WORDS = frozenset("article content entry post story".split())
+# Elements that can hold one reader comment, and the most words of the line that names its author.
+ENTRY_NAMES = frozenset("article blockquote div li section".split())
+BYLINE_WORDS = 8
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+(?:>|\Z)
     | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)""",
@@ -127,6 +132,9 @@ def read_page(html: str) -> Page:
     close_through(None)
     current.stop = len(pieces)
     _settle_furniture(elements, pieces)
+    if threads := _threads(elements, pieces):
+        for element in elements[1:]:
+            element.is_furniture |= element in threads or element.parent.is_furniture
     core = _core(pieces) or current
     return Page(pieces, _marked(elements, core), core)
 
@@ -149,12 +157,45 @@ def _settle_furniture(elements: list[Element], pieces: list[Piece]) -> None:
         element.is_furniture |= element.parent.is_furniture
 
 
+def _threads(elements: list[Element], pieces: list[Piece]) -> set[Element]:
+    """Reader comments that no name gives away: boxes of nothing but two or more entries that open with a byline.
+
+    A box must follow the element that holds the first paragraph after the headline, and the article if that is marked.
+    """
+    entries = [each for each in elements if each.name in ENTRY_NAMES and each.words and not each.is_furniture]
+    headline = next((each for each in reversed(elements) if each.name == "h1" and not each.is_furniture), None)
+    if len(entries) < 2 or headline is None:
+        return set()
+    texts, block_words = [place for place, piece in enumerate(pieces) if piece.words], Counter()
+    for piece in pieces:
+        block_words[piece.block] += piece.words
+
+    def is_short(piece: Piece) -> bool:
+        return block_words[piece.block] <= BYLINE_WORDS
+
+    paragraphs = (each for each in pieces[headline.stop :] if each.words and not is_short(each))
+    if not (lead := next((each for each in paragraphs if not each.element.is_furniture), None)):
+        return set()
+    articles = (each for each in elements if each.name == "article" and each.has_headline)
+    story_end, boxes = max(each.stop for each in (_container(lead.element), *articles)), defaultdict(list)
+    for entry in entries:
+        opening, closing = pieces[texts[bisect(texts, entry.first)]], pieces[texts[bisect(texts, entry.stop - 1) - 1]]
+        is_byline = is_short(opening) and opening.element.block.name not in _HEADINGS
+        if is_byline and opening.block != closing.block and entry.parent.first >= story_end:
+            boxes[entry.parent].append(entry.words)
+    return {box for box, sizes in boxes.items() if len(sizes) > 1 and box.words - sum(sizes) <= BYLINE_WORDS}
+
+
+def _container(element: Element) -> Element:
+    is_container = element.block.name in ("article", "body", "div", "html", "main", "section", "td")
+    return element.block if is_container else element.block.parent
+
+
 def _core(pieces: list[Piece]) -> Element | None:
     prose = Counter()
     for element, _, _, words in pieces:
         if words and not (element.is_furniture or element.in_link):
-            is_container = element.block.name in ("article", "body", "div", "html", "main", "section", "td")
-            container = element.block if is_container else element.block.parent
+            container = _container(element)
             prose[container] += words
             prose[container.parent or container] += words / 2
     return max(prose, key=prose.get, default=None)
