@@ -69,8 +69,9 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Order, measures
         *named(**{f"{m}_total": f"{total} OVER (PARTITION BY _group)" for m, total in sums.items()}),
     )
     so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Without the hint, Spark may broadcast the rows to the shifts, which gathers each group in one task again.
     return (
-        sliced.join(shifts, ["_group", "_slice"])
+        sliced.join(shifts.hint("shuffle_hash"), ["_group", "_slice"])
         .withColumns({f"{m}_running": F.sum(m).over(so_far) + F.col(f"_{m}_shift") for m in measures})
         .drop("_group", "_slice", *(f"_{m}_shift" for m in measures))
     )
