@@ -22,6 +22,8 @@ from tillsight.operators.reshape import union_all
 from tillsight.runtime import checkpoint, concurrently, task_count
 from tillsight.sources.tables import inline_table
 
+MODELS_PER_PASS = 8
+
 
 def with_features(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the array column `features` that models read; null counts as 0."""
@@ -109,16 +111,27 @@ class Learner(ABC):
         """Score each fold by each numbered candidate of this kind, trained without that fold.
 
         The rows have the keys, `label`, `fold`, `held_out`, `candidate` and `score`. `with_training` scores the
-        training rows too. Kinds whose candidates can share work override this.
+        training rows too. One pass over a fold serves up to `MODELS_PER_PASS` candidates. Kinds whose candidates
+        can share more work override this.
         """
+        spark, everyone = examples.rows.sparkSession, list(candidates)
+
+        def fit_and_score(numbers: Sequence[int]) -> DataFrame:
+            tasks = list(product(numbers, examples.folds))
+            fitted = concurrently(spark, lambda task: candidates[task[0]].fit(examples, task[1]), tasks)
+            models = dict(zip(tasks, fitted))
+
+            def score(fold: int) -> DataFrame:
+                rows = examples.rows if with_training else examples.rows.where(f"fold = {fold}")
+                for number in numbers:
+                    rows = models[number, fold].score(rows, f"_candidate_{number}")
+                scores = F.array(*(f"_candidate_{number}" for number in numbers))
+                return one_row_per_candidate(examples, derive(rows, held_out=str(fold)), scores, numbers)
 
-        def fit_and_score(task: tuple[int, int]) -> DataFrame:
-            number, fold = task
-            tested = examples.rows if with_training else examples.rows.where(f"fold = {fold}")
-            scored = candidates[number].fit(examples, fold).score(tested)
-            return one_row_per_candidate(examples, derive(scored, held_out=str(fold)), F.array("score"), [number])
+            return union_all(concurrently(spark, score, examples.folds))
 
-        return union_all(concurrently(examples.rows.sparkSession, fit_and_score, product(candidates, examples.folds)))
+        starts = range(0, len(everyone), MODELS_PER_PASS)
+        return union_all([fit_and_score(everyone[start : start + MODELS_PER_PASS]) for start in starts])
 
     def settings(self) -> str:
         """The settings as JSON, for reports."""
