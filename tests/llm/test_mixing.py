@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_documents
 from tests.support import read_pandas, rows_of
+from tillsight.llm import mixing
 from tillsight.llm.jobs import source_mixture
 from tillsight.llm.mixing import mix_sources, plan_mixture, source_targets
 
@@ -60,6 +61,17 @@ def test_a_hot_source_is_drawn_evenly_whatever_the_partitioning(as_if_huge):
         assert np.abs(by_size["sum"] - rate * by_size["count"]).max() < 1
 
 
+def test_a_flood_of_one_row_is_split_and_drawn_as_in_one_task(scattered, monkeypatch):
+    documents = scattered.range(3000).selectExpr("if(id < 2000, NULL, id) AS doc_id", "'web' AS source", "'a' AS text")
+    in_one_task = plan_mixture(documents, [1], 1.5).collect()
+    monkeypatch.setattr(mixing, "REPEATS_PER_TASK", 100)
+    split = plan_mixture(documents, [1], 1.5).withColumn("task", F.spark_partition_id()).collect()
+    draws = [Counter((row.doc_id, row.copies) for row in plan) for plan in (in_one_task, split)]
+    assert draws[0] == draws[1]
+    assert draws[1][None, 1] == draws[1][None, 2] == 1000
+    assert max(Counter(row.task for row in split if row.doc_id is None).values()) < 1500
+
+
 def test_odd_rows_each_get_their_own_draw(odd):
     plan, mixed = plan_mixture(odd, [1], 1.5).collect(), mix_sources(odd, [1], 1.5)
     sizes = [(row[0], len(re.findall(r"[^ \t-\r]+", row[1] or ""))) for row in odd_documents()]

@@ -15,6 +15,10 @@ from tillsight.sources.tables import inline_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+REPEATS_PER_TASK = 10_000
+
+# Rows that agree in these columns lie side by side in the draw.
+_UNIT = ["origin", "size", "lot"]
 # Expected copies are summed as whole multiples of 2 ** -24, so that no rounding depends on the partitioning.
 _FRACTION_BITS = 24
 
@@ -54,7 +58,7 @@ def plan_mixture(
     expects target / source_size copies. These are laid end to end from one random offset per source, and a
     document gets a copy for each integer that it crosses: its expectation, rounded up or down. Documents lie in
     order of size, so a source misses its target by less than its largest document. The prefix sum runs on range
-    partitions, which split a large source.
+    partitions, which split a large source, and so does the numbering of a row that is repeated very often.
 
     A null source is a source, a null size is 0, and a source of size 0 is not taken. Documents of equal size are
     ordered by a hash of `seed` and `doc_id`, so reruns agree. Repeated rows and null ids count as documents of
@@ -94,8 +98,7 @@ def _draw(
     origin = F.struct(F.col("source").cast("string").alias("source"))
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     rows = wrap(documents, origin=origin, size=size, lot=F.xxhash64(F.lit(seed), "doc_id"))
-    key = ["origin", "size", "lot"]
-    units = checkpoint(rows.groupBy(*key).agg(F.count("*").alias("repeats")))
+    units = checkpoint(rows.groupBy(_UNIT).agg(F.count("*").alias("repeats")))
 
     sources = units.groupBy("origin.source").agg(F.expr("sum(size * repeats) AS source_size"))
     rates = source_targets(sources, weights, budget, max_repeats).select(
@@ -109,7 +112,26 @@ def _draw(
     laid_out = running_totals(expected, ["origin"], [F.desc("size"), "lot"], ["expected"])
 
     content = F.xxhash64("row.text") if "text" in documents.columns else F.col("lot")
-    repeat = F.row_number().over(Window.partitionBy(*key).orderBy(content))
-    reached = F.expr("offset + expected_running - expected") + repeat * F.col("step")
+    numbered = _number_repeats(rows, units, laid_out, content)
+    reached = F.expr("offset + expected_running - expected + repeat * step")
     crossed = F.expr(f"shiftright(reached, {_FRACTION_BITS}) - shiftright(reached - step, {_FRACTION_BITS})")
-    return rows.join(laid_out.hint("merge"), key).withColumn("reached", reached).withColumn("copies", crossed)
+    return numbered.withColumn("reached", reached).withColumn("copies", crossed)
+
+
+def _number_repeats(rows: DataFrame, units: DataFrame, laid_out: DataFrame, content: Column) -> DataFrame:
+    """Join each row to its unit in `laid_out`, and add which `repeat` of the unit it is, in order of `content`."""
+
+    def unit_by_unit(some: DataFrame) -> DataFrame:
+        repeat = F.row_number().over(Window.partitionBy(_UNIT).orderBy(content))
+        return some.join(laid_out.hint("merge"), _UNIT).withColumn("repeat", repeat)
+
+    is_crowded = F.col("repeats") > REPEATS_PER_TASK
+    if not units.where(is_crowded).count():
+        return unit_by_unit(rows)
+    crowded = checkpoint(laid_out.where(is_crowded))
+    few = unit_by_unit(join_lookup(rows, crowded, _UNIT, "anti"))
+    # The checkpoint pins each row's place, which is all that tells equal rows apart.
+    marks = {"content": content, "place": F.monotonically_increasing_id(), "rows": F.lit(1)}
+    placed = checkpoint(join_lookup(rows, crowded, _UNIT).withColumns(marks))
+    many = running_totals(placed, _UNIT, ["content", "place"], ["rows"]).withColumnRenamed("rows_running", "repeat")
+    return few.union(many.select(few.columns))
