@@ -194,6 +194,18 @@ def test_the_factors_do_not_depend_on_the_blocks_and_ids_may_exceed_32_bits(spar
     assert error(held_out) < 0.8 * error(held_out, baseline.mean)
 
 
+def test_every_users_factors_solve_their_ridge_regression(table, monkeypatch):
+    monkeypatch.setattr(alternating, "RATINGS_PER_BLOCK", 20)
+    source, schema = np.random.default_rng(3), "user_id bigint, movie_id bigint, residual double"
+    rows = [(user, movie - 3, source.normal()) for user in range(12) for movie in range(0, 20, 1 + user)]
+    users, movies = (dict(side.collect()) for side in alternating.fit_factors(table(rows, schema), 66, 3, 0.1, 2, 0))
+    for user in range(12):
+        factors, residuals = map(np.array, zip(*((movies[movie], x) for rater, movie, x in rows if rater == user)))
+        ridge = 0.1 * len(residuals) * np.eye(3)
+        np.testing.assert_allclose(users[user], np.linalg.solve(factors.T @ factors + ridge, factors.T @ residuals))
+    assert all(side.isEmpty() for side in alternating.fit_factors(table([], schema), 0, 3, 0.1, 1, 0))
+
+
 def test_recommendations_are_the_stored_models_best_unseen_films(spark, data_dir, tmp_path, monkeypatch):
     first = films.factorization_recommendations(spark, data_dir, str(tmp_path)).toPandas()
     monkeypatch.setattr(factorization, "MOVIES_PER_TILE", 150)
