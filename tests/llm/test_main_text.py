@@ -30,6 +30,8 @@ LAYOUTS = {
     "<div><div>All rights kept</div></div>",
     "unnamed comments": "<div>{menu}</div><div>{article}</div><div><h3>4 thoughts</h3>{comments}</div>",
     "unnamed comments in main": "<main><div>{article}</div><section>{comments}</section></main>",
+    "one unnamed comment": "<main><div>{article}</div><div><h3>1 Comment</h3><p>{filler}</p></div></main>",
+    "no bylines": "<div><div>{article}</div><section><h2>Comments (2)</h2><p>{filler}<p>{filler}</section></div>",
     "table": "<table><tr><td>{menu}<td>{article}<td>{menu}</table>",
     "wrapped": '<form><div class="wrap has-sidebar"><nav>{menu}</nav><div>{article}</div></div></form>',
     "unclosed menu": "<nav>{menu}<article>{article}</article><footer>{filler}",
@@ -83,6 +85,12 @@ def test_parts_of_an_article_are_not_taken_for_comments(learnt, layout, entry):
     assert main_text(markup, learnt) == "\n\n".join(blocks)
 
 
+def test_a_chapter_about_comments_stays(learnt):
+    blocks = ["Title", prose(1, 60), "Comments", prose(2, 40)]
+    markup = "<div><h1>{}</h1><p>{}</p><section><h2>{}</h2><p>{}</p></section></div>".format(*blocks)
+    assert main_text(markup, learnt) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [

@@ -31,6 +31,10 @@ ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Elements that can hold one reader comment, and the most words of the line that names its author.
 ENTRY_NAMES = frozenset("article blockquote div li section".split())
 BYLINE_WORDS = 8
+# The titles that sites put above their reader comments.
+THREAD_TITLE = re.compile(
+    r"(\d+ (comments?|reply|replies|responses?)|(reader )?comments( \(\d+\))?|leave a (comment|reply)):?", re.IGNORECASE
+)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MARKUP = re.compile(
@@ -158,7 +162,7 @@ def _settle_furniture(elements: list[Element], pieces: list[Piece]) -> None:
 
 
 def _threads(elements: list[Element], pieces: list[Piece]) -> set[Element]:
-    """Reader comments that no name gives away: boxes of nothing but two or more entries that open with a byline.
+    """Reader comments that no name gives away: boxes with a `THREAD_TITLE`, or of two or more entries with bylines.
 
     A box must follow the element that holds the first paragraph after the headline, and the article if that is marked.
     """
@@ -178,12 +182,17 @@ def _threads(elements: list[Element], pieces: list[Piece]) -> set[Element]:
         return set()
     articles = (each for each in elements if each.name == "article" and each.has_headline)
     story_end, boxes = max(each.stop for each in (_container(lead.element), *articles)), defaultdict(list)
+    lines = (each for each in pieces[story_end:] if 0 < each.words == block_words[each.block] and is_short(each))
+    titles = {each.element for each in lines if THREAD_TITLE.fullmatch(each.text.strip()) and not each.element.in_link}
+    titled = set()
     for entry in entries:
         opening, closing = pieces[texts[bisect(texts, entry.first)]], pieces[texts[bisect(texts, entry.stop - 1) - 1]]
+        if entry.first >= story_end and opening.element in titles:
+            titled.add(entry)
         is_byline = is_short(opening) and opening.element.block.name not in _HEADINGS
         if is_byline and opening.block != closing.block and entry.parent.first >= story_end:
             boxes[entry.parent].append(entry.words)
-    return {box for box, sizes in boxes.items() if len(sizes) > 1 and box.words - sum(sizes) <= BYLINE_WORDS}
+    return titled | {box for box, sizes in boxes.items() if len(sizes) > 1 and box.words - sum(sizes) <= BYLINE_WORDS}
 
 
 def _container(element: Element) -> Element:
