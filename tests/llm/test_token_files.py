@@ -37,9 +37,19 @@ def test_the_encoder_agrees_with_the_tokenizer(file):
 
 def test_the_default_tokenizer_remembers_one_entry_for_all_forms_of_a_word():
     encoder = Encoder(read_definition())
-    known = set(encoder._memory)
+    known = set(encoder._known.to_pylist())
     encoder.encode(pa.array(["Kori KORI!! kori, kori"]))
-    assert set(encoder._memory) - known <= {"kori", ","} <= set(encoder._memory)
+    remembered = set(encoder._known.to_pylist())
+    assert remembered - known <= {"kori", ","} <= remembered
+
+
+def test_words_are_encoded_alike_once_the_memory_is_full(tokenizer, monkeypatch):
+    monkeypatch.setattr("tillsight.llm.tokenizer._REMEMBERED_WORDS", 100)
+    encoder = Encoder(read_definition())
+    for first in (0, 40, 80, 0):
+        text = " ".join(["long" * 30, *(f"wörd{number}" for number in range(first, first + 70))])
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder._known) == len(encoder._known.unique()) == 100
 
 
 def split_by_hand(ids: list[int], separator: int) -> list[tuple]:

@@ -39,7 +39,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_are_text
-        self._memory: dict[str, bytes] = {}
+        self._known, self._spellings = pa.array([], pa.string()), pa.array([], pa.large_binary())
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         trial = _TRIAL + "".join(f" {token} a{token}" for token in added)
         self._is_by_word = self._encode_by_word(pa.array([trial]))[0].tolist() == self._ids(trial)
@@ -54,7 +54,7 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         parts = pa.concat_arrays(_stems_and_tails(words.distinct)).dictionary_encode()
-        both = self._spell(parts.dictionary.to_numpy(zero_copy_only=False)).take(parts.indices)
+        both = self._recall(parts.dictionary).take(parts.indices)
         stems, tails = both[: len(words.distinct)], both[len(words.distinct) :]
         spelled = pc.binary_join_element_wise(stems, tails, pa.scalar(b"", both.type))
         sizes = pc.binary_length(spelled).to_numpy().astype(np.int64) // ID_TYPE.itemsize
@@ -64,23 +64,33 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _spell(self, words: np.ndarray) -> pa.Array:
-        """The ids of each word, as bytes."""
-        spelled = list(map(self._memory.get, words))
-        unknown = [place for place, ids in enumerate(spelled) if ids is None]
-        new = words[unknown].tolist()
-        full_pipeline = self._through_all_steps(word for word in new if not (word.isascii() and word.isalpha()))
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word, as bytes. Two Arrow columns remember them in a fraction of a dict's memory."""
+        places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        entries, recalled = np.full(len(words), -1), np.flatnonzero(places >= 0)
+        entries[places[recalled]] = recalled
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self._known) + np.arange(len(unknown))
+        new = words.take(unknown)
+        spelled = pa.array(self._spell(new.to_numpy(zero_copy_only=False)), pa.large_binary())
+        found = pa.concat_arrays([self._spellings, spelled]).take(entries)
+
+        is_short = pc.utf8_length(new).to_numpy() <= _LONGEST_REMEMBERED
+        if len(kept := np.flatnonzero(is_short)[: _REMEMBERED_WORDS - len(self._known)]):
+            self._known = pa.concat_arrays([self._known, new.take(kept)])
+            self._spellings = pa.concat_arrays([self._spellings, spelled.take(kept)])
+        return found
+
+    def _spell(self, words: np.ndarray) -> Iterator[bytes]:
+        full_pipeline = self._through_all_steps(word for word in words if not (word.isascii() and word.isalpha()))
         split = self._tokenizer.model.tokenize
-        for place, word in zip(unknown, new):
+        for word in words:
             if word.isascii() and word.isalpha():
                 # There is nothing to normalise or to pre-split here, which is most of the tokenizer's work.
                 ids = [token.id for token in split(word)]
-                spelled[place] = struct.pack(f"<{len(ids)}I", *ids)
+                yield struct.pack(f"<{len(ids)}I", *ids)
             else:
-                spelled[place] = next(full_pipeline)
-            if len(self._memory) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                self._memory[word] = spelled[place]
-        return pa.array(spelled, pa.large_binary())
+                yield next(full_pipeline)
 
     def _through_all_steps(self, words: Iterator[str]) -> Iterator[bytes]:
         while some := list(islice(words, _WORDS_PER_CALL)):
