@@ -168,6 +168,22 @@ def error(predicted, prediction=None) -> float:
     return ((predicted.rating - (predicted.prediction if prediction is None else prediction)) ** 2).mean() ** 0.5
 
 
+def test_users_who_cannot_correlate_are_never_paired(table, monkeypatch):
+    rows = [(user, 1, user / 100) for user in range(100, 400)]
+    rows += [(user, item, user / 100) for user in range(400, 500) for item in (1, 2, 3)]
+    rows += [(user, item, float(user + item)) for user in (1, 2) for item in (1, 2, 3)]
+    cells, paired = table(rows, "user_id bigint, item bigint, rating double"), []
+
+    def counting(pairs, cells):
+        paired.append(pairs.count())
+        return pearson.correlate_tastes(pairs, cells)
+
+    monkeypatch.setattr(collaborative, "correlate_tastes", counting)
+    found = collaborative.neighbourhoods(collaborative.RatingMatrix(cells, cells.select("item").distinct(), 3))
+    assert rows_of(found.links.select("taste", "other")) == [(1, 2), (2, 1)]
+    assert paired == [2] and found.members.count() == 402
+
+
 def test_factorisation_beats_the_mean_on_held_out_ratings(spark, table, data_dir, tmp_path):
     found = films.rating_factorization(spark, data_dir, str(tmp_path)).toPandas()
     held_out = found[found.is_test]

@@ -121,22 +121,26 @@ def neighbourhoods(
 
     A neighbour rated more than `overlap` of the user's titles, at least `min_shared` of them, and correlates enough.
     With `strict`, a correlation equal to `min_correlation` is not enough.
+
+    A correlation takes two shared titles and ratings that vary. So users who rate everything alike, or rated just
+    one title, are never paired, and nobody is paired through their most popular title.
     """
     # Two 64-bit hashes that ignore order identify a user's cells without gathering them in one row.
     hashes = {f"hash_{seed}": f"bit_xor(xxhash64({seed}, item, rating))" for seed in (1, 2)}
+    traits = named(size="count(*)", varies="min(rating) < max(rating)", **hashes)
     users, popularity = together(
         matrix.cells.sparkSession,
-        lambda: checkpoint(matrix.cells.groupBy("user_id").agg(*named(size="count(*)", **hashes))),
+        lambda: checkpoint(matrix.cells.groupBy("user_id").agg(*traits)),
         lambda: checkpoint(matrix.cells.groupBy("item").agg(*named(raters="count(*)"))),
     )
-    identity = ["size", *hashes]
+    identity = ["size", "varies", *hashes]
     tastes = checkpoint(users.groupBy(*identity).agg(*named(taste="min(user_id)", has_twins="count(*) > 1")))
     members = join_lookup(users, tastes, identity).select("user_id", "taste")
     askers = members if seeds is None else checkpoint(members.join(seeds.select("user_id").distinct(), "user_id"))
 
     share = Fraction(overlap).limit_denominator(10**6)
-    needed = f"greatest(size * {share.numerator} DIV {share.denominator} + 1, {min_shared:d})"
-    needs = tastes.selectExpr("taste", "has_twins", "size", f"{needed} AS needed")
+    needed = f"greatest(size * {share.numerator} DIV {share.denominator} + 1, {min_shared:d}, 2)"
+    needs = tastes.where("varies").selectExpr("taste", "has_twins", "size", f"{needed} AS needed")
     cells = join_lookup(matrix.cells.withColumnRenamed("user_id", "taste"), needs, ["taste"])
     remaining = "row_number() OVER (PARTITION BY taste ORDER BY raters DESC, item)"
     asking = cells = checkpoint(derive(join_lookup(cells, popularity, ["item"]), remaining=remaining).drop("raters"))
