@@ -1,6 +1,8 @@
 """Recommenders on small skewed tables, against SQL that compares all pairs."""
 
 import datetime as dt
+from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from tillsight.functions.sql_text import derive
 from tillsight.models.storage import load_model
 from tillsight.plans import baskets, films
 from tillsight.plans.films_sql import CONTENT_RECOMMENDATIONS, ITEM_RECOMMENDATIONS, NEIGHBOUR_PAIRS
-from tillsight.recommend import alternating, collaborative, factorization, pearson, text_similarity
+from tillsight.recommend import alternating, collaborative, factorization, pearson, tallies, text_similarity
 from tillsight.recommend.factorization import FactorSettings, fit_baseline, pair_ratings
 from tillsight.recommend.rules import association_rules, frequent_sets
 from tillsight.recommend.text_similarity import most_similar, tf_idf
@@ -184,6 +186,34 @@ def test_users_who_cannot_correlate_are_never_paired(table, monkeypatch):
     assert paired == [2] and found.members.count() == 402
 
 
+@pytest.mark.parametrize("votes_per_tile", [40, 10**6], ids=["crowded tastes", "all in tiles"])
+def test_votes_tallied_in_tiles_equal_those_counted_by_hand(table, monkeypatch, votes_per_tile):
+    monkeypatch.setattr(tallies, "FEWEST_TILED_LINKS", 0)
+    monkeypatch.setattr(tallies, "VOTES_PER_TILE", votes_per_tile)
+    pairs = [(taste, other) for taste in range(1, 12) for other in range(taste % 2, 22, taste)]
+    links = [(taste, other, 1 - (taste + other) % 3 / 8) for taste, other in pairs]
+    offers = [(other, movie, 5.0 + other * movie % 6, 2) for other in range(1, 20) for movie in range(0, 18, other)]
+    sums = defaultdict(lambda: np.zeros(3))
+    for (taste, other, correlation), (owner, movie, total, votes) in product(links, offers):
+        if other == owner:
+            sums[taste, movie] += correlation * total, votes, taste == other
+    expected = [(*key, total, votes, twins > 0) for key, (total, votes, twins) in sums.items()]
+    found = tallies.tally_votes(
+        table([*links, (99, 0, 1.0)], "taste bigint, other bigint, correlation double"),
+        table(offers, "other bigint, movie_id bigint, total double, votes bigint"),
+        floor=3.0,
+    )
+    high = sorted(row for row in expected if row[4] or row[2] >= 3 * row[3])
+    assert rows_of(found.where("with_twins OR total >= 3 * votes")) == high and len(high) < len(expected)
+
+
+def test_user_recommendations_from_tiled_votes(spark, ratings, monkeypatch):
+    monkeypatch.setattr(tallies, "FEWEST_TILED_LINKS", 0)
+    expected = run_sql(ratings, sql_for(films.user_recommendations))
+    assert len(expected) > 100
+    assert_same_table(films.user_recommendations(spark, ratings), expected)
+
+
 def test_factorisation_beats_the_mean_on_held_out_ratings(spark, table, data_dir, tmp_path):
     found = films.rating_factorization(spark, data_dir, str(tmp_path)).toPandas()
     held_out = found[found.is_test]

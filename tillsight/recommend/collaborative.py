@@ -13,6 +13,7 @@ from tillsight.functions.sql_text import derive, named
 from tillsight.operators.joins import join_lookup, join_many
 from tillsight.operators.ordering import row_numbers, top_per_group
 from tillsight.recommend.pearson import SUMS, best_in_tiles, correlate_tastes
+from tillsight.recommend.tallies import tally_votes
 from tillsight.runtime import checkpoint, together
 
 # Aggregates over paired ratings x and y. Comparing the extremes finds constant sides without a tolerance.
@@ -183,11 +184,7 @@ def neighbour_scores(
     offered = checkpoint(
         own.groupBy(F.col("taste").alias("other"), "movie_id").agg(*named(total="sum(total)", votes="sum(votes)"))
     )
-    gathered = (
-        join_many(found.links, offered, ["other"])
-        .groupBy("taste", "movie_id")
-        .agg(*named(total="sum(correlation * total)", votes="sum(votes)", with_twins="bool_or(taste = other)"))
-    )
+    gathered = tally_votes(found.links, offered, floor=min_score - 1e-9)
     high_enough = at_nine_decimals("try_divide(total, votes)") > round(min_score * 1e9)
     gathered = checkpoint(gathered.where(F.col("with_twins") | high_enough))
     personal = join_many(found.askers, gathered, ["taste"]).join(
