@@ -100,6 +100,20 @@ def test_components_of_a_chain_a_star_and_a_tangle(table, tiny_blocks):
     assert rows_of(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_the_edges_of_one_node_do_not_meet_in_one_task(spark, monkeypatch):
+    contract = components._contract
+
+    def contract_few(batches):
+        batches = list(batches)
+        assert sum(map(len, batches)) < 1500
+        return contract(batches)
+
+    monkeypatch.setattr(components, "_contract", contract_few)
+    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 1000)
+    found = connected_components(spark.range(6000).selectExpr("6000L AS node", "id AS root"))
+    assert rows_of(found) == [(node, 0) for node in range(1, 6001)]
+
+
 def test_groups_equal_those_of_all_pairs(table):
     assert rows_of(near_duplicate_groups(table(hard_corpus(), TEXTS))) == all_pairs(hard_corpus(), 5)
 

@@ -33,12 +33,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest node of a component gets no row. Each pass contracts the edges within every partition to stars,
     and then lets every edge jump to its root's root, so a chain takes a logarithmic number of passes. Edges are
-    partitioned by their larger end, which spreads the members of a huge component.
+    partitioned by their larger end, which spreads the members of a huge component. Before the first pass they are
+    contracted once in even shares, which leaves a node at most one edge per task, however many it had.
     """
     edges = checkpoint(links.select("node", "root").where("node <> root"))
     tasks = task_count(links.sparkSession, edges.count(), MIN_EDGES_PER_TASK, MAX_EDGES_PER_TASK)
+    edges = _stars(edges, tasks, "node", "root")
     while True:
-        stars = checkpoint(edges.repartition(tasks, "node").mapInArrow(_contract, "node long, root long"))
+        stars = checkpoint(_stars(edges, tasks, "node"))
         roles = stars.union(stars.selectExpr("root", "NULL")).groupBy(F.col("node").alias("vertex"))
         is_unsettled = F.expr("min(root) < max(root) OR count(root) BETWEEN 1 AND count(*) - 1")
         hops = checkpoint(roles.agg(F.min("root").alias("next"), is_unsettled.alias("unsettled")).where("unsettled"))
@@ -48,6 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = jumped.selectExpr("node", "coalesce(next, root) AS root")
 
 
+def _stars(edges: DataFrame, tasks: int, *dealt_by: str) -> DataFrame:
+    return edges.repartition(tasks, *dealt_by).mapInArrow(_contract, "node long, root long")
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends := [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]:
         nodes, vertices = np.unique(np.hstack(ends).ravel(), return_inverse=True)
