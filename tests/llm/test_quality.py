@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import DOCUMENTS, document, odd_documents, prose
 from tests.support import area_under_roc, read_pandas, rows_of
-from tillsight.llm import kneser_ney
+from tillsight.llm import kneser_ney, ngram_counts
 from tillsight.llm.jobs import document_quality
 from tillsight.llm.kneser_ney import estimate_discounts, fit_kneser_ney, score_documents
 from tillsight.llm.ngram_counts import pack_block, unpack_block
@@ -21,10 +21,8 @@ END, UNKNOWN = " end", " unknown"
 class PlainModel:
     """The textbook recursion on dictionaries."""
 
-    def __init__(self, texts: list[str], rarest: int = 1):
-        uses = Counter(word for text in texts for word in text.split())
-        self.words = {word for word in uses if uses[word] >= rarest} | {END, UNKNOWN}
-        self.left_out = len(set(uses) - self.words)
+    def __init__(self, texts: list[str]):
+        self.words = {word for text in texts for word in text.split()} | {END, UNKNOWN}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.after, self.discounts = defaultdict(Counter), {}
         for length in (2, 1, 0):
@@ -48,7 +46,7 @@ class PlainModel:
         return (after[word] - discount[min(after[word], 3)] + freed * shorter) / after.total()
 
     def perplexity(self, text: str) -> float:
-        chances = [self.chance((u, v), w) / (1 + self.left_out * (w == UNKNOWN)) for u, v, w in self.trigrams(text)]
+        chances = [self.chance((u, v), w) for u, v, w in self.trigrams(text)]
         return math.exp(-np.mean(np.log(chances)))
 
 
@@ -75,24 +73,40 @@ def test_blocks_survive_compression():
     assert np.array_equal(unpack_block(pack_block(*columns), 2), columns)
 
 
-@pytest.mark.parametrize("pools_rare_words", [False, True])
-def test_sharded_perplexities_equal_the_plain_model(as_if_huge, table, monkeypatch, pools_rare_words):
+def test_trigrams_of_millions_of_words_sort_without_overflow():
+    grams = np.random.default_rng(0).integers(-(2**63), 2**63, (4, 800_000))
+    assert np.array_equal(np.argsort(ngram_counts.sort_keys(grams)), np.argsort(grams[1]))
+
+
+@pytest.mark.parametrize("common_words", [10_000, 20, 0])
+def test_sharded_perplexities_equal_the_plain_model(as_if_huge, table, monkeypatch, common_words):
+    monkeypatch.setattr(ngram_counts, "COMMON_WORDS", common_words)
     monkeypatch.setattr(kneser_ney, "DOCUMENTS_PER_TILE", 12)
     training = {"aa": [skewed(seed, 150) for seed in range(30)], "bb": [skewed(-seed, 9) for seed in range(1, 5)]}
     rows = [document(0, text, lang) for lang, texts in training.items() for text in texts]
-    repeated = sum(n > 1 for texts in training.values() for n in Counter(" ".join(texts).split()).values())
-    limit = repeated + 3 if pools_rare_words else 10_000
-    model = fit_kneser_ney(table(rows, DOCUMENTS).repartition(3), limit, shard_trigrams=800)
-    assert model.vocabulary().shards_of(np.array([4]))[1] >= 2
+    model = fit_kneser_ney(table(rows, DOCUMENTS).repartition(3), shard_trigrams=800)
+    if common_words:
+        assert model.shorthand().shards_of(np.array([len(training)]))[1] >= 2
 
     texts = [skewed(seed, 1 + seed * 5) for seed in range(20, 38)] + [training["aa"][0], "never seen", "the " * 50]
     asked = table([document(1, text, lang) for text in texts for lang in training], DOCUMENTS).repartition(2)
     scored = score_documents(asked.selectExpr("*", "text AS own"), model, waves=2)
     found = {(row.own, row.lang): row.perplexity for row in scored.collect()}
-    plain = {lang: PlainModel(training[lang], 1 + pools_rare_words) for lang in training}
+    plain = {lang: PlainModel(training[lang]) for lang in training}
     assert found == pytest.approx({(text, lang): plain[lang].perplexity(text) for text in texts for lang in training})
 
 
+def test_a_small_language_keeps_its_rare_words_beside_millions_of_others(spark, table):
+    words = "array_join(transform(sequence(id * 1000, id * 1000 + 999), n -> concat('w', n)), ' ')"
+    large = spark.range(2200).selectExpr(f"{words} AS text", "'aa' AS lang")
+    training = [skewed(seed, 60) for seed in range(5)]
+    model = fit_kneser_ney(large.union(table([(text, "bb") for text in training], "text string, lang string")))
+    texts = [*training, skewed(9, 60), "never seen"]
+    scored = score_documents(table([document(*each, "bb") for each in enumerate(texts)], DOCUMENTS), model, waves=1)
+    expected = dict(enumerate(map(PlainModel(training).perplexity, texts)))
+    assert {row.doc_id: row.perplexity for row in scored.collect()} == pytest.approx(expected)
+
+
 def test_trigrams_and_shards_are_each_shuffled_once(table, capsys):
     documents = table([document(1, "a b c")], DOCUMENTS)
     texts = documents.selectExpr("doc_id AS key", "0 AS language", "text")

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.batches import look_up, owners, run_bounds, segment_sums, ship, text_chunks
 from tillsight.llm.ngram_counts import (
-    WORD_BITS,
-    WORD_MASK,
-    Vocabulary,
+    RARE_COUNTS,
+    Numbering,
+    Shorthand,
     by_shard,
     count_ngrams,
-    fit_vocabulary,
-    pack_block,
+    fit_shorthand,
+    pack_grams,
+    sort_keys,
     sum_blocks,
-    unpack_block,
+    unpack_grams,
 )
 from tillsight.llm.tables import has_words, language_number, language_sizes, unwrap, wrap
 from tillsight.operators.joins import join_lookup
@@ -47,9 +48,8 @@ class NgramModel:
     languages: list[str]
     blocks: DataFrame
     shards: int
-    vocabulary: Callable[[], Vocabulary]
-    unigrams: Callable[[], np.ndarray]
-    discounts: dict[int, np.ndarray]
+    shorthand: Callable[[], Shorthand]
+    tallies: dict[int, np.ndarray]
 
 
 def estimate_discounts(rare: np.ndarray) -> np.ndarray:
@@ -65,34 +65,73 @@ def estimate_discounts(rare: np.ndarray) -> np.ndarray:
 class _Level:
     """The n-grams of one length: what each keeps of its context's probability, and what each context passes down."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, vocabulary: Vocabulary):
-        taken = discounts[vocabulary.languages[grams & WORD_MASK], np.minimum(counts, 3) - 1]
-        bounds = run_bounds(grams >> WORD_BITS)
-        totals = segment_sums(counts, bounds)
-        self._grams, self._kept = grams, (counts - taken) / totals[owners(bounds)]
-        self._contexts, self._passed = grams[bounds[:-1]] >> WORD_BITS, segment_sums(taken, bounds) / totals
-
-    def interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    def __init__(self, words: np.ndarray, counts: np.ndarray, taken: np.ndarray, size: int):
+        self._size = size
+        contexts = self._context_keys(words)
+        bounds = run_bounds(contexts)
+        totals, places = segment_sums(counts, bounds), owners(bounds)
+        self._grams, self._kept = places * size + words[-1], (counts - taken) / totals[places]
+        self._contexts, self._places = contexts[bounds[:-1]], np.arange(len(totals))
+        # The last place is that of unseen contexts, which pass everything down.
+        self._passed = np.append(segment_sums(taken, bounds) / totals, 1.0)
+
+    def interpolate(self, words: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word, given the one that it has after a shorter context."""
-        passed = look_up(self._contexts, self._passed, grams >> WORD_BITS, 1.0)
-        return look_up(self._grams, self._kept, grams, 0.0) + passed * shorter
-
-
-def fit_kneser_ney(trusted: DataFrame, max_words: int = 2_000_000, shard_trigrams: int = SHARD_TRIGRAMS) -> NgramModel:
+        places = look_up(self._contexts, self._places, self._context_keys(words), len(self._places))
+        return look_up(self._grams, self._kept, places * self._size + words[-1], 0.0) + self._passed[places] * shorter
+
+    def _context_keys(self, words: np.ndarray) -> np.ndarray:
+        return words[0] * self._size + words[1] if len(words) == 3 else words[0]
+
+
+class _Shard:
+    """The part of the model that knows the trigrams around some words."""
+
+    def __init__(self, blocks: pa.Table, tallies: dict[int, np.ndarray]):
+        discounts = {level: estimate_discounts(tally[:, :RARE_COUNTS]) for level, tally in tallies.items()}
+
+        def read(level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            grams, counts = sum_blocks(blocks.filter(pc.field("level") == level)["block"], level)
+            return grams, counts, discounts[level][grams[0], np.minimum(counts, 3) - 1]
+
+        ((languages, words), counts, taken), bigrams, trigrams = map(read, (1, 2, 3))
+        types, totals = tallies[1][:, :-1], tallies[1][:, -1]
+        # Only the first words of trigrams can be missing from the shard's unigrams.
+        self._number = Numbering(np.concatenate([words, trigrams[0][2]]))
+        self._kept = np.zeros(self._number.size)
+        self._kept[self._number(words)] = (counts - taken) / totals[languages]
+        # What the discounts free is shared equally by all words of a language and one unseen word.
+        freed = (types * discounts[1].take(range(types.shape[1]), axis=1, mode="clip")).sum(axis=1)
+        self._share = freed / (types.sum(axis=1) + 1) / totals
+        self._bigrams, self._trigrams = (
+            _Level(self._number(grams[1:]), counts, taken, self._number.size)
+            for grams, counts, taken in (bigrams, trigrams)
+        )
+
+    def surprise(self, trigrams: np.ndarray) -> np.ndarray:
+        """For the words u v w, -log(P(w | u v) * P(v) / P(w)) in whole units; these add up to a text's surprise.
+
+        Each word of a text, and its end, is once v and once w. A shard knows P(v) for all its trigrams, and P(w) if
+        v w was seen. If it was not, P(w | u v) is a multiple of P(w), which cancels whatever it is taken to be.
+        """
+        words, share = self._number(trigrams[1:]), self._share[trigrams[0]]
+        middle, last = self._kept[words[0]] + share, self._kept[words[2]] + share
+        chances = self._trigrams.interpolate(words, self._bigrams.interpolate(words[::2], last))
+        return np.rint(-np.log(chances / last * middle) * _UNITS)
+
+
+def fit_kneser_ney(trusted: DataFrame, *, shard_trigrams: int = SHARD_TRIGRAMS) -> NgramModel:
     """Train on the whole `text` of every row, per `lang`; rows without either, or without words, are skipped.
 
-    Words are the runs between ASCII white space, as they are written. No n-gram is pruned. The vocabulary is the
-    only thing that the model bounds: if all languages together have more than `max_words`, the rarest are pooled.
+    Words are the runs between ASCII white space, as they are written, told apart by 64-bit hashes. No n-gram is
+    pruned and no word is pooled with another, however many there are.
     """
     trusted = trusted.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(has_words("text"))
     languages = list(language_sizes(trusted))
     texts = trusted.select(language_number(languages).alias("language"), "text").where("language >= 0")
-    vocabulary, shards = fit_vocabulary(texts, max(len(languages), 1), max_words, shard_trigrams)
-    blocks, rare = count_ngrams(texts, vocabulary, len(languages), shards)
-    discounts = {level: estimate_discounts(counts) for level, counts in rare.items()}
-    packed = blocks.where("level = 1").select("block").toArrow()["block"].to_pylist()
-    unigrams = ship(trusted.sparkSession, lambda parts: _unigram_chances(parts, discounts[1], vocabulary()), packed)
-    return NgramModel(languages, blocks.where("level > 1"), shards, vocabulary, unigrams, discounts)
+    shorthand, shards = fit_shorthand(texts, max(len(languages), 1), shard_trigrams)
+    blocks, tallies = count_ngrams(texts, shorthand, len(languages), shards)
+    return NgramModel(languages, blocks, shards, shorthand, tallies)
 
 
 def score_documents(documents: DataFrame, model: NgramModel, waves: int = 3) -> DataFrame:
@@ -124,26 +163,15 @@ def _key() -> Column:
     return F.xxhash64("doc_id", "lang", "text")
 
 
-def _unigram_chances(blocks: list[bytes], discounts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Every word's probability without a context, interpolated with all words of its language being equally likely."""
-    counts, languages = np.zeros(len(vocabulary.languages), dtype=np.int32), vocabulary.languages
-    for block in blocks:
-        words, found = unpack_block(block, 1)
-        counts[words] = found
-    taken = np.where(counts > 0, discounts[languages, np.clip(counts, 1, 3) - 1], 0)
-    share = np.bincount(languages, taken) / np.bincount(languages)
-    return (counts - taken + share[languages]) / np.maximum(np.bincount(languages, counts), 1)[languages]
-
-
 def _surprise(texts: DataFrame, model: NgramModel, copies: int) -> DataFrame:
     """Per `key`, the negative log probability of the text and the number of `tokens` that it is made of."""
-    vocabulary, unigrams, discounts = model.vocabulary, model.unigrams, model.discounts
+    shorthand, tallies = model.shorthand, model.tallies
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_questions(chunk, vocabulary()) for chunk in text_chunks(batches))
+        return (_questions(chunk, shorthand()) for chunk in text_chunks(batches))
 
     def answer(questions: pa.Table, blocks: pa.Table) -> pa.Table:
-        return _answers(questions, blocks, vocabulary(), unigrams(), discounts)
+        return _answers(questions, _Shard(blocks, tallies))
 
     questions = texts.mapInArrow(ask, "origin long, shard long, keys binary, block binary")
     questions = questions.selectExpr("*", f"int(shard * {copies} + pmod(xxhash64(origin), {copies})) AS tile")
@@ -154,38 +182,28 @@ def _surprise(texts: DataFrame, model: NgramModel, copies: int) -> DataFrame:
     return answers.groupBy("origin").applyInArrow(_add_answers, "key long, surprise long, tokens long")
 
 
-def _questions(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+def _questions(chunk: pa.RecordBatch, shorthand: Shorthand) -> pa.RecordBatch:
     """One row per shard: its trigrams, each with a document's place among `keys` and its uses there."""
-    grams, bounds = vocabulary.trigrams(chunk)
-    order, keys = np.argsort(grams, kind="stable"), chunk["key"].to_numpy()
-    grams, documents = grams[order], owners(bounds)[order]
-    runs = run_bounds(grams, documents)
-    grams, documents, uses = grams[runs[:-1]], documents[runs[:-1]], np.diff(runs)
+    grams, bounds = shorthand.trigrams(chunk)
+    ranks, keys = sort_keys(grams), chunk["key"].to_numpy()
+    order = np.argsort(ranks, kind="stable")
+    documents = owners(bounds)[order]
+    runs = run_bounds(ranks[order], documents)
+    grams, documents, uses = grams.take(order[runs[:-1]], axis=1), documents[runs[:-1]], np.diff(runs)
     rows = []
-    for shard, places in by_shard(vocabulary.shard_of(grams)):
+    for shard, places in by_shard(shorthand.shard_of(grams)):
         is_asking = np.bincount(documents[places], minlength=len(keys)) > 0
-        block = pack_block(grams[places], np.cumsum(is_asking)[documents[places]] - 1, uses[places])
+        block = pack_grams(grams.take(places, axis=1), np.cumsum(is_asking)[documents[places]] - 1, uses[places])
         rows.append({"origin": keys[0], "shard": shard, "keys": keys[is_asking].tobytes(), "block": block})
     return pa.RecordBatch.from_pylist(rows)
 
 
-def _answers(
-    questions: pa.Table, blocks: pa.Table, vocabulary: Vocabulary, unigrams: np.ndarray, discounts: dict
-) -> pa.Table:
+def _answers(questions: pa.Table, shard: _Shard) -> pa.Table:
     """For each question, a matrix with the key, the surprise and the tokens of each of its documents."""
-    bigrams, trigrams = (
-        _Level(*sum_blocks(blocks.filter(pc.field("level") == level)["block"]), discounts[level], vocabulary)
-        for level in (2, 3)
-    )
-    # The unknown word stands for all that were left out and one more, which share its probability.
-    sharers = np.ones(2 * len(vocabulary.left_out) + 1)
-    sharers[1::2] += vocabulary.left_out
     sums = []
     for keys, block in zip(questions["keys"], questions["block"]):
-        grams, documents, uses = unpack_block(block.as_py(), 2)
-        words = grams & WORD_MASK
-        chances = bigrams.interpolate(grams >> 2 * WORD_BITS << WORD_BITS | words, unigrams[words])
-        surprise = np.rint(-np.log(trigrams.interpolate(grams, chances) / sharers.take(words, mode="clip")) * _UNITS)
+        grams, documents, uses = unpack_grams(block.as_py(), 3, 2)
+        surprise = shard.surprise(grams)
         totals = (np.bincount(documents, values).astype(np.int64) for values in (surprise * uses, uses))
         sums.append(np.column_stack([np.frombuffer(keys.as_py(), np.int64), *totals]).tobytes())
     return pa.table({"origin": questions["origin"], "sums": pa.array(sums, pa.binary())})

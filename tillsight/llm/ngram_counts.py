@@ -1,8 +1,9 @@
 """Word trigram counts for several languages, in shards that are joined on.
 
-An n-gram is one 63-bit number. For the words u v w, the trigram is (v, u, w), the bigram (v, w) and the unigram w, so
-that shifting off the last word leaves the context, and sorting gathers everything that is known about v. N-grams
-travel between tasks as sorted, compressed blocks, at about a quarter of the size of rows.
+A word is a 64-bit hash of its spelling and language, or, if it is common, a short number that stands for that hash.
+N-grams are the columns of a matrix whose first row is their language. For the words u v w, the other rows are
+(v, u, w) for the trigram, (v, w) for the bigram and w for the unigram, so that sorting gathers everything that is
+known about v. N-grams travel between tasks as sorted, compressed blocks, at a fraction of the size of rows.
 """
 
 from __future__ import annotations
@@ -35,99 +36,159 @@ from tillsight.llm.batches import (
 from tillsight.operators.reshape import union_all
 from tillsight.runtime import checkpoint, task_count
 
-WORD_BITS = 21
-WORD_MASK = (1 << WORD_BITS) - 1
+# How many words get a short number. This changes the size of blocks and their shards, but never a count.
+COMMON_WORDS = 1_000_000
 RARE_COUNTS = 4
 
+# Short numbers lie below this one, which marks the place of a hash in a block.
+_HASHED = 1 << 20
 _SMALLEST_SHARD = 100_000
 _BLOCKS = pa.schema({"level": pa.int32(), "shard": pa.int32(), "block": pa.binary()})
 _BLOCKS_DDL = "level int, shard int, block binary"
 
 
-class Vocabulary:
-    """Numbers for the words of all languages. Language l has 2l for the ends of a text and 2l + 1 for unknown words.
+class Shorthand:
+    """Short numbers for the common words; number l is the ends of a text in language l. Other words keep their hash.
 
-    Each word owns as many places, from `starts`, as it had uses, and every `shard_size` places are a shard. The
-    trigrams around a word are spread over its places by the word before it, so even the commonest word is split.
+    Each common word owns as many places, from `starts`, as it had uses, and every `shard_size` places are a shard.
+    The trigrams around it are spread over its places by the word before it, so even the commonest word is split.
+    The trigrams around any other word lie in the shard that its hash picks.
 
     It is made from the `keys` of the real words in the order of their numbers, and from the `runs` of numbers that
-    have the same language and uses, each as a row of language, uses and length.
+    have the same uses, each as a row of uses and length.
     """
 
-    def __init__(self, keys: np.ndarray, runs: np.ndarray, left_out: np.ndarray, shards: int):
-        order, (languages, uses, lengths) = np.argsort(keys), runs.T
-        self.keys, self.numbers = keys[order], (order + 2 * len(left_out)).astype(np.int32)
-        self.languages, self.left_out = np.repeat(languages.astype(np.int16), lengths), left_out
-        self.starts = bounds_of(np.repeat(uses, lengths))
+    def __init__(self, keys: np.ndarray, runs: np.ndarray, languages: int, shards: int):
+        order = np.argsort(keys)
+        self.keys, self.numbers = keys[order], (order + languages).astype(np.int32)
+        self.starts = bounds_of(np.repeat(*runs.T))
         self.shards, self.shard_size = shards, math.ceil(self.starts[-1] / shards)
 
     def trigrams(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The trigram that ends in each word of each `text` in its `language`, and in its end, as a ragged array."""
         words, languages = split_words(chunk["text"]), chunk["language"].to_numpy().astype(np.int64)
         numbers = np.empty(len(words.codes), dtype=np.int64)
-        for language, places, used, keys in _words_by_language(words, languages):
-            known = np.empty(len(words.distinct), dtype=np.int64)
-            known[used > 0] = look_up(self.keys, self.numbers, keys, 2 * language + 1)
+        for places, used, keys in _words_by_language(words, languages):
+            known, short = np.empty(len(words.distinct), dtype=np.int64), look_up(self.keys, self.numbers, keys, -1)
+            known[used > 0] = np.where(short < 0, keys, short)
             numbers[places] = known[words.codes[places]]
-        last, bounds = np.insert(numbers, words.bounds[1:], 2 * languages), bounds_of(np.diff(words.bounds) + 1)
-        middle = np.roll(last, 1)
-        middle[bounds[:-1]] = 2 * languages
-        first = np.roll(middle, 1)
-        first[bounds[:-1]] = 2 * languages
-        return (middle << WORD_BITS | first) << WORD_BITS | last, bounds
+        bounds = bounds_of(np.diff(words.bounds) + 1)
+        language, middle, first, last = grams = np.empty((4, bounds[-1]), dtype=np.int64)
+        language[:], last[:] = np.repeat(languages, np.diff(bounds)), np.insert(numbers, words.bounds[1:], languages)
+        for earlier, later in ((middle, last), (first, middle)):
+            earlier[1:] = later[:-1]
+            earlier[bounds[:-1]] = languages
+        return grams, bounds
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard that holds each trigram and all others with its context."""
-        middle, first = trigrams >> 2 * WORD_BITS, trigrams >> WORD_BITS & WORD_MASK
-        start, lot = self.starts[middle], (scramble(first.view(np.uint64)) >> 1).view(np.int64)
-        return (start + lot % (self.starts[middle + 1] - start)) // self.shard_size
+        _, middle, first, _ = trigrams
+        return self._shard_at(middle, (scramble(first.view(np.uint64)) >> 1).view(np.int64))
 
     def shards_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard with trigrams around each word, and how many such shards there are."""
-        first = self.starts[words] // self.shard_size
-        return first, (self.starts[words + 1] - 1) // self.shard_size - first + 1
+        first = self._shard_at(words, 0)
+        return first, self._shard_at(words, -1) - first + 1
+
+    def _shard_at(self, words: np.ndarray, lots: np.ndarray | int) -> np.ndarray:
+        is_hashed = _is_hashed(words)
+        numbers = np.where(is_hashed, 0, words)
+        start = self.starts[numbers]
+        shards = (start + lots % (self.starts[numbers + 1] - start)) // self.shard_size
+        shards[is_hashed] = words[is_hashed] % self.shards
+        return shards
+
+
+class Numbering:
+    """Numbers below `size` for the words of a shard, in the order of `sort_keys`; hashes it lacks get the last."""
+
+    def __init__(self, words: np.ndarray):
+        hashes = np.sort(words[_is_hashed(words)])
+        self._hashes = hashes[run_bounds(hashes)[:-1]]
+        self.size = _HASHED + len(self._hashes) + 1
+        self._numbers = np.arange(_HASHED, self.size - 1)
+
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        numbers, is_hashed = words.copy(), _is_hashed(words)
+        numbers[is_hashed] = look_up(self._hashes, self._numbers, words[is_hashed], self.size - 1)
+        return numbers
 
 
 class Counts(NamedTuple):
-    """The `blocks` of every `level` and `shard`, and per level how many n-grams of each language count 1 to 4."""
+    """The `blocks` of every `level` and `shard`, and the `tallies` of each level.
+
+    A tally has a row per language: how many n-grams count 1, 2, 3, 4 and more, and the sum of their counts.
+    """
 
     blocks: DataFrame
-    rare: dict[int, np.ndarray]
+    tallies: dict[int, np.ndarray]
 
 
-def pack_block(grams: np.ndarray, *values: np.ndarray) -> bytes:
-    """Compress sorted n-grams with their values: contexts as differences, and bytes of equal rank together."""
-    columns = np.stack([np.diff(grams >> WORD_BITS, prepend=0), grams & WORD_MASK, *values]).astype("<i8")
+def pack_block(keys: np.ndarray, *values: np.ndarray) -> bytes:
+    """Compress mostly ascending keys with their values: keys as differences, and bytes of equal rank together."""
+    columns = np.stack([np.diff(keys, prepend=0), *values]).astype("<i8", copy=False)
     planes = columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=columns.nbytes)
+    widths = [(int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns.view("<u8")]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * len(keys))
     # Ending a block after each plane gives every plane its own entropy code.
     parts = [
         stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for column in planes
-        for plane in column
+        for column, width in zip(planes, widths)
+        for plane in column[:width]
     ]
-    return b"".join(parts) + stream.flush()
+    return b"".join([bytes(widths), *parts, stream.flush()])
 
 
 def unpack_block(block: bytes, values: int) -> list[np.ndarray]:
     """The inverse of `pack_block`."""
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(values + 2, 8, -1)
-    columns = np.zeros((values + 2, planes.shape[2]), dtype=np.int64)
-    for column, rank in zip(*planes.any(axis=2).nonzero()):
-        columns[column] |= planes[column, rank].astype(np.int64) << 8 * rank
-    return [np.cumsum(columns[0]) << WORD_BITS | columns[1], *columns[2:]]
-
-
-def sum_blocks(blocks: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    ranks = [(column, rank) for column, width in enumerate(block[: values + 1]) for rank in range(width)]
+    planes = np.frombuffer(zstandard.decompress(block[values + 1 :]), np.uint8).reshape(len(ranks), -1)
+    columns = np.zeros((values + 1, planes.shape[1]), dtype=np.int64)
+    for (column, rank), plane in zip(ranks, planes):
+        columns[column] |= plane.astype(np.int64) << 8 * rank
+    return [np.cumsum(columns[0]), *columns[1:]]
+
+
+def pack_grams(grams: np.ndarray, *values: np.ndarray) -> bytes:
+    """Compress sorted n-grams with their values. Hashes do not compress, so they are set apart, after their number."""
+    is_hashed = _is_hashed(grams[1:])
+    hashes, words = grams[1:][is_hashed].astype("<i8"), list(np.where(is_hashed, _HASHED, grams[1:]))
+    if len(words) == 3:
+        words[:2] = [words[0] * 2 * _HASHED + words[1]]
+    return len(hashes).to_bytes(4) + hashes.tobytes() + pack_block(*words, grams[0], *values)
+
+
+def unpack_grams(block: bytes, level: int, values: int) -> list[np.ndarray]:
+    """The inverse of `pack_grams`, for n-grams of `level` words."""
+    hashes = np.frombuffer(block, "<i8", int.from_bytes(block[:4]), 4)
+    columns = unpack_block(block[4 + hashes.nbytes :], min(level, 2) + values)
+    if level == 3:
+        columns[:1] = np.divmod(columns[0], 2 * _HASHED)
+    grams = np.stack([columns[level], *columns[:level]])
+    grams[grams == _HASHED] = hashes
+    return [grams, *(column.copy() for column in columns[level + 1 :])]
+
+
+def sort_keys(grams: np.ndarray) -> np.ndarray:
+    """A number for each n-gram that tells it from the others given, and sorts by words: short numbers, then hashes."""
+    words, is_hashed = grams[1:].copy(), _is_hashed(grams[1:])
+    words[is_hashed] = _HASHED + np.unique(words[is_hashed], return_inverse=True)[1]
+    keys, size = words[0], int(words.max(initial=0)) + 1
+    for row in words[1:]:
+        if (int(keys.max(initial=0)) + 1) * size >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * size + row
+    return keys
+
+
+def sum_blocks(blocks: pa.ChunkedArray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of some blocks of counts, sorted, with their total counts."""
-    unpacked = [unpack_block(block.as_py(), 1) for block in blocks] or [np.empty((2, 0), dtype=np.int64)]
-    if len(unpacked) == 1:
-        return tuple(unpacked[0])
-    grams, counts = map(np.concatenate, zip(*unpacked))
+    unpacked = [unpack_grams(block.as_py(), level, 1) for block in blocks]
+    if len(unpacked) < 2:
+        return tuple(unpacked[0]) if unpacked else (np.empty((level + 1, 0), np.int64), np.empty(0, np.int64))
+    grams, counts = map(np.hstack, zip(*unpacked))
     del unpacked
-    order = np.argsort(grams, kind="stable")
-    bounds = run_bounds(grams[order])
-    return grams[order[bounds[:-1]]], segment_sums(counts[order], bounds)
+    return _sum_counts(grams, counts)
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -136,107 +197,131 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(shards[order[start]]), order[start:stop]) for start, stop in pairwise(run_bounds(shards[order])))
 
 
-def fit_vocabulary(
-    texts: DataFrame, languages: int, max_words: int, shard_size: int
-) -> tuple[Callable[[], Vocabulary], int]:
-    """Number the words of `text` by `language`, commonest first. Beyond `max_words`, the rarest count as unknown.
+def fit_shorthand(texts: DataFrame, languages: int, shard_size: int) -> tuple[Callable[[], Shorthand], int]:
+    """Number up to `COMMON_WORDS` words of `text` by `language`, commonest first.
 
-    Returns the shipped vocabulary, which takes eight bytes a word, and its number of shards.
+    Returns the shipped shorthand, which takes eight bytes a word, and its number of shards.
     """
-    if max_words + 2 * languages > WORD_MASK:
-        raise ValueError(f"A vocabulary holds fewer than {WORD_MASK - 2 * languages} words.")
-    uses = texts.mapInArrow(_count_words, "language long, key long, uses long")
-    words = checkpoint(uses.groupBy("language", "key").agg(F.sum("uses").alias("uses")), free_shuffles=True)
-    # A language with n uses in all has fewer than sqrt(2n) different numbers of uses.
-    language, uses, types = (each.to_numpy() for each in words.groupBy("language", "uses").count().toArrow().columns)
-    commonest = np.lexsort([language, -uses])
-    rarest = uses[commonest][np.cumsum(types[commonest]) > max_words].max(initial=0) + 1
-    left_out = np.bincount(language, types * (uses < rarest), languages)
-    # New text has about as many unknown words as the training text has words that it used only once.
-    unknown = np.bincount(language, types * uses * (uses < max(rarest, 2)), languages)
-
-    special = [(number // 2, unknown[number // 2] + 1, 1) for number in range(2 * languages)]
-    real = np.column_stack([language, uses, types])[commonest][uses[commonest] >= rarest]
-    runs = np.vstack([special, real]).astype(np.int64)
-    kept = words.where(F.col("uses") >= int(rarest)).orderBy(F.desc("uses"), "language", "key")
-    keys = kept.select("key").toArrow()["key"].to_numpy()
-    shards = task_count(texts.sparkSession, int(runs[:, 1] @ runs[:, 2]), _SMALLEST_SHARD, shard_size)
-    return ship(texts.sparkSession, Vocabulary, keys, runs, left_out, shards), shards
-
-
-def count_ngrams(texts: DataFrame, vocabulary: Callable[[], Vocabulary], languages: int, shards: int) -> Counts:
+    uses = texts.mapInArrow(_count_words, "key long, uses long")
+    words = checkpoint(uses.groupBy("key").agg(F.sum("uses").alias("uses")), free_shuffles=True)
+    # With n uses in all there are fewer than sqrt(2n) different numbers of uses.
+    uses, types = (each.to_numpy() for each in words.groupBy("uses").count().toArrow().columns)
+    commonest = np.argsort(-uses)
+    rarest = uses[commonest][np.cumsum(types[commonest]) > COMMON_WORDS].max(initial=0) + 1
+
+    runs = np.vstack([(1, languages), np.column_stack([uses, types])[commonest][uses[commonest] >= rarest]])
+    common = words.where(F.col("uses") >= int(rarest)).orderBy(F.desc("uses"), "key")
+    keys = common.select("key").toArrow()["key"].to_numpy()
+    shards = task_count(texts.sparkSession, int(uses @ types), _SMALLEST_SHARD, shard_size)
+    return ship(texts.sparkSession, Shorthand, keys, runs, languages, shards), shards
+
+
+def count_ngrams(texts: DataFrame, shorthand: Callable[[], Shorthand], languages: int, shards: int) -> Counts:
     """Count the trigrams of all texts, then for each bigram and unigram the different words that precede it.
 
-    A bigram is stored in every shard that may have to back off to it.
+    A bigram is stored in every shard that may have to back off to it, and a unigram wherever a bigram has its word.
     """
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            grams, counts = np.unique(vocabulary().trigrams(chunk)[0], return_counts=True)
-            yield _partial_blocks(3, vocabulary().shard_of(grams), grams, counts)
+            grams, bounds = shorthand().trigrams(chunk)
+            grams, counts = _sum_counts(grams, np.ones(bounds[-1], dtype=np.int64))
+            yield _partial_blocks(3, shorthand().shard_of(grams), grams, counts)
 
     def count_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_shorter_blocks(vocabulary(), **row) for batch in batches for row in batch.to_pylist())
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            partial = _shorter_blocks(shorthand(), **row)
+            yield partial.append_column("sender", pa.array([row["shard"]] * len(partial), pa.int32()))
+
+    def shorter(blocks: DataFrame) -> DataFrame:
+        return blocks.drop("tally").mapInArrow(count_shorter, f"{_BLOCKS_DDL}, sender int")
+
+    def per_shard(partial: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return partial.repartitionById(shards, "shard").groupBy("shard").applyInArrow(work, schema)
 
     def merged(partial: DataFrame) -> DataFrame:
-        groups = partial.repartitionById(shards, "shard").groupBy("shard")
-        sums = groups.applyInArrow(lambda rows: _merge_shard(rows, vocabulary()), f"{_BLOCKS_DDL}, rare array<long>")
+        sums = per_shard(partial, lambda rows: _merge_shard(rows, shorthand()), f"{_BLOCKS_DDL}, tally array<long>")
         return checkpoint(sums, free_shuffles=True)
 
-    levels = [merged(texts.mapInArrow(count_trigrams, _BLOCKS_DDL))]
-    for _ in ("bigrams", "unigrams"):
-        levels.append(merged(levels[-1].drop("rare").mapInArrow(count_shorter, _BLOCKS_DDL)))
-    blocks, rare = union_all(levels), {level: np.zeros((languages, RARE_COUNTS)) for level in (3, 2, 1)}
-    cells = blocks.select("level", F.posexplode("rare")).groupBy("level", "pos").sum("col")
+    trigrams = merged(texts.mapInArrow(count_trigrams, _BLOCKS_DDL))
+    bigrams = merged(shorter(trigrams))
+    unigrams = merged(per_shard(shorter(bigrams), _return_totals, _BLOCKS_DDL))
+    blocks = union_all([trigrams, bigrams, unigrams])
+    tallies = {level: np.zeros((languages, RARE_COUNTS + 2)) for level in (3, 2, 1)}
+    cells = blocks.select("level", F.posexplode("tally")).groupBy("level", "pos").sum("col")
     for level, place, count in cells.collect():
-        rare[level].flat[place] = count
-    return Counts(blocks.drop("rare"), rare)
+        tallies[level].flat[place] = count
+    return Counts(blocks.drop("tally"), tallies)
+
 
+def _is_hashed(words: np.ndarray) -> np.ndarray:
+    return words.view(np.uint64) >= _HASHED
 
-def _words_by_language(words: Words, languages: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+
+def _sum_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = sort_keys(grams)
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order])
+    return grams.take(order[bounds[:-1]], axis=1), segment_sums(counts[order], bounds)
+
+
+def _words_by_language(words: Words, languages: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per language: the places of its words, how often it uses each distinct word, and the keys of those it does."""
     hashes, sizes = hash_strings(words.distinct), np.diff(words.bounds)
     for language in np.unique(languages).tolist():
         places = ranges(words.bounds[:-1][languages == language], sizes[languages == language])
         used = np.bincount(words.codes[places], minlength=len(hashes))
-        yield language, places, used, scramble(hashes[used > 0] + language).view(np.int64)
+        yield places, used, scramble(hashes[used > 0] + language).view(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        for language, _, used, keys in _words_by_language(split_words(chunk["text"]), chunk["language"].to_numpy()):
-            yield pa.record_batch({"language": np.full(len(keys), language), "key": keys, "uses": used[used > 0]})
+        for _, used, keys in _words_by_language(split_words(chunk["text"]), chunk["language"].to_numpy()):
+            yield pa.record_batch({"key": keys, "uses": used[used > 0]})
 
 
 def _partial_blocks(level: int, shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     rows = [
-        {"level": level, "shard": shard, "block": pack_block(grams[places], counts[places])}
+        {"level": level, "shard": shard, "block": pack_grams(grams.take(places, axis=1), counts[places])}
         for shard, places in by_shard(shards)
     ]
     return pa.RecordBatch.from_pylist(rows, _BLOCKS)
 
 
-def _spoken_for(vocabulary: Vocabulary, level: int, shard: int, grams: np.ndarray) -> np.ndarray:
-    """Of the shards that share a bigram, the first speaks for it."""
-    return vocabulary.shards_of(grams >> WORD_BITS)[0] == shard if level == 2 else np.full(len(grams), True)
+def _spoken_for(shorthand: Shorthand, level: int, shard: int, grams: np.ndarray) -> np.ndarray:
+    """Of the shards that share a bigram or a unigram, the first with trigrams around its first word speaks for it."""
+    return shorthand.shards_of(grams[1])[0] == shard if level < 3 else np.full(grams.shape[1], True)
 
 
-def _merge_shard(partial: pa.Table, vocabulary: Vocabulary) -> pa.Table:
+def _merge_shard(partial: pa.Table, shorthand: Shorthand) -> pa.Table:
     level, shard = partial["level"][0].as_py(), partial["shard"][0].as_py()
-    grams, counts = sum_blocks(partial["block"])
-    is_rare = _spoken_for(vocabulary, level, shard, grams) & (counts <= RARE_COUNTS)
-    cells = vocabulary.languages[grams[is_rare] & WORD_MASK].astype(np.int64) * RARE_COUNTS + counts[is_rare] - 1
-    merged = pa.Table.from_pylist([{"level": level, "shard": shard, "block": pack_block(grams, counts)}], _BLOCKS)
-    return merged.append_column("rare", pa.array([np.bincount(cells)], pa.list_(pa.int64())))
+    grams, counts = sum_blocks(partial["block"], level)
+    is_own, width = _spoken_for(shorthand, level, shard, grams), RARE_COUNTS + 2
+    languages, own, rows = grams[0][is_own], counts[is_own], grams[0].max() + 1
+    tally = np.bincount(languages * width + np.minimum(own - 1, RARE_COUNTS), minlength=rows * width)
+    tally[width - 1 :: width] = np.bincount(languages, own, rows)
+    merged = pa.Table.from_pylist([{"level": level, "shard": shard, "block": pack_grams(grams, counts)}], _BLOCKS)
+    return merged.append_column("tally", pa.array([tally], pa.list_(pa.int64())))
 
 
-def _shorter_blocks(vocabulary: Vocabulary, level: int, shard: int, block: bytes) -> pa.RecordBatch:
+def _shorter_blocks(shorthand: Shorthand, level: int, shard: int, block: bytes) -> pa.RecordBatch:
     """Each distinct n-gram of a merged block as one count for the next shorter one."""
-    grams, _ = unpack_block(block, 1)
+    grams, counts = unpack_grams(block, level, 1)
     if level == 2:
-        words, counts = np.unique(grams[_spoken_for(vocabulary, level, shard, grams)] & WORD_MASK, return_counts=True)
-        return _partial_blocks(1, words % vocabulary.shards, words, counts)
-    bigrams, counts = np.unique(grams >> 2 * WORD_BITS << WORD_BITS | grams & WORD_MASK, return_counts=True)
-    first, spans = vocabulary.shards_of(bigrams >> WORD_BITS)
+        # A count of 0 adds nothing, and only asks for the word's total.
+        counts = np.concatenate([np.zeros_like(counts), _spoken_for(shorthand, level, shard, grams)])
+        words, counts = _sum_counts(np.hstack([grams[[0, 1]], grams[[0, 2]]]), counts)
+        return _partial_blocks(1, words[1] % shorthand.shards, words, counts)
+    bigrams, counts = _sum_counts(grams[[0, 1, 3]], np.ones_like(counts))
+    first, spans = shorthand.shards_of(bigrams[1])
     copies = owners(bounds_of(spans))
-    return _partial_blocks(2, ranges(first, spans), bigrams[copies], counts[copies])
+    return _partial_blocks(2, ranges(first, spans), bigrams.take(copies, axis=1), counts[copies])
+
+
+def _return_totals(partial: pa.Table) -> pa.Table:
+    """For each `sender` of unigram counts, a block of the same words with their counts from all senders."""
+    grams, counts = zip(*(unpack_grams(block.as_py(), 1, 1) for block in partial["block"]))
+    senders = np.repeat(partial["sender"].to_numpy(), [len(part) for part in counts])
+    grams, counts = np.hstack(grams), np.hstack(counts)
+    words = np.unique(grams[1], return_inverse=True)[1]
+    return pa.table(_partial_blocks(1, senders, grams, np.bincount(words, counts).astype(np.int64)[words]))
