@@ -92,6 +92,24 @@ def test_unmarked_keys_are_found_and_written_tokens_are_not(table):
     assert flagged <= set(keys) and len(flagged) >= 0.95 * len(keys)
 
 
+def test_short_keys_and_keys_in_runs_of_no_encoding_are_redacted(table):
+    hook = "example.com/hooks/my-team/"
+    cases = [("", "base62", 16), ("", "base62", 19), (hook, "base62", 40), (hook, "base64url", 40)]
+    cases += [("ci/deploy-key_", "base64", 40)]
+    rows = [
+        (case, f"é {before}{random_key(seed, encoding, length)}.")
+        for case, (before, encoding, length) in enumerate(cases)
+        for seed in range(60)
+    ]
+    written = f"{hook}how-to-bake-bread-in-2024/some_long_variable_name_number_2"
+    cleaned = redact_secrets(table([*rows, (-1, written)], "doc_id long, text string"), placeholder="#").collect()
+    assert (-1, written) in cleaned
+    for case, (before, *_) in enumerate(cases):
+        # The word before the key shares an alphabet with it, and may go with it.
+        expected = {f"é {kept}#." for kept in (before, re.sub("team/|deploy-key_", "", before))}
+        assert sum(doc_id == case and text in expected for doc_id, text in cleaned) >= 0.95 * 60
+
+
 def test_a_cutoff_rises_only_with_a_surplus_of_borderline_tokens():
     uniform = [10, 30, 50, 100, 300, 500, 1000, 3000, 5000]
     assert lowest_cutoff(uniform, 0.05) == lowest_cutoff([1] + [0] * 8, 0.05) == CUTOFFS[0]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.randomness import combined_p_value, infer_encoding
-from tillsight.llm.spans import find_spans, let, replace_spans
+from tillsight.llm.spans import find_spans, let, merge_spans, replace_spans
 from tillsight.llm.tables import unwrap, wrap
 
 
@@ -37,7 +37,9 @@ PLACEHOLDER = "[REDACTED]"
 # The p-values at which a cut-off may lie. Tokens below the first are never secrets.
 CUTOFFS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
 
-_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+_SHORTEST_TOKEN = 16
+# A run of the symbols of all encodings, and the tokens in it: its longest parts in base64, base64url and base62.
+_RUN, *_TOKENS = (f"[A-Za-z0-9{marks}]{{{_SHORTEST_TOKEN},}}" for marks in ("+/_-", "+/", "_-", ""))
 _NOISE_DEVIATIONS = 3
 
 
@@ -63,7 +65,9 @@ def fit_cutoffs(documents: DataFrame, false_discovery_rate: float = 0.05) -> dic
     The tests say less about short tokens, so each such stratum gets its own cut-off, from the tokens of all texts.
     Only a histogram is collected: at most 8 encodings, 54 lengths and 9 bins.
     """
-    tokens = documents.select(F.explode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
+    runs = documents.select(F.explode(F.regexp_extract_all("text", F.lit(_RUN), 0)).alias("run"))
+    parts = F.concat(*(F.regexp_extract_all("run", F.lit(pattern), 0) for pattern in _TOKENS))
+    tokens = runs.select(F.explode(F.array_distinct(parts)).alias("token"))
     # A token that the corpus repeats is one piece of evidence.
     distinct = tokens.withColumn("encoding", infer_encoding(F.col("token"))).where("encoding IS NOT NULL").distinct()
     token, encoding = F.col("token"), F.col("encoding")
@@ -78,8 +82,9 @@ def fit_cutoffs(documents: DataFrame, false_discovery_rate: float = 0.05) -> dic
 def secret_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
     """The `kind`, `start` and `end` of every secret in `text`: by start, then in the order of `RULES`, `random` last.
 
-    A `random` span is a token of 20 or more characters that passes the randomness tests and is not, to the
-    character, the span of a rule. Spans of different kinds may overlap. This also works on a stream.
+    A `random` span is a token of 16 or more characters that passes the randomness tests and is not, to the
+    character, the span of a rule. The parts of a run between `/`, `+`, `-` or `_` are tokens too, and random tokens
+    that overlap are one span. Spans of different kinds may overlap. This also works on a stream.
     """
     text, kinds = F.coalesce(text.cast("string"), F.lit("")), F.lit([*RULES, RANDOM])
 
@@ -100,7 +105,9 @@ def secret_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
             ),
         )
 
-    random = places(F.filter(find_spans(text, _TOKEN), lambda span: _is_random(span["value"], cutoffs)))
+    parts = F.concat(*(find_spans(text, pattern) for pattern in _TOKENS))
+    tokens = F.when(text.rlike(_RUN), F.array_distinct(parts)).otherwise(F.array())
+    random = places(let(F.filter(tokens, lambda span: _is_random(span["value"], cutoffs)), merge_spans))
     by_kind = let(
         F.array(*map(by_rule, RULES.values())),
         lambda ruled: F.concat(ruled, F.array(F.array_except(random, F.flatten(ruled)))),

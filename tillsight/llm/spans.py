@@ -35,6 +35,18 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def merge_spans(spans: Column) -> Column:
+    """The `start` and `end` of every stretch that `spans` cover, in order; those that overlap or touch become one."""
+
+    def stretches(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, place: (place == 0) | (F.get(ends, place - 1) < start))
+        closing = F.filter(ends, lambda end, place: (place == F.size(ends) - 1) | (end < F.get(starts, place + 1)))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    sides = F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
+    return let(sides, lambda both: stretches(both[0], both[1]))
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """`text` with one `replacement` for every stretch that `spans` cover, which may overlap or touch."""
     # With starts and ends sorted separately, text is uncovered exactly where an end lies before the next start.
