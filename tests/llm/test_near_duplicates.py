@@ -90,6 +90,14 @@ def test_pairs_at_the_threshold_become_candidates():
     assert all(may_match(np.array([place]), np.array([place + 1])) for place in range(0, len(texts), 2))
 
 
+def test_very_short_texts_at_the_threshold_pass_the_signature_filter():
+    texts = pa.array([numbered(0, words, f"{pair}-") for pair in range(10_000) for words in (7, 8)])
+    minhash = MinHash(shingle_words=4)
+    may_match = minhash.may_match(minhash.sketch(texts)["signature"])
+    assert minhash.matches(texts[:2])(np.array([0]), np.array([1]))
+    assert sum(not may_match(np.array([place]), np.array([place + 1])) for place in range(0, len(texts), 2)) == 0
+
+
 def test_components_of_a_chain_a_star_and_a_tangle(table, tiny_blocks):
     chance = random.Random(2)
     chain = chance.sample(range(400), 400)

@@ -36,7 +36,7 @@ class MinHash:
 
     A text is the set of its `shingle_words`-word runs, with A to Z lower-cased; a shorter text is one shingle. Two
     are near copies if their Jaccard similarity reaches `threshold`. They become candidates if they agree on all
-    `rows` minima of one of the `bands`, and stay so unless the lowest `bits` bits of all minima put them more than
+    `rows` minima of one of the `bands`, and stay so unless `bits` bits of a hash of each minimum put them more than
     `margin` standard errors below the threshold. With the defaults, about 6 in a million pairs at exactly the
     threshold are missed, and far fewer above it.
     """
@@ -82,10 +82,12 @@ class MinHash:
         buckets = np.tile(scramble(np.arange(self.bands, dtype=np.uint64)), (len(texts), 1))
         for row in range(self.rows):
             buckets = scramble(buckets + minima[:, row :: self.rows])
+        # An odd factor leaves equal low bits equal, so without a rehash they would agree in all permutations or none.
+        rehashed = scramble(minima + (np.arange(self.minima, dtype=np.uint64) << 32)).astype(np.uint16)
         # One plane of 64-bit words per retained bit: two minima differ where any of the planes does.
         planes = np.zeros((len(texts), self.bits, 64 * math.ceil(self.minima / 64)), dtype=np.uint8)
         for bit in range(self.bits):
-            planes[:, bit, : self.minima] = (minima >> bit) & 1
+            planes[:, bit, : self.minima] = (rehashed >> bit) & 1
         fingerprints = np.column_stack([segment_sums(hashes, bounds) for hashes in (shingles, scramble(shingles))])
         return {
             "n_shingles": pa.array(np.diff(bounds)),
@@ -95,7 +97,7 @@ class MinHash:
         }
 
     def estimator(self, signatures: pa.Array) -> PairTest:
-        """Estimates similarities between signatures, corrected for minima whose low bits agree by chance."""
+        """Estimates similarities between signatures, corrected for minima whose retained bits agree by chance."""
         packed = b"".join(signatures.to_numpy(zero_copy_only=False))
         planes, chance = np.frombuffer(packed, np.uint64).reshape(len(signatures), self.bits, -1), 0.5**self.bits
 
