@@ -72,6 +72,15 @@ def test_the_model_stays_within_its_bound(table):
     assert small.predict(pa.array([prose(0.5, 20, lang) for lang in SYLLABLES]))[0].tolist() == list(SYLLABLES)
 
 
+def test_rare_words_are_pruned_only_when_the_model_is_too_large(table):
+    documents = table([document(1, "ba " * 5000 + "zyzy", "aa"), document(2, "zy zyzyzy " * 50, "bb")], DOCUMENTS)
+    whole = fit_languages(documents)
+    fitting, pruned = (fit_languages(documents, max_entries=len(whole.features) - less) for less in (0, 1))
+    assert fitting.features.tolist() == whole.features.tolist() and (fitting.gains > 0).all()
+    assert fitting.predict(pa.array(["zyzy"]))[0].tolist() == ["aa"]
+    assert len(pruned.features) == (whole.gains > whole.gains.min()).sum()
+
+
 def test_odd_rows_are_each_judged(odd):
     model = fit_languages(odd)
     judged, kept = identify_language(odd, model).collect(), keep_identified(odd, model)

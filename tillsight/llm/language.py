@@ -91,8 +91,8 @@ def fit_languages(
     """Learn the frequencies of words and character n-grams from `text` and `lang`; rows that lack either are skipped.
 
     A language with more than `documents_per_language` rows is sampled down to about that many, by a hash of
-    `doc_id` and `text`. Each language and n-gram length has an equal part of `max_entries` and keeps the features
-    whose relative frequency is at least one over that part, which bounds the model however much it is taught.
+    `doc_id` and `text`. Every counted feature is kept, unless all languages together have more than `max_entries`:
+    then those with the lowest relative frequencies go, equal ones together, until the rest fits.
     """
     labelled = documents.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
     sizes = language_sizes(labelled)
@@ -111,10 +111,13 @@ def fit_languages(
     features = words.mapInArrow(_count_features, "speaker int, level int, feature long, n long")
     counts = checkpoint(features.groupBy("speaker", "level", "feature").agg(F.sum("n").alias("n")))
 
-    rarest = len(sizes) * (LONGEST_GRAM + 1) / max_entries
     totals = counts.groupBy("speaker", "level").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), ["speaker", "level"]).where(F.expr("n / total") >= rarest)
-    entries = kept.select("feature", "speaker", F.log(F.expr("n / total") * (_ABSENCE_FACTOR / rarest))).toArrow()
+    shares = counts.join(F.broadcast(totals), ["speaker", "level"]).withColumn("share", F.expr("n / total"))
+    rarest = _rarest_share(shares, max_entries)
+    # Little text has no rare features, but lacking one must still weigh against a language.
+    absent = min(rarest, len(sizes) * (LONGEST_GRAM + 1) / max_entries) / _ABSENCE_FACTOR
+    kept = shares.where(F.col("share") >= rarest)
+    entries = kept.select("feature", "speaker", F.log(F.col("share") / absent)).toArrow()
     hashes, speakers, gains = (column.to_numpy() for column in entries.columns)
     order = np.lexsort([speakers, hashes.view(np.uint64)])
     return LanguageModel(list(sizes), hashes.view(np.uint64)[order], speakers[order], gains[order])
@@ -143,6 +146,14 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     return unwrap(accepted.select(F.col("row").withField("lang", F.coalesce("row.lang", language)).alias("row")), {})
 
 
+def _rarest_share(shares: DataFrame, max_entries: int) -> float:
+    """The lowest `share` that at most `max_entries` rows reach; infinite if there is none."""
+    # A language and level with n uses in all has fewer than sqrt(2n) different shares.
+    share, entries = (column.to_numpy() for column in shares.groupBy("share").count().toArrow().columns)
+    commonest = np.argsort(-share)
+    return float(share[commonest][np.cumsum(entries[commonest]) <= max_entries].min(initial=np.inf))
+
+
 def _judged(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shipped = documents.sparkSession.sparkContext.broadcast(tuple(model))
     # A chunk's distinct words each hold a number per language.
