@@ -21,10 +21,10 @@ FRAGMENTS = [
 ]
 
 
-def ruled_spans(text: str | None) -> list[tuple]:
+def ruled_spans(text: str | None, group: int = 1) -> list[tuple]:
     rules = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -158,8 +158,16 @@ def test_the_job_digests_the_spans_of_the_rules(spark, data_dir):
     report = secret_report(spark, data_dir).collect()
     assert len(report) == len(texts) and any(row.spans for row in report)
     for row in report:
-        spans = ruled_spans(texts[row.doc_id])
+        spans = ruled_spans(texts[row.doc_id], group=0)
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(span[0] for span in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == listed
+
+
+def test_the_report_spans_an_assignment_from_its_name_and_redaction_keeps_the_name(spark, table, tmp_path):
+    documents = table([(1, "\U0001f600 Token = '" + "ab" * 12 + "' secret=short")], "doc_id long, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    row, listed = secret_report(spark, str(tmp_path)).first(), "assign:2:35,hex:11:35"
+    assert row[1:6] == (1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert redact_secrets(documents, placeholder="#").first().text == "\U0001f600 Token = '#' secret=short"

@@ -79,21 +79,23 @@ def fit_cutoffs(documents: DataFrame, false_discovery_rate: float = 0.05) -> dic
     return {stratum: lowest_cutoff(counts[1:], false_discovery_rate) for stratum, counts in sorted(histograms.items())}
 
 
-def secret_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
+def secret_spans(text: Column, cutoffs: Mapping[str, float], whole_matches: bool = False) -> Column:
     """The `kind`, `start` and `end` of every secret in `text`: by start, then in the order of `RULES`, `random` last.
 
     A `random` span is a token of 16 or more characters that passes the randomness tests and is not, to the
     character, the span of a rule. The parts of a run between `/`, `+`, `-` or `_` are tokens too, and random tokens
     that overlap are one span. Spans of different kinds may overlap. This also works on a stream.
+
+    The span of a rule is the secret itself, or with `whole_matches` all that its pattern matched, such as `token=...`.
     """
     text, kinds = F.coalesce(text.cast("string"), F.lit("")), F.lit([*RULES, RANDOM])
 
-    def places(spans: Column) -> Column:
-        return F.transform(spans, lambda span: F.shiftleft(span["start"].cast("long"), 32) + span["end"])
+    def places(spans: Column, start: str = "start") -> Column:
+        return F.transform(spans, lambda span: F.shiftleft(span[start].cast("long"), 32) + span["end"])
 
     def by_rule(rule: Rule) -> Column:
         found = find_spans(text, rule.pattern, rule.group)
-        return places(F.filter(found, lambda span: span["end"] - span["start"] >= rule.shortest))
+        return F.filter(found, lambda span: span["end"] - span["start"] >= rule.shortest)
 
     def labelled(found: Column, kind: Column) -> Column:
         return F.transform(
@@ -110,7 +112,10 @@ def secret_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
     random = places(let(F.filter(tokens, lambda span: _is_random(span["value"], cutoffs)), merge_spans))
     by_kind = let(
         F.array(*map(by_rule, RULES.values())),
-        lambda ruled: F.concat(ruled, F.array(F.array_except(random, F.flatten(ruled)))),
+        lambda ruled: F.concat(
+            F.transform(ruled, lambda spans: places(spans, "match_start" if whole_matches else "start")),
+            F.array(F.array_except(random, places(F.flatten(ruled)))),
+        ),
     )
 
     def named(span: Column) -> Column:
@@ -119,13 +124,14 @@ def secret_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
     return F.transform(F.sort_array(F.flatten(F.transform(by_kind, labelled))), named)
 
 
-def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`, the `secret_spans` of the whole `text`, with cut-offs fitted on these documents.
 
     A null or empty text has none. Texts are never shuffled, so repeated rows and null ids stay as they are, and an
     empty table gives an empty result. Other columns are kept, except one named `secrets`.
     """
-    return documents.withColumn("secrets", secret_spans(F.col("text"), fit_cutoffs(documents, false_discovery_rate)))
+    cutoffs = fit_cutoffs(documents, false_discovery_rate)
+    return documents.withColumn("secrets", secret_spans(F.col("text"), cutoffs, whole_matches))
 
 
 def redact_secrets(

@@ -24,13 +24,17 @@ def total(numbers: Column) -> Column:
 
 
 def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
-    """The `start`, `end` and `value` of `group` in the leftmost non-overlapping matches; the group must end a match."""
+    """The `start`, `end` and `value` of `group` in the leftmost non-overlapping matches; the group must end a match.
+
+    `match_start` is where the whole match starts.
+    """
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = let(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), _running_sums)
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        return F.when(F.size(matches) > 0, F.zip_with(values, ends, _span)).otherwise(F.array())
+        spans = F.zip_with(F.zip_with(values, ends, _span), matches, _with_match_start)
+        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
@@ -67,6 +71,11 @@ def _span(value: Column, end: Column) -> Column:
     return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
 
+def _with_match_start(span: Column, match: Column) -> Column:
+    fields = (span[name].alias(name) for name in ("start", "end", "value"))
+    return F.struct(*fields, (span["end"] - F.length(match)).alias("match_start"))
+
+
 def _running_sums(numbers: Column) -> Column:
     """Prefix sums in two levels, so that a text with very many matches does not take quadratic time."""
     firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(_STRIDE))
