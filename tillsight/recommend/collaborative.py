@@ -14,7 +14,7 @@ from tillsight.operators.joins import join_lookup, join_many
 from tillsight.operators.ordering import row_numbers, top_per_group
 from tillsight.recommend.pearson import SUMS, best_in_tiles, correlate_tastes
 from tillsight.recommend.tallies import tally_votes
-from tillsight.runtime import checkpoint, together
+from tillsight.runtime import checkpoint, stored, together
 
 # Aggregates over paired ratings x and y. Comparing the extremes finds constant sides without a tolerance.
 _PEARSON = {
@@ -22,7 +22,6 @@ _PEARSON = {
     "correlation": """IF(min(x) < max(x) AND min(y) < max(y),
         try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL)""",
 }
-_MAX_PREFIX_MATCHES = 4
 # A user is busy from this many titles, and this share of all, on. Matrix products are then cheaper than pair rows.
 _BUSY_TITLES, _BUSY_SHARE = 100, 1 / 8
 
@@ -124,7 +123,7 @@ def neighbourhoods(
     With `strict`, a correlation equal to `min_correlation` is not enough.
 
     A correlation takes two shared titles and ratings that vary. So users who rate everything alike, or rated just
-    one title, are never paired, and nobody is paired through their most popular title.
+    one title, are never paired.
     """
     # Two 64-bit hashes that ignore order identify a user's cells without gathering them in one row.
     hashes = {f"hash_{seed}": f"bit_xor(xxhash64({seed}, item, rating))" for seed in (1, 2)}
@@ -141,33 +140,16 @@ def neighbourhoods(
 
     share = Fraction(overlap).limit_denominator(10**6)
     needed = f"greatest(size * {share.numerator} DIV {share.denominator} + 1, {min_shared:d}, 2)"
-    needs = tastes.where("varies").selectExpr("taste", "has_twins", "size", f"{needed} AS needed")
-    cells = join_lookup(matrix.cells.withColumnRenamed("user_id", "taste"), needs, ["taste"])
-    remaining = "row_number() OVER (PARTITION BY taste ORDER BY raters DESC, item)"
-    asking = cells = checkpoint(derive(join_lookup(cells, popularity, ["item"]), remaining=remaining).drop("raters"))
+    least = round(min_correlation * 1e9) + strict
+    needs = tastes.where("varies").selectExpr("taste", "has_twins", f"{needed} AS needed", f"{least:d}L AS least")
+    cells = join_lookup(matrix.cells.withColumnRenamed("user_id", "taste"), popularity, ["item"])
+    # A title of middling popularity says most about which other titles a taste holds.
+    anchor = "sort_array(collect_list(struct(raters, item)))[int(count(*) DIV 2)].item"
+    rows = cells.groupBy("taste").agg(*named(cells="collect_list(struct(item, rating))", anchor=anchor))
+    asking = rows = checkpoint(rows.join(needs, "taste"), free_shuffles=True)
     if seeds is not None:
-        asking = join_lookup(cells, askers.select("taste").distinct(), ["taste"], "left_semi")
-
-    correlated = correlate_tastes(_overlap_candidates(asking, cells), cells).where("shared >= needed")
-    margin = at_nine_decimals("correlation") - round(min_correlation * 1e9)
-    links = correlated.where(margin > 0 if strict else margin >= 0).drop("needed")
-    return Neighbourhoods(members, askers, checkpoint(links))
-
-
-def _overlap_candidates(asking: DataFrame, cells: DataFrame) -> DataFrame:
-    """All pairs of tastes that can share the `needed` number of titles, found through rare titles only.
-
-    `remaining` counts a taste's titles from a given one up to its most popular. If two tastes share `needed`
-    titles, the `proof` rarest of these each have at least `needed - proof + 1` titles remaining on both sides.
-    Blockbusters come last, so they are almost never joined on, and no neighbour is lost.
-    """
-    proof = f"greatest(1, least({_MAX_PREFIX_MATCHES}, needed - {_MAX_PREFIX_MATCHES}))"
-    probes = derive(asking, proof=proof, reserve=f"needed - {proof}").where("remaining > reserve")
-    postings = cells.selectExpr("taste AS other", "item", "remaining", "size AS other_size")
-    met = join_many(probes.drop("rating", "remaining"), postings, ["item"])
-    promising = met.where("remaining > reserve AND (taste != other OR has_twins)")
-    figures = named(is_proven="count(*) >= max(proof)", needed="max(needed)", work="max(size + other_size)")
-    return checkpoint(promising.groupBy("taste", "other").agg(*figures).where("is_proven").drop("is_proven"))
+        asking = join_lookup(rows, askers.select("taste").distinct(), ["taste"], "left_semi")
+    return Neighbourhoods(members, askers, stored(correlate_tastes(asking, rows)))
 
 
 def neighbour_scores(

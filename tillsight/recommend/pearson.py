@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillsight.functions.sql_text import derive
-from tillsight.operators.joins import join_lookup
+from tillsight.operators.blocks import Blocks, meet_blocks, pack_blocks, stretches
 from tillsight.operators.matrices import to_numpy
-from tillsight.runtime import checkpoint, task_count
+from tillsight.runtime import task_count, together
 
 # The sums over paired ratings x and y that a correlation is made of.
 SUMS = {
@@ -27,23 +29,34 @@ TITLES_PER_TILE = 512
 
 # A sum of squares this small beside the uncentred one is rounding noise: the ratings are constant.
 _CONSTANT = 1e-13
+_SMALLEST_BLOCK = 10_000
+_ASKERS_PER_CHUNK = 64
+_CELLS_PER_CHUNK = 100_000
 
 
-def correlate_tastes(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """The `shared` items and the `correlation` of checkpointed pairs of `taste` and `other`; `needed` is passed on.
+def correlate_tastes(asking: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The `shared` items and the `correlation` of each asking `taste` with every `other` that is close enough.
 
-    A pair's `work` is the number of cells of both. Pairs are hashed into a square of tiles, and a taste's cells
-    travel once to each tile that needs them, however many pairs it is in there.
+    Both have a row per taste with its `cells`. An asker says how many shared items are `needed`, the `least`
+    correlation in billionths, and whether it `has_twins`, without which it is no match for itself. Askers with the
+    same `anchor` are searched together. Only the matches leave the task in which two blocks meet.
     """
-    work = pairs.selectExpr("coalesce(sum(work), 0)").first()[0]
-    side = math.ceil(math.sqrt(task_count(pairs.sparkSession, work, RATINGS_PER_TILE // 8, RATINGS_PER_TILE)))
-    tile = f"pmod(xxhash64(taste), {side}) * {side} + pmod(xxhash64(other), {side})"
-    tiled = derive(pairs.drop("work"), tile=tile)
-    wanted = checkpoint(tiled.selectExpr("tile AS place", "explode(array(taste, other)) AS owner").distinct())
-    sent = join_lookup(cells.selectExpr("taste AS owner", "item", "rating"), wanted, ["owner"])
-    tiles = tiled.repartition(2 * side**2, "tile").groupBy("tile")
-    schema = "taste long, other long, needed long, shared long, correlation double"
-    return tiles.cogroup(sent.repartition(2 * side**2, "place").groupBy("place")).applyInArrow(_correlate, schema)
+
+    def blocks(rows: DataFrame, smallest: int) -> int:
+        cells = rows.selectExpr("coalesce(sum(size(cells)), 0)").first()[0]
+        return task_count(rows.sparkSession, cells, smallest, RATINGS_PER_TILE)
+
+    def askers() -> Blocks:
+        dealt = asking.repartitionByRange(blocks(asking, _SMALLEST_BLOCK), "anchor", "taste")
+        return pack_blocks(dealt, lambda block: block.sort_by("anchor"))
+
+    def postings() -> Blocks:
+        dealt = tastes.select("taste", "cells").repartition(blocks(tastes, RATINGS_PER_TILE), "taste")
+        by_item = [("item", "ascending"), ("taste", "ascending")]
+        return pack_blocks(dealt.selectExpr("taste", "inline(cells)"), lambda block: block.sort_by(by_item))
+
+    sides = together(asking.sparkSession, askers, postings)
+    return meet_blocks(*sides, _correlate, "taste long, other long, shared long, correlation double")
 
 
 def best_in_tiles(
@@ -93,21 +106,47 @@ def _from_sums(*sums: np.ndarray) -> np.ndarray:
     return (n * xy - x * y) / np.sqrt(np.where(both_vary, spread_x * spread_y, np.nan))
 
 
-def _correlate(pairs: pa.Table, cells: pa.Table) -> pa.Table:
-    cells = cells.sort_by([("owner", "ascending"), ("item", "ascending")])
-    owners, items, ratings = (to_numpy(cells[name]) for name in ("owner", "item", "rating"))
-    span = items.max(initial=0) + 1
-    keys = np.searchsorted(owners, owners) * span + items
-
-    starts, others = (np.searchsorted(owners, to_numpy(pairs[name])) for name in ("taste", "other"))
-    sizes = np.searchsorted(owners, to_numpy(pairs["taste"]), "right") - starts
-    pair = np.repeat(np.arange(len(pairs)), sizes)
-    own = np.arange(len(pair)) + (starts - np.cumsum(sizes) + sizes)[pair]
-    wanted = others[pair] * span + items[own]
-    theirs = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    is_shared = keys[theirs] == wanted
-
-    x, y = ratings[own[is_shared]], ratings[theirs[is_shared]]
-    sums = [np.bincount(pair[is_shared], terms, len(pairs)) for terms in (None, x, y, x * x, y * y, x * y)]
-    figures = {"shared": sums[0], "correlation": pa.array(_from_sums(*sums), from_pandas=True)}
-    return pa.table({name: pairs[name] for name in ("taste", "other", "needed")} | figures)
+def _correlate(askers: pa.Table, postings: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few askers at a time meet those who rated enough of their items, in matrix products over just these items."""
+    items, ratings = to_numpy(postings["item"]), to_numpy(postings["rating"])
+    others, raters = np.unique(to_numpy(postings["taste"]), return_inverse=True)
+    for chunk in askers.to_batches(_ASKERS_PER_CHUNK):
+        ids, needed, least, has_twins = (to_numpy(chunk[name]) for name in ("taste", "needed", "least", "has_twins"))
+        own_items, own_ratings = map(to_numpy, chunk["cells"].flatten().flatten())
+        asked, columns = np.unique(own_items, return_inverse=True)
+        owners = np.repeat(np.arange(len(chunk)), to_numpy(pc.list_value_length(chunk["cells"])))
+        x, has_x = _dense(owners, columns, own_ratings, (len(chunk), len(asked)))
+
+        starts = items.searchsorted(asked)
+        sizes = items.searchsorted(asked, "right") - starts
+        cells = stretches(starts, sizes)
+        met = raters[cells]
+        is_candidate = np.bincount(met, minlength=len(others)) >= needed.min()
+        kept = np.flatnonzero(is_candidate[met])
+        kept = kept[np.argsort(met[kept], kind="stable")]
+        candidates, rows = others[is_candidate], (is_candidate.cumsum() - 1)[met[kept]]
+        columns, values = np.repeat(np.arange(len(asked)), sizes)[kept], ratings[cells[kept]]
+
+        step = max(_CELLS_PER_CHUNK // max(len(asked), _ASKERS_PER_CHUNK), _ASKERS_PER_CHUNK)
+        for first in range(0, len(candidates), step):
+            some, part = candidates[first : first + step], slice(*rows.searchsorted([first, first + step]))
+            y, has_y = _dense(rows[part] - first, columns[part], values[part], (len(some), len(asked)))
+            shared = has_x @ has_y.T
+            pairs = np.flatnonzero(shared >= needed[:, None])
+            if not len(pairs):
+                continue
+            factors = [(x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+            shared = shared.take(pairs)
+            correlations = _from_sums(shared, *((left @ right.T).take(pairs) for left, right in factors))
+            asker = pairs // len(some)
+            close = np.flatnonzero(np.rint(correlations * 1e9) >= least[asker])
+            asker, other = asker[close], some[pairs[close] % len(some)]
+            is_link = (ids[asker] != other) | has_twins[asker]
+            yield tuple(column[is_link] for column in (ids[asker], other, shared[close], correlations[close]))
+
+
+def _dense(rows: np.ndarray, columns: np.ndarray, ratings: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A matrix of the ratings, and one with a 1 wherever there is a rating."""
+    both = np.zeros((2, *shape))
+    both[0, rows, columns], both[1, rows, columns] = ratings, 1
+    return both
