@@ -153,26 +153,36 @@ def neighbourhoods(
 
 
 def neighbour_scores(
-    found: Neighbourhoods, ratings: DataFrame, movies: DataFrame, min_score: float = 3.5
+    found: Neighbourhoods, ratings: DataFrame, movies: DataFrame, min_score: float = 3.5, limit: int | None = None
 ) -> DataFrame:
     """Per asker and catalogue movie: the mean of correlation times rating over the neighbours' `votes`.
 
     Only scores above `min_score` are kept. Votes are added up per taste, and a user's own are taken out again.
+    With `limit`, scores that are not among so many best of their user may be left out.
     """
     rated = ratings.where("rating IS NOT NULL")
     own = rated.groupBy("user_id", "movie_id").agg(*named(total="sum(rating)", votes="count(*)"))
     own = join_lookup(own, movies.select("movie_id"), ["movie_id"], "left_semi")
-    own = checkpoint(join_lookup(own, found.members, ["user_id"]))
-    offered = checkpoint(
-        own.groupBy(F.col("taste").alias("other"), "movie_id").agg(*named(total="sum(total)", votes="sum(votes)"))
-    )
-    gathered = tally_votes(found.links, offered, floor=min_score - 1e-9)
-    high_enough = at_nine_decimals("try_divide(total, votes)") > round(min_score * 1e9)
-    gathered = checkpoint(gathered.where(F.col("with_twins") | high_enough))
+    own = checkpoint(join_lookup(own, found.members, ["user_id"]), free_shuffles=True)
+    sums = named(total="sum(total)", votes="sum(votes)")
+    offered = checkpoint(own.groupBy(F.col("taste").alias("other"), "movie_id").agg(*sums), free_shuffles=True)
+    floor, high_enough = min_score - 1e-9, at_nine_decimals("try_divide(total, votes)") > round(min_score * 1e9)
+
+    def scores(tallies: DataFrame, user: str) -> DataFrame:
+        kept = tallies.where(high_enough)
+        return kept.selectExpr(f"{user} AS user_id", "movie_id", "total / votes AS score", "votes")
+
+    # The tallies of a taste with one member are that user's scores, so they are neither stored nor joined.
+    twins = checkpoint(found.members.where("user_id != taste").select("taste").distinct())
+    if twins.isEmpty():
+        return scores(tally_votes(found.links, offered, floor, limit), "taste")
+    lone, shared = (join_lookup(found.links, twins, ["taste"], how) for how in ("left_anti", "left_semi"))
+    gathered = stored(tally_votes(shared, offered, floor).where(F.col("with_twins") | high_enough))
+    own = join_lookup(own, twins, ["taste"], "left_semi")
     personal = join_many(found.askers, gathered, ["taste"]).join(
         own.selectExpr("user_id", "movie_id", "TRUE AS with_twins", "total AS own_total", "votes AS own_votes"),
         ["user_id", "movie_id", "with_twins"],
         "left",
     )
     others = derive(personal, total="total - coalesce(own_total, 0)", votes="votes - coalesce(own_votes, 0)")
-    return others.where(high_enough).selectExpr("user_id", "movie_id", "total / votes AS score", "votes")
+    return scores(tally_votes(lone, offered, floor, limit), "taste").union(scores(others, "user_id"))

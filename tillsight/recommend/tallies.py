@@ -2,41 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillsight.functions.sql_text import derive, named
+from tillsight.functions.sql_text import named
+from tillsight.operators.blocks import leading, meet_blocks, pack_blocks, portions, run_edges, stretches
 from tillsight.operators.joins import join_lookup, join_many
-from tillsight.runtime import checkpoint, task_count
+from tillsight.operators.matrices import to_numpy
+from tillsight.operators.reshape import union_all
+from tillsight.runtime import checkpoint, task_count, together
 
-VOTES_PER_TILE = 8_000_000
+# The most links, and the most offers, that a tile is meant to hold.
+VOTES_PER_TILE = 4_000_000
 # Fewer links than this are not worth setting up tiles for.
 FEWEST_TILED_LINKS = 100_000
 
-_SLICES_PER_TILE = 32
+_SMALLEST_BLOCK = 20_000
+_VOTES_PER_CHUNK = 100_000
 
 
-def tally_votes(links: DataFrame, offered: DataFrame, floor: float) -> DataFrame:
+def tally_votes(links: DataFrame, offered: DataFrame, floor: float, limit: int | None = None) -> DataFrame:
     """Per `taste` and `movie_id`: the `total` of correlation times rating, the `votes`, and whether it is `with_twins`.
 
     `links` joins a taste to each `other` with their `correlation`, and `offered` has an other's `total` and `votes`
-    per movie; pass checkpoints. Tallies without twins whose mean is below `floor` may be left out.
+    per movie; both are read several times. Tallies without twins may be left out if their mean is below `floor`, or
+    not among the `limit` best of their taste.
 
-    Tastes are hashed into tiles, and an other's offers travel once to each tile that needs them, however many links
-    it has there. A taste with more votes than a tile holds is spread by a join instead, with the same result.
+    Links are packed by taste and offers by movie, so every tally is complete in the tile where their blocks meet.
+    A taste or a movie that alone would overfill a tile is spread by a join instead, with the same result.
     """
-    if links.count() < FEWEST_TILED_LINKS:
+    spark, count = links.sparkSession, links.count()
+    if count < FEWEST_TILED_LINKS:
         return _by_join(links, offered)
-    sizes = checkpoint(offered.groupBy("other").count())
-    loads = checkpoint(join_lookup(links, sizes, ["other"]).groupBy("taste").agg(*named(work="sum(count)")))
-    work, most = loads.selectExpr("coalesce(sum(work), 0)", "coalesce(max(work), 0)").first()
-    tiles = task_count(links.sparkSession, work, VOTES_PER_TILE // 8, VOTES_PER_TILE)
-    if most <= VOTES_PER_TILE:
-        return _in_tiles(links, offered, tiles, floor)
-    crowded = loads.where(f"work > {VOTES_PER_TILE}")
-    few, many = (checkpoint(join_lookup(links, crowded, ["taste"], how)) for how in ("left_anti", "left_semi"))
-    return _in_tiles(few, offered, tiles, floor).unionByName(_by_join(many, offered))
+    (links, crowded_links), (few_offers, crowded_offers) = together(
+        spark, lambda: _apart(links, "taste"), lambda: _apart(offered, "movie_id")
+    )
+    rows = task_count(spark, count, _SMALLEST_BLOCK, VOTES_PER_TILE)
+    columns = task_count(spark, offered.count(), VOTES_PER_TILE, VOTES_PER_TILE)
+    by_taste = links.select("taste", "other", "correlation").repartition(rows, "taste")
+    sides = together(
+        spark,
+        lambda: pack_blocks(by_taste, lambda block: block.sort_by([("taste", "ascending"), ("other", "ascending")])),
+        lambda: pack_blocks(few_offers.repartition(columns, "movie_id"), _shelves),
+    )
+    schema = "taste long, movie_id long, total double, votes long, with_twins boolean"
+    parts = [meet_blocks(*sides, lambda left, right: _tally_tile(left, right, floor, limit), schema)]
+    if crowded_links is not None:
+        parts.append(_by_join(crowded_links, offered))
+    if crowded_offers is not None:
+        parts.append(_by_join(links, crowded_offers))
+    return union_all(parts)
+
+
+def _apart(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit a tile, and those of the others if there are any."""
+    crowded = checkpoint(rows.groupBy(key).count().where(f"count > {VOTES_PER_TILE}").select(key))
+    if crowded.isEmpty():
+        return rows, None
+    return join_lookup(rows, crowded, [key], "left_anti"), join_lookup(rows, crowded, [key], "left_semi")
 
 
 def _by_join(links: DataFrame, offered: DataFrame) -> DataFrame:
@@ -44,37 +70,36 @@ def _by_join(links: DataFrame, offered: DataFrame) -> DataFrame:
     return join_many(links, offered, ["other"]).groupBy("taste", "movie_id").agg(*sums)
 
 
-def _in_tiles(links: DataFrame, offered: DataFrame, tiles: int, floor: float) -> DataFrame:
-    tiled = derive(links.select("taste", "other", "correlation"), tile=f"int(pmod(xxhash64(taste), {tiles}))")
-    wanted = checkpoint(tiled.selectExpr("tile AS place", "other AS owner").distinct())
-    offered = offered.withColumnRenamed("other", "owner")
-    needed = join_lookup(offered, wanted.select("owner").distinct(), ["owner"], "left_semi")
-    shelves = checkpoint(needed.groupBy("owner").agg(*named(shelf="collect_list(struct(movie_id, total, votes))")))
-    sent = join_lookup(wanted, shelves, ["owner"]).repartitionById(tiles, "place").groupBy("place")
-    met = tiled.repartitionById(tiles, "tile").groupBy("tile").cogroup(sent)
-    schema = "taste long, movie_id long, total double, votes long, with_twins boolean"
-    return met.applyInArrow(lambda left, right: _tally_tile(left, right, floor), schema)
-
-
-def _tally_tile(links: pa.Table, shelves: pa.Table, floor: float) -> pa.Table:
-    """Takes a slice of the tastes at a time, so that only a small part of the tile's votes is ever spelled out."""
-    slices = links["taste"].combine_chunks().dictionary_encode().indices.to_numpy() % _SLICES_PER_TILE
-    owners, offers = shelves["owner"].combine_chunks(), shelves["shelf"].combine_chunks()
-    parts = (links.filter(slices == number) for number in range(_SLICES_PER_TILE))
-    return pa.concat_tables(
-        _tally(part, offers.take(pc.index_in(part["other"].combine_chunks(), owners)), floor) for part in parts
-    )
-
-
-def _tally(links: pa.Table, offers: pa.Array, floor: float) -> pa.Table:
-    link, (movie_id, total, votes) = links.take(pc.list_parent_indices(offers)), offers.flatten().flatten()
-    keys = {"taste": link["taste"], "movie_id": movie_id}
-    figures = {
-        "total": pc.multiply(link["correlation"], total),
-        "votes": votes,
-        "with_twins": pc.equal(link["taste"], link["other"]),
-    }
-    grouped = pa.table(keys | figures).group_by(list(keys), use_threads=False)
-    sums = grouped.aggregate([("total", "sum"), ("votes", "sum"), ("with_twins", "any")])
-    sums = sums.rename_columns({"total_sum": "total", "votes_sum": "votes", "with_twins_any": "with_twins"})
-    return sums.filter(pc.or_(sums["with_twins"], pc.greater_equal(sums["total"], pc.multiply(sums["votes"], floor))))
+def _shelves(offers: pa.Table) -> pa.Table:
+    offers = offers.sort_by("other")
+    movies = offers["movie_id"].combine_chunks().dictionary_encode()
+    return offers.drop_columns("movie_id").append_column("movie_id", movies)
+
+
+def _tally_tile(links: pa.Table, shelves: pa.Table, floor: float, limit: int | None) -> Iterator[tuple]:
+    """Takes a few tastes at a time, so that only a small part of the tile's votes is ever spelled out."""
+    tastes, others, correlations = (to_numpy(links[name]) for name in ("taste", "other", "correlation"))
+    owners, totals, votes = (to_numpy(shelves[name]) for name in ("other", "total", "votes"))
+    movies = shelves["movie_id"].combine_chunks()
+    movie_ids, movies = to_numpy(movies.dictionary), to_numpy(movies.indices)
+    edges, shelf_edges = run_edges(tastes), run_edges(owners)
+    owners, shelf_sizes = owners[shelf_edges[:-1]], np.diff(shelf_edges)
+    shelf = np.minimum(owners.searchsorted(others), len(owners) - 1)
+    sizes = np.where(owners[shelf] == others, shelf_sizes[shelf], 0)
+    loads = np.add.reduceat(sizes, edges[:-1])
+    for part in portions(loads, _VOTES_PER_CHUNK):
+        some = np.arange(edges[part.start], edges[part.stop])
+        link, offer = some.repeat(sizes[some]), stretches(shelf_edges[shelf[some]], sizes[some])
+        keys = np.arange(part.start, part.stop).repeat(loads[part]) * len(movie_ids) + movies[offer]
+        encoded = pa.array(keys).dictionary_encode()
+        keys, tally = to_numpy(encoded.dictionary), to_numpy(encoded.indices).astype(np.intp)
+        total, count = np.bincount(tally, correlations[link] * totals[offer]), np.bincount(tally, votes[offer])
+        with_twins = np.zeros(len(keys), dtype=bool)
+        with_twins[tally[(tastes[some] == others[some]).repeat(sizes[some])]] = True
+        kept = np.flatnonzero(~with_twins & (total >= count * floor))
+        if limit is not None:
+            taste, movie = np.divmod(keys[kept], len(movie_ids))
+            kept = kept[leading(taste, -total[kept] / count[kept], movie_ids[movie], limit)]
+        kept = np.concatenate([kept, np.flatnonzero(with_twins)])
+        taste, movie = np.divmod(keys[kept], len(movie_ids))
+        yield tastes[edges[taste]], movie_ids[movie], total[kept], count[kept], with_twins[kept]
