@@ -18,3 +18,10 @@ def test_the_scores_of_users_without_twins_are_never_shuffled(spark, monkeypatch
     monkeypatch.setattr(tallies, "FEWEST_TILED_LINKS", 0)
     found = shuffled_by(spark, lambda: scores_in_a_crowd(spark).count())
     assert found.result == 100 * 99 * 20 and 0 < found.rows < found.result / 5
+
+
+def test_a_limit_lets_only_the_best_scores_leave_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "FEWEST_TILED_LINKS", 0)
+    found = scores_in_a_crowd(spark, limit=3).collect()
+    first = sorted((-row.score, row.movie_id) for row in found if row.user_id == 0)
+    assert first[:3] == [(-5, 21), (-5, 23), (-5, 25)] and len(found) == 100 * 3 * 2
