@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 from tillsight.functions.numbers import at_nine_decimals
 from tillsight.functions.sql_text import derive, named, quoted
 from tillsight.functions.text import tokens
-from tillsight.operators.joins import join_lookup, join_many
+from tillsight.operators.joins import join_lookup
 from tillsight.operators.ordering import top_per_group
-from tillsight.operators.reshape import union_all
+from tillsight.recommend.cosines import best_products
 from tillsight.runtime import checkpoint, task_count, together
 
 STOP_WORDS = ("an", "and", "for", "in", "is", "of", "on", "the", "to", "with")
 PARTNERS = 100
 
-# Bounds are relaxed by more than rounding can move a score, so no match is lost on a tie.
-_SLACK = "2e-9"
-_NORM_BANDS = 32
-
 
 @dataclass(frozen=True)
 class Corpus:
@@ -45,12 +41,13 @@ def tf_idf(frame: DataFrame, key: str, text: str, stop_words: Sequence[str] | st
         stop_words = StopWordsRemover.loadDefaultStopWords(stop_words)
     documents = frame.count()
     words = frame.selectExpr(f"{quoted(key)} AS doc", f"explode({tokens(text, stop_words)}) AS term")
-    counts = checkpoint(words.groupBy("doc", "term").count())
+    counts = checkpoint(words.groupBy("doc", "term").count(), free_shuffles=True)
     spread = checkpoint(counts.groupBy("term").agg(F.count("*").alias("df")))
     raw = derive(join_lookup(counts, spread, ["term"]), weight=f"count * (ln({documents + 1} / (1 + df)) + 1)")
     unit = "weight / sqrt(sum(weight * weight) OVER (PARTITION BY doc)) AS weight"
     hashes = ", ".join(f"bit_xor(xxhash64({seed}, term, count)) OVER (PARTITION BY doc)" for seed in (1, 2))
-    return Corpus(checkpoint(raw.selectExpr("doc", "term", unit, "df", f"struct({hashes}) AS content")), documents)
+    weights = raw.selectExpr("doc", "term", unit, "df", f"struct({hashes}) AS content")
+    return Corpus(checkpoint(weights, free_shuffles=True), documents)
 
 
 def most_similar(
@@ -63,9 +60,9 @@ def most_similar(
     Of many copies, only the first `limit` + 1 can be on any list, and the last of these has the same list as all
     later ones. So the later ones are set aside before anything is paired.
 
-    Scores are added up through an inverted index for the terms of at most `max_partners` documents. More
-    widespread terms would pair up too many, so they only complete the scores of pairs that can still make
-    the list, and are searched with norm bounds. `max_partners` changes the cost, never the result.
+    Scores are added up through blocks of an inverted index, and only the best of each block leave its task. The
+    commonest terms of more than `max_partners` documents would pair up too many, so they only complete the scores
+    of pairs that can still make the list. `max_partners` changes the cost, never the result.
     """
     if max_partners is None:
         max_partners = min(max(corpus.documents // 10, 500), 5_000)
@@ -77,11 +74,10 @@ def most_similar(
         return _exact_lists(weights, limit, max_partners, seeds)
 
     later = checkpoint(join_lookup(contents, stand_ins, ["content"]).where("doc > stand_in").drop("content"))
-    weights = checkpoint(join_lookup(weights.drop("df"), later.select("doc"), ["doc"], "left_anti"))
-    weights = join_lookup(weights, checkpoint(weights.groupBy("term").agg(F.count("*").alias("df"))), ["term"])
+    weights = join_lookup(weights, later.select("doc"), ["doc"], "left_anti")
     later = _of_seeds(later, seeds)
     searched = None if seeds is None else checkpoint(seeds.union(later.select("stand_in")).distinct())
-    lists = checkpoint(_exact_lists(checkpoint(weights), limit, max_partners, searched))
+    lists = checkpoint(_exact_lists(weights, limit, max_partners, searched), free_shuffles=True)
     inherited = join_lookup(later, lists.withColumnRenamed("doc", "stand_in"), ["stand_in"]).drop("stand_in")
     return _of_seeds(lists, seeds).unionByName(inherited)
 
@@ -91,27 +87,8 @@ def _of_seeds(rows: DataFrame, seeds: DataFrame | None) -> DataFrame:
 
 
 def _exact_lists(weights: DataFrame, limit: int, max_partners: int, seeds: DataFrame | None) -> DataFrame:
-    widespread = weights.where(f"df > {max_partners}")
-    if widespread.isEmpty():
-        return _best(_accumulate(_of_seeds(weights, seeds), weights, limit), limit)
-
-    norms = checkpoint(widespread.groupBy("doc").agg(*named(unseen="sqrt(sum(weight * weight))")))
-    narrow = weights.where(f"df <= {max_partners}")
-    narrow = checkpoint(join_lookup(narrow, norms, ["doc"], "left").fillna({"unseen": 0.0}))
-    everything = "PARTITION BY doc ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    floor = f"coalesce(nth_value(score, {limit:d}) OVER ({everything}), 0)"
-    partial = derive(_accumulate(_of_seeds(narrow, seeds), narrow, limit), floor=floor)
-    contenders = checkpoint(partial.where(f"score + headroom >= floor - {_SLACK}"))
-
-    vectors, floors = _vectors(widespread), contenders.groupBy("doc").agg(F.max("floor").alias("floor"))
-    completed, by_widespread_alone = together(
-        widespread.sparkSession,
-        lambda: _plus_dot_products(contenders.where("headroom > 0"), vectors),
-        lambda: _widespread_matches(widespread, vectors, floors, limit + 1, seeds),
-    )
-    # A pair that was found both ways has its full score among the completed ones.
-    found = union_all([contenders.where("headroom = 0"), completed, by_widespread_alone.where("doc != other")])
-    return _best(found.groupBy("doc", "other").agg(F.max("score").alias("score")), limit)
+    index = derive(weights, is_widespread=f"df > {max_partners}")
+    return _accumulate(_of_seeds(weights, seeds), index, limit)
 
 
 def roughly_most_similar(corpus: Corpus, limit: int, partners: int = PARTNERS) -> DataFrame:
@@ -124,6 +101,7 @@ def roughly_most_similar(corpus: Corpus, limit: int, partners: int = PARTNERS) -
     vocabulary = named(term="concat(' ', bit_xor(xxhash64(term)))", weight="1D")
     terms = corpus.weights.select("doc", "term", "weight").union(corpus.weights.groupBy("doc").agg(*vocabulary))
     champions = top_per_group(terms, ["term"], [at_nine_decimals("weight").desc(), "doc"], partners)
+    champions = derive(champions, is_widespread="FALSE")
     shortlist, vectors = together(
         terms.sparkSession,
         lambda: checkpoint(_best(_accumulate(terms, champions, 2 * limit), 2 * limit).select("doc", "other")),
@@ -133,32 +111,12 @@ def roughly_most_similar(corpus: Corpus, limit: int, partners: int = PARTNERS) -
 
 
 def _best(scores: DataFrame, limit: int) -> DataFrame:
-    return top_per_group(scores.drop("headroom"), ["doc"], [at_nine_decimals("score").desc(), "other"], limit)
+    return top_per_group(scores, ["doc"], [at_nine_decimals("score").desc(), "other"], limit)
 
 
 def _accumulate(queries: DataFrame, index: DataFrame, limit: int) -> DataFrame:
-    """Dot products with the other documents of an `index` whose posting lists the caller has kept short.
-
-    Posting lists travel to the documents that ask for them, so pairs arise, add up and are ranked within one
-    task and are never shuffled. A column `unseen` may give the norm of a document's terms outside the index;
-    `headroom` is the most that these can add. Pairs that any single term beats `limit` times are left out.
-    """
-    unseen = "unseen" if "unseen" in index.columns else "0D"
-    entry = f"struct(weight AS other_weight, doc AS other, {unseen} AS other_unseen)"
-    postings = checkpoint(index.groupBy("term").agg(*named(postings=f"sort_array(collect_list({entry}), FALSE)")))
-    fetched = join_lookup(queries.selectExpr("doc", "term", "weight", f"{unseen} AS unseen"), postings, ["term"])
-    matches = fetched.selectExpr("coalesce(sum(size(postings)), 0)").first()[0]
-    beaten = f"max(weight * coalesce(get(postings, {limit:d}).other_weight, 0)) OVER (PARTITION BY doc)"
-    return (
-        fetched.repartition(task_count(queries.sparkSession, matches, 200_000, 5_000_000), "doc")
-        .selectExpr("*", f"{beaten} AS beaten")
-        .selectExpr("doc", "weight", "unseen", "beaten", "inline(postings)")
-        .where("doc != other")
-        .groupBy("doc", "other")
-        .agg(*named(score="sum(weight * other_weight)", headroom="max(unseen * other_unseen)", beaten="max(beaten)"))
-        .where(f"score + headroom >= beaten - {_SLACK}")
-        .drop("beaten")
-    )
+    """Each query's `limit` highest dot products with the other documents of the whole `index`."""
+    return _best(best_products(queries, index, limit), limit)
 
 
 def _vectors(weights: DataFrame) -> DataFrame:
@@ -172,45 +130,3 @@ def _plus_dot_products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     both = join_lookup(join_lookup(spread, vectors, ["doc"]), vectors.toDF("other", "other_vector"), ["other"])
     products = "map_values(map_zip_with(vector, other_vector, (term, a, b) -> coalesce(a * b, 0D)))"
     return checkpoint(both.selectExpr("doc", "other", f"aggregate({products}, score, (a, b) -> a + b) AS score"))
-
-
-def _widespread_matches(
-    weights: DataFrame, vectors: DataFrame, floors: DataFrame, limit: int, seeds: DataFrame | None
-) -> DataFrame:
-    """Each document's `limit` best matches by these terms alone, itself included, where they reach its floor.
-
-    Documents that weigh the terms alike, such as copies and templates, are of one `kind` and searched once.
-    """
-    fingerprint = "sha2(to_json(sort_array(map_entries(transform_values(vector, (term, x) -> rint(x * 1e13))))), 256)"
-    floors = _of_seeds(vectors.select("doc"), seeds).join(floors, "doc", "left").fillna(0.0, "floor")
-    prints = checkpoint(vectors.select("doc", *named(fingerprint=fingerprint)).join(floors, "doc", "left"))
-    kinds = checkpoint(prints.groupBy("fingerprint").agg(*named(kind="min(doc)", floor="min(floor)")))
-    members = checkpoint(join_lookup(prints.drop("floor"), kinds.drop("floor"), ["fingerprint"]).select("doc", "kind"))
-
-    reachable = _within_reach(weights.join(kinds.selectExpr("kind AS doc", "floor"), "doc"), limit)
-    matches = _best(_plus_dot_products(derive(reachable, score="0D"), vectors), limit)
-    firsts = top_per_group(members, ["kind"], ["doc"], limit).selectExpr("kind AS other", "doc AS member")
-    offered = join_lookup(checkpoint(matches), checkpoint(firsts), ["other"])
-    lists = _best(offered.selectExpr("doc", "member AS other", "score"), limit).withColumnRenamed("doc", "kind")
-    return join_lookup(_of_seeds(members, seeds), checkpoint(lists), ["kind"]).select("doc", "other", "score")
-
-
-def _within_reach(weights: DataFrame, limit: int) -> DataFrame:
-    """The pairs whose dot product can reach the first document's `floor`, if it has one, and its `limit` best.
-
-    From their rarest shared term on, two documents score at most the product of their remaining norms. So a
-    term's postings are banded by that norm, and a document visits only the bands that are high enough.
-    """
-    rest = "sqrt(sum(weight * weight) OVER (PARTITION BY doc ORDER BY df DESC, term DESC))"
-    weights = checkpoint(derive(derive(weights, rest=rest), band=f"floor(rest * {_NORM_BANDS})"))
-
-    champions = top_per_group(weights, ["term"], [F.desc("weight"), "doc"], limit + 1)
-    asking = weights.where("floor IS NOT NULL")
-    assured = _best(_accumulate(asking, champions, limit), limit).where(f"rank_no = {limit}").select("doc", "score")
-    probes = asking.join(assured, "doc", "left").selectExpr(
-        "doc", "term", f"(greatest(floor, score) - {_SLACK}) / rest AS needed"
-    )
-    bands = checkpoint(weights.groupBy("term", "band").agg(F.max("rest").alias("highest")))
-    visits = checkpoint(join_lookup(probes, bands, ["term"]).where("highest >= needed"))
-    met = join_many(visits, weights.selectExpr("doc AS other", "term", "band", "rest"), ["term", "band"])
-    return checkpoint(met.where("rest >= needed").select("doc", "other").distinct())
