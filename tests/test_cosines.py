@@ -5,7 +5,7 @@ import pytest
 
 from tests.shuffles import shuffled_by
 from tillsight.recommend import cosines
-from tillsight.recommend.text_similarity import most_similar, tf_idf
+from tillsight.recommend.text_similarity import most_similar, roughly_most_similar, tf_idf
 
 
 @pytest.fixture
@@ -28,3 +28,9 @@ def test_texts_of_widespread_words_shuffle_no_pairs(spark, corpus, monkeypatch):
     best = np.argsort(-all_cosines(corpus).round(9), axis=1, kind="stable")[:, :5]
     assert [row.other for row in sorted(found.result)] == best.ravel().tolist()
     assert 0 < found.rows < 4 * corpus.weights.count()
+
+
+def test_shortlists_are_scored_without_a_copy_of_the_weights_per_pair(as_if_huge, spark, corpus):
+    found, exact = shuffled_by(spark, lambda: roughly_most_similar(corpus, 10).collect()), all_cosines(corpus)
+    assert [row.score for row in found.result] == pytest.approx([exact[row.doc, row.other] for row in found.result])
+    assert len(found.result) == 4000 and 0 < found.size < 400 * corpus.weights.count()

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillsight.operators.blocks import Blocks, meet_blocks, pack_blocks, portions, run_edges, stretches
+from tillsight.functions.sql_text import derive
+from tillsight.operators.blocks import Blocks, meet_blocks, pack, pack_blocks, portions, run_edges, stretches, unpack
 from tillsight.operators.matrices import to_numpy
 from tillsight.runtime import task_count, together
 
@@ -37,6 +38,32 @@ def best_products(queries: DataFrame, index: DataFrame, limit: int) -> DataFrame
     return meet_blocks(*sides, lambda left, right: _search(left, _Index(right, limit)), _schema(queries))
 
 
+def listed_products(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """The dot product, as `score`, of each `doc` with its few listed `other` documents over all their `weights`.
+
+    An other's weights travel, packed, once to each block of documents that lists it.
+    """
+    spark, weights, count = pairs.sparkSession, weights.select("doc", "term", "weight"), weights.count()
+    blocks = task_count(spark, count, _SMALLEST_BLOCK, max(WEIGHTS_PER_BLOCK // 8, 1))
+    block = f"int(pmod(xxhash64(doc), {blocks}))"
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if batch.num_rows]:
+            yield from _parcels(pa.Table.from_batches(filled))
+
+    def multiply(asking: pa.Table, parcels: pa.Table) -> pa.Table:
+        asking = _numbered(asking)
+        listed, vectors = (asking.filter(asking[name].is_valid()) for name in ("other", "weight"))
+        return pa.concat_tables(_multiply(listed, vectors, unpack(parcel)) for parcel in parcels["parcel"])
+
+    held = weights.unionByName(pairs.selectExpr(f"{block} AS to", "other AS doc"), allowMissingColumns=True)
+    held = held.repartition(task_count(spark, count, _SMALLEST_BLOCK, max(WEIGHTS_PER_BLOCK // 2, 1)), "doc")
+    sent = held.mapInArrow(send, "to int, parcel binary").repartitionById(blocks, "to").groupBy("to")
+    asking = derive(weights.unionByName(pairs.select("doc", "other"), allowMissingColumns=True), block=block)
+    met = asking.repartitionById(blocks, "block").groupBy("block").cogroup(sent)
+    return met.applyInArrow(multiply, _schema(weights))
+
+
 def _schema(weights: DataFrame) -> str:
     key = dict(weights.dtypes)["doc"]
     return f"doc {key}, other {key}, score double"
@@ -131,3 +158,40 @@ def _search(queries: pa.Table, index: _Index) -> Iterator[tuple]:
         places, scores = zip(*(index.contenders(terms[a:b], weights[a:b], place) for (a, b), place in spans))
         rows = np.repeat(np.arange(part.start, part.stop), list(map(len, places)))
         yield docs.take(rows), index.docs.take(np.concatenate(places)), np.concatenate(scores)
+
+
+def _parcels(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each block that rows without a weight name as `to`, the weights of the documents that they ask for."""
+    requests = rows.select(["to", "doc"]).filter(rows["to"].is_valid()).sort_by("to")
+    held = _numbered(rows.drop_columns("to").filter(rows["to"].is_null()))
+    edges = run_edges(to_numpy(held["place"]))
+    places = to_numpy(pc.index_in(requests["doc"], held["doc"].take(edges[:-1]).combine_chunks()))
+    for start, stop in pairwise(run_edges(to_numpy(requests["to"]))):
+        wanted = _distinct(places[start:stop].copy())
+        parcel = held.take(stretches(edges[wanted], edges[wanted + 1] - edges[wanted]))
+        terms = parcel["term"].combine_chunks()
+        used = terms.indices.dictionary_encode()
+        terms = pa.DictionaryArray.from_arrays(used.indices, terms.dictionary.take(used.dictionary))
+        packed = pack(parcel.select(["doc", "weight"]).append_column("term", terms))
+        yield pa.record_batch({"to": pa.repeat(requests["to"][start], 1), "parcel": [packed]})
+
+
+def _multiply(pairs: pa.Table, vectors: pa.Table, held: pa.Table) -> pa.Table:
+    """Score the pairs whose other document is `held`."""
+    terms, docs = held["term"].combine_chunks(), held["doc"].combine_chunks().dictionary_encode()
+    span = len(terms.dictionary) + 1
+    keys = to_numpy(docs.indices).astype(np.int64) * span + to_numpy(terms.indices)
+    order = np.argsort(keys)
+    keys, theirs = keys[order], to_numpy(held["weight"])[order]
+    pairs = pairs.select(["doc", "other", "place"]).filter(pc.is_in(pairs["other"], docs.dictionary)).sort_by("other")
+    codes, weights = _codes(vectors, terms.dictionary), to_numpy(vectors["weight"])
+    edges, owners = run_edges(to_numpy(vectors["place"])), to_numpy(pairs["place"])
+    starts, sizes = edges[owners], np.diff(edges)[owners]
+    others, scores = to_numpy(pc.index_in(pairs["other"], docs.dictionary)).astype(np.int64), np.empty(len(pairs))
+    for part in portions(sizes, _WEIGHTS_PER_CHUNK):
+        own = stretches(starts[part], sizes[part])
+        wanted = others[part].repeat(sizes[part]) * span + codes[own]
+        found = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
+        products = np.where(keys[found] == wanted, weights[own] * theirs[found], 0)
+        scores[part] = np.add.reduceat(products, sizes[part].cumsum() - sizes[part])
+    return pairs.drop_columns("place").append_column("score", [scores])

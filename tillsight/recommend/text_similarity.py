@@ -14,8 +14,8 @@ from tillsight.functions.sql_text import derive, named, quoted
 from tillsight.functions.text import tokens
 from tillsight.operators.joins import join_lookup
 from tillsight.operators.ordering import top_per_group
-from tillsight.recommend.cosines import best_products
-from tillsight.runtime import checkpoint, task_count, together
+from tillsight.recommend.cosines import best_products, listed_products
+from tillsight.runtime import checkpoint
 
 STOP_WORDS = ("an", "and", "for", "in", "is", "of", "on", "the", "to", "with")
 PARTNERS = 100
@@ -101,13 +101,11 @@ def roughly_most_similar(corpus: Corpus, limit: int, partners: int = PARTNERS) -
     vocabulary = named(term="concat(' ', bit_xor(xxhash64(term)))", weight="1D")
     terms = corpus.weights.select("doc", "term", "weight").union(corpus.weights.groupBy("doc").agg(*vocabulary))
     champions = top_per_group(terms, ["term"], [at_nine_decimals("weight").desc(), "doc"], partners)
-    champions = derive(champions, is_widespread="FALSE")
-    shortlist, vectors = together(
-        terms.sparkSession,
-        lambda: checkpoint(_best(_accumulate(terms, champions, 2 * limit), 2 * limit).select("doc", "other")),
-        lambda: _vectors(corpus.weights),
-    )
-    return _best(_plus_dot_products(derive(shortlist, score="0D"), vectors), limit)
+    # The term of a single document proposes nobody.
+    champions = derive(champions, holders="count(*) OVER (PARTITION BY term)").where("holders > 1")
+    champions = checkpoint(champions.selectExpr("doc", "term", "weight", "FALSE AS is_widespread"), free_shuffles=True)
+    shortlist = _accumulate(terms, champions, 2 * limit).select("doc", "other")
+    return _best(listed_products(checkpoint(shortlist, free_shuffles=True), corpus.weights), limit)
 
 
 def _best(scores: DataFrame, limit: int) -> DataFrame:
@@ -117,16 +115,3 @@ def _best(scores: DataFrame, limit: int) -> DataFrame:
 def _accumulate(queries: DataFrame, index: DataFrame, limit: int) -> DataFrame:
     """Each query's `limit` highest dot products with the other documents of the whole `index`."""
     return _best(best_products(queries, index, limit), limit)
-
-
-def _vectors(weights: DataFrame) -> DataFrame:
-    """Each document's weights as one map, which is no larger than its text."""
-    return checkpoint(weights.groupBy("doc").agg(*named(vector="map_from_entries(collect_list(struct(term, weight)))")))
-
-
-def _plus_dot_products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the dot product of its two vectors to the `score` of each checkpointed pair."""
-    spread = pairs.repartition(task_count(pairs.sparkSession, pairs.count(), min_rows=20_000), "doc")
-    both = join_lookup(join_lookup(spread, vectors, ["doc"]), vectors.toDF("other", "other_vector"), ["other"])
-    products = "map_values(map_zip_with(vector, other_vector, (term, a, b) -> coalesce(a * b, 0D)))"
-    return checkpoint(both.selectExpr("doc", "other", f"aggregate({products}, score, (a, b) -> a + b) AS score"))
