@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +21,11 @@ from tillsight.llm.ngram_counts import (
     by_shard,
     count_ngrams,
     fit_shorthand,
+    pack_block,
     pack_grams,
     sort_keys,
     sum_blocks,
+    unpack_block,
     unpack_grams,
 )
 from tillsight.llm.tables import has_words, language_number, language_sizes, unwrap, wrap
@@ -178,40 +181,44 @@ def _surprise(texts: DataFrame, model: NgramModel, copies: int) -> DataFrame:
     tiles = f"explode(sequence(int(shard * {copies}), int((shard + 1) * {copies} - 1))) AS tile"
     sides = questions, model.blocks.selectExpr("level", "block", tiles)
     questions, blocks = (side.repartitionById(model.shards * copies, "tile").groupBy("tile") for side in sides)
-    answers = questions.cogroup(blocks).applyInArrow(answer, "origin long, sums binary")
+    answers = questions.cogroup(blocks).applyInArrow(answer, "origin long, keys binary, sums binary")
     return answers.groupBy("origin").applyInArrow(_add_answers, "key long, surprise long, tokens long")
 
 
 def _questions(chunk: pa.RecordBatch, shorthand: Shorthand) -> pa.RecordBatch:
-    """One row per shard: its trigrams, each with a document's place among `keys` and its uses there."""
+    """One row per shard: its trigrams, each with a document's place in the chunk and its uses there.
+
+    The documents' `keys` do not compress, so only the first row takes them along. Their hash is the `origin`.
+    """
     grams, bounds = shorthand.trigrams(chunk)
-    ranks, keys = sort_keys(grams), chunk["key"].to_numpy()
+    ranks, keys = sort_keys(grams), chunk["key"].to_numpy().tobytes()
     order = np.argsort(ranks, kind="stable")
     documents = owners(bounds)[order]
     runs = run_bounds(ranks[order], documents)
     grams, documents, uses = grams.take(order[runs[:-1]], axis=1), documents[runs[:-1]], np.diff(runs)
-    rows = []
+    origin, rows = xxhash.xxh3_64_intdigest(keys) - 2**63, []
     for shard, places in by_shard(shorthand.shard_of(grams)):
-        is_asking = np.bincount(documents[places], minlength=len(keys)) > 0
-        block = pack_grams(grams.take(places, axis=1), np.cumsum(is_asking)[documents[places]] - 1, uses[places])
-        rows.append({"origin": keys[0], "shard": shard, "keys": keys[is_asking].tobytes(), "block": block})
+        block = pack_grams(grams.take(places, axis=1), documents[places], uses[places])
+        rows.append({"origin": origin, "shard": shard, "keys": b"" if rows else keys, "block": block})
     return pa.RecordBatch.from_pylist(rows)
 
 
 def _answers(questions: pa.Table, shard: _Shard) -> pa.Table:
-    """For each question, a matrix with the key, the surprise and the tokens of each of its documents."""
+    """For each question, a block with the place, the surprise and the tokens of each of its documents."""
     sums = []
-    for keys, block in zip(questions["keys"], questions["block"]):
+    for block in questions["block"]:
         grams, documents, uses = unpack_grams(block.as_py(), 3, 2)
-        surprise = shard.surprise(grams)
-        totals = (np.bincount(documents, values).astype(np.int64) for values in (surprise * uses, uses))
-        sums.append(np.column_stack([np.frombuffer(keys.as_py(), np.int64), *totals]).tobytes())
-    return pa.table({"origin": questions["origin"], "sums": pa.array(sums, pa.binary())})
+        weights = shard.surprise(grams) * uses, uses
+        surprise, tokens = (np.bincount(documents, values).astype(np.int64) for values in weights)
+        places = np.flatnonzero(tokens)
+        sums.append(pack_block(places, surprise[places], tokens[places]))
+    return questions.select(["origin", "keys"]).append_column("sums", pa.array(sums, pa.binary()))
 
 
 def _add_answers(answers: pa.Table) -> pa.Table:
-    sums = np.frombuffer(b"".join(answers["sums"].to_pylist()), np.int64).reshape(-1, 3)
-    sums = sums[np.argsort(sums[:, 0])]
-    bounds = run_bounds(sums[:, 0])
-    surprise, tokens = (segment_sums(sums[:, column], bounds) for column in (1, 2))
-    return pa.table({"key": sums[bounds[:-1], 0], "surprise": surprise, "tokens": tokens})
+    keys = np.frombuffer(max(answers["keys"].to_pylist(), key=len), np.int64)
+    totals = np.zeros((2, len(keys)), dtype=np.int64)
+    for block in answers["sums"]:
+        places, *sums = unpack_block(block.as_py(), 2)
+        totals[:, places] += sums
+    return pa.table({"key": keys, "surprise": totals[0], "tokens": totals[1]})
