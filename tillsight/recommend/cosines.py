@@ -11,7 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillsight.functions.sql_text import derive
-from tillsight.operators.blocks import Blocks, meet_blocks, pack, pack_blocks, portions, run_edges, stretches, unpack
+from tillsight.operators.blocks import (
+    Blocks,
+    meet_blocks,
+    pack,
+    pack_blocks,
+    pieces_per_block,
+    portions,
+    run_edges,
+    stretches,
+    unpack,
+)
 from tillsight.operators.matrices import to_numpy
 from tillsight.runtime import task_count, together
 
@@ -20,20 +30,24 @@ WEIGHTS_PER_BLOCK = 4_000_000
 # Bounds are relaxed by more than rounding can move a score, so no match is lost on a tie.
 _SLACK = 2e-9
 _DENSE_TERMS = 64
+# Every query is looked up once per piece of the index, so its blocks are cut only for queries of up to this share.
+_FEW_QUERIES = 1 / 4
 _SMALLEST_BLOCK = 20_000
 _WEIGHTS_PER_CHUNK = 100_000
 
 
 def best_products(queries: DataFrame, index: DataFrame, limit: int) -> DataFrame:
-    """The `score` of each query `doc` with its `limit` best `other` documents in every block of the index.
+    """The `score` of each query `doc` with its `limit` best `other` documents in every piece of the index.
 
     Both have a positive `weight` per `doc` and `term`. Terms that the index marks as `is_widespread` need not be
     walked; that changes the cost, never the result.
     """
+    queries, index = queries.select("doc", "term", "weight"), index.select("doc", "term", "weight", "is_widespread")
+    asked, held = together(queries.sparkSession, queries.count, index.count)
     sides = together(
         queries.sparkSession,
-        lambda: _blocks(queries.select("doc", "term", "weight"), _SMALLEST_BLOCK),
-        lambda: _blocks(index.select("doc", "term", "weight", "is_widespread"), WEIGHTS_PER_BLOCK, by_term=True),
+        lambda: _blocks(queries, asked, _SMALLEST_BLOCK),
+        lambda: _blocks(index, held, WEIGHTS_PER_BLOCK, by_term=True, whole=asked > _FEW_QUERIES * held),
     )
     return meet_blocks(*sides, lambda left, right: _search(left, _Index(right, limit)), _schema(queries))
 
@@ -69,9 +83,10 @@ def _schema(weights: DataFrame) -> str:
     return f"doc {key}, other {key}, score double"
 
 
-def _blocks(rows: DataFrame, smallest: int, by_term: bool = False) -> Blocks:
-    blocks = task_count(rows.sparkSession, rows.count(), smallest, WEIGHTS_PER_BLOCK)
-    return pack_blocks(rows.repartition(blocks, "doc"), lambda block: _numbered(block, by_term))
+def _blocks(rows: DataFrame, count: int, smallest: int, by_term: bool = False, whole: bool = False) -> Blocks:
+    blocks = task_count(rows.sparkSession, count, smallest, WEIGHTS_PER_BLOCK)
+    pieces = 1 if whole else pieces_per_block(count, blocks)
+    return pack_blocks(rows.repartition(blocks * pieces, "doc"), lambda piece: _numbered(piece, by_term), pieces)
 
 
 def _numbered(block: pa.Table, by_term: bool = False) -> pa.Table:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillsight.functions.sql_text import derive
-from tillsight.operators.blocks import Blocks, meet_blocks, pack_blocks, stretches
+from tillsight.operators.blocks import Blocks, meet_blocks, pack_blocks, pieces_per_block, stretches
 from tillsight.operators.matrices import to_numpy
 from tillsight.runtime import task_count, together
 
@@ -42,18 +42,21 @@ def correlate_tastes(asking: DataFrame, tastes: DataFrame) -> DataFrame:
     same `anchor` are searched together. Only the matches leave the task in which two blocks meet.
     """
 
-    def blocks(rows: DataFrame, smallest: int) -> int:
+    def layout(rows: DataFrame, smallest: int) -> tuple[int, int]:
         cells = rows.selectExpr("coalesce(sum(size(cells)), 0)").first()[0]
-        return task_count(rows.sparkSession, cells, smallest, RATINGS_PER_TILE)
+        blocks = task_count(rows.sparkSession, cells, smallest, RATINGS_PER_TILE)
+        return blocks, pieces_per_block(cells, blocks)
 
     def askers() -> Blocks:
-        dealt = asking.repartitionByRange(blocks(asking, _SMALLEST_BLOCK), "anchor", "taste")
-        return pack_blocks(dealt, lambda block: block.sort_by("anchor"))
+        blocks, pieces = layout(asking, _SMALLEST_BLOCK)
+        dealt = asking.repartitionByRange(blocks * pieces, "anchor", "taste")
+        return pack_blocks(dealt, lambda piece: piece.sort_by("anchor"), pieces)
 
     def postings() -> Blocks:
-        dealt = tastes.select("taste", "cells").repartition(blocks(tastes, RATINGS_PER_TILE), "taste")
+        blocks, pieces = layout(tastes, RATINGS_PER_TILE)
+        dealt = tastes.select("taste", "cells").repartition(blocks * pieces, "taste")
         by_item = [("item", "ascending"), ("taste", "ascending")]
-        return pack_blocks(dealt.selectExpr("taste", "inline(cells)"), lambda block: block.sort_by(by_item))
+        return pack_blocks(dealt.selectExpr("taste", "inline(cells)"), lambda piece: piece.sort_by(by_item), pieces)
 
     sides = together(asking.sparkSession, askers, postings)
     return meet_blocks(*sides, _correlate, "taste long, other long, shared long, correlation double")

@@ -9,7 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillsight.functions.sql_text import named
-from tillsight.operators.blocks import leading, meet_blocks, pack_blocks, portions, run_edges, stretches
+from tillsight.operators.blocks import (
+    leading,
+    meet_blocks,
+    pack_blocks,
+    pieces_per_block,
+    portions,
+    run_edges,
+    stretches,
+)
 from tillsight.operators.joins import join_lookup, join_many
 from tillsight.operators.matrices import to_numpy
 from tillsight.operators.reshape import union_all
@@ -40,13 +48,17 @@ def tally_votes(links: DataFrame, offered: DataFrame, floor: float, limit: int |
     (links, crowded_links), (few_offers, crowded_offers) = together(
         spark, lambda: _apart(links, "taste"), lambda: _apart(offered, "movie_id")
     )
+    offers = offered.count()
     rows = task_count(spark, count, _SMALLEST_BLOCK, VOTES_PER_TILE)
-    columns = task_count(spark, offered.count(), VOTES_PER_TILE, VOTES_PER_TILE)
-    by_taste = links.select("taste", "other", "correlation").repartition(rows, "taste")
+    columns = task_count(spark, offers, VOTES_PER_TILE, VOTES_PER_TILE)
+    # Each piece of the offers would let its own `limit` best tallies through.
+    link_pieces, offer_pieces = pieces_per_block(count, rows), pieces_per_block(offers, columns) if limit is None else 1
+    by_taste = links.select("taste", "other", "correlation").repartition(rows * link_pieces, "taste")
+    order = [("taste", "ascending"), ("other", "ascending")]
     sides = together(
         spark,
-        lambda: pack_blocks(by_taste, lambda block: block.sort_by([("taste", "ascending"), ("other", "ascending")])),
-        lambda: pack_blocks(few_offers.repartition(columns, "movie_id"), _shelves),
+        lambda: pack_blocks(by_taste, lambda piece: piece.sort_by(order), link_pieces),
+        lambda: pack_blocks(few_offers.repartition(columns * offer_pieces, "movie_id"), _shelves, offer_pieces),
     )
     schema = "taste long, movie_id long, total double, votes long, with_twins boolean"
     parts = [meet_blocks(*sides, lambda left, right: _tally_tile(left, right, floor, limit), schema)]
