@@ -24,5 +24,6 @@ def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
     context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(number) for number in numbers]
+    # In a long session, Spark forgets skipped stages first. They wrote nothing.
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     return Shuffled(result, sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages))
